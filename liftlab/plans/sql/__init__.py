@@ -1,30 +1,19 @@
 """What the queries return, stated plainly in DuckDB SQL; the tests compare the two.
 
-Each file defines one relation. A first line ``-- uses: a, b`` names the relations it builds on.
+In a file, ``{{name}}`` stands for the text of ``name.sql`` in parentheses.
 """
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
 
-_USES = "-- uses:"
-
 
 def has_statement(name: str) -> bool:
     return files(__name__).joinpath(f"{name}.sql").is_file()
 
 
 def statement(name: str) -> str:
-    """A self-contained statement for the relation ``name``, over views named after the tables."""
-    definitions: dict[str, str] = {}
-
-    def define(relation: str) -> None:
-        text = files(__name__).joinpath(f"{relation}.sql").read_text(encoding="utf-8")
-        if text.startswith(_USES):
-            for used in text.splitlines()[0].removeprefix(_USES).split(","):
-                define(used.strip())
-        definitions.setdefault(relation, text)
-
-    define(name)
-    clauses = ",\n".join(f"{relation} AS (\n{text})" for relation, text in definitions.items())
-    return f"WITH {clauses}\nSELECT * FROM {name}"
+    """The self-contained text of ``name.sql``, to run over views named after the tables."""
+    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{statement(used[1])})", text)
