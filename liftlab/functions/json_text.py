@@ -2,40 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 # A JSON string; the group holds everything after its opening quote.
 _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 
-# The type of a JSON value follows from its first character; anything else starts a number.
-_TYPE_BY_FIRST_CHARACTER = {
-    '"': "string",
-    "{": "object",
-    "[": "array",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
-}
 
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body`` in which ``name`` stands for ``value``, which is evaluated only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Apply ``use`` to ``value``, evaluating the latter once however often it is mentioned."""
-    return F.get(F.transform(F.array(value), use), 0)
 
+def _document(text: str, data_type: str) -> str:
+    # from_json ignores whatever follows the first value. Parsing the text as the first element of
+    # [text,null] exposes such leftovers without a second pass.
+    pair = f"from_json(concat('[', {text}, ',null]'), 'array<{data_type}>', {_STRICT})"
+    return _let("pair", pair, "if(size(pair) = 2 AND get(pair, 1) IS NULL, pair[0], NULL)")
 
-def parse_document(text: str | Column, data_type: str) -> Column:
-    """Parse text that is exactly one well-formed JSON value of ``data_type``; otherwise null.
 
-    ``from_json`` ignores whatever follows the first value. Parsing the text as the first element
-    of ``[text,null]`` exposes such leftovers without a second pass.
-    """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STRICT)
-    return _once(pair, lambda p: F.when((F.size(p) == 2) & F.isnull(F.get(p, 1)), F.get(p, 0)))
+def parse_document(text: str, data_type: str) -> Column:
+    """Parse text that is exactly one well-formed JSON value of ``data_type``; otherwise null."""
+    return F.expr(_document(text, data_type))
 
 
 def parse_object_array(text: str, fields: str) -> Column:
@@ -45,41 +35,35 @@ def parse_object_array(text: str, fields: str) -> Column:
     element by element.
     """
     element_type = f"struct<{fields}>"
-    return F.coalesce(
-        parse_document(text, f"array<{element_type}>"),
-        F.transform(
-            parse_document(text, "array<variant>"),
-            lambda element: F.try_variant_get(element, "$", element_type),
-        ),
+    return F.expr(
+        f"""
+        coalesce(
+          {_document(text, f"array<{element_type}>")},
+          transform({_document(text, "array<variant>")},
+                    element -> try_variant_get(element, '$', '{element_type}')))
+        """
     )
 
 
-def json_type(json: Column) -> Column:
-    """The type name of a value given as JSON text; a missing value is of type ``null``."""
-    names = F.create_map(*(F.lit(s) for pair in _TYPE_BY_FIRST_CHARACTER.items() for s in pair))
-    first = F.substring(F.coalesce(json, F.lit("null")), 1, 1)
-    return F.coalesce(F.try_element_at(names, first), F.lit("number"))
-
-
 def field_types(text: str) -> Column:
     """The ``field_name`` and ``json_type`` of each top-level field of one JSON object.
 
     Null if the text is anything else. Of a repeated name the last value counts.
     """
     # An escaped quote at the start of every string survives parsing, and so tells "1" from 1.
-    marked = F.regexp_replace(text, _STRING, r'"\\"$1')
-
-    def describe(fields: Column) -> Column:
-        names = F.reverse(F.map_keys(fields))
-        values = F.reverse(F.map_values(fields))
-        return F.transform(
-            F.array_distinct(names),
-            lambda name: F.struct(
-                F.substr(name, F.lit(2)).alias("field_name"),
-                json_type(F.element_at(values, F.array_position(names, name).cast("int"))).alias(
-                    "json_type"
-                ),
-            ),
-        )
-
-    return _once(parse_document(marked, "map<string,string>"), describe)
+    marked = rf"""regexp_replace({text}, r'{_STRING}', r'"\\"$1')"""
+    last_first = f"reverse(map_entries({_document(marked, 'map<string, string>')}))"
+    described = """
+        transform(array_distinct(entries.key), name -> struct(
+          substr(name, 2) AS field_name,
+          CASE left(coalesce(entries[int(array_position(entries.key, name)) - 1].value, 'null'), 1)
+            WHEN '"' THEN 'string'
+            WHEN '{' THEN 'object'
+            WHEN '[' THEN 'array'
+            WHEN 't' THEN 'boolean'
+            WHEN 'f' THEN 'boolean'
+            WHEN 'n' THEN 'null'
+            ELSE 'number'
+          END AS json_type))
+    """
+    return F.expr(_let("entries", last_first, described))

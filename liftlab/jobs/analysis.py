@@ -16,7 +16,7 @@ from liftlab.schemas import ASSIGNMENT, ORDER, text_schema
 from liftlab.session import materialize
 from liftlab.sources.archives import inspect_archives
 from liftlab.sources.files import (
-    ARCHIVE,
+    CSV,
     JSON,
     Paths,
     Source,
@@ -63,18 +63,30 @@ def run_analysis(spark: SparkSession, paths: Paths, output: str, alpha: float =
     absent = [name for name in REQUIRED_SOURCES if name not in sources]
     if absent:
         raise SourceError(f"There are no files for the sources {absent}.")
-    tables = {}
-    for name, schema in REQUIRED_SOURCES.items():
-        if sources[name].format == JSON:
-            _check_json_fields(spark, sources[name], schema)
-        if sources[name].format == ARCHIVE:
-            _check_archives(spark, sources[name], schema, f"{output}/unreadable_archives/{name}")
-        tables[name] = sources[name].read(spark, schema)
+    tables = {
+        name: _checked_table(spark, sources[name], schema, output)
+        for name, schema in REQUIRED_SOURCES.items()
+    }
     orders = latest_orders(tables["order"], ["items"])
     metrics = customer_metrics(orders, tables["ab_test_ref"], tables["restaurant"])
     return publish(lift_verdict(segmented_ttest(metrics), alpha), f"{output}/lift_verdict")
 
 
+def _checked_table(
+    spark: SparkSession, source: Source, schema: StructType, output: str
+) -> DataFrame:
+    if source.format == CSV:
+        # All columns are kept: restaurant rows that differ in any of them are separate listings.
+        rows = source.read(spark)
+        _require_columns(source.table, schema, set(rows.columns))
+        return rows
+    if source.format == JSON:
+        _check_json_fields(spark, source, schema)
+    else:
+        _check_archives(spark, source, schema, f"{output}/unreadable_archives/{source.table}")
+    return source.read(spark, schema)
+
+
 def _require_columns(table: str, schema: StructType, present: set[str]) -> None:
     missing = [name for name in schema.names if name not in present]
     if missing:

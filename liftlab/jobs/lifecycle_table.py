@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,19 +47,25 @@ class LifecycleTable:
         sums = [f"if({m}_values > 0, double({m}), NULL) AS {m}" for m in self.measures]
         return self.table.read(as_of, customers).selectExpr(*LIFECYCLE_COLUMNS, *sums)
 
-    def refresh(self) -> None:
-        """Catch up with every merge into the order table that is not yet reflected."""
+    def refresh(self, up_to: int | None = None) -> list[int]:
+        """Apply the order table's merges that are not yet reflected, and return their versions."""
         upcoming = self.table.next_version()
-        for version in self.orders.table.versions():
-            if version >= upcoming:
-                self._apply(version)
-
-    def differences(self, version: int) -> DataFrame:
-        """The customer weeks that one merge ``added``, ``removed`` or ``changed``."""
-        touched = self.orders.movements(version)
+        pending = [
+            version
+            for version in self.orders.table.versions()
+            if upcoming <= version and (up_to is None or version <= up_to)
+        ]
+        for version in pending:
+            self._apply(version)
+        return pending
+
+    def differences(self, versions: Sequence[int]) -> DataFrame:
+        """The customer weeks that successive merges ``added``, ``removed`` or ``changed``."""
+        touched = reduce(DataFrame.union, map(self.orders.movements, versions))
         values = f"struct({', '.join(LIFECYCLE_COLUMNS)})"
-        new = self.table.changes(version)
-        old = self.read(version - 1, touched) if self.table.exists(version - 1) else new.limit(0)
+        before = versions[0] - 1
+        new = self.read(versions[-1], touched)
+        old = self.read(before, touched) if self.table.exists(before) else new.limit(0)
         return (
             join_null_safe(
                 old.selectExpr("customer_id", "week", f"{values} AS old"),

@@ -41,16 +41,15 @@ class OrderTable:
         version = self.table.next_version() if version is None else version
         values = f"struct({', '.join(self.columns)})"
         incoming = order_versions(feed, self.columns)
-        rivals = incoming.selectExpr(
-            "order_id", f"{values} AS rival", "false AS is_stored", "1L AS deliveries"
-        )
+        rivals = incoming.selectExpr("order_id", f"{values} AS rival", "0L AS earlier_deliveries")
         if self.table.exists(version - 1):
-            stored = self.table.read(version - 1, keys=incoming)
-            rivals = rivals.union(stored.selectExpr("order_id", values, "true", "deliveries"))
+            # Stored versions only ever rise, so the greatest is the current one.
+            stored = self.table.history(version - 1, keys=incoming)
+            rivals = rivals.union(stored.selectExpr("order_id", values, "deliveries"))
         decided = rivals.groupBy("order_id").agg(
             F.expr("max(rival) AS winner"),
-            F.expr("max(rival) FILTER (WHERE is_stored) AS holder"),
-            F.expr("sum(deliveries) AS deliveries"),
+            F.expr("max(rival) FILTER (WHERE earlier_deliveries > 0) AS holder"),
+            F.expr("max(earlier_deliveries) + count_if(earlier_deliveries = 0) AS deliveries"),
         )
         rows = decided.selectExpr(
             "order_id",

@@ -6,12 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlab.jobs.order_table import INSERTED, UPDATED
+from liftlab.operators.joins import lookup
 from liftlab.operators.orders import latest_per_key
 from liftlab.schemas import RESTAURANT
 from liftlab.sources.csv_lines import parse_csv_lines
 from liftlab.sources.store import StoredTable
 
 
+def latest_listings(lines: DataFrame) -> DataFrame:
+    """For each id in the CSV exports, its last line in the last file."""
+    exported = parse_csv_lines(lines, RESTAURANT).filter("id IS NOT NULL")
+    return latest_per_key(exported, ["id"], ["file_name", "line_no"]).select(*RESTAURANT.names)
+
+
+def with_export_applied(restaurants: DataFrame, lines: DataFrame) -> DataFrame:
+    """``restaurants`` with all rows of each exported id replaced by its latest listing."""
+    winners = latest_listings(lines)
+    return lookup(restaurants, winners.select("id"), ["id"], "left_anti").unionByName(winners)
+
+
 class RestaurantTable:
     """Restaurant rows by id. An id may have several rows until an export replaces them."""
 
@@ -27,10 +40,9 @@ class RestaurantTable:
         return self.table.replace(rows.withColumn("change", F.lit(INSERTED)))
 
     def apply_export(self, lines: DataFrame) -> int:
-        """Let each id's last line in the last CSV file replace its stored rows, or add it."""
+        """Store the latest listings that are new or that differ from what their id has."""
         values = f"struct({', '.join(RESTAURANT.names)})"
-        exported = parse_csv_lines(lines, RESTAURANT).filter("id IS NOT NULL")
-        winners = latest_per_key(exported, ["id"], ["file_name", "line_no"])
+        winners = latest_listings(lines)
         stored = self.table.read(keys=winners) if self.table.exists() else winners.limit(0)
         holders = stored.groupBy("id").agg(
             F.expr("count(*) AS holders"), F.expr(f"min({values}) AS holder")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from liftlab.functions.distributions import normal_p_value
 from liftlab.operators.metrics import METRICS
 from liftlab.operators.running import OrderedGroups, Span, Total
-from liftlab.operators.samples import arm_aggregates, arm_moments, metric_values, overall_samples
+from liftlab.operators.samples import arm_aggregates, metric_moments
 from liftlab.operators.ttest import ALPHA, SAMPLE_COLUMNS, student_test
 from liftlab.schemas import CONTROL, SEGMENT, TARGET
 
@@ -46,7 +46,7 @@ def covariate_balance(
 ) -> DataFrame:
     """The standardized difference of the arms' means for values fixed before the campaign."""
     return (
-        arm_moments(overall_samples(units, covariates), ["metric"])
+        metric_moments(units, [], covariates)
         .selectExpr(
             "metric AS covariate",
             *SAMPLE_COLUMNS,
@@ -76,9 +76,8 @@ def aa_false_positive_rate(
         .select(segment, *metrics, F.posexplode(digits).alias("split", "digit"))
         .withColumn("is_target", F.expr(f"if(digit <= '7', '{TARGET}', '{CONTROL}')"))
     )
-    samples = metric_values(halves, [segment, "split", "is_target"], metrics)
     return (
-        student_test(arm_moments(samples, [segment, "metric", "split"]))
+        student_test(metric_moments(halves, [segment, "split"], metrics))
         .groupBy(segment, "metric")
         .agg(
             F.count("p_value").alias("tests"),

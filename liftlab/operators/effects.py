@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from liftlab.functions.distributions import normal_quantile
 from liftlab.functions.numbers import denoise
 from liftlab.operators.churn import churn_watchlist
+from liftlab.operators.items import order_item_rows
 from liftlab.operators.joins import lookup
 from liftlab.operators.lifecycle import NEW
 from liftlab.operators.multiplicity import corrected_verdict
 from liftlab.operators.orders import orders_from
-from liftlab.operators.samples import arm_moments, metric_values, overall_samples, pad_with_zeros
+from liftlab.operators.samples import arm_moments, metric_moments, pad_with_zeros
 from liftlab.operators.ttest import (
     ALPHA,
     SAMPLE_COLUMNS,
@@ -33,7 +34,7 @@ def intent_to_treat(
 ) -> DataFrame:
     """The effect per customer with its interval, and the total that it adds in the target arm."""
     margin = f"{normal_quantile(1 - alpha / 2)} * std_error"
-    return student_test(arm_moments(overall_samples(units, metrics), ["metric"])).selectExpr(
+    return student_test(metric_moments(units, [], metrics)).selectExpr(
         "metric",
         *SAMPLE_COLUMNS,
         "difference",
@@ -79,8 +80,7 @@ def coupon_value_comparison(
     metrics = ["orders", "gmv"]
     totals = customer_totals(orders).withColumn("gmv", denoise("gmv"))
     units = coupon_groups(assignments).join(totals, "customer_id", "left").fillna(0, metrics)
-    samples = metric_values(units, ["coupon_value", "is_target"], metrics)
-    moments = materialize(arm_moments(samples, ["coupon_value", "metric"]))
+    moments = materialize(metric_moments(units, ["coupon_value"], metrics))
     of_control = [name for name in moments.columns if name.endswith("_control")]
     control = moments.filter("coupon_value IS NULL").select("metric", *of_control)
     coupons = moments.filter("coupon_value IS NOT NULL").drop(*of_control)
@@ -116,3 +116,20 @@ def restaurant_level_lift(
 ) -> DataFrame:
     """The restaurants' orders from ``start`` on by arm, and which of them gained."""
     return count_lift(orders_from(orders, start), arms, "merchant_id", alpha)
+
+
+def dish_level_lift(
+    orders: DataFrame, arms: DataFrame, start: date, alpha: float = ALPHA
+) -> DataFrame:
+    """The orders from ``start`` on that include each dish by arm, and which dishes gained."""
+    items = order_item_rows(orders_from(orders, start), "customer_id")
+    dishes = items.select("order_id", "customer_id", "item_name").distinct()
+    return count_lift(dishes, arms, "item_name", alpha)
+
+
+def order_hour_lift(
+    orders: DataFrame, arms: DataFrame, start: date, alpha: float = ALPHA
+) -> DataFrame:
+    """The orders from ``start`` on in each UTC hour of the day by arm, and which hours gained."""
+    hourly = orders_from(orders, start).withColumn("order_hour", F.hour("ordered_at"))
+    return count_lift(hourly, arms, "order_hour", alpha)

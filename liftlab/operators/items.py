@@ -25,11 +25,15 @@ def with_item_totals(orders: DataFrame) -> DataFrame:
     return orders.withColumn("items_tt", F.when(F.isnotnull("order_id"), quantity_sum))
 
 
-def order_item_rows(orders: DataFrame) -> DataFrame:
-    """One row per element of each readable item list; odd elements keep a row of nulls."""
+def order_item_rows(orders: DataFrame, *carried: str) -> DataFrame:
+    """One row per element of each readable item list, with any ``carried`` order columns.
+
+    Elements that are no objects keep a row of nulls.
+    """
     items = parse_object_array("items", "name: variant, quantity: string, unit_price: string")
-    return orders.select("order_id", F.posexplode(items).alias("item_index", "item")).select(
+    return orders.select("*", F.posexplode(items).alias("item_index", "item")).select(
         "order_id",
+        *carried,
         "item_index",
         F.expr("if(schema_of_variant(item.name) = 'STRING', string(item.name), NULL) AS item_name"),
         parse_number(F.col("item.quantity")).alias("quantity"),

@@ -6,8 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_BYTES = 32 << 20
+
+# What a broadcast row costs apart from its text: so much per row and so much per column.
+_ROW_BYTES, _COLUMN_BYTES = 48, 16
+# A key filter has this many 64-bit words, and stays selective for some ten million keys.
+_FILTER_WORDS = 1 << 21
 
 
 def lookup(
@@ -22,9 +28,30 @@ def lookup(
     return facts.join(dimension.hint("rebalance"), list(on), how)
 
 
-def broadcast_if_small(summary: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Count a narrow table that is already computed, and mark it for broadcast if it is small."""
-    return F.broadcast(summary) if summary.count() <= row_limit else summary
+def broadcast_if_small(summary: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a computed table of scalar columns, and mark it for broadcast if it fits ``limit``."""
+    texts = [
+        f"coalesce(octet_length(`{field.name}`), 0)"
+        for field in summary.schema
+        if isinstance(field.dataType, StringType)
+    ]
+    row_size = " + ".join([f"{_ROW_BYTES + _COLUMN_BYTES * len(summary.columns)}L", *texts])
+    size = summary.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
+    return F.broadcast(summary) if size <= limit else summary
+
+
+def screen_by_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Keep all rows whose key is in ``keys`` and few others, without shuffling ``rows``.
+
+    Each key sets two bits in one word of a Bloom filter, whose size is fixed however many keys
+    there are. An exact join afterwards has only the survivors to shuffle.
+    """
+    digest = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
+    word = f"pmod({digest}, {_FILTER_WORDS})"
+    bits = f"(shiftleft(1L, int({digest} >> 40)) | shiftleft(1L, int({digest} >> 50)))"
+    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    passes = F.expr(f"_word = {word} AND _bits | {bits} = _bits")
+    return rows.join(F.broadcast(words), passes, "left_semi")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -59,17 +59,20 @@ def _over(total: Column, span: Span, by: Sequence[str], order: Sequence[str], en
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in groups, in an ``order`` that is unique within each group, cut into slices."""
+    """Rows in groups, cut into slices of an ``order`` in which few of a group's rows tie."""
 
     sliced: DataFrame
     by: tuple[str, ...]
     order: tuple[str, ...]
+    tasks: int
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Slice ``rows`` now. The cuts are sampled, so the slices are saved to keep them fixed."""
         ranges = rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-        return cls(materialize(ranges), tuple(by), tuple(order))
+        sliced = materialize(ranges)
+        tasks = max(sliced.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+        return cls(sliced, tuple(by), tuple(order), tasks)
 
     @property
     def rows(self) -> DataFrame:
@@ -92,7 +95,8 @@ class OrderedGroups:
         )
         # Only a slice's first and last group can continue in another: two rows per slice at most.
         crossing = F.broadcast(carry.filter("_pieces > 1").drop("_pieces"))
-        summed = join_null_safe(self.sliced, crossing, piece, "left").withColumns(
+        one_task_each = self.sliced.repartitionById(self.tasks, "_slice")
+        summed = join_null_safe(one_task_each, crossing, piece, "left").withColumns(
             {
                 name: t.merge(_over(t.aggregate(), t.span, piece, self.order, 0), carried[name])
                 for name, t in totals.items()

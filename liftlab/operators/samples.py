@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from liftlab.schemas import ARMS, CONTROL, TARGET
 
+_MOMENTS = {"n": "count", "mean": "avg", "var": "var_samp", "min": "min", "max": "max"}
+
 
 def per_arm(**formulas: str) -> dict[str, Column]:
     """Columns ``<name>_target`` and ``<name>_control`` from SQL with an ``{arm}`` placeholder."""
@@ -32,15 +34,14 @@ def arm_aggregates(**aggregates: str) -> list[Column]:
     ]
 
 
-def metric_values(units: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
-    """One row per unit and metric: ``keys``, ``metric`` and ``value``, null where it is NaN."""
-    values = [F.expr(f"nanvl(double(`{name}`), NULL) AS `{name}`") for name in metrics]
-    return units.select(*keys, *values).unpivot(list(keys), None, "metric", "value")
+def _as_values(units: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    values = [f"nanvl(double(`{name}`), NULL) AS `{name}`" for name in metrics]
+    return units.selectExpr(*(f"`{key}`" for key in keys), *values)
 
 
-def overall_samples(units: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Samples keyed by ``metric`` alone, in which each metric has a row even without units."""
-    return with_every_metric(metric_values(units, ["is_target"], metrics), metrics)
+def metric_values(units: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """One row per unit and metric: ``keys``, ``metric`` and ``value``, null where it is NaN."""
+    return _as_values(units, keys, metrics).unpivot(list(keys), None, "metric", "value")
 
 
 def with_every_metric(samples: DataFrame, metrics: Sequence[str]) -> DataFrame:
@@ -71,16 +72,35 @@ def settle_constants(moments: DataFrame) -> DataFrame:
 
 def arm_moments(samples: DataFrame, keys: Sequence[str], *extras: Column) -> DataFrame:
     """The moments of both arms for each key, and any further aggregates."""
-    moments = arm_aggregates(
-        n="count(value)",
-        mean="avg(value)",
-        var="var_samp(value)",
-        min="min(value)",
-        max="max(value)",
-    )
+    moments = arm_aggregates(**{name: f"{of}(value)" for name, of in _MOMENTS.items()})
     return settle_constants(samples.groupBy(*keys).agg(*moments, *extras))
 
 
+def metric_moments(units: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """The moments of both arms for each key and ``metric``; each metric drops its own nulls.
+
+    The metrics are summarised side by side and only the summaries are unpivoted. Without keys,
+    every metric has a row even if there are no units.
+    """
+    summaries = ", ".join(
+        f"struct('{metric}' AS metric, "
+        + ", ".join(f"{of}(`{metric}`) AS {name}" for name, of in _MOMENTS.items())
+        + ")"
+        for metric in metrics
+    )
+    by_arm = (
+        _as_values(units, [*keys, "is_target"], metrics)
+        .groupBy(*keys, "is_target")
+        .agg(F.expr(f"inline(array({summaries}))"))
+    )
+    side_by_side = (
+        (by_arm if keys else with_every_metric(by_arm, metrics))
+        .groupBy(*keys, "metric")
+        .agg(*arm_aggregates(**{name: f"max({name})" for name in _MOMENTS}))
+    )
+    return settle_constants(side_by_side.fillna(0, ["n_target", "n_control"]))
+
+
 def merge_moments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The moments of each key, from the moments of a few disjoint parts of its samples."""
     by_key = "OVER (PARTITION BY " + ", ".join(f"`{key}`" for key in keys) + ")"

@@ -18,7 +18,7 @@ from liftlab.operators.samples import (
     pad_with_zeros,
     per_arm,
 )
-from liftlab.operators.ttest import SAMPLE_COLUMNS, student_test
+from liftlab.operators.ttest import ALPHA, SAMPLE_COLUMNS, student_test
 
 
 def retention_rate_test(orders: DataFrame, arms: DataFrame, start: date) -> DataFrame:
@@ -79,3 +79,27 @@ def cumulative_weekly_effect(orders: DataFrame, arms: DataFrame, start: date) ->
         "week_no", F.row_number().over(Window.orderBy("week"))
     )
     return student_test(numbered).select("week", "week_no", *SAMPLE_COLUMNS, "t_stat", "p_value")
+
+
+def sequential_spend_test(
+    orders: DataFrame, arms: DataFrame, start: date, alpha: float = ALPHA
+) -> DataFrame:
+    """The weekly test of spend so far, at levels that make it safe to stop after any week.
+
+    The look after campaign week k spends ``alpha / (k * (k + 1))``. These add up to less than
+    ``alpha`` however long the campaign runs and however the weeks depend on each other.
+    ``can_stop`` holds from the first look that is significant at its own level.
+    """
+    return (
+        student_test(cumulative_spend_moments(orders, arms, start))
+        .withColumn("campaign_week", F.expr(f"int(ceil(datediff(week + 7, DATE '{start}') / 7))"))
+        .withColumn("level", F.expr(f"double({alpha}) / campaign_week / (campaign_week + 1)"))
+        .selectExpr(
+            "week",
+            "campaign_week",
+            "difference",
+            "p_value",
+            "level",
+            "bool_or((p_value <= level) IS TRUE) OVER (ORDER BY week) AS can_stop",
+        )
+    )

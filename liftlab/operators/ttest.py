@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from liftlab.functions.distributions import student_critical_value, student_p_value
 from liftlab.operators.metrics import METRICS
-from liftlab.operators.samples import arm_moments, metric_values
+from liftlab.operators.samples import metric_moments
 from liftlab.schemas import CONTROL, SEGMENT, TARGET
 
 ALPHA = 0.05
@@ -56,15 +56,14 @@ def segment_moments(
     target: object = TARGET,
     control: object = CONTROL,
 ) -> DataFrame:
-    """The arms' moments for every segment present and every metric, in one aggregation.
+    """The arms' moments for every segment present and every metric, in one pass.
 
     ``arm`` names the column in which ``target`` and ``control`` mark the two samples. Units with
     another label or a null segment join neither, but their segment keeps its rows.
     """
     label = F.when(F.isnotnull(segment), F.col(arm))
     side = F.when(label == target, TARGET).when(label == control, CONTROL)
-    samples = metric_values(units.withColumn("is_target", side), [segment, "is_target"], metrics)
-    return arm_moments(samples, [segment, "metric"])
+    return metric_moments(units.withColumn("is_target", side), [segment], metrics)
 
 
 def segmented_ttest(

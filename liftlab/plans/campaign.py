@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftlab.operators import adjustment, effects, timeline
+from liftlab.operators import adjustment, economics, effects, timeline
 from liftlab.operators.ttest import lift_verdict, segmented_ttest
 from liftlab.operators.units import BASELINES, OUTCOMES
 from liftlab.plans.marketplace import CAMPAIGN_START, Marketplace
@@ -43,8 +43,7 @@ def pre_campaign_segment_effects(
     spark: SparkSession, data_dir: str, start: date = CAMPAIGN_START
 ) -> DataFrame:
     """Lift verdicts by the status that customers had when the campaign began."""
-    data = Marketplace(spark, data_dir)
-    units = effects.with_status_at(data.units(start), data.orders(), start)
+    units = Marketplace(spark, data_dir).units_with_status(start)
     return lift_verdict(segmented_ttest(units, "status", OUTCOMES))
 
 
@@ -77,3 +76,42 @@ def coupon_value_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Marketplace(spark, data_dir)
     assignments = archive_rows(data.archives, ["customer_id", "is_target", "coupon_value"])
     return effects.coupon_value_comparison(data.orders(), assignments)
+
+
+def sequential_spend_test(
+    spark: SparkSession, data_dir: str, start: date = CAMPAIGN_START
+) -> DataFrame:
+    """The first week after which the test could have been stopped without inflating its error."""
+    data = Marketplace(spark, data_dir)
+    return timeline.sequential_spend_test(data.orders(), data.arms, start)
+
+
+def dish_level_lift(spark: SparkSession, data_dir: str, start: date = CAMPAIGN_START) -> DataFrame:
+    """Which dishes were ordered more because of the campaign."""
+    data = Marketplace(spark, data_dir)
+    return effects.dish_level_lift(data.orders("items"), data.arms, start)
+
+
+def order_hour_lift(spark: SparkSession, data_dir: str, start: date = CAMPAIGN_START) -> DataFrame:
+    """At which hours of the day the campaign brought more orders."""
+    data = Marketplace(spark, data_dir)
+    return effects.order_hour_lift(data.orders(), data.arms, start)
+
+
+def spend_lift_decomposition(
+    spark: SparkSession, data_dir: str, start: date = CAMPAIGN_START
+) -> DataFrame:
+    """By earlier status, how much extra spend came from more buyers, more and larger orders."""
+    units = Marketplace(spark, data_dir).units_with_status(start)
+    return economics.spend_lift_decomposition(units, "status")
+
+
+def coupon_break_even(
+    spark: SparkSession,
+    data_dir: str,
+    start: date = CAMPAIGN_START,
+    margin: float = economics.MARGIN,
+) -> DataFrame:
+    """By earlier status, the most that a coupon may cost per customer and still pay off."""
+    units = Marketplace(spark, data_dir).units_with_status(start)
+    return economics.coupon_break_even(units, "status", margin)

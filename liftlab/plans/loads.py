@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from liftlab.jobs import ingest
 from liftlab.jobs.lifecycle_table import LifecycleTable
 from liftlab.jobs.order_table import OrderTable, backfill_orders, with_changes_of
-from liftlab.jobs.restaurant_table import RestaurantTable
+from liftlab.jobs.restaurant_table import RestaurantTable, with_export_applied
 from liftlab.jobs.verdict_table import VerdictTable
 from liftlab.operators.metrics import customer_metrics
-from liftlab.operators.orders import PRECEDENCE, SPEND_COLUMNS
+from liftlab.operators.orders import PRECEDENCE, SPEND_COLUMNS, latest_orders
 from liftlab.plans.marketplace import Marketplace, output_folder
 from liftlab.schemas import ORDER, RESTAURANT
+from liftlab.sources.json_lines import accepted_orders, classify_order_lines
 
 # The version of a table that holds its initial load. A rerun finds it stored and moves on.
 _INITIAL = 0
@@ -51,7 +52,10 @@ def order_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
 def restaurant_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The restaurant table after a later export is applied, with what happened to each row."""
     data, folder = Marketplace(spark, data_dir), output_folder(spark, output)
-    restaurants, version = _merge_restaurants(data, folder)
+    restaurants = RestaurantTable(spark, f"{folder}/restaurant")
+    if not restaurants.table.exists():
+        restaurants.load(data.restaurants)
+    version = restaurants.apply_export(data.table("restaurant_drop_lines"))
     return with_changes_of(restaurants.table, version).select(*RESTAURANT.names, "change")
 
 
@@ -69,10 +73,10 @@ def lifecycle_incremental_refresh(
 ) -> DataFrame:
     """The customer weeks whose stored label rows change when a later delivery is merged."""
     folder = output_folder(spark, output)
-    orders, version = _merge_orders(Marketplace(spark, data_dir), folder, SPEND_COLUMNS)
+    orders, _ = _merge_orders(Marketplace(spark, data_dir), folder, SPEND_COLUMNS)
     labels = LifecycleTable(orders, f"{folder}/lifecycle_segments")
-    labels.refresh()
-    return labels.differences(version)
+    labels.refresh(up_to=_INITIAL)
+    return labels.differences(labels.refresh())
 
 
 def lift_verdict_refresh(
@@ -82,9 +86,10 @@ def lift_verdict_refresh(
     data, folder = Marketplace(spark, data_dir), output_folder(spark, output)
     verdicts = VerdictTable(spark, f"{folder}/lift_verdict")
     old = verdicts.publish(data.metrics(), _INITIAL)
-    orders, _ = _merge_orders(data, folder, ["items"])
-    restaurants, _ = _merge_restaurants(data, folder)
-    new = verdicts.publish(customer_metrics(orders.read(), data.assignments, restaurants.read()))
+    delivered = accepted_orders(classify_order_lines(data.table("order_drop_lines")))
+    orders = latest_orders(data.feed.unionByName(delivered, allowMissingColumns=True), ["items"])
+    restaurants = with_export_applied(data.restaurants, data.table("restaurant_drop_lines"))
+    new = verdicts.publish(customer_metrics(orders, data.assignments, restaurants))
     return verdicts.compare(old, new)
 
 
@@ -95,10 +100,3 @@ def _merge_orders(
     orders.merge(data.feed, _INITIAL)
     delivery = ingest.ingest_order_lines(data.table("order_drop_lines"), folder)
     return orders, orders.merge(delivery.rows)
-
-
-def _merge_restaurants(data: Marketplace, folder: str) -> tuple[RestaurantTable, int]:
-    restaurants = RestaurantTable(data.spark, f"{folder}/restaurant")
-    if not restaurants.table.exists():
-        restaurants.load(data.restaurants)
-    return restaurants, restaurants.apply_export(data.table("restaurant_drop_lines"))

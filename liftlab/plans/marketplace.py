@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from liftlab import schemas
+from liftlab.operators.effects import with_status_at
 from liftlab.operators.enrichment import enrich_orders
 from liftlab.operators.lifecycle import lifecycle_segments
 from liftlab.operators.metrics import customer_metrics
@@ -98,6 +99,10 @@ class Marketplace:
     def units(self, start: date) -> DataFrame:
         return experiment_units(self.orders(), self.arms, start)
 
+    def units_with_status(self, start: date) -> DataFrame:
+        """The units with the lifecycle status that they had when the campaign began."""
+        return with_status_at(self.units(start), self.orders(), start)
+
     def profiled_units(self, start: date, *attributes: str) -> DataFrame:
         """The units with their sign-up date, their tenure and the named consumer columns."""
         return with_tenure(with_profiles(self.units(start), self.consumers, *attributes), start)

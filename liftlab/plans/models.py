@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftlab.operators import clustering, forecasts, regression, subgroups, uplift
+from liftlab.operators import clustering, evaluation, forecasts, regression, subgroups, uplift
 from liftlab.operators.churn import churn_watchlist
 from liftlab.operators.effects import with_status_at
 from liftlab.plans.marketplace import CAMPAIGN_START, MODEL_CUTOFF, RUN_DATE, Marketplace
@@ -25,6 +25,13 @@ def churn_risk_model(spark: SparkSession, data_dir: str, cutoff: date = MODEL_CU
     return forecasts.churn_risk(Marketplace(spark, data_dir).orders(), cutoff)
 
 
+def churn_score_calibration(
+    spark: SparkSession, data_dir: str, cutoff: date = MODEL_CUTOFF
+) -> DataFrame:
+    """Predicted against observed churn in each tenth of the customers, riskiest first."""
+    return evaluation.churn_score_calibration(churn_risk_model(spark, data_dir, cutoff))
+
+
 def customer_spend_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = MODEL_CUTOFF
 ) -> DataFrame:
@@ -39,6 +46,13 @@ def coupon_uplift_model(
     return uplift.coupon_uplift(Marketplace(spark, data_dir).profiled_units(start), seed=seed)
 
 
+def uplift_gain_curve(
+    spark: SparkSession, data_dir: str, start: date = CAMPAIGN_START, seed: int = 1
+) -> DataFrame:
+    """The extra orders from giving the coupon to the best-scoring tenths of the customers."""
+    return evaluation.uplift_gain_curve(coupon_uplift_model(spark, data_dir, start, seed))
+
+
 def customer_behaviour_clusters(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, clusters: int = 5, seed: int = 1
 ) -> DataFrame:

@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from liftlab.operators.joins import join_null_safe
+from liftlab.operators.joins import join_null_safe, screen_by_keys
 from liftlab.sources.filesystem import matching_paths, size_in_bytes
 
 VERSION = "_version"
 _CLEARED = "_cleared"
 
+# From this size on, rows that a lookup does not want are screened out before any shuffle.
+SCREEN_FROM_BYTES = 256 << 20
+
 
 class _Part(NamedTuple):
     """A folder that holds the net effect of the versions ``first`` to ``last``."""
@@ -87,17 +90,16 @@ class StoredTable:
 
         ``with_version`` keeps a keyed table's ``VERSION`` column: the commit that wrote each row.
         """
-        chain = self._chain(as_of)
-        if not chain:
-            raise FileNotFoundError(f"No completed version of the table at {self.path}.")
-        rows = self._live(self._net_rows(chain, keys)).drop(_CLEARED)
+        rows = self._live(self._net_rows(self._chain(as_of), keys)).drop(_CLEARED)
         return rows if with_version else rows.drop(VERSION)
 
+    def history(self, as_of: int, keys: DataFrame) -> DataFrame:
+        """The current rows of ``keys`` among replaced ones, for callers that can tell them apart."""
+        return self._live(self._scan(self._chain(as_of), keys)).drop(_CLEARED, VERSION)
+
     def changes(self, version: int) -> DataFrame:
         """The rows that one commit brought."""
         own = [part for part in self._parts() if part.first == part.last == version]
-        if not own:
-            raise FileNotFoundError(f"The table at {self.path} has no commit {version}.")
         return self._live(self._scan(own[:1])).drop(_CLEARED, VERSION)
 
     def folders(self) -> list[str]:
@@ -126,26 +128,23 @@ class StoredTable:
                 as_of = part.first - 1
         return chain[::-1]
 
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+    def _scan(self, parts: Sequence[_Part], keys: DataFrame | None = None) -> DataFrame:
+        if not parts:
+            raise FileNotFoundError(f"The table at {self.path} has no such completed version.")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         rows = reader.parquet(*(part.path for part in parts))
         self._schema = rows.schema
-        return rows
+        if keys is None:
+            return rows
+        if sum(size_in_bytes(self.spark, part.path) for part in parts) >= SCREEN_FROM_BYTES:
+            rows = screen_by_keys(rows, keys, self.key)
+        return join_null_safe(rows, keys.select(*self.key).distinct(), self.key, "left_semi")
 
     def _net_rows(self, parts: Sequence[_Part], keys: DataFrame | None = None) -> DataFrame:
-        if not self.key:
-            return self._scan(parts)
-        wanted = None if keys is None else keys.select(*self.key).distinct()
-
-        def scan(some: Sequence[_Part]) -> DataFrame:
-            rows = self._scan(some)
-            return rows if wanted is None else join_null_safe(rows, wanted, self.key, "left_semi")
-
-        oldest = scan(parts[:1])
-        if len(parts) == 1:
-            return oldest
+        if not self.key or len(parts) <= 1:
+            return self._scan(parts, keys)
         # The oldest part is the bulk of the table. It is only filtered, never ranked.
-        later = scan(parts[1:])
+        oldest, later = self._scan(parts[:1], keys), self._scan(parts[1:], keys)
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc(VERSION))
         newest = later.withColumn("_rank", F.rank().over(newest_first)).filter("_rank = 1")
         untouched = join_null_safe(oldest, later.select(*self.key), self.key, "left_anti")

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlab.functions.times import week_of
 from liftlab.operators.churn import churn_alerts
-from liftlab.operators.lifecycle import CHURN_STATUSES
 from liftlab.sources.store import StoredTable
 from liftlab.streaming.orders import LifecycleStream
 
@@ -17,8 +16,8 @@ from liftlab.streaming.orders import LifecycleStream
 class ChurnAlertStream(LifecycleStream):
     """Raises alerts as the newest ``received_at`` passes their date, and withdraws disproved ones.
 
-    A batch revisits the customers whose orders it changed. When it moves the clock into a new
-    week, it also revisits those who were active recently enough for a further alert.
+    Alerts fall due on Mondays. Only the batch that moves the clock into a new week looks at all
+    customers; any other revisits just those whose orders it changed.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -29,13 +28,11 @@ class ChurnAlertStream(LifecycleStream):
     def process(self, batch: DataFrame, version: int) -> None:
         super().process(batch, version)
         last_monday, monday = self._advance_clock(batch, version)
-        changed = revisited = self.orders.movements(version).select("customer_id")
-        if last_monday is not None and monday > last_monday:
-            recent_from = last_monday - timedelta(weeks=len(CHURN_STATUSES))
-            recent = self.weeks.read(version).filter(f"week >= DATE '{recent_from}'")
-            revisited = changed.union(recent.select("customer_id"))
-        due = churn_alerts(self.weeks.read(version, revisited), monday or date.min)
-        self.alerts.commit(due, version, cleared=changed)
+        if monday != last_monday:
+            self.alerts.replace(churn_alerts(self.weeks.read(version), monday), version)
+        else:
+            due = churn_alerts(self.weeks.table.changes(version), monday or date.min)
+            self.alerts.commit(due, version, cleared=self.orders.movements(version))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import csv
+import gzip
+import io
 import math
-from collections.abc import Sequence
+import tarfile
+from collections.abc import Iterator, Sequence
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from liftlab.plans.marketplace import TABLES
 from liftlab.plans.sql import statement
+from liftlab.schemas import COUPON_ASSIGNMENT
 
 
 def arrow_table(rows: Sequence[tuple], schema: StructType) -> pa.Table:
@@ -40,8 +46,8 @@ def stated(name: str, folder: str) -> pa.Table:
 
 
 def _sort_key(row: tuple) -> list:
-    cells = [(value is None, float(f"{value:.5g}") if isinstance(value, float) else value) for value in row]
-    return [(missing, 0 if missing else value) for missing, value in cells]
+    values = [float(f"{value:.5g}") if isinstance(value, float) else value for value in row]
+    return [(value is None, 0 if value is None else value) for value in values]
 
 
 def _same(left: object, right: object) -> bool:
@@ -68,3 +74,27 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | Sequenc
             f"{len(found)} rows of {actual.columns} where {len(wanted)} are expected; "
             f"{len(unlike)} differ, first (found, expected): {unlike[:2]}"
         )
+
+
+def unpacked_members(folder: str) -> Iterator[tuple[str, list | None]]:
+    """Each archive's name and its (member, CSV records) pairs, read whole; None if it is damaged."""
+    for archive in pq.read_table(f"{folder}/assignment_archives.parquet").to_pylist():
+        try:
+            tar = tarfile.open(fileobj=io.BytesIO(gzip.decompress(archive["content"])))
+        except EOFError:
+            yield archive["file_name"], None
+            continue
+        texts = [tar.extractfile(m).read().decode("latin-1") if m.isreg() else "" for m in tar]
+        records = [list(csv.DictReader(io.StringIO(text))) for text in texts]
+        yield archive["file_name"], list(zip(tar.getmembers(), records))
+
+
+def archived_assignments(folder: str) -> list[tuple]:
+    """The distinct assignment rows in the readable archives of ``folder``."""
+    rows = {
+        tuple(record.get(name) or None for name in COUPON_ASSIGNMENT.names)
+        for _, members in unpacked_members(folder)
+        for _, records in members or ()
+        for record in records
+    }
+    return list(rows)
