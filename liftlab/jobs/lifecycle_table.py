@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from liftlab.functions.times import week_of
 from liftlab.jobs.order_table import OrderTable
+from liftlab.operators.enrichment import merchant_profiles
 from liftlab.operators.joins import join_null_safe
 from liftlab.operators.lifecycle import LIFECYCLE_COLUMNS, label_weeks
 from liftlab.operators.metrics import ORDER_MEASURES, with_order_measures
 from liftlab.schemas import SEGMENT
+from liftlab.session import materialize
 from liftlab.sources.store import StoredTable
 
 
@@ -39,9 +41,12 @@ class LifecycleTable:
     """
 
     def __init__(self, orders: OrderTable, path: str, restaurants: DataFrame | None = None) -> None:
-        self.orders, self.restaurants = orders, restaurants
-        self.measures = () if restaurants is None else ORDER_MEASURES
+        self.orders = orders
         self.table = StoredTable(orders.table.spark, path, key=["customer_id"])
+        self.measures, self.merchants = (), None
+        if restaurants is not None:
+            self.measures = ORDER_MEASURES
+            self.merchants = materialize(merchant_profiles(restaurants))
 
     def read(self, as_of: int | None = None, customers: DataFrame | None = None) -> DataFrame:
         sums = [f"if({m}_values > 0, double({m}), NULL) AS {m}" for m in self.measures]
@@ -95,8 +100,8 @@ class LifecycleTable:
         self.table.commit(label_weeks(weeks), version, cleared=movements.filter("sign < 0"))
 
     def _weekly_effects(self, movements: DataFrame) -> DataFrame:
-        if self.restaurants is not None:
-            movements = with_order_measures(movements, self.restaurants)
+        if self.measures:
+            movements = with_order_measures(movements, self.merchants)
         return movements.select(
             "customer_id",
             week_of("ordered_at").alias("week"),

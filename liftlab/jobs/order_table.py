@@ -1,4 +1,4 @@
-"""The stored table of each order's newest version, and its backfill from a feed."""
+"""The stored table of each order's newest version."""
 
 from __future__ import annotations
 
@@ -69,38 +69,3 @@ class OrderTable:
         return added.selectExpr("order_id", *self.columns, "1L AS sign").union(
             withdrawn.selectExpr("order_id", "replaced.*", "-1L")
         )
-
-
-def backfill_orders(feed: DataFrame, folder: str, max_batches: int | None = None) -> DataFrame:
-    """Merge a feed into ``folder``'s order table month by month of arrival; return the ledger.
-
-    A month enters the ledger once its merge is stored. Running again skips the months in the
-    ledger and finishes the rest, so the feed must be complete for every month it has rows of.
-    ``max_batches`` ends a run after that many months.
-    """
-    spark = feed.sparkSession
-    orders = OrderTable(spark, f"{folder}/orders")
-    ledger = StoredTable(spark, f"{folder}/ledger")
-    months = feed.groupBy(F.expr("trunc(date(received_at), 'month') AS batch_month")).agg(
-        F.expr("count(*) AS rows_read"),
-        F.expr("count_if(customer_id IS NULL) AS rows_without_customer"),
-    )
-    pending = (
-        months.withColumn("version", F.expr("12 * year(batch_month) + month(batch_month)"))
-        .filter(f"version >= {ledger.next_version()}")
-        .collect()
-    )
-    for month in sorted(pending, key=lambda row: row.version)[:max_batches]:
-        start = f"TIMESTAMP_NTZ '{month.batch_month}'"
-        batch = feed.filter(f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH")
-        entry = orders.table.changes(orders.merge(batch, month.version)).selectExpr(
-            f"date({start}) AS batch_month",
-            f"{month.rows_read}L AS rows_read",
-            f"{month.rows_without_customer}L AS rows_without_customer",
-            f"count_if(change = '{INSERTED}') AS inserted",
-            f"count_if(change = '{UPDATED}') AS updated",
-        )
-        ledger.commit(entry, month.version)
-    if not ledger.exists():
-        return months.limit(0).selectExpr("*", "0L AS inserted", "0L AS updated", "0L AS table_rows")
-    return ledger.read().selectExpr("*", "sum(inserted) OVER (ORDER BY batch_month) AS table_rows")

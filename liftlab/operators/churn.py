@@ -142,7 +142,7 @@ def status_forecast(flows: DataFrame, as_of: date, weeks: int = 12) -> DataFrame
 
 
 def churn_alerts(weeks: DataFrame, today: date) -> DataFrame:
-    """The alerts due by ``today``: one for each of the first three silent weeks after an active one.
+    """The alerts due by ``today``: one for each of the first three weeks of every silence.
 
     ``weeks`` has one row per ``customer_id`` and active ``week``.
     """

@@ -21,10 +21,10 @@ _COORDINATES = {
     "spend": "ln(1 + greatest(round(gmv, 9), 0))",
 }
 
-# Cells are an eighth of a standard deviation wide, with 32 on each side of the mean; the outermost
-# take in all beyond. Three coordinates thus give at most 65**3 cells for any number of customers.
-_CELLS_PER_STD = 8
-_CELLS_PER_SIDE = 32
+# Cells are a quarter of a standard deviation wide, with 12 on each side of the mean; the outermost
+# take in all beyond. Three coordinates thus give at most 25**3 cells for any number of customers.
+_CELLS_PER_STD = 4
+_CELLS_PER_SIDE = 12
 _RESTARTS = 10
 _MAX_STEPS = 50
 # Refinement ends when no centre moves further than this many standard deviations.
@@ -60,9 +60,10 @@ def _mean_point() -> str:
 
 
 def _grid_centres(points: DataFrame, clusters: int, seed: int) -> np.ndarray:
+    edge = _CELLS_PER_SIDE
     cell = [
-        F.expr(f"least({_CELLS_PER_SIDE}, greatest(-{_CELLS_PER_SIDE}, rint({n} * {_CELLS_PER_STD})))")
-        for n in _COORDINATES
+        F.expr(f"greatest(-{edge}, least(rint({name} * {_CELLS_PER_STD}), {edge}))")
+        for name in _COORDINATES
     ]
     totals = points.groupBy(*cell).agg(F.expr(f"{_mean_point()} AS mean"), F.count("*").alias("n"))
     cells = sorted(totals.select("mean", "n").collect())
@@ -96,7 +97,7 @@ def _weighted_k_means(
 
 
 def _refined(points: DataFrame, centres: np.ndarray, clusters: int) -> np.ndarray:
-    """Lloyd's algorithm on all points. While centres are lacking, the farthest point becomes one."""
+    """Lloyd's algorithm on all points. A missing centre is put on the farthest point."""
     farthest = f"max(struct(distance, array({', '.join(_COORDINATES)}) AS point))"
     for _ in range(_MAX_STEPS):
         groups = sorted(

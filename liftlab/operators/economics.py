@@ -34,7 +34,7 @@ def coupon_break_even(
 
 
 def spend_lift_decomposition(units: DataFrame, segment: str) -> DataFrame:
-    """Split each segment's extra spend per customer into more buyers, more orders and larger orders.
+    """Split each segment's extra spend into more buyers, more orders and larger orders.
 
     Spend per customer is the product of the three factors. Each factor's ``contribution`` is its
     Shapley value, the mean over all orders in which they could change from control to target, so

@@ -12,7 +12,7 @@ BANDS = 10
 
 
 def with_score_bands(scored: DataFrame, score: str, bands: int = BANDS) -> DataFrame:
-    """Cut customers into equal ``bands`` by falling score, ties by id; ``band`` 1 scores highest."""
+    """Cut customers into equal ``bands`` by falling score, ties by id, counting from 1."""
     falling = scored.withColumn("_negated", F.negative(score))
     ranked = OrderedGroups.of(falling, [], ["_negated", "customer_id"]).with_totals(
         _place=Total("sum", "1"), _customers=Total("sum", "1", Span.WHOLE_GROUP)

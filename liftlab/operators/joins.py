@@ -29,7 +29,7 @@ def lookup(
 
 
 def broadcast_if_small(summary: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure a computed table of scalar columns, and mark it for broadcast if it fits ``limit``."""
+    """Measure a computed table of scalar columns, and mark it for broadcast if it fits."""
     texts = [
         f"coalesce(octet_length(`{field.name}`), 0)"
         for field in summary.schema

@@ -32,15 +32,12 @@ METRICS = (
 ORDER_MEASURES = ("gmv", "item_count", "low_price_orders", "high_price_orders")
 
 
-def with_order_measures(
-    orders: DataFrame,
-    restaurants: DataFrame,
-    low: Sequence[str] = LOW_PRICE_RANGES,
-    high: Sequence[str] = HIGH_PRICE_RANGES,
-) -> DataFrame:
-    """Add ``ORDER_MEASURES``: amounts and items count once per listing, the order itself once."""
-    profiles = merchant_profiles(restaurants, low, high)
-    return lookup(with_item_totals(orders), profiles, ["merchant_id"]).selectExpr(
+def with_order_measures(orders: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Add ``ORDER_MEASURES``, given ``merchant_profiles``.
+
+    Amounts and items count once for each listing of the merchant, the order itself only once.
+    """
+    return lookup(with_item_totals(orders), merchants, ["merchant_id"]).selectExpr(
         "*",
         "order_total_amount * coalesce(listings, 1) AS gmv",
         "items_tt * coalesce(listings, 1) AS item_count",
@@ -92,7 +89,7 @@ def customer_metrics(
     Orders without a time have a null segment, and unlisted customers a null arm. The two
     per-order metrics divide by all orders, also those without an amount or items.
     """
-    measured = with_order_measures(orders, restaurants, low, high)
+    measured = with_order_measures(orders, merchant_profiles(restaurants, low, high))
     return metrics_from_weeks(_measured_weeks(measured, engaged_min), assignments)
 
 
@@ -108,15 +105,17 @@ def segment_kpi_cube(
     Here each customer's first week, first week in a segment and first arm label are marked. A
     subtotal counts only the marked rows of what it sums over, so the cube runs on a small table.
     """
+    dimensions = ["week", SEGMENT, "is_target"]
     in_segment = Window.partitionBy("customer_id", SEGMENT).orderBy("week")
     by_label = Window.partitionBy("customer_id").orderBy("is_target")
-    weeks = _without_timeless_labels(
-        _measured_weeks(with_order_measures(orders, restaurants), engaged_min)
-    ).withColumn("week_no_in_segment", F.row_number().over(in_segment))
+    measured = with_order_measures(orders, merchant_profiles(restaurants))
+    weeks = _without_timeless_labels(_measured_weeks(measured, engaged_min)).withColumn(
+        "week_no_in_segment", F.row_number().over(in_segment)
+    )
     first_labels = arm_labels(assignments).withColumn("label_no", F.row_number().over(by_label))
     cells = (
         weeks.join(first_labels, "customer_id", "left")
-        .groupBy("week", SEGMENT, "is_target", F.expr("coalesce(label_no, 1) = 1 AS first_label"))
+        .groupBy(*dimensions, F.expr("coalesce(label_no, 1) = 1 AS first_label"))
         .agg(
             F.expr("sum(orders_by_week) AS orders"),
             F.expr("count(*) AS in_week"),
@@ -129,7 +128,7 @@ def segment_kpi_cube(
     def distinct(count: str) -> str:
         return f"if(grouping(is_target) = 0, sum({count}), sum(if(first_label, {count}, 0)))"
 
-    totals = cells.cube("week", SEGMENT, "is_target").agg(
+    totals = cells.cube(*dimensions).agg(
         F.expr("grouping(week) = 0 AS by_week"),
         F.expr(f"grouping({SEGMENT}) = 0 AS by_segment"),
         F.expr("grouping(is_target) = 0 AS by_arm"),
@@ -145,6 +144,7 @@ def segment_kpi_cube(
         ),
         F.expr("sum(gmv) AS gmv"),
     )
-    return totals.select(
-        "by_week", "by_segment", "by_arm", "week", SEGMENT, "is_target", "orders", "customers", "gmv"
-    ).withColumn("aov", F.try_divide("gmv", "orders"))
+    flags = ["by_week", "by_segment", "by_arm"]
+    return totals.select(*flags, *dimensions, "orders", "customers", "gmv").withColumn(
+        "aov", F.try_divide("gmv", "orders")
+    )

@@ -150,7 +150,7 @@ def distribution_shift_test(samples: DataFrame, keys: Sequence[str]) -> DataFram
 def winsorized_verdict(
     units: DataFrame, segment: str, metrics: Sequence[str], pct: int = 99, alpha: float = ALPHA
 ) -> DataFrame:
-    """Lift verdicts after lowering all values above the arms' common ``pct``-th percentile to it."""
+    """Lift verdicts on values clipped at the ``pct``-th percentile of both arms together."""
     keys = [segment, "metric"]
     units = materialize(units.select(segment, "is_target", *metrics))
     samples = segment_samples(units, segment, metrics)

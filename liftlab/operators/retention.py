@@ -20,9 +20,8 @@ def cohort_retention(orders: DataFrame, arms: DataFrame) -> DataFrame:
         customer_weeks(timed_orders(orders))
         .withColumn("cohort_week", F.first("week").over(customer_timeline()))
         .join(arms, "customer_id")
-        .groupBy(
-            "is_target", "cohort_week", F.expr("int(datediff(week, cohort_week) / 7) AS week_offset")
-        )
+        .withColumn("week_offset", F.expr("int(datediff(week, cohort_week) / 7)"))
+        .groupBy("is_target", "cohort_week", "week_offset")
         .agg(F.count("*").alias("active_customers"))
         .withColumn("cohort_size", F.max("active_customers").over(cohort))
         .select("is_target", "cohort_week", "week_offset", "cohort_size", "active_customers")
@@ -46,7 +45,9 @@ def segment_transitions(segments: DataFrame, arms: DataFrame) -> DataFrame:
     )
 
 
-def second_order_survival(orders: DataFrame, arms: DataFrame, start: date, as_of: date) -> DataFrame:
+def second_order_survival(
+    orders: DataFrame, arms: DataFrame, start: date, as_of: date
+) -> DataFrame:
     """Kaplan-Meier curves of the days from first to second order, for buyers won since ``start``.
 
     Customers without a second order before ``as_of`` are censored on that day.

@@ -71,8 +71,8 @@ class OrderedGroups:
         """Slice ``rows`` now. The cuts are sampled, so the slices are saved to keep them fixed."""
         ranges = rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
         sliced = materialize(ranges)
-        tasks = max(sliced.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
-        return cls(sliced, tuple(by), tuple(order), tasks)
+        # At least two tasks, or all later steps would be planned for a single partition.
+        return cls(sliced, tuple(by), tuple(order), tasks=max(2, sliced.rdd.getNumPartitions()))
 
     @property
     def rows(self) -> DataFrame:

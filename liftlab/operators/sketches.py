@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftlab.functions.times import day_of, week_of
-from liftlab.operators.joins import lookup
 from liftlab.operators.orders import timed_orders
 
 ACTIVE_WINDOWS = (1, 7, 28)
@@ -48,9 +47,12 @@ def rolling_active_customers(
 ) -> DataFrame:
     """Each arm's estimated buyers in the calendar days up to each date, from one sketch a day."""
     days = (
-        lookup(timed_orders(orders), arms, ["customer_id"], "inner")
-        .groupBy("is_target", day_of("ordered_at").alias("order_date"))
-        .agg(F.count("*").alias("orders"), _customer_sketch().alias("buyers"))
+        timed_orders(orders)
+        .groupBy("customer_id", day_of("ordered_at").alias("order_date"))
+        .count()
+        .join(arms, "customer_id")
+        .groupBy("is_target", "order_date")
+        .agg(F.sum("count").alias("orders"), _customer_sketch().alias("buyers"))
     )
     calendar = Window.partitionBy("is_target").orderBy(F.unix_date("order_date"))
     estimates = {
@@ -66,16 +68,13 @@ def approx_quantiles(
     values: DataFrame, keys: Sequence[str], percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
     """Estimated percentiles of ``value`` for each key, off by at most 0.1% in rank."""
-    estimates = F.percentile_approx("value", [pct / 100 for pct in percentiles], _PERCENTILE_ACCURACY)
+    shares = [pct / 100 for pct in percentiles]
+    estimates = F.map_from_arrays(
+        F.lit(list(percentiles)), F.percentile_approx("value", shares, _PERCENTILE_ACCURACY)
+    )
     return (
         values.groupBy(*keys)
-        .agg(F.count("value").alias("n_values"), estimates.alias("estimates"))
-        .select(
-            "*",
-            F.explode(F.map_from_arrays(F.lit(list(percentiles)), "estimates")).alias(
-                "pct", "estimate"
-            ),
-        )
+        .agg(F.count("value").alias("n_values"), F.explode(estimates).alias("pct", "estimate"))
         .select(*keys, "pct", "n_values", "estimate")
     )
 

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from liftlab.operators.regression import (
     cross_products,

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from liftlab.jobs import ingest
+from liftlab.jobs.backfill import backfill_orders
 from liftlab.jobs.lifecycle_table import LifecycleTable
-from liftlab.jobs.order_table import OrderTable, backfill_orders, with_changes_of
+from liftlab.jobs.order_table import OrderTable, with_changes_of
 from liftlab.jobs.restaurant_table import RestaurantTable, with_export_applied
 from liftlab.jobs.verdict_table import VerdictTable
 from liftlab.operators.metrics import customer_metrics

@@ -1,7 +1,9 @@
 SELECT *, (week - previous_order) / 7 AS week_diff,
        coalesce(
          if(orders_last_week IS NULL, 'new', NULL),
-         if(week_diff = 1, ['active', 'active', 'active engaged'][least(orders_last_week, 3)], NULL),
+         if(week_diff = 1,
+            ['active', 'active', 'active engaged'][least(orders_last_week, 3)],
+            NULL),
          if(week_diff > 1,
             ['early churn', 'middle churn', 'late/lost churn'][least(week_diff::BIGINT - 1, 3)],
             NULL),

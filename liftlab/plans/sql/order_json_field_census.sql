@@ -8,7 +8,9 @@ WITH lines AS {{json_object_lines}}, fields AS (
               WHEN kind IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN 'number'
               ELSE lower(kind) END AS json_type,
          count(*) AS line_count, count(DISTINCT file_name) AS file_count
-  FROM (SELECT file_name, line_no, field_name, arg_max(kind, place) AS kind FROM fields GROUP BY ALL)
+  FROM (
+    SELECT file_name, line_no, field_name, arg_max(kind, place) AS kind FROM fields GROUP BY ALL
+  )
   GROUP BY ALL
 )
 SELECT *, line_count / (SELECT count(*) FROM lines) AS share,

@@ -60,7 +60,7 @@ def archive_columns(archives: DataFrame, encoding: str = ARCHIVE_ENCODING) -> li
         .take(_MAX_INFERRED_COLUMNS + 1)
     )
     if not 0 < len(names) <= _MAX_INFERRED_COLUMNS:
-        raise ValueError("The archives' members have no headers in common use; give a schema.")
+        raise ValueError("The archives have no header names or too many; give a schema.")
     return [row.name for row in names]
 
 
@@ -85,7 +85,7 @@ def unreadable_archives(archives: DataFrame) -> DataFrame:
 
 
 def member_audit(archives: DataFrame, encoding: str = ARCHIVE_ENCODING) -> DataFrame:
-    """One row per member, saying whether it is loaded or why not; member 0 marks a damaged archive."""
+    """Each member and whether it is loaded or why not; member 0 marks a damaged archive."""
     schema = (
         text_schema("file_name")
         .add("member_no", "integer")

@@ -126,7 +126,7 @@ def find_sources(spark: SparkSession, paths: Paths) -> dict[str, Source]:
             table, file_format = name.partition(".")[0], FORMAT_BY_ENDING[ending]
             source = sources.setdefault(table, Source(table, file_format))
             if source.format != file_format:
-                raise SourceError(f"Table {table} has both {source.format} and {file_format} files.")
+                raise SourceError(f"Table {table} has both {source.format} and {file_format}.")
             source.endings.add(ending)
             if source.paths[-1:] != [path]:
                 source.paths.append(path)

@@ -23,16 +23,17 @@ def file_names(spark: SparkSession, pattern: str) -> list[str]:
     """
     filesystem, location = _open(spark, pattern)
     names, pending = [], list(filesystem.globStatus(location) or ())
-    roots = len(pending)
-    for position, status in enumerate(pending):
-        name = status.getPath().getName()
-        if position >= roots and name.startswith((".", "_")):
+    while pending:
+        status = pending.pop()
+        path = status.getPath()
+        name = path.getName()
+        if name.startswith((".", "_")):
             continue
         if status.isDirectory():
-            pending.extend(filesystem.listStatus(status.getPath()))
-        elif not name.startswith((".", "_")):
+            pending.extend(filesystem.listStatus(path))
+        else:
             names.append(name)
-    return names
+    return sorted(names)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

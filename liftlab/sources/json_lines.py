@@ -20,7 +20,9 @@ CLASSIFIED_LINES = StructType([*text_schema("file_name", "status", "raw_line", "
 _AMOUNT = "order_total_amount"
 
 
-def read_lines(spark: SparkSession, path: str, streaming: bool = False, **options: str) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str, streaming: bool = False, **options: str
+) -> DataFrame:
     """The lines of plain or compressed text files, once or as the files arrive."""
     reader = spark.readStream if streaming else spark.read
     files = reader.options(**options).text(path)
@@ -82,16 +84,13 @@ def field_census(lines: DataFrame) -> DataFrame:
     """Which top-level fields the JSON objects have, with which types, and how often."""
     # A null entry ahead of each object's fields counts the objects in the same pass.
     entries = F.array_prepend(field_types("raw_line"), F.lit(None))
-    counts = (
+    counts = materialize(
         lines.select("file_name", F.inline(entries))
         .groupBy("field_name", "json_type")
         .agg(F.count("*").alias("line_count"), F.countDistinct("file_name").alias("file_count"))
     )
-    counts = materialize(counts)
     objects = counts.filter("field_name IS NULL").select("line_count").scalar()
+    mixed = F.expr("count_if(json_type != 'null') OVER (PARTITION BY field_name) > 1")
     return counts.filter("field_name IS NOT NULL").withColumns(
-        {
-            "share": F.try_divide("line_count", objects),
-            "mixed_types": F.expr("count_if(json_type != 'null') OVER (PARTITION BY field_name) > 1"),
-        }
+        {"share": F.try_divide("line_count", objects), "mixed_types": mixed}
     )

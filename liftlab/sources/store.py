@@ -94,7 +94,7 @@ class StoredTable:
         return rows if with_version else rows.drop(VERSION)
 
     def history(self, as_of: int, keys: DataFrame) -> DataFrame:
-        """The current rows of ``keys`` among replaced ones, for callers that can tell them apart."""
+        """The current rows of ``keys`` among replaced ones: cheaper, if those do no harm."""
         return self._live(self._scan(self._chain(as_of), keys)).drop(_CLEARED, VERSION)
 
     def changes(self, version: int) -> DataFrame:

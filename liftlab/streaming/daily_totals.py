@@ -10,6 +10,7 @@ from liftlab.jobs.lifecycle_table import add_up, signed_amount
 from liftlab.jobs.order_table import OrderTable
 from liftlab.operators.orders import SPEND_COLUMNS
 from liftlab.operators.units import clean_arms
+from liftlab.session import materialize
 from liftlab.sources.store import StoredTable
 from liftlab.streaming.job import BatchwiseJob
 
@@ -27,7 +28,7 @@ class DailyTotalsStream(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, folder: str, assignments: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.arms = clean_arms(assignments)
+        self.arms = materialize(clean_arms(assignments))
         self.orders = OrderTable(spark, f"{folder}/orders", SPEND_COLUMNS)
         self.customer_days = StoredTable(spark, f"{folder}/customer_days", key=_CUSTOMER_DAY)
         self.totals = StoredTable(spark, f"{folder}/daily_totals")

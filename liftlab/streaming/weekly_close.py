@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,20 +14,19 @@ from liftlab.streaming.job import BatchwiseJob
 
 GRACE_HOURS = 48
 
-_COUNTED = ["week", "kind", "id"]
-
 
 class WeeklyCloseStream(BatchwiseJob):
     """Distinct orders and customers among the rows received before their week closes.
 
     Rows received later go to ``late_rows``. Lateness follows from a row's own ``received_at``,
     not from a watermark, so batch boundaries cannot change it. A batch's ids are compared only
-    with the stored ids of the weeks that it has timely rows for, which are the open ones.
+    with the stored ids of the weeks that were still open when it began.
     """
 
     def __init__(self, spark: SparkSession, folder: str, grace_hours: int = GRACE_HOURS) -> None:
         super().__init__(spark, folder)
-        self.close = f"CAST(week + 7 AS timestamp_ntz) + INTERVAL {grace_hours} HOURS"
+        self.open_for = timedelta(weeks=1, hours=grace_hours)
+        self.close = F.col("week").cast("timestamp_ntz") + F.lit(self.open_for)
         self.counted_ids = StoredTable(spark, f"{folder}/counted_ids")
         self.late_rows = StoredTable(spark, f"{folder}/late_rows")
         self.figures = StoredTable(spark, f"{folder}/weekly_figures")
@@ -34,47 +35,49 @@ class WeeklyCloseStream(BatchwiseJob):
         rows = (
             batch.withColumn("ordered_at", parse_time("order_created_at"))
             .withColumn("week", F.when(F.isnotnull("customer_id"), week_of("ordered_at")))
-            .withColumn("is_late", F.expr(f"received_at >= {self.close}"))
+            .withColumn("is_late", F.col("received_at") >= self.close)
         )
         self.late_rows.commit(rows.filter("is_late").select("week", *batch.columns), version)
-        self.counted_ids.commit(self._first_seen(rows.filter("NOT is_late"), version), version)
-        self.figures.replace(self._figures(rows, version), version)
+        self.counted_ids.commit(self._first_seen(rows, version), version)
+        self.figures.replace(self._figures(batch, version), version)
 
     def result(self) -> DataFrame:
         return (
             self.figures.read()
-            .selectExpr(
+            .select(
                 "week",
                 "orders",
                 "customers",
-                "round(try_divide(orders, customers), 1) AS freq",
+                F.expr("round(try_divide(orders, customers), 1) AS freq"),
                 "late_rows",
-                f"max(received_at) OVER () >= {self.close} AS closed",
+                (F.expr("max(received_at) OVER ()") >= self.close).alias("closed"),
             )
             .filter("week IS NOT NULL")
         )
 
-    def _first_seen(self, timely: DataFrame, version: int) -> DataFrame:
+    def _first_seen(self, rows: DataFrame, version: int) -> DataFrame:
+        """The order and customer ids of timely rows that their week has not yet counted."""
         ids = (
-            timely.selectExpr(
-                "week", "stack(2, 'order', order_id, 'customer', customer_id) AS (kind, id)"
-            )
+            rows.filter("NOT is_late")
+            .unpivot("week", ["order_id", "customer_id"], "kind", "id")
             .filter("id IS NOT NULL")
             .distinct()
         )
         if not self.counted_ids.exists(version - 1):
             return ids
-        earliest = timely.agg(F.min(F.unix_date("week"))).first()[0]
-        still_open = F.col("week") >= F.date_from_unix_date(F.lit(earliest))
-        return ids.join(self.counted_ids.read(version - 1).filter(still_open), _COUNTED, "left_anti")
+        first_arrival = rows.agg(F.min("received_at")).first()[0] or datetime.max
+        still_open = f"week >= DATE '{(first_arrival - self.open_for).date()}'"
+        counted = self.counted_ids.read(version - 1).filter(still_open)
+        return ids.join(counted, ids.columns, "left_anti")
 
-    def _figures(self, rows: DataFrame, version: int) -> DataFrame:
-        """The weekly counts. Ignored rows form a null week, since they too advance the clock."""
-        arrivals = rows.selectExpr("week", "bigint(is_late) AS late_rows", "received_at")
+    def _figures(self, batch: DataFrame, version: int) -> DataFrame:
+        """The weekly counts, and a row without a week that holds the latest arrival."""
         newcomers = self.counted_ids.changes(version).selectExpr(
-            "week", "bigint(kind = 'order') AS orders", "bigint(kind = 'customer') AS customers"
+            "week", "int(kind = 'order_id') AS orders", "int(kind = 'customer_id') AS customers"
         )
-        parts = arrivals.unionByName(newcomers, allowMissingColumns=True)
+        late = self.late_rows.changes(version).selectExpr("week", "1 AS late_rows")
+        parts = newcomers.unionByName(late, allowMissingColumns=True)
+        parts = parts.unionByName(batch.select("received_at"), allowMissingColumns=True)
         if self.figures.exists(version - 1):
             parts = parts.unionByName(self.figures.read(version - 1))
         return parts.groupBy("week").agg(

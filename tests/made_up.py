@@ -122,7 +122,7 @@ def odd_marketplace(seed: int = 7) -> dict[str, list[tuple]]:
         return (
             sometimes([None, "new"], rng.choice(merchants)),
             sometimes([None, "0", "$$", " 4"], str(rng.randint(1, 5))),
-            sometimes([' padded ', 'The "Grill", Sul', "Açaí", "back\\slash"], "Kitchen", share=0.3),
+            sometimes([" padded ", 'The "Grill", Sul', "Açaí", "back\\slash"], "Diner", share=0.3),
             "Alta",
             sometimes([None], "grill"),
             "true",
@@ -152,7 +152,8 @@ def odd_marketplace(seed: int = 7) -> dict[str, list[tuple]]:
     restaurants = [restaurant() for _ in range(18)]
 
     delivered = [order() for _ in range(120)] + rng.sample(feed, 15)
-    order_lines = [json.dumps(dict(zip(ORDER.names, row))) for row in delivered] + ODD_JSON_LINES * 2
+    order_lines = [json.dumps(dict(zip(ORDER.names, row))) for row in delivered]
+    order_lines += ODD_JSON_LINES * 2
     rng.shuffle(order_lines)
     exports = [
         [csv_line(restaurant()) for _ in range(5)] + ["m1,2", "", "m2,3,a,b,c,d,surplus", ",,,,,"],

@@ -68,7 +68,9 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | Sequenc
         assert sorted(actual.columns) == sorted(expected.schema.names)
         expected = tuples(expected.select(actual.columns))
     found, wanted = tuples(actual), sorted(expected, key=_sort_key)
-    unlike = [(a, b) for a, b in zip(found, wanted) if len(a) != len(b) or not all(map(_same, a, b))]
+    unlike = [
+        (a, b) for a, b in zip(found, wanted) if len(a) != len(b) or not all(map(_same, a, b))
+    ]
     if unlike or len(found) != len(wanted):
         raise AssertionError(
             f"{len(found)} rows of {actual.columns} where {len(wanted)} are expected; "
@@ -77,7 +79,7 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | Sequenc
 
 
 def unpacked_members(folder: str) -> Iterator[tuple[str, list | None]]:
-    """Each archive's name and its (member, CSV records) pairs, read whole; None if it is damaged."""
+    """Each archive's name and its (member, CSV records) pairs, or None if it is damaged."""
     for archive in pq.read_table(f"{folder}/assignment_archives.parquet").to_pylist():
         try:
             tar = tarfile.open(fileobj=io.BytesIO(gzip.decompress(archive["content"])))

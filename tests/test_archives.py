@@ -66,7 +66,8 @@ def test_any_damage_withholds_the_whole_archive(spark):
     archives = frame(spark, list(damaged.items()), ARCHIVES)
     assert archive_rows(archives, ["id"]).count() == 0
     assert {row.file_name for row in unreadable_archives(archives).collect()} == set(damaged)
-    assert_same_rows(member_audit(archives), [(n, 0, None, None, None, "unreadable") for n in damaged])
+    reports = [(name, 0, None, None, None, "unreadable") for name in damaged]
+    assert_same_rows(member_audit(archives), reports)
 
 
 def test_links_are_not_followed(spark):
@@ -90,7 +91,8 @@ def test_ingest_stores_the_rows_and_lists_the_damaged_archives(spark, tables, tm
     rows = loads.assignment_archive_ingest(spark, tables, str(tmp_path))
     assert_same_rows(rows, archived_assignments(tables))
     set_aside = StoredTable(spark, f"{tmp_path}/unreadable_archives").read().select("file_name")
-    assert_same_rows(set_aside, [(n,) for n, members in unpacked_members(tables) if members is None])
+    damaged = [(name,) for name, members in unpacked_members(tables) if members is None]
+    assert_same_rows(set_aside, damaged)
 
 
 def test_audit_accounts_for_every_member(spark, tables):

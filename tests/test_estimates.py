@@ -65,7 +65,8 @@ def test_metric_quantiles(spark, tables):
         values = samples.get_group(row[:3])
         rank, slack = row.pct * len(values) / 100, 0.001 * len(values) + 1
         assert row.n_values == len(values)
-        assert (values < row.estimate).sum() - slack <= rank <= (values <= row.estimate).sum() + slack
+        assert (values < row.estimate).sum() <= rank + slack
+        assert (values <= row.estimate).sum() >= rank - slack
 
 
 def test_quantiles_of_a_sample_that_the_sketch_must_compress(spark):

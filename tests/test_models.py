@@ -124,7 +124,7 @@ def test_later_orders_change_no_forecast(spark, odd_tables, model):
 
 def test_uplift_scores_find_a_planted_effect_without_seeing_their_own_outcome(spark):
     units = made_up_units(spark, "if(tenure_days < 60, 4, 0)")
-    scored = local(coupon_uplift(units).join(units.select("customer_id", "tenure_days"), "customer_id"))
+    scored = local(coupon_uplift(units)).merge(local(units))
     assert scored[scored.tenure_days < 30].predicted_uplift.mean() > 3
     assert abs(scored[scored.tenure_days > 200].predicted_uplift.mean()) < 0.5
     altered = units.withColumn("post_orders", F.expr("if(customer_id = '5', 90, post_orders)"))
@@ -153,9 +153,9 @@ def test_score_bands_match_a_local_ranking(spark, many_partitions):
         (f"c{n:03d}", rng.choice(["target", "control"]), n % 7, n % 3 == 0, n % 11 / 10)
         for n in range(203)
     ]
-    scored = frame(
-        spark, rows, "customer_id string, is_target string, post_orders int, churned boolean, s double"
-    ).selectExpr("*", "s AS predicted_uplift", "s AS churn_probability")
+    schema = "customer_id string, is_target string, post_orders int, churned boolean, s double"
+    scores = ["s AS predicted_uplift", "s AS churn_probability"]
+    scored = frame(spark, rows, schema).selectExpr("*", *scores)
     ranked = local(scored).sort_values(["s", "customer_id"], ascending=[False, True])
     ranked["band"] = np.arange(203) * 10 // 203 + 1
 

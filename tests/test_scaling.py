@@ -47,7 +47,9 @@ def skewed(spark, settings):
     )
     return SimpleNamespace(
         orders=orders,
-        assignments=ids.selectExpr("id AS customer_id", "if(id < '5', 'target', 'control') is_target"),
+        assignments=ids.selectExpr(
+            "id AS customer_id", "if(id < '5', 'target', 'control') AS is_target"
+        ),
         restaurants=ids.selectExpr("id", "right(id, 1) AS price_range"),
     )
 
@@ -59,7 +61,9 @@ def test_the_verdicts_take_one_scan_of_the_orders_and_no_python(spark, sample_ta
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition|rangepartitioning", plan)
 
 
-@pytest.mark.parametrize("name", ["lifecycle_segments", "intent_to_treat_effect", "churn_watchlist"])
+@pytest.mark.parametrize(
+    "name", ["lifecycle_segments", "intent_to_treat_effect", "churn_watchlist"]
+)
 def test_item_lists_are_read_only_when_needed(spark, sample_tables, name):
     plan = final_plan(QUERIES[name](spark, sample_tables))
     assert "items" not in plan and "PushedFilters: [IsNotNull(customer_id)]" in plan
@@ -84,9 +88,10 @@ def test_a_hot_customer_and_a_hot_merchant_are_split_in_enrichment(skewed):
     assert final_plan(enriched).count("skew=true") == 2
 
 
-def test_a_hot_customer_is_split_when_orders_meet_arms(skewed):
-    active = rolling_active_customers(skewed.orders, clean_arms(skewed.assignments))
-    assert final_plan(active).count("skew=true") == 1
+def test_a_hot_customer_is_reduced_to_days_before_orders_meet_arms(skewed):
+    plan = final_plan(rolling_active_customers(skewed.orders, clean_arms(skewed.assignments)))
+    assert re.search(r"Join .*HashAggregate\(keys=\[customer_id#\d+, \w+#\d+\]", plan, re.DOTALL)
+    assert "skew=true" not in plan
 
 
 def test_a_hot_group_is_cut_into_even_slices(skewed):

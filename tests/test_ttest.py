@@ -53,7 +53,8 @@ def test_swapping_the_arms_negates_t_and_keeps_p(units):
     straight, swapped = verdicts(units, 1, 0), verdicts(units, 0, 1)
     for case, row in straight.items():
         mirrored = None if row.t_stat is None else -row.t_stat
-        assert (swapped[case].t_stat, swapped[case].p_value) == pytest.approx((mirrored, row.p_value))
+        assert swapped[case].t_stat == pytest.approx(mirrored)
+        assert swapped[case].p_value == pytest.approx(row.p_value)
     assert swapped["loss"].has_lift
 
 
