@@ -19,7 +19,7 @@ from liftlab.plans.orders import run_sql
 from liftlab.schemas import ORDER_FEED
 from liftlab.session import build_session
 from liftlab.sources.files import write_table
-from liftlab.sources.json_lines import read_lines
+from liftlab.sources.text_files import follow_lines, read_lines
 from liftlab.streaming.churn_alerts import ChurnAlertStream
 from liftlab.streaming.daily_totals import DailyTotalsStream
 from liftlab.streaming.ingest import OrderIngestStream
@@ -82,7 +82,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         raise ValueError(f"The {args.job} stream needs --data for {', '.join(static_names)}.")
     job = job_type(spark, args.output, *map(Marketplace(spark, args.data).table, static_names))
     if job_type is OrderIngestStream:
-        stream = read_lines(spark, args.source, streaming=True, **EVERY_FILE)
+        stream = follow_lines(spark, args.source, **EVERY_FILE)
     else:
         stream = follow(spark, args.source, ORDER_FEED)
     job.start(stream, args.interval).awaitTermination()
@@ -140,7 +140,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     try:
         result = args.run(build_session(), args)
-    except ValueError as error:
+    except (ValueError, FileNotFoundError) as error:
         parser.error(str(error))
     if args.export:
         write_table(result, args.export, args.format)

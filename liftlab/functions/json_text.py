@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                 'columnNameOfCorruptRecord', 'fault')"""
 
 # A JSON string; the group holds everything after its opening quote.
 _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
@@ -17,10 +18,12 @@ def _let(name: str, value: str, body: str) -> str:
 
 
 def _document(text: str, data_type: str) -> str:
-    # from_json ignores whatever follows the first value. Parsing the text as the first element of
-    # [text,null] exposes such leftovers without a second pass.
-    pair = f"from_json(concat('[', {text}, ',null]'), 'array<{data_type}>', {_STRICT})"
-    return _let("pair", pair, "if(size(pair) = 2 AND get(pair, 1) IS NULL, pair[0], NULL)")
+    # from_json ignores whatever follows the first value, and keeps what it can of a damaged one.
+    # Parsing the text inside {"pair":[text,null]} exposes both without a second pass.
+    wrapped = f"""from_json(concat('{{"pair":[', {text}, ',null]}}'),
+                            'pair array<{data_type}>, fault string', {_STRICT})"""
+    is_whole = "read.fault IS NULL AND size(read.pair) = 2 AND get(read.pair, 1) IS NULL"
+    return _let("read", wrapped, f"if({is_whole}, read.pair[0], NULL)")
 
 
 def parse_document(text: str, data_type: str) -> Column:

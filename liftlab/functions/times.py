@@ -6,14 +6,19 @@ weeks and hours are the same in every session.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
 _OFFSET = r"[+-]\d\d(?::?\d\d)?"
 
 
+def _in_utc(instant: str) -> str:
+    return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01')"
+
+
 def parse_time(text: str) -> Column:
     """Read an ISO-8601 date or date-time, taken as UTC unless it has an offset.
 
@@ -21,22 +26,26 @@ def parse_time(text: str) -> Column:
     let in, such as ``2024`` or ``18:22``. The cast wants seconds before an offset, so they are
     filled in where absent.
     """
+    with_seconds = f"regexp_replace({text}, '^(.{{16}})(?!:)', '$1:00')"
     return F.expr(
         rf"""
         CASE
           WHEN {text} RLIKE r'^{_DATE}(?:{_CLOCK}Z?)?\z'
             THEN try_cast(substring_index({text}, 'Z', 1) AS timestamp_ntz)
           WHEN {text} RLIKE r'^{_DATE}{_CLOCK}{_OFFSET}\z'
-            THEN timestampadd(
-              MICROSECOND,
-              unix_micros(
-                try_cast(regexp_replace({text}, '^(.{{16}})(?!:)', '$1:00') AS timestamp)),
-              TIMESTAMP_NTZ '1970-01-01')
+            THEN {_in_utc(f"try_cast({with_seconds} AS timestamp)")}
         END
         """
     )
 
 
+def time_in(rows: DataFrame, column: str) -> Column:
+    """The UTC time that a column of ``rows`` holds as text, as a date or as a timestamp."""
+    if isinstance(rows.schema[column].dataType, TimestampType):
+        return F.expr(_in_utc(column))
+    return parse_time(f"string({column})")
+
+
 def day_of(time: str) -> Column:
     """The date of a time."""
     return F.expr(f"CAST({time} AS date)")

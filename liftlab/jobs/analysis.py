@@ -18,7 +18,6 @@ from liftlab.sources.archives import inspect_archives
 from liftlab.sources.files import (
     CSV,
     JSON,
-    Paths,
     Source,
     SourceError,
     find_sources,
@@ -26,6 +25,7 @@ from liftlab.sources.files import (
     read_archives,
 )
 from liftlab.sources.store import publish
+from liftlab.sources.text_files import Paths
 from liftlab.sources.views import register_views
 
 log = logging.getLogger(__name__)
@@ -57,7 +57,8 @@ def run_analysis(spark: SparkSession, paths: Paths, output: str, alpha: float =
     """Test the coupon on the files at ``paths`` and return the verdicts as stored.
 
     The tables ``lift_verdict`` and ``unreadable_archives`` under ``output`` each get a new
-    version, which replaces that of any earlier run, finished or not.
+    version, which replaces that of any earlier run, finished or not. Order lines that are no JSON
+    have no customer and so drop out; ``ingest.ingest_order_lines`` would quarantine them.
     """
     sources = find_sources(spark, paths)
     absent = [name for name in REQUIRED_SOURCES if name not in sources]

@@ -5,31 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlab.functions.times import week_of
 from liftlab.jobs.order_table import OrderTable
+from liftlab.jobs.tallies import add_up, amount_tallies, amount_total
 from liftlab.operators.enrichment import merchant_profiles
 from liftlab.operators.joins import join_null_safe
 from liftlab.operators.lifecycle import LIFECYCLE_COLUMNS, label_weeks
-from liftlab.operators.metrics import ORDER_MEASURES, with_order_measures
+from liftlab.operators.metrics import ORDER_AMOUNTS, ORDER_COUNTS, with_order_measures
 from liftlab.schemas import SEGMENT
 from liftlab.session import materialize
 from liftlab.sources.store import StoredTable
 
 
-def signed_amount(amount: str) -> Column:
-    """An order's amount with its movement's sign, as a decimal so that it cancels exactly."""
-    return F.expr(f"CAST(sign * {amount} AS decimal(38, 10))")
-
-
-def add_up(rows: DataFrame, grain: Sequence[str]) -> DataFrame:
-    """The sums of all other columns for each ``grain``."""
-    sums = [F.expr(f"sum({name}) AS {name}") for name in rows.columns if name not in grain]
-    return rows.groupBy(*grain).agg(*sums)
-
-
 class LifecycleTable:
     """Labelled customer weeks, kept equal to ``lifecycle_segments`` over an order table.
 
@@ -43,14 +33,14 @@ class LifecycleTable:
     def __init__(self, orders: OrderTable, path: str, restaurants: DataFrame | None = None) -> None:
         self.orders = orders
         self.table = StoredTable(orders.table.spark, path, key=["customer_id"])
-        self.measures, self.merchants = (), None
+        self.amounts, self.counts, self.merchants = (), (), None
         if restaurants is not None:
-            self.measures = ORDER_MEASURES
+            self.amounts, self.counts = ORDER_AMOUNTS, ORDER_COUNTS
             self.merchants = materialize(merchant_profiles(restaurants))
 
     def read(self, as_of: int | None = None, customers: DataFrame | None = None) -> DataFrame:
-        sums = [f"if({m}_values > 0, double({m}), NULL) AS {m}" for m in self.measures]
-        return self.table.read(as_of, customers).selectExpr(*LIFECYCLE_COLUMNS, *sums)
+        totals = [amount_total(name).alias(name) for name in self.amounts]
+        return self.table.read(as_of, customers).select(*LIFECYCLE_COLUMNS, *totals, *self.counts)
 
     def refresh(self, up_to: int | None = None) -> list[int]:
         """Apply the order table's merges that are not yet reflected, and return their versions."""
@@ -100,14 +90,13 @@ class LifecycleTable:
         self.table.commit(label_weeks(weeks), version, cleared=movements.filter("sign < 0"))
 
     def _weekly_effects(self, movements: DataFrame) -> DataFrame:
-        if self.measures:
+        if self.merchants is not None:
             movements = with_order_measures(movements, self.merchants)
         return movements.select(
             "customer_id",
             week_of("ordered_at").alias("week"),
             F.expr("sign AS order_rows"),
             F.expr("if(order_id IS NULL, 0, sign) AS orders_by_week"),
-            *(signed_amount(m).alias(m) for m in self.measures),
-            # Counting the values behind a sum tells a sum of 0 from a sum of nothing.
-            *(F.expr(f"if({m} IS NULL, 0, sign) AS {m}_values") for m in self.measures),
+            *(F.expr(f"sign * {name} AS {name}") for name in self.counts),
+            *(tally for name in self.amounts for tally in amount_tallies(name)),
         )

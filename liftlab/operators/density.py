@@ -87,6 +87,12 @@ def _grids(values: DataFrame, keys: Sequence[str], points: int) -> DataFrame:
     )
 
 
+def capped_cohorts(samples: DataFrame, segment: str, caps: Mapping[str, float]) -> DataFrame:
+    """The values up to their segment's cap; greater ones are dropped, not clipped."""
+    cap = F.create_map(*(F.lit(item) for pair in caps.items() for item in pair))[F.col(segment)]
+    return samples.filter(F.col("value") <= cap)
+
+
 def compare_distributions(
     units: DataFrame,
     segment: str = SEGMENT,
@@ -99,8 +105,7 @@ def compare_distributions(
     """
     chosen = units.filter(F.col(segment).isin(*caps))
     samples = materialize(segment_samples(chosen, segment, [metric]).drop("metric"))
-    cap = F.create_map(*(F.lit(item) for pair in caps.items() for item in pair))[F.col(segment)]
-    curves = density_curves(samples.filter(F.col("value") <= cap), [segment, "is_target"])
+    curves = density_curves(capped_cohorts(samples, segment, caps), [segment, "is_target"])
     tests = student_test(arm_moments(samples, [segment]))
     return curves.join(tests, segment).select(
         segment,

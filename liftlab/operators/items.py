@@ -9,13 +9,13 @@ from liftlab.functions.json_text import parse_object_array
 from liftlab.functions.numbers import parse_number
 
 
-def with_item_totals(orders: DataFrame) -> DataFrame:
-    """Add ``items_tt``, the sum of the items' top-level quantities, without a shuffle.
+def with_item_totals(orders: DataFrame, items: str = "items", field: str = "quantity") -> DataFrame:
+    """Add ``items_tt``, the sum of a top-level ``field`` over the ``items``, without a shuffle.
 
     It is null if no item has a quantity, if the list is unreadable or if the order has no id.
     """
     quantities = F.transform(
-        parse_object_array("items", "quantity: string"), lambda item: parse_number(item["quantity"])
+        parse_object_array(items, f"`{field}`: string"), lambda item: parse_number(item[field])
     )
     quantity_sum = F.aggregate(
         quantities,

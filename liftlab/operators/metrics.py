@@ -29,7 +29,9 @@ METRICS = (
 )
 
 # What one order adds to its customer's totals.
-ORDER_MEASURES = ("gmv", "item_count", "low_price_orders", "high_price_orders")
+ORDER_AMOUNTS = ("gmv", "item_count")
+ORDER_COUNTS = ("low_price_orders", "high_price_orders")
+ORDER_MEASURES = (*ORDER_AMOUNTS, *ORDER_COUNTS)
 
 
 def with_order_measures(orders: DataFrame, merchants: DataFrame) -> DataFrame:

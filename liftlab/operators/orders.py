@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftlab.functions.times import parse_time
+from liftlab.functions.times import time_in
 
 # Of two versions of an order, the one that is greater in these columns wins; null ranks lowest.
 PRECEDENCE = (
@@ -45,7 +45,7 @@ def order_versions(feed: DataFrame, needed: Sequence[str] = PRECEDENCE) -> DataF
     """The feed's rows that have a customer, as ``order_id`` and the deciding columns."""
     return (
         feed.filter("customer_id IS NOT NULL")
-        .withColumn("ordered_at", parse_time("order_created_at"))
+        .withColumn("ordered_at", time_in(feed, "order_created_at"))
         .select("order_id", *deciding_columns(needed))
     )
 

@@ -38,20 +38,40 @@ def discover_subgroups(
     one-sided, and ``confirmed`` allows for the number of rules reported.
     """
     contrasts = materialize(_contrasts(_rule_sums(units, outcome, categories, thresholds, seed)))
-    found = contrasts.filter(f"NOT is_holdout AND smallest_arm >= {min_arm_size} AND z_stat != 0")
-    found = found.selectExpr(
+    reported = _strongest_rules(contrasts.filter("NOT is_holdout"), top, min_arm_size)
+    return (
+        reported.join(contrasts.filter("is_holdout"), "conditions", "left")
+        .withColumn("tail", normal_p_value("z_stat") / 2)
+        .selectExpr(
+            "direction",
+            "rule_no",
+            "array_join(conditions, ' and ') AS rule",
+            "discovery_lift",
+            "discovery_z",
+            "coalesce(customers, 0) AS holdout_customers",
+            "lift AS holdout_lift",
+            "lift_elsewhere AS holdout_lift_elsewhere",
+            "if(z_stat * discovery_z > 0, tail, 1 - tail) AS p_value",
+        )
+        .withColumn("confirmed", F.expr(f"(p_value * count(*) OVER () <= double({alpha})) IS TRUE"))
+    )
+
+
+def _strongest_rules(contrasts: DataFrame, top: int, min_arm_size: int) -> DataFrame:
+    """The ``top`` rules in each direction, no two of them on the same attributes."""
+    rules = contrasts.filter(f"smallest_arm >= {min_arm_size} AND z_stat != 0").selectExpr(
         "conditions",
         "attributes",
         "if(z_stat > 0, 'higher', 'lower') AS direction",
         "lift AS discovery_lift",
         "z_stat AS discovery_z",
     )
+    alone = contrasts.filter("size(conditions) = 1").selectExpr(
+        "conditions[0] AS condition", "abs(z_stat) AS strength_alone"
+    )
     for position in (0, 1):
-        alone = contrasts.filter("NOT is_holdout AND size(conditions) = 1").selectExpr(
-            "conditions[0] AS condition", "abs(z_stat) AS strength_alone"
-        )
-        found = (
-            found.withColumn("condition", F.get("conditions", position))
+        rules = (
+            rules.withColumn("condition", F.get("conditions", position))
             .join(alone, "condition", "left")
             .filter("size(conditions) = 1 OR abs(discovery_z) > strength_alone + 1e-9")
             .drop("condition", "strength_alone")
@@ -59,28 +79,24 @@ def discover_subgroups(
     strongest = [F.abs("discovery_z").desc(), "conditions"]
     same_attributes = Window.partitionBy("direction", "attributes").orderBy(*strongest)
     same_direction = Window.partitionBy("direction").orderBy(*strongest)
-    reported = (
-        found.withColumn("rule_no", F.row_number().over(same_attributes))
+    return (
+        rules.withColumn("rule_no", F.row_number().over(same_attributes))
         .filter("rule_no = 1")
         .withColumn("rule_no", F.row_number().over(same_direction))
         .filter(f"rule_no <= {top}")
     )
-    return (
-        reported.join(contrasts.filter("is_holdout"), "conditions", "left")
-        .withColumn("tail", normal_p_value("z_stat") / 2)
-        .selectExpr(
-            "direction",
-            "rule_no",
-            "array_join(conditions, ' and ') AS rule",
-            "discovery_lift",
-            "discovery_z",
-            "coalesce(customers, 0) AS holdout_customers",
-            "lift AS holdout_lift",
-            "lift_elsewhere AS holdout_lift_elsewhere",
-            "if(z_stat * discovery_z > 0, tail, 1 - tail) AS p_value",
-        )
-        .withColumn("confirmed", F.expr(f"(p_value * count(*) OVER () <= double({alpha})) IS TRUE"))
-    )
+
+
+def _rules_over(attributes: Sequence[str]) -> str:
+    """SQL for the rules of up to two of the conditions in ``met``, which test ``attributes``."""
+    rules = []
+    for size in (0, 1, 2):
+        for chosen in combinations(range(len(attributes)), size):
+            names = sorted({attributes[position] for position in chosen})
+            if len(names) == size:
+                met = ", ".join(f"met[{position}]" for position in chosen)
+                rules.append(f"(array({met}) AS conditions, '{','.join(names)}' AS attributes)")
+    return f"array({', '.join(rules)})"
 
 
 def _rule_sums(
@@ -99,14 +115,6 @@ def _rule_sums(
         for name, cuts in thresholds.items()
         for cut in cuts
     ]
-    rules = []
-    for size in (0, 1, 2):
-        for chosen in combinations(range(len(tests)), size):
-            attributes = {tests[position][0] for position in chosen}
-            if len(attributes) == size:
-                met = ", ".join(f"met[{position}]" for position in chosen)
-                names = ",".join(sorted(attributes))
-                rules.append(f"struct(array({met}) AS conditions, '{names}' AS attributes)")
     alike = units.groupBy(
         F.expr(f"pmod(xxhash64({seed}, customer_id), 2) = 1 AS is_holdout"),
         F.expr(f"array({', '.join(sql for _, sql in tests)}) AS met"),
@@ -116,7 +124,7 @@ def _rule_sums(
         )
     )
     return (
-        alike.selectExpr("*", f"inline(array({', '.join(rules)}))")
+        alike.selectExpr("*", f"inline({_rules_over([name for name, _ in tests])})")
         .filter("size(array_compact(conditions)) = size(conditions)")
         .groupBy("is_holdout", "conditions", "attributes")
         .agg(*(F.sum(name).alias(name) for name in _SUMS))

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # No result depends on these settings; they only make sessions cheaper to run and to read.
 SESSION_SETTINGS = {
@@ -56,7 +56,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *by: Column) -> DataFrame:
     """Deal rows out to all cores before a step that is far costlier than its input is large.
 
     Spark sizes tasks by bytes, and would otherwise give such a step too few of them.
@@ -64,4 +64,4 @@ def spread(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(min(max(cores, shuffle_partitions), 4 * cores))
+    return rows.repartition(min(max(cores, shuffle_partitions), 4 * cores), *by)

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from liftlab.sources.archives import ARCHIVE_ENCODING, archive_rows
 from liftlab.sources.csv_lines import CSV_DIALECT
 from liftlab.sources.filesystem import file_names
+from liftlab.sources.text_files import Paths, as_list, has_dominant_gzip, read_lines
 
 JSON, CSV, ARCHIVE = "json", "csv", "archive"
 
@@ -27,17 +28,11 @@ FORMAT_BY_ENDING = {
     ".tgz": ARCHIVE,
 }
 
-Paths = str | Sequence[str]
-
 
 class SourceError(ValueError):
     """A source is missing, has an unknown format or lacks a needed column."""
 
 
-def _as_list(paths: Paths) -> list[str]:
-    return [paths] if isinstance(paths, str) else list(paths)
-
-
 def _conform(text_rows: DataFrame, schema: StructType | None, source: Paths) -> DataFrame:
     """Pick the columns of ``schema`` by name and convert them; unreadable values become null."""
     if schema is None:
@@ -52,7 +47,11 @@ def read_json(
     spark: SparkSession, paths: Paths, schema: StructType | None = None, **options: str
 ) -> DataFrame:
     """All rows of JSON Lines files. Without a schema, a first pass over the files infers one."""
-    return spark.read.options(**options).json(_as_list(paths), schema)
+    rows = spark.read.options(**options).json(as_list(paths), schema)
+    if not has_dominant_gzip(spark, paths, **options):
+        return rows
+    lines = read_lines(spark, paths, **options).filter(r"raw_line RLIKE r'\S'")
+    return lines.select(F.inline(F.array(F.from_json("raw_line", rows.schema))))
 
 
 def read_csv(
@@ -64,13 +63,13 @@ def read_csv(
     ``multiLine="false"`` to have large uncompressed files split.
     """
     settings = {**CSV_DIALECT, "header": "true", "enforceSchema": "false", "multiLine": "true"}
-    rows = spark.read.options(**{**settings, **options}).csv(_as_list(paths))
+    rows = spark.read.options(**{**settings, **options}).csv(as_list(paths))
     return _conform(rows.distinct(), schema, paths)
 
 
 def read_archives(spark: SparkSession, paths: Paths, **options: str) -> DataFrame:
     """``file_name`` and ``content`` of archive files, each of which may hold up to 2 GiB."""
-    files = spark.read.format("binaryFile").options(**options).load(_as_list(paths))
+    files = spark.read.format("binaryFile").options(**options).load(as_list(paths))
     return files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
 
 
@@ -114,7 +113,7 @@ def find_sources(spark: SparkSession, paths: Paths) -> dict[str, Source]:
     A file's name up to the first dot names its table, and its ending gives the format.
     """
     sources: dict[str, Source] = {}
-    for path in sorted(set(_as_list(paths))):
+    for path in sorted(set(as_list(paths))):
         names = file_names(spark, path)
         if not names:
             raise SourceError(f"There are no files at {path}.")

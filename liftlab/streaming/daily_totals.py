@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlab.functions.times import day_of
-from liftlab.jobs.lifecycle_table import add_up, signed_amount
 from liftlab.jobs.order_table import OrderTable
+from liftlab.jobs.tallies import add_up, amount_tallies, amount_total
 from liftlab.operators.orders import SPEND_COLUMNS
 from liftlab.operators.units import clean_arms
 from liftlab.session import materialize
@@ -39,15 +39,17 @@ class DailyTotalsStream(BatchwiseJob):
         self._update_totals(version)
 
     def result(self) -> DataFrame:
-        return self.totals.read().withColumn("gmv", F.expr("double(gmv)"))
+        gmv = F.zeroifnull(amount_total("order_total_amount")).alias("gmv")
+        return self.totals.read().select("order_date", "arm", "orders", "customers", gmv)
 
     def _update_customer_days(self, version: int) -> None:
+        """Store each touched day's order count, beside the orders and amounts that were added."""
         counts = self.orders.movements(version).select(
             "customer_id",
             day_of("ordered_at").alias("order_date"),
             F.expr("sign AS orders"),
             F.expr("sign AS added_orders"),
-            signed_amount("coalesce(order_total_amount, 0)").alias("added_gmv"),
+            *amount_tallies("order_total_amount"),
         )
         if self.customer_days.exists(version - 1):
             stored = self.customer_days.read(version - 1, counts).select(*_CUSTOMER_DAY, "orders")
@@ -57,11 +59,10 @@ class DailyTotalsStream(BatchwiseJob):
     def _update_totals(self, version: int) -> None:
         days = self.customer_days.changes(version).join(self.arms, "customer_id", "left")
         totals = days.selectExpr(
-            "order_date",
+            "* EXCEPT (customer_id, is_target, orders, added_orders)",
             f"coalesce(is_target, '{UNASSIGNED}') AS arm",
             "added_orders AS orders",
             "bigint(orders > 0) - bigint(orders > added_orders) AS customers",
-            "added_gmv AS gmv",
         )
         if self.totals.exists(version - 1):
             totals = totals.unionByName(self.totals.read(version - 1))

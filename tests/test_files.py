@@ -13,6 +13,7 @@ from liftlab.operators.audits import profile_columns
 from liftlab.operators.orders import latest_orders
 from liftlab.operators.ttest import lift_verdict, segmented_ttest
 from liftlab.schemas import ORDER
+from liftlab.sources import text_files
 from liftlab.sources.files import SourceError, load_tables, read_csv, read_json, write_table
 from liftlab.sources.store import StoredTable
 from tests.made_up import tar_gz
@@ -63,6 +64,17 @@ def test_paths_may_be_files_or_patterns_in_any_order(spark, sources):
         assert counts == {"order": len(FEED), "restaurant": 2}
 
 
+def test_one_large_gzip_file_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
+    file = tmp_path / "order.json.gz"
+    file.write_bytes(order_file() + gzip.compress(b'\n\n  \n{"order_id":"cut off'))
+    by_one_task = read_json(spark, str(file))
+    monkeypatch.setattr(text_files, "LARGE_GZIP_BYTES", 0)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    by_many_tasks = read_json(spark, str(file))
+    assert [rows.rdd.getNumPartitions() for rows in (by_one_task, by_many_tasks)] == [1, 8]
+    assert_same_rows(by_many_tasks, by_one_task)
+
+
 def test_a_schema_picks_and_types_csv_columns_by_name(spark, sources):
     schema = StructType.fromDDL("price_range int, id string")
     assert_same_rows(read_csv(spark, f"{sources}/restaurant.*", schema), [(3, "m1"), (4, "m2")])

@@ -2,30 +2,52 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from liftlab.plans.catalog import QUERIES
 from liftlab.plans.sql import has_statement
-from tests.support import assert_same_rows, stated
-
-STATED = [name for name in QUERIES if has_statement(name)]
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_tables, name):
-    assert_same_rows(QUERIES[name](spark, sample_tables), stated(name, sample_tables))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_in_many_partitions(spark, odd_tables, many_partitions, name):
-    assert_same_rows(QUERIES[name](spark, odd_tables), stated(name, odd_tables))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_constant_samples(spark, uniform_tables, name):
-    assert_same_rows(QUERIES[name](spark, uniform_tables), stated(name, uniform_tables))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_tables, name):
-    assert_same_rows(QUERIES[name](spark, empty_tables), stated(name, empty_tables))
+from tests.support import assert_same_rows, frame, stated
+
+# Each folder of tables, and the session settings that it is queried under.
+SETTINGS = {
+    "sample_tables": {},
+    "odd_tables": {"spark.sql.adaptive.coalescePartitions.enabled": "false"},
+    "uniform_tables": {},
+    "empty_tables": {},
+}
+
+
+def compare(spark, name, folder, settings):
+    session = spark.newSession()
+    for setting, value in settings.items():
+        session.conf.set(setting, value)
+    assert_same_rows(QUERIES[name](session, folder), stated(name, folder))
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """All selected comparisons, run side by side since small queries leave most cores idle."""
+    selected = [item for item in request.session.items if item.function is test_query]
+    pool, running = ThreadPoolExecutor(max_workers=4), {}
+    for item in selected:
+        name, tables = item.callspec.params["name"], item.callspec.params["tables"]
+        folder = request.getfixturevalue(tables)
+        running[name, tables] = pool.submit(compare, spark, name, folder, SETTINGS[tables])
+    yield running
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", SETTINGS)
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
+def test_query(comparisons, name, tables):
+    comparisons[name, tables].result()
+
+
+@pytest.mark.parametrize(
+    "other", [[], [("a", 1.0)] * 2, [("a", 1.00001)], [("a", None)], [("A", 1.0)], [("a",)]]
+)
+def test_the_comparison_notices_differences(spark, other):
+    with pytest.raises(AssertionError):
+        assert_same_rows(frame(spark, [("a", 1.0)], "k string, v double"), other)

@@ -15,8 +15,8 @@ from liftlab.plans import loads
 from liftlab.plans.catalog import QUERIES
 from liftlab.plans.marketplace import Marketplace
 from liftlab.schemas import ORDER, ORDER_FEED
-from liftlab.sources.json_lines import read_lines
 from liftlab.sources.store import StoredTable
+from liftlab.sources.text_files import follow_lines, read_lines
 from liftlab.streaming.churn_alerts import ChurnAlertStream
 from liftlab.streaming.ingest import OrderIngestStream
 from liftlab.streaming.orders import LiftVerdictStream
@@ -102,7 +102,7 @@ def test_order_files_land_once_across_restarts(spark, tmp_path):
     for name in ("order.1.json.gz", "order.2.json.gz"):
         (inbox / name).write_bytes(gzip.compress("\n".join(made_up.ODD_JSON_LINES).encode()))
         job = OrderIngestStream(spark, f"{tmp_path}/job")
-        job.catch_up(read_lines(spark, str(inbox), streaming=True))
+        job.catch_up(follow_lines(spark, str(inbox)))
     at_once = ingest_order_lines(read_lines(spark, str(inbox)), f"{tmp_path}/batch")
     assert_same_rows(job.orders(), at_once.rows)
     assert_same_rows(job.quarantine(), at_once.set_aside)
@@ -112,11 +112,12 @@ def test_verdicts_are_right_after_every_batch(spark, odd_tables, tmp_path):
     data, tables = Marketplace(spark, odd_tables), made_up.odd_marketplace()
     job = LiftVerdictStream(spark, f"{tmp_path}/job", data.assignments, data.restaurants)
     feed = tables["order_feed"]
-    # A mistyped amount, corrected in the next batch, must leave no trace in the stored sums.
-    mistyped = ("typo", "c20", "m1", "2024-04-16", 1e17, *feed[0][5:])
-    corrected = ("typo", "c20", "m1", "2024-04-17", 10.01, *feed[0][5:])
+    # Mistyped amounts, corrected in the next batch, must leave no trace in the stored sums.
+    typos = [("typo 1", "c20", 1e17), ("typo 2", "c21", 1e40)]
+    mistyped = [(o, c, "m1", "2024-04-16", amount, *feed[0][5:]) for o, c, amount in typos]
+    corrected = [(o, c, "m1", "2024-04-17", 10.01, *feed[0][5:]) for o, c, _ in typos]
     so_far = []
-    for version, batch in enumerate([[], [*feed[:700], mistyped], [corrected]]):
+    for version, batch in enumerate([[], feed[:700] + mistyped, corrected]):
         job.process(frame(spark, batch, ORDER_FEED), version)
         so_far += batch
         folder = made_up.write_tables(tmp_path / str(version), **{**tables, "order_feed": so_far})

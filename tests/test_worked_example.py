@@ -6,6 +6,7 @@ import math
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from liftlab.operators.density import compare_distributions
 from liftlab.operators.enrichment import enrich_orders
@@ -81,6 +82,16 @@ def test_customer_metrics(orders):
     )
 
 
+@pytest.mark.parametrize(
+    "typed_time", ["timestamp(order_created_at || 'Z')", "CAST(order_created_at AS timestamp_ntz)"]
+)
+def test_times_may_be_timestamps_and_ids_numbers(spark, orders, typed_time):
+    typed = frame(spark, FEED, ORDER).withColumns(
+        {"order_created_at": F.expr(typed_time), "order_id": F.expr("int(substr(order_id, 2))")}
+    )
+    assert_same_rows(metrics_of(latest_orders(typed)), metrics_of(orders))
+
+
 def test_a_second_listing_doubles_sums_but_not_counts(spark, orders):
     restaurants = [*RESTAURANTS, ("m2", "1"), ("m2", "1")]
     assert_same_rows(
