@@ -23,8 +23,9 @@ from liftlab.sources.text_files import follow_lines, read_lines
 from liftlab.streaming.churn_alerts import ChurnAlertStream
 from liftlab.streaming.daily_totals import DailyTotalsStream
 from liftlab.streaming.ingest import OrderIngestStream
-from liftlab.streaming.orders import LatestOrdersStream, LifecycleStream, LiftVerdictStream
+from liftlab.streaming.orders import LatestOrdersStream, LifecycleStream
 from liftlab.streaming.replay import EVERY_FILE, follow
+from liftlab.streaming.verdicts import LiftVerdictStream
 from liftlab.streaming.weekly_close import WeeklyCloseStream
 
 # Each streaming job, and the static tables that it takes besides its stream.

@@ -11,12 +11,10 @@ from pyspark.sql import functions as F
 from liftlab.functions.times import week_of
 from liftlab.jobs.order_table import OrderTable
 from liftlab.jobs.tallies import add_up, amount_tallies, amount_total
-from liftlab.operators.enrichment import merchant_profiles
 from liftlab.operators.joins import join_null_safe
 from liftlab.operators.lifecycle import LIFECYCLE_COLUMNS, label_weeks
 from liftlab.operators.metrics import ORDER_AMOUNTS, ORDER_COUNTS, with_order_measures
 from liftlab.schemas import SEGMENT
-from liftlab.session import materialize
 from liftlab.sources.store import StoredTable
 
 
@@ -27,20 +25,20 @@ class LifecycleTable:
     those customers are labelled anew. Their earlier orders are not read again, so a refresh
     costs the same for the busiest account as for any other.
 
-    With ``restaurants``, the weeks also carry the sums that customer metrics are made from.
+    With a table of ``merchant_profiles``, the weeks also carry the sums behind customer metrics.
     """
 
-    def __init__(self, orders: OrderTable, path: str, restaurants: DataFrame | None = None) -> None:
-        self.orders = orders
+    def __init__(self, orders: OrderTable, path: str, merchants: StoredTable | None = None) -> None:
+        self.orders, self.merchants = orders, merchants
+        self.amounts, self.counts = (ORDER_AMOUNTS, ORDER_COUNTS) if merchants else ((), ())
         self.table = StoredTable(orders.table.spark, path, key=["customer_id"])
-        self.amounts, self.counts, self.merchants = (), (), None
-        if restaurants is not None:
-            self.amounts, self.counts = ORDER_AMOUNTS, ORDER_COUNTS
-            self.merchants = materialize(merchant_profiles(restaurants))
 
     def read(self, as_of: int | None = None, customers: DataFrame | None = None) -> DataFrame:
-        totals = [amount_total(name).alias(name) for name in self.amounts]
-        return self.table.read(as_of, customers).select(*LIFECYCLE_COLUMNS, *totals, *self.counts)
+        return self._presented(self.table.read(as_of, customers))
+
+    def rewritten(self, version: int) -> DataFrame:
+        """All weeks of the customers whom one merge touched, as that merge left them."""
+        return self._presented(self.table.changes(version))
 
     def refresh(self, up_to: int | None = None) -> list[int]:
         """Apply the order table's merges that are not yet reflected, and return their versions."""
@@ -81,6 +79,10 @@ class LifecycleTable:
             )
         )
 
+    def _presented(self, stored: DataFrame) -> DataFrame:
+        totals = [amount_total(name).alias(name) for name in self.amounts]
+        return stored.select(*LIFECYCLE_COLUMNS, *totals, *self.counts)
+
     def _apply(self, version: int) -> None:
         movements = self.orders.movements(version)
         counts = self._weekly_effects(movements)
@@ -90,8 +92,8 @@ class LifecycleTable:
         self.table.commit(label_weeks(weeks), version, cleared=movements.filter("sign < 0"))
 
     def _weekly_effects(self, movements: DataFrame) -> DataFrame:
-        if self.merchants is not None:
-            movements = with_order_measures(movements, self.merchants)
+        if self.merchants:
+            movements = with_order_measures(movements, self.merchants.covering(movements))
         return movements.select(
             "customer_id",
             week_of("ordered_at").alias("week"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from liftlab.operators.joins import join_null_safe
-from liftlab.operators.ttest import ALPHA, lift_verdict, segmented_ttest
+from liftlab.operators.ttest import ALPHA, TEST_COLUMNS, lift_verdict, student_test
 from liftlab.schemas import SEGMENT
 from liftlab.sources.store import StoredTable
 
@@ -19,9 +19,10 @@ class VerdictTable:
     def read(self, as_of: int | None = None) -> DataFrame:
         return self.table.read(as_of)
 
-    def publish(self, metrics: DataFrame, version: int | None = None) -> int:
-        """Test customer metrics and store the verdicts as a new version."""
-        return self.table.replace(lift_verdict(segmented_ttest(metrics), self.alpha), version)
+    def publish(self, moments: DataFrame, version: int | None = None) -> int:
+        """Test the arms' moments by segment and metric, and store the verdicts as a new version."""
+        tests = student_test(moments).select(SEGMENT, "metric", *TEST_COLUMNS)
+        return self.table.replace(lift_verdict(tests, self.alpha), version)
 
     def compare(self, old_version: int, new_version: int) -> DataFrame:
         """Two editions side by side; ``flipped`` marks the lifts that came or went."""

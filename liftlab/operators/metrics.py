@@ -57,9 +57,9 @@ def _without_timeless_labels(weeks: DataFrame) -> DataFrame:
     return weeks.withColumn(SEGMENT, F.expr(f"if(week IS NULL, NULL, {SEGMENT})"))
 
 
-def metrics_from_weeks(weeks: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Customer metrics from labelled customer weeks that hold the sums of ``ORDER_MEASURES``."""
-    metrics = (
+def metrics_from_weeks(weeks: DataFrame) -> DataFrame:
+    """Metrics by customer and segment, from labelled weeks with the sums of ``ORDER_MEASURES``."""
+    return (
         _without_timeless_labels(weeks)
         .groupBy("customer_id", SEGMENT)
         .agg(
@@ -73,9 +73,6 @@ def metrics_from_weeks(weeks: DataFrame, assignments: DataFrame) -> DataFrame:
             F.expr("bigint(sum(high_price_orders)) AS freq_high_price_range"),
         )
     )
-    return metrics.join(arm_labels(assignments), "customer_id", "left").select(
-        SEGMENT, "is_target", "customer_id", *METRICS
-    )
 
 
 def customer_metrics(
@@ -92,7 +89,11 @@ def customer_metrics(
     per-order metrics divide by all orders, also those without an amount or items.
     """
     measured = with_order_measures(orders, merchant_profiles(restaurants, low, high))
-    return metrics_from_weeks(_measured_weeks(measured, engaged_min), assignments)
+    return (
+        metrics_from_weeks(_measured_weeks(measured, engaged_min))
+        .join(arm_labels(assignments), "customer_id", "left")
+        .select(SEGMENT, "is_target", "customer_id", *METRICS)
+    )
 
 
 def segment_kpi_cube(

@@ -14,6 +14,7 @@ from liftlab.jobs.restaurant_table import RestaurantTable, with_export_applied
 from liftlab.jobs.verdict_table import VerdictTable
 from liftlab.operators.metrics import customer_metrics
 from liftlab.operators.orders import PRECEDENCE, SPEND_COLUMNS, latest_orders
+from liftlab.operators.ttest import segment_moments
 from liftlab.plans.marketplace import Marketplace, output_folder
 from liftlab.schemas import ORDER, RESTAURANT
 from liftlab.sources.json_lines import accepted_orders, classify_order_lines
@@ -86,11 +87,11 @@ def lift_verdict_refresh(
     """The verdicts before and after the later orders and restaurants, and which ones flipped."""
     data, folder = Marketplace(spark, data_dir), output_folder(spark, output)
     verdicts = VerdictTable(spark, f"{folder}/lift_verdict")
-    old = verdicts.publish(data.metrics(), _INITIAL)
+    old = verdicts.publish(segment_moments(data.metrics()), _INITIAL)
     delivered = accepted_orders(classify_order_lines(data.table("order_drop_lines")))
     orders = latest_orders(data.feed.unionByName(delivered, allowMissingColumns=True), ["items"])
     restaurants = with_export_applied(data.restaurants, data.table("restaurant_drop_lines"))
-    new = verdicts.publish(customer_metrics(orders, data.assignments, restaurants))
+    new = verdicts.publish(segment_moments(customer_metrics(orders, data.assignments, restaurants)))
     return verdicts.compare(old, new)
 
 

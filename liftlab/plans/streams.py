@@ -8,7 +8,8 @@ from liftlab.plans.marketplace import Marketplace, output_folder
 from liftlab.streaming.churn_alerts import ChurnAlertStream
 from liftlab.streaming.daily_totals import DailyTotalsStream
 from liftlab.streaming.ingest import OrderIngestStream
-from liftlab.streaming.orders import LatestOrdersStream, LifecycleStream, LiftVerdictStream
+from liftlab.streaming.orders import LatestOrdersStream, LifecycleStream
+from liftlab.streaming.verdicts import LiftVerdictStream
 from liftlab.streaming.weekly_close import WeeklyCloseStream
 
 

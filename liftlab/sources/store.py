@@ -23,7 +23,7 @@ VERSION = "_version"
 _CLEARED = "_cleared"
 
 # From this size on, rows that a lookup does not want are screened out before any shuffle.
-SCREEN_FROM_BYTES = 256 << 20
+SCREEN_FROM_BYTES = 32 << 20
 
 
 class _Part(NamedTuple):
@@ -93,6 +93,10 @@ class StoredTable:
         rows = self._live(self._net_rows(self._chain(as_of), keys)).drop(_CLEARED)
         return rows if with_version else rows.drop(VERSION)
 
+    def covering(self, keys: DataFrame) -> DataFrame:
+        """The rows of ``keys`` and, if the table is large, few others: one side for a join."""
+        return self._screened(self.read(), self._chain(None), keys)
+
     def history(self, as_of: int, keys: DataFrame) -> DataFrame:
         """The current rows of ``keys`` among replaced ones: cheaper, if those do no harm."""
         return self._live(self._scan(self._chain(as_of), keys)).drop(_CLEARED, VERSION)
@@ -136,9 +140,12 @@ class StoredTable:
         self._schema = rows.schema
         if keys is None:
             return rows
-        if sum(size_in_bytes(self.spark, part.path) for part in parts) >= SCREEN_FROM_BYTES:
-            rows = screen_by_keys(rows, keys, self.key)
-        return join_null_safe(rows, keys.select(*self.key).distinct(), self.key, "left_semi")
+        wanted = keys.select(*self.key).distinct()
+        return join_null_safe(self._screened(rows, parts, keys), wanted, self.key, "left_semi")
+
+    def _screened(self, rows: DataFrame, parts: Sequence[_Part], keys: DataFrame) -> DataFrame:
+        size = sum(size_in_bytes(self.spark, part.path) for part in parts)
+        return screen_by_keys(rows, keys, self.key) if size >= SCREEN_FROM_BYTES else rows
 
     def _net_rows(self, parts: Sequence[_Part], keys: DataFrame | None = None) -> DataFrame:
         if not self.key or len(parts) <= 1:

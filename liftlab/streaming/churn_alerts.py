@@ -31,7 +31,7 @@ class ChurnAlertStream(LifecycleStream):
         if monday != last_monday:
             self.alerts.replace(churn_alerts(self.weeks.read(version), monday), version)
         else:
-            due = churn_alerts(self.weeks.table.changes(version), monday or date.min)
+            due = churn_alerts(self.weeks.rewritten(version), monday or date.min)
             self.alerts.commit(due, version, cleared=self.orders.movements(version))
 
     def result(self) -> DataFrame:

@@ -10,7 +10,6 @@ from liftlab.jobs.order_table import OrderTable
 from liftlab.jobs.tallies import add_up, amount_tallies, amount_total
 from liftlab.operators.orders import SPEND_COLUMNS
 from liftlab.operators.units import clean_arms
-from liftlab.session import materialize
 from liftlab.sources.store import StoredTable
 from liftlab.streaming.job import BatchwiseJob
 
@@ -28,7 +27,7 @@ class DailyTotalsStream(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, folder: str, assignments: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.arms = materialize(clean_arms(assignments))
+        self.arms = self.pinned("arms", clean_arms(assignments), "customer_id")
         self.orders = OrderTable(spark, f"{folder}/orders", SPEND_COLUMNS)
         self.customer_days = StoredTable(spark, f"{folder}/customer_days", key=_CUSTOMER_DAY)
         self.totals = StoredTable(spark, f"{folder}/daily_totals")
@@ -57,8 +56,8 @@ class DailyTotalsStream(BatchwiseJob):
         self.customer_days.commit(add_up(counts, _CUSTOMER_DAY), version)
 
     def _update_totals(self, version: int) -> None:
-        days = self.customer_days.changes(version).join(self.arms, "customer_id", "left")
-        totals = days.selectExpr(
+        days = self.customer_days.changes(version)
+        totals = days.join(self.arms.covering(days), "customer_id", "left").selectExpr(
             "* EXCEPT (customer_id, is_target, orders, added_orders)",
             f"coalesce(is_target, '{UNASSIGNED}') AS arm",
             "added_orders AS orders",

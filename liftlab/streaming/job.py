@@ -7,6 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from liftlab.sources.store import StoredTable
+
 
 class StreamingJob(ABC):
     """A job whose checkpoint and tables live, and must stay, together under ``folder``.
@@ -50,3 +52,9 @@ class BatchwiseJob(StreamingJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.process)
+
+    def pinned(self, name: str, rows: DataFrame, key: str) -> StoredTable:
+        """A static table as it was on the job's first run, which the stored sums depend on."""
+        table = StoredTable(self.spark, f"{self.folder}/{name}", [key])
+        table.replace(rows, version=0)
+        return table

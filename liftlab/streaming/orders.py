@@ -1,4 +1,4 @@
-"""Streams that keep the cleaned orders, their lifecycle labels and the verdicts current."""
+"""Streams that keep the cleaned orders and their lifecycle labels current."""
 
 from __future__ import annotations
 
@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftlab.jobs.lifecycle_table import LifecycleTable
 from liftlab.jobs.order_table import OrderTable
-from liftlab.jobs.verdict_table import VerdictTable
-from liftlab.operators.metrics import metrics_from_weeks
 from liftlab.operators.orders import SPEND_COLUMNS
 from liftlab.schemas import ORDER
 from liftlab.streaming.job import BatchwiseJob
@@ -41,28 +39,3 @@ class LifecycleStream(BatchwiseJob):
 
     def result(self) -> DataFrame:
         return self.weeks.read()
-
-
-class LiftVerdictStream(BatchwiseJob):
-    """The verdicts over all orders so far, published after every batch.
-
-    They are drawn from stored weekly sums, so no earlier order is parsed again. ``restaurants``
-    is part of those sums and must stay the same for the life of the folder.
-    """
-
-    def __init__(
-        self, spark: SparkSession, folder: str, assignments: DataFrame, restaurants: DataFrame
-    ) -> None:
-        super().__init__(spark, folder)
-        self.assignments = assignments
-        self.orders = OrderTable(spark, f"{folder}/orders", ["items"])
-        self.weeks = LifecycleTable(self.orders, f"{folder}/customer_weeks", restaurants)
-        self.verdicts = VerdictTable(spark, f"{folder}/lift_verdict")
-
-    def process(self, batch: DataFrame, version: int) -> None:
-        self.orders.merge(batch, version)
-        self.weeks.refresh()
-        self.verdicts.publish(metrics_from_weeks(self.weeks.read(), self.assignments), version)
-
-    def result(self) -> DataFrame:
-        return self.verdicts.read()

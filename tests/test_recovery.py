@@ -19,7 +19,7 @@ from liftlab.sources.store import StoredTable
 from liftlab.sources.text_files import follow_lines, read_lines
 from liftlab.streaming.churn_alerts import ChurnAlertStream
 from liftlab.streaming.ingest import OrderIngestStream
-from liftlab.streaming.orders import LiftVerdictStream
+from liftlab.streaming.verdicts import LiftVerdictStream
 from tests import made_up
 from tests.support import assert_same_rows, frame, stated
 
@@ -108,7 +108,8 @@ def test_order_files_land_once_across_restarts(spark, tmp_path):
     assert_same_rows(job.quarantine(), at_once.set_aside)
 
 
-def test_verdicts_are_right_after_every_batch(spark, odd_tables, tmp_path):
+def test_verdicts_are_right_after_every_batch(spark, odd_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr("liftlab.sources.store.SCREEN_FROM_BYTES", 0)
     data, tables = Marketplace(spark, odd_tables), made_up.odd_marketplace()
     job = LiftVerdictStream(spark, f"{tmp_path}/job", data.assignments, data.restaurants)
     feed = tables["order_feed"]
