@@ -7,6 +7,7 @@ import inspect
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from liftlab.jobs.analysis import run_analysis
@@ -141,7 +142,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     try:
         result = args.run(build_session(), args)
-    except (ValueError, FileNotFoundError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         parser.error(str(error))
     if args.export:
         write_table(result, args.export, args.format)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from liftlab.functions.distributions import normal_p_value
 from liftlab.operators.metrics import METRICS
-from liftlab.operators.running import OrderedGroups, Span, Total
+from liftlab.operators.running import OrderedGroups
 from liftlab.operators.samples import arm_aggregates, metric_moments
 from liftlab.operators.ttest import ALPHA, SAMPLE_COLUMNS, student_test
 from liftlab.schemas import CONTROL, SEGMENT, TARGET
@@ -119,11 +119,9 @@ def stratified_assignment(customers: DataFrame, stratum: str, seed: int = 1) ->
     drawn = customers.select("customer_id", stratum).withColumn(
         "draw", F.xxhash64(F.lit(seed), "customer_id")
     )
-    lined_up = OrderedGroups.of(drawn, [stratum], ["draw", "customer_id"]).with_totals(
-        place=Total("sum", "1"), stratum_size=Total("sum", "1", Span.WHOLE_GROUP)
-    )
+    lined_up = OrderedGroups.of(drawn, [stratum], ["draw", "customer_id"])
     is_turn = f"place % 2 = pmod(xxhash64({seed}, `{stratum}`), 2)"
-    return lined_up.rows.select(
+    return lined_up.numbered("place", "stratum_size").rows.select(
         "customer_id",
         stratum,
         "stratum_size",

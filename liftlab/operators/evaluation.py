@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftlab.operators.running import OrderedGroups, Span, Total
+from liftlab.operators.running import OrderedGroups
 from liftlab.operators.samples import arm_aggregates
 
 BANDS = 10
@@ -14,10 +14,8 @@ BANDS = 10
 def with_score_bands(scored: DataFrame, score: str, bands: int = BANDS) -> DataFrame:
     """Cut customers into equal ``bands`` by falling score, ties by id, counting from 1."""
     falling = scored.withColumn("_negated", F.negative(score))
-    ranked = OrderedGroups.of(falling, [], ["_negated", "customer_id"]).with_totals(
-        _place=Total("sum", "1"), _customers=Total("sum", "1", Span.WHOLE_GROUP)
-    )
-    band = F.expr(f"int((_place - 1) * {bands} div _customers) + 1 AS band")
+    ranked = OrderedGroups.of(falling, [], ["_negated", "customer_id"]).numbered("_place", "_size")
+    band = F.expr(f"int((_place - 1) * {bands} div _size) + 1 AS band")
     return ranked.rows.select(*scored.columns, band)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from liftlab.functions.numbers import total
 from liftlab.functions.times import day_of
 from liftlab.operators.orders import timed_orders
-from liftlab.operators.running import OrderedGroups, Total
+from liftlab.operators.running import OrderedGroups
 
 
 def favourite_restaurants(orders: DataFrame, top: int = 3) -> DataFrame:
@@ -73,9 +73,8 @@ def loyalty_reward_orders(orders: DataFrame, every: int = 5) -> DataFrame:
         .filter("order_id IS NOT NULL")
         .select("customer_id", "ordered_at", "order_id", "order_total_amount")
     )
-    numbered = OrderedGroups.of(eligible, ["customer_id"], ["ordered_at", "order_id"]).with_totals(
-        order_no=Total("sum", "1")
-    )
+    in_order = OrderedGroups.of(eligible, ["customer_id"], ["ordered_at", "order_id"])
+    numbered = in_order.numbered("order_no", "orders")
     return (
         numbered.rows.groupBy("customer_id", F.expr(f"(order_no - 1) div {every} + 1 AS reward_no"))
         .agg(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftlab.operators.joins import lookup
 from liftlab.operators.running import OrderedGroups, Span, Total
 from liftlab.operators.ttest import ALPHA
 from liftlab.session import materialize
@@ -14,21 +13,24 @@ from liftlab.session import materialize
 def adjust_p_values(tests: DataFrame) -> DataFrame:
     """Add Holm's ``p_holm`` and the Benjamini-Hochberg ``q_value`` to a family of any size.
 
-    Rows with a null ``p_value`` are no part of the family and get nulls. Tied p-values share
-    their adjusted values, so each distinct p-value is adjusted once.
+    Rows with a null ``p_value`` are no part of the family and get nulls. Tied p-values get equal
+    results in any order, so a hash breaks their ties and lets them spread over several slices.
     """
-    tests = materialize(tests)
-    levels = tests.filter("p_value IS NOT NULL").groupBy("p_value").agg(F.count("*").alias("ties"))
+    # Recomputing a test could change its p-value's last bits, and with them its slice.
+    fixed = materialize(tests).selectExpr(
+        "*", "p_value IS NOT NULL AS _in_family", "xxhash64(*) AS _tie_break"
+    )
     adjusted = (
-        OrderedGroups.of(levels, [], ["p_value"])
-        .with_totals(upto=Total("sum", "ties"), family=Total("sum", "ties", Span.WHOLE_GROUP))
+        OrderedGroups.of(fixed, ["_in_family"], ["p_value", "_tie_break"])
+        .numbered("_rank", "_tests")
         .with_totals(
-            p_holm=Total("max", "least(1, (family - upto + ties) * p_value)"),
-            q_value=Total("min", "family / upto * p_value", Span.FROM_HERE),
+            p_holm=Total("max", "(_tests - _rank + 1) * p_value"),
+            q_value=Total("min", "_tests / _rank * p_value", Span.FROM_HERE),
         )
-        .rows.select("p_value", "p_holm", "q_value")
     )
-    return lookup(tests, adjusted, ["p_value"]).select(*tests.columns, "p_holm", "q_value")
+    return adjusted.rows.select(*tests.columns, "p_holm", "q_value").withColumn(
+        "p_holm", F.expr("if(p_holm > 1, 1, p_holm)")
+    )
 
 
 def corrected_verdict(tests: DataFrame, alpha: float = ALPHA) -> DataFrame:

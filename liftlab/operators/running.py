@@ -30,7 +30,7 @@ class Span(Enum):
 
 @dataclass(frozen=True)
 class Total:
-    """The ``sum``, ``min`` or ``max`` of a non-null SQL expression over a span of rows."""
+    """The ``min`` or ``max`` of an SQL expression, or the ``sum`` of a non-null one."""
 
     function: str
     of: str
@@ -78,6 +78,11 @@ class OrderedGroups:
     def rows(self) -> DataFrame:
         return self.sliced.drop("_slice")
 
+    def numbered(self, place: str, size: str) -> OrderedGroups:
+        """Add each row's place in its group, from 1, and the group's size. This settles ties."""
+        counted = {place: Total("sum", "1"), size: Total("sum", "1", Span.WHOLE_GROUP)}
+        return replace(self.with_totals(**counted), order=(place,))
+
     def with_totals(self, **totals: Total) -> OrderedGroups:
         """Add a column for each named total."""
         piece = [*self.by, "_slice"]

@@ -1,12 +1,13 @@
 """Tables that are delivered as CSV members of ``.tar.gz`` archives.
 
 All functions take *archives*, a DataFrame with ``file_name`` and binary ``content``. Gzip cannot
-be split, so each archive is unpacked by one task, and the work spreads over the archives.
+be split, so each archive is decompressed by one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
@@ -16,31 +17,42 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from liftlab.schemas import text_schema
-from liftlab.sources.tar_csv import damage, data_rows, inspection, member_reports
+from liftlab.session import spread
+from liftlab.sources.tar_csv import block_rows, damage, data_blocks, inspection, member_reports
 
 ARCHIVE_ENCODING = "latin-1"
 
 _ROWS_PER_BATCH = 20_000
+_BLOCKS_PER_BATCH = 32
 _MAX_INFERRED_COLUMNS = 2_000
 
 
-def _unpack(
-    archives: DataFrame, schema: StructType, rows_of: Callable[[str, bytes], Iterable[Sequence]]
+def _expand(
+    inputs: DataFrame,
+    schema: StructType,
+    rows_of: Callable[..., Iterable[Sequence]],
+    batch_size: int = _ROWS_PER_BATCH,
 ) -> DataFrame:
-    """The rows that ``rows_of`` yields for each archive, handed to Spark in bounded batches."""
+    """The rows that ``rows_of`` yields for each input row, handed to Spark in bounded batches."""
     arrow_schema = to_arrow_schema(schema)
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (
             row
             for batch in batches
-            for name, content in zip(*batch.columns)
-            for row in rows_of(name.as_py(), content.as_py())
+            for values in zip(*batch.columns)
+            for row in rows_of(*(value.as_py() for value in values))
         )
-        while some := list(islice(rows, _ROWS_PER_BATCH)):
+        while some := list(islice(rows, batch_size)):
             yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
 
-    return archives.select("file_name", "content").mapInArrow(unpack, schema)
+    return inputs.mapInArrow(expand, schema)
+
+
+def _unpack(
+    archives: DataFrame, schema: StructType, rows_of: Callable[[str, bytes], Iterable[Sequence]]
+) -> DataFrame:
+    return _expand(archives.select("file_name", "content"), schema, rows_of)
 
 
 def inspect_archives(archives: DataFrame, encoding: str = ARCHIVE_ENCODING) -> DataFrame:
@@ -71,9 +83,17 @@ def archive_rows(
 
     Empty fields and columns that a member lacks are null. A damaged archive adds no rows, not
     even from its early members. Without ``columns``, a first pass collects the header names.
+
+    The text is dealt out in blocks, so all tasks share the parsing of a very large archive.
     """
     names = list(columns or archive_columns(archives, encoding))
-    rows = _unpack(archives, text_schema(*names), lambda _, data: data_rows(data, names, encoding))
+    blocks = _expand(
+        archives.select("content"),
+        StructType().add("header", ArrayType(StringType())).add("block", "string"),
+        partial(data_blocks, encoding=encoding),
+        _BLOCKS_PER_BATCH,
+    )
+    rows = _expand(spread(blocks), text_schema(*names), partial(block_rows, columns=names))
     return rows.distinct()
 
 

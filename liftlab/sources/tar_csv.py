@@ -8,10 +8,12 @@ from __future__ import annotations
 import csv
 import gzip
 import io
+import re
 import sys
 import tarfile
 import zlib
 from collections.abc import Iterator, Sequence
+from typing import TextIO
 
 from pyspark import cloudpickle
 
@@ -20,6 +22,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _READ_SIZE = 1 << 20
 
+# A quoted field, up to its closing quote or the end of the text. Only a field's first quote opens.
+_QUOTED_FIELD = re.compile(r'"(?<![^,\r\n]")[^"]*(?:""[^"]*)*"?')
+
 
 class _StrictHeader(tarfile.TarInfo):
     """Makes a damaged member header an error; tarfile would take it for the archive's end."""
@@ -46,27 +51,51 @@ def damage(content: bytes) -> str | None:
     return None
 
 
-def _members(
-    content: bytes, encoding: str
-) -> Iterator[tuple[tarfile.TarInfo, list[str], Iterator[list[str]]]]:
-    """Each member with its header and its further non-empty records."""
+def _records(text: TextIO) -> Iterator[list[str]]:
     csv.field_size_limit(sys.maxsize)
-    with tarfile.open(fileobj=io.BytesIO(content), mode="r:gz", errors="replace") as archive:
-        for member in archive:
-            data = archive.extractfile(member) if member.isreg() else io.BytesIO()
-            records = filter(None, csv.reader(io.TextIOWrapper(data, encoding, newline="")))
-            yield member, next(records, []), records
+    return filter(None, csv.reader(text))
 
 
-def data_rows(content: bytes, columns: Sequence[str], encoding: str) -> Iterator[list[str | None]]:
-    """The named columns of all members' records; nothing at all if the archive is damaged."""
-    if damage(content):
-        return
-    for _, header, records in _members(content, encoding):
-        places = [header.index(name) if name in header else sys.maxsize for name in columns]
-        for record in records:
-            width = len(record)
-            yield [(record[place] or None) if place < width else None for place in places]
+def _members(content: bytes, encoding: str) -> Iterator[tuple[tarfile.TarInfo, list[str], TextIO]]:
+    """Each member with its header and the text that follows it."""
+    packed = io.BytesIO(content)
+    with tarfile.open(fileobj=packed, mode="r:gz", encoding="utf-8", errors="replace") as archive:
+        for member in archive:
+            data = archive.extractfile(member) if member.isreg() else io.BytesIO()
+            text = io.TextIOWrapper(data, encoding, newline="")
+            yield member, next(_records(text), []), text
+
+
+def whole_record_blocks(text: TextIO, size: int = _READ_SIZE) -> Iterator[str]:
+    """CSV text in blocks of about ``size`` characters, cut at line ends outside of quotes."""
+    rest = ""
+    while more := text.read(max(size, len(rest))):
+        rest += more
+        line_end = rest.rfind("\n")
+        for start, stop in reversed([field.span() for field in _QUOTED_FIELD.finditer(rest)]):
+            if start < line_end < stop:
+                line_end = rest.rfind("\n", 0, start)
+        if line_end >= 0:
+            yield rest[: line_end + 1]
+            rest = rest[line_end + 1 :]
+    if rest:
+        yield rest
+
+
+def data_blocks(content: bytes, encoding: str) -> Iterator[tuple[list[str], str]]:
+    """The members' records in blocks, each with its header; nothing if the archive is damaged."""
+    if not damage(content):
+        for _, header, text in _members(content, encoding):
+            for block in whole_record_blocks(text):
+                yield header, block
+
+
+def block_rows(header: list[str], block: str, columns: Sequence[str]) -> Iterator[list[str | None]]:
+    """The named columns of a block's records."""
+    places = [header.index(name) if name in header else sys.maxsize for name in columns]
+    for record in _records(io.StringIO(block, newline="")):
+        width = len(record)
+        yield [(record[place] or None) if place < width else None for place in places]
 
 
 def member_reports(content: bytes, encoding: str) -> Iterator[tuple]:
@@ -74,8 +103,8 @@ def member_reports(content: bytes, encoding: str) -> Iterator[tuple]:
     if damage(content):
         yield 0, None, None, None, "unreadable"
         return
-    for number, (member, _, records) in enumerate(_members(content, encoding), start=1):
-        rows = sum(1 for _ in records)
+    for number, (member, _, text) in enumerate(_members(content, encoding), start=1):
+        rows = sum(1 for _ in _records(text))
         if not member.isreg():
             status = "not_a_file"
         elif member.size == 0:
@@ -89,5 +118,5 @@ def inspection(content: bytes, encoding: str) -> tuple[str | None, list[str]]:
     """The archive's damage, if any, and the header names of its members that have data rows."""
     if reason := damage(content):
         return reason, []
-    headers = (header for _, header, records in _members(content, encoding) if next(records, None))
+    headers = (header for _, header, text in _members(content, encoding) if any(_records(text)))
     return None, list(dict.fromkeys(name for header in headers for name in header))

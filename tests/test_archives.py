@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 import gzip
 import io
+import random
 import tarfile
 
 import pytest
@@ -13,6 +15,7 @@ from liftlab.plans.sql import statement
 from liftlab.schemas import ARCHIVES, COUPON_ASSIGNMENT
 from liftlab.sources.archives import archive_rows, member_audit, unreadable_archives
 from liftlab.sources.store import StoredTable
+from liftlab.sources.tar_csv import whole_record_blocks
 from tests.made_up import tar_gz
 from tests.support import (
     archived_assignments,
@@ -81,10 +84,22 @@ def test_links_are_not_followed(spark):
 
 
 def test_a_large_member_and_a_long_field_are_read_whole(spark):
-    lines = ["id", *map(str, range(50_000)), "x" * 200_000]
+    lines = ["id", *map(str, range(400_000)), "x" * 200_000]
     archives = frame(spark, [("big", tar_gz({"a": "\n".join(lines).encode()}))], ARCHIVES)
     found = archive_rows(archives, ["id"]).selectExpr("count(*)", "max(length(id))").first()
-    assert tuple(found) == (50_001, 200_000)
+    assert tuple(found) == (400_001, 200_000)
+
+
+def test_blocks_never_cut_a_record():
+    def records(text):
+        return list(filter(None, csv.reader(io.StringIO(text, newline=""))))
+
+    rng = random.Random(4)
+    for _ in range(5000):
+        text = "".join(rng.choices(["a", ",", '"', '""', "\n", "\r\n"], k=30))
+        blocks = list(whole_record_blocks(io.StringIO(text, newline=""), rng.randint(1, 9)))
+        assert "".join(blocks) == text
+        assert [record for block in blocks for record in records(block)] == records(text)
 
 
 def test_ingest_stores_the_rows_and_lists_the_damaged_archives(spark, tables, tmp_path):
