@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from liftlab.jobs.ingest import report_unreadable
 from liftlab.operators.metrics import customer_metrics
 from liftlab.operators.orders import latest_orders
 from liftlab.operators.ttest import ALPHA, lift_verdict, segmented_ttest
@@ -28,8 +28,6 @@ from liftlab.sources.store import publish
 from liftlab.sources.text_files import Paths
 from liftlab.sources.views import register_views
 
-log = logging.getLogger(__name__)
-
 # The sources that the analysis expects, and the columns that each must have.
 REQUIRED_SOURCES = {
     "order": ORDER,
@@ -94,30 +92,29 @@ def _require_columns(table: str, schema: StructType, present: set[str]) -> None:
         raise SourceError(f"The source {table} lacks the columns {missing}.")
 
 
+def _names_in(rows: DataFrame, names: Column, schema: StructType) -> set[str]:
+    """Those names of ``schema`` that are in the array ``names`` of any row."""
+    found = rows.select(F.explode(F.array_intersect(names, F.lit(schema.names)))).distinct()
+    return {name for (name,) in found.collect()}
+
+
 def _check_json_fields(spark: SparkSession, source: Source, schema: StructType) -> None:
     """Fail if a field is in no line at all, which a declared schema would hide behind nulls.
 
     The first lines usually show every field. All lines are searched only when they do not.
     """
     lines = spark.read.options(**source.options).text(source.paths)
-    names = F.array_intersect(F.json_object_keys("value"), F.lit(schema.names))
-    first_lines = lines.select(names.alias("names")).take(_PROBE_LINES)
-    present = {name for line in first_lines for name in line.names or ()}
-    if first_lines and len(present) < len(schema):
-        everywhere = lines.select(F.explode(names).alias("name")).distinct().collect()
-        _require_columns(source.table, schema, {row.name for row in everywhere})
+    names = F.json_object_keys("value")
+    first_lines = lines.select(names).take(_PROBE_LINES)
+    seen = {name for (found,) in first_lines for name in found or ()}
+    if first_lines and not seen.issuperset(schema.names):
+        _require_columns(source.table, schema, _names_in(lines, names, schema))
 
 
 def _check_archives(spark: SparkSession, source: Source, schema: StructType, report: str) -> None:
-    """Report the damaged archives, and fail if no list in the others has a needed column."""
+    """Report the damaged archives, and fail if the others' lists all lack a needed column."""
     checked = materialize(inspect_archives(read_archives(spark, source.paths, **source.options)))
-    publish(checked.filter("reason IS NOT NULL").select("file_name", "reason"), report)
-    found = checked.agg(
-        F.count("reason").alias("damaged"),
-        F.expr("count_if(size(header_names) > 0) AS with_rows"),
-        F.collect_set(F.array_intersect(F.lit(schema.names), "header_names")).alias("needed"),
-    ).first()
-    if found.damaged:
-        log.warning("%d archives are unreadable and left out; see %s", found.damaged, report)
-    if found.with_rows or found.damaged:
-        _require_columns(source.table, schema, {name for names in found.needed for name in names})
+    report_unreadable(checked, report)
+    with_rows = checked.filter("size(header_names) > 0")
+    if not with_rows.isEmpty():
+        _require_columns(source.table, schema, _names_in(with_rows, F.col("header_names"), schema))

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from liftlab.schemas import COUPON_ASSIGNMENT, RESTAURANT
-from liftlab.sources.archives import archive_rows, unreadable_archives
+from liftlab.sources.archives import archive_rows, inspect_archives
 from liftlab.sources.csv_lines import parse_csv_lines
 from liftlab.sources.json_lines import accepted_orders, classify_order_lines, rejected_lines
 from liftlab.sources.store import publish
 
+log = logging.getLogger(__name__)
+
 
 class Landed(NamedTuple):
     """The stored outcome of a delivery."""
@@ -35,8 +38,16 @@ def ingest_restaurant_lines(lines: DataFrame, folder: str) -> DataFrame:
     return publish(rows, f"{folder}/restaurant")
 
 
+def report_unreadable(inspected: DataFrame, path: str) -> DataFrame:
+    """Store ``file_name`` and ``reason`` of the inspected archives that are damaged, and warn."""
+    damaged = publish(inspected.filter("reason IS NOT NULL").select("file_name", "reason"), path)
+    if count := damaged.count():
+        log.warning("Unreadable archives left out: %d, listed at %s", count, path)
+    return damaged
+
+
 def ingest_assignment_archives(archives: DataFrame, folder: str) -> Landed:
     """Store the distinct rows of archived assignment lists, and the list of damaged archives."""
-    damaged = publish(unreadable_archives(archives), f"{folder}/unreadable_archives")
+    damaged = report_unreadable(inspect_archives(archives), f"{folder}/unreadable_archives")
     rows = publish(archive_rows(archives, COUPON_ASSIGNMENT.names), f"{folder}/assignments")
     return Landed(rows, damaged)

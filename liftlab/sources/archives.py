@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from liftlab.schemas import text_schema
 from liftlab.session import spread
-from liftlab.sources.tar_csv import block_rows, damage, data_blocks, inspection, member_reports
+from liftlab.sources.tar_csv import block_rows, data_blocks, inspection, member_reports
 
 ARCHIVE_ENCODING = "latin-1"
 
@@ -97,13 +97,6 @@ def archive_rows(
     return rows.distinct()
 
 
-def unreadable_archives(archives: DataFrame) -> DataFrame:
-    """``file_name`` and ``reason`` of the archives that cannot be unpacked to their end."""
-    schema = text_schema("file_name", "reason")
-    checked = _unpack(archives, schema, lambda name, content: [(name, damage(content))])
-    return checked.filter("reason IS NOT NULL")
-
-
 def member_audit(archives: DataFrame, encoding: str = ARCHIVE_ENCODING) -> DataFrame:
     """Each member and whether it is loaded or why not; member 0 marks a damaged archive."""
     schema = (

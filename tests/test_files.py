@@ -18,7 +18,7 @@ from liftlab.sources.files import SourceError, load_tables, read_csv, read_json,
 from liftlab.sources.store import StoredTable
 from tests.made_up import tar_gz
 from tests.support import assert_same_rows, frame
-from tests.test_worked_example import FEED, metrics_of
+from tests.worked_example import FEED, metrics_of
 
 
 def order_file(columns=ORDER.names):

@@ -1,4 +1,4 @@
-"""A handful of made-up orders, followed by hand from the raw feed to the verdicts."""
+"""The worked example, followed from the raw feed to the verdicts."""
 
 from __future__ import annotations
 
@@ -11,36 +11,11 @@ from pyspark.sql import functions as F
 from liftlab.operators.density import compare_distributions
 from liftlab.operators.enrichment import enrich_orders
 from liftlab.operators.lifecycle import lifecycle_segments, weekly_frequency
-from liftlab.operators.metrics import customer_metrics
 from liftlab.operators.orders import latest_orders
 from liftlab.operators.ttest import lift_verdict, segmented_ttest
 from liftlab.schemas import ASSIGNMENT, ORDER, RESTAURANT, SEGMENT
 from tests.support import assert_same_rows, frame
-
-
-def items(*quantities):
-    return "[" + ",".join(f'{{"quantity":{quantity}}}' for quantity in quantities) + "]"
-
-
-FEED = [
-    ("o1", "a", "m1", "2024-01-01 10:00:00", 10.0, items(1, 2)),
-    ("o1", "a", "m1", "2023-12-20 10:00:00", 99.0, items(9)),
-    ("o2", "a", "m2", "2024-01-03 10:00:00", 20.0, items('"3"')),
-    ("o3", "a", "m9", "2024-01-07 23:59:59", 30.0, items()),
-    ("o4", "a", "m1", "2024-01-08 00:00:00", 40.0, items(1)),
-    ("o5", "a", "m1", "2024-01-15 10:00:00", 50.0, items(1)),
-    ("o6", "a", "m2", "2024-01-29 10:00:00", 60.0, "[{"),
-    ("o7", "a", "m1", "2024-02-19 10:00:00", 70.0, items(1)),
-    ("o8", "a", "m1", "2024-03-18 10:00:00", 80.0, items(1)),
-    ("o9", "b", "m2", "2024-01-02 10:00:00", 40.0, items(2)),
-    ("o9", None, "m2", "2024-01-09 10:00:00", 41.0, items(2)),
-    ("o10", "c", "m1", "2024-01-02 10:00:00", 10.0, items(1)),
-    ("o11", "d", "m1", "2024-01-02 10:00:00", 20.0, items(1)),
-    ("o12", "e", "m1", "2024-01-02 10:00:00", 25.0, None),
-    ("o13", None, "m1", "2024-01-02 10:00:00", 5.0, items(1)),
-]
-ARMS = [("a", "target"), ("b", "target"), ("c", "control"), ("d", "control"), ("z", "control")]
-RESTAURANTS = [("m1", "3"), ("m2", "4")]
+from tests.worked_example import ARMS, FEED, RESTAURANTS, metrics_of
 
 
 @pytest.fixture
@@ -48,12 +23,6 @@ def orders(spark):
     return latest_orders(frame(spark, FEED, ORDER))
 
 
-def metrics_of(orders, restaurants=RESTAURANTS, **options):
-    spark = orders.sparkSession
-    sides = frame(spark, ARMS, ASSIGNMENT), frame(spark, restaurants, RESTAURANT)
-    return customer_metrics(orders, *sides, **options)
-
-
 def test_an_older_version_survives_when_the_newest_has_no_customer(orders):
     amounts = dict(orders.select("order_id", "order_total_amount").collect())
     assert (len(amounts), amounts["o1"], amounts["o9"]) == (12, 10.0, 40.0)
