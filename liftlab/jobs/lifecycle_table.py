@@ -56,8 +56,8 @@ class LifecycleTable:
         """The customer weeks that successive merges ``added``, ``removed`` or ``changed``."""
         touched = reduce(DataFrame.union, map(self.orders.movements, versions))
         values = f"struct({', '.join(LIFECYCLE_COLUMNS)})"
-        before = versions[0] - 1
-        new = self.read(versions[-1], touched)
+        before, after = versions[0] - 1, versions[-1]
+        new = self.rewritten(after) if len(versions) == 1 else self.read(after, touched)
         old = self.read(before, touched) if self.table.exists(before) else new.limit(0)
         return (
             join_null_safe(

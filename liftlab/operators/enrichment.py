@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from liftlab.functions.times import week_of
 from liftlab.operators.items import with_item_totals
 from liftlab.operators.joins import join_null_safe, lookup
+from liftlab.operators.lifecycle import as_order_segments
 from liftlab.schemas import HIGH_PRICE_RANGES, LOW_PRICE_RANGES, ORDER, SEGMENT
 
 
@@ -50,9 +51,8 @@ def enrich_orders(
     listings, appears once for each combination. Arms are joined to the customer weeks, which
     saves the orders a shuffle.
     """
-    weeks = segments.join(arm_labels(assignments), "customer_id", "left").selectExpr(
-        "customer_id", "week", f"if(week IS NULL, NULL, {SEGMENT}) AS {SEGMENT}", "is_target"
-    )
+    labels = as_order_segments(segments).select("customer_id", "week", SEGMENT)
+    weeks = labels.join(arm_labels(assignments), "customer_id", "left")
     dated = with_item_totals(orders).withColumn("week", week_of("ordered_at"))
     labelled = join_null_safe(dated, weeks, ["customer_id", "week"], "left")
     priced = lookup(labelled, price_listings(restaurants), ["merchant_id"])

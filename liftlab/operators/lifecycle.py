@@ -98,6 +98,11 @@ def label_weeks(weeks: DataFrame, engaged_min: int = ENGAGED_MIN) -> DataFrame:
     )
 
 
+def as_order_segments(weeks: DataFrame) -> DataFrame:
+    """Labelled weeks with the segment that their orders get: none for those without a time."""
+    return weeks.withColumn(SEGMENT, F.expr(f"if(week IS NULL, NULL, {SEGMENT})"))
+
+
 def lifecycle_segments(orders: DataFrame, engaged_min: int = ENGAGED_MIN) -> DataFrame:
     """Label each week in which a customer orders as new, active, engaged or a return from churn.
 

@@ -15,7 +15,7 @@ from liftlab.functions.numbers import round_metric
 from liftlab.operators.enrichment import arm_labels, merchant_profiles
 from liftlab.operators.items import with_item_totals
 from liftlab.operators.joins import lookup
-from liftlab.operators.lifecycle import ENGAGED_MIN, customer_weeks, label_weeks
+from liftlab.operators.lifecycle import ENGAGED_MIN, as_order_segments, customer_weeks, label_weeks
 from liftlab.schemas import HIGH_PRICE_RANGES, LOW_PRICE_RANGES, SEGMENT
 
 SPEND = "gmv_per_user"
@@ -53,14 +53,10 @@ def _measured_weeks(measured_orders: DataFrame, engaged_min: int) -> DataFrame:
     return label_weeks(customer_weeks(measured_orders, *sums), engaged_min)
 
 
-def _without_timeless_labels(weeks: DataFrame) -> DataFrame:
-    return weeks.withColumn(SEGMENT, F.expr(f"if(week IS NULL, NULL, {SEGMENT})"))
-
-
 def metrics_from_weeks(weeks: DataFrame) -> DataFrame:
     """Metrics by customer and segment, from labelled weeks with the sums of ``ORDER_MEASURES``."""
     return (
-        _without_timeless_labels(weeks)
+        as_order_segments(weeks)
         .groupBy("customer_id", SEGMENT)
         .agg(
             round_metric("sum(gmv)").alias(SPEND),
@@ -112,7 +108,7 @@ def segment_kpi_cube(
     in_segment = Window.partitionBy("customer_id", SEGMENT).orderBy("week")
     by_label = Window.partitionBy("customer_id").orderBy("is_target")
     measured = with_order_measures(orders, merchant_profiles(restaurants))
-    weeks = _without_timeless_labels(_measured_weeks(measured, engaged_min)).withColumn(
+    weeks = as_order_segments(_measured_weeks(measured, engaged_min)).withColumn(
         "week_no_in_segment", F.row_number().over(in_segment)
     )
     first_labels = arm_labels(assignments).withColumn("label_no", F.row_number().over(by_label))

@@ -93,9 +93,12 @@ class StoredTable:
         rows = self._live(self._net_rows(self._chain(as_of), keys)).drop(_CLEARED)
         return rows if with_version else rows.drop(VERSION)
 
-    def covering(self, keys: DataFrame) -> DataFrame:
-        """The rows of ``keys`` and, if the table is large, few others: one side for a join."""
-        return self._screened(self.read(), self._chain(None), keys)
+    def covering(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
+        """The rows of ``keys`` and, if the table is large, few others: one side for a join.
+
+        In a table without a key, all columns of ``keys`` are matched.
+        """
+        return self._screened(self.read(as_of), self._chain(as_of), keys)
 
     def history(self, as_of: int, keys: DataFrame) -> DataFrame:
         """The current rows of ``keys`` among replaced ones: cheaper, if those do no harm."""
@@ -144,8 +147,9 @@ class StoredTable:
         return join_null_safe(self._screened(rows, parts, keys), wanted, self.key, "left_semi")
 
     def _screened(self, rows: DataFrame, parts: Sequence[_Part], keys: DataFrame) -> DataFrame:
-        size = sum(size_in_bytes(self.spark, part.path) for part in parts)
-        return screen_by_keys(rows, keys, self.key) if size >= SCREEN_FROM_BYTES else rows
+        if sum(size_in_bytes(self.spark, part.path) for part in parts) < SCREEN_FROM_BYTES:
+            return rows
+        return screen_by_keys(rows, keys, self.key or keys.columns)
 
     def _net_rows(self, parts: Sequence[_Part], keys: DataFrame | None = None) -> DataFrame:
         if not self.key or len(parts) <= 1:

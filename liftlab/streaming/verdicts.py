@@ -11,6 +11,7 @@ from liftlab.jobs.order_table import OrderTable
 from liftlab.jobs.verdict_table import VerdictTable
 from liftlab.operators.enrichment import arm_labels, merchant_profiles
 from liftlab.operators.metrics import metrics_from_weeks
+from liftlab.sources.store import StoredTable
 from liftlab.streaming.job import BatchwiseJob
 
 
@@ -18,7 +19,7 @@ class LiftVerdictStream(BatchwiseJob):
     """The verdicts over all orders so far, published after every batch.
 
     The customers whose orders a batch changes are measured anew from their stored weekly sums,
-    and their new metrics replace their old ones in the arms' stored moments.
+    and their new metrics replace their stored ones in the arms' moments.
     """
 
     def __init__(
@@ -29,22 +30,25 @@ class LiftVerdictStream(BatchwiseJob):
         self.labels = self.pinned("arm_labels", arm_labels(assignments), "customer_id")
         self.orders = OrderTable(spark, f"{folder}/orders", ["items"])
         self.weeks = LifecycleTable(self.orders, f"{folder}/customer_weeks", merchants)
+        self.metrics = StoredTable(spark, f"{folder}/customer_metrics", key=["customer_id"])
         self.moments = MomentTable(spark, f"{folder}/moments")
         self.verdicts = VerdictTable(spark, f"{folder}/lift_verdict")
 
     def process(self, batch: DataFrame, version: int) -> None:
         self.orders.merge(batch, version)
         self.weeks.refresh()
-        self.moments.update(self._signed_metrics(version), version)
+        self._remeasure(self.orders.movements(version), version)
         self.verdicts.publish(self.moments.read(version), version)
 
     def result(self) -> DataFrame:
         return self.verdicts.read()
 
-    def _signed_metrics(self, version: int) -> DataFrame:
-        touched = self.orders.movements(version)
-        metrics = metrics_from_weeks(self.weeks.rewritten(version)).withColumn("sign", F.lit(1))
-        if self.weeks.table.exists(version - 1):
-            before = metrics_from_weeks(self.weeks.read(version - 1, touched))
-            metrics = metrics.union(before.withColumn("sign", F.lit(-1)))
-        return metrics.join(self.labels.covering(touched), "customer_id", "left")
+    def _remeasure(self, touched: DataFrame, version: int) -> None:
+        measured = metrics_from_weeks(self.weeks.rewritten(version))
+        labelled = measured.join(self.labels.covering(touched), "customer_id", "left")
+        self.metrics.commit(labelled, version, cleared=touched.filter("sign < 0"))
+        signed = self.metrics.changes(version).withColumn("sign", F.lit(1))
+        if self.metrics.exists(version - 1):
+            replaced = self.metrics.read(version - 1, touched)
+            signed = signed.union(replaced.withColumn("sign", F.lit(-1)))
+        self.moments.update(signed, version)

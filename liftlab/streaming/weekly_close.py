@@ -67,7 +67,7 @@ class WeeklyCloseStream(BatchwiseJob):
             return ids
         first_arrival = rows.agg(F.min("received_at")).first()[0] or datetime.max
         still_open = f"week >= DATE '{(first_arrival - self.open_for).date()}'"
-        counted = self.counted_ids.read(version - 1).filter(still_open)
+        counted = self.counted_ids.covering(ids, version - 1).filter(still_open)
         return ids.join(counted, ids.columns, "left_anti")
 
     def _figures(self, batch: DataFrame, version: int) -> DataFrame:

@@ -49,6 +49,12 @@ def many_partitions(settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def screened_lookups(monkeypatch):
+    """Look keys up in small stored tables the way it is done in large ones."""
+    monkeypatch.setattr("liftlab.sources.store.SCREEN_FROM_BYTES", 0)
+
+
 @pytest.fixture(scope="session")
 def sample_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

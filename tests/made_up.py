@@ -24,6 +24,7 @@ ODD_TIMES = [
     "2024",
     "2024-02-30T10:00:00Z",
     "2024-03-04 10:00:00\n",
+    "0001-01-01T00:00:00",
     "1970-01-01T00:00:00.000Z",
     "2024-02-12",
     "2024-02-11T23:59:59.999999Z",

@@ -19,6 +19,7 @@ from liftlab.sources.store import StoredTable
 from liftlab.sources.text_files import follow_lines, read_lines
 from liftlab.streaming.churn_alerts import ChurnAlertStream
 from liftlab.streaming.ingest import OrderIngestStream
+from liftlab.streaming.orders import LifecycleStream
 from liftlab.streaming.verdicts import LiftVerdictStream
 from tests import made_up
 from tests.support import assert_same_rows, frame, stated
@@ -60,7 +61,7 @@ def stop_before_each_write(monkeypatch):
     ],
 )
 def test_a_job_that_keeps_stopping_still_gets_there(
-    spark, odd_tables, tmp_path, stop_before_each_write, name
+    spark, odd_tables, tmp_path, stop_before_each_write, screened_lookups, name
 ):
     result, attempts = None, 0
     while result is None:
@@ -108,8 +109,7 @@ def test_order_files_land_once_across_restarts(spark, tmp_path):
     assert_same_rows(job.quarantine(), at_once.set_aside)
 
 
-def test_verdicts_are_right_after_every_batch(spark, odd_tables, tmp_path, monkeypatch):
-    monkeypatch.setattr("liftlab.sources.store.SCREEN_FROM_BYTES", 0)
+def test_verdicts_are_right_after_every_batch(spark, odd_tables, tmp_path, screened_lookups):
     data, tables = Marketplace(spark, odd_tables), made_up.odd_marketplace()
     job = LiftVerdictStream(spark, f"{tmp_path}/job", data.assignments, data.restaurants)
     feed = tables["order_feed"]
@@ -134,3 +134,12 @@ def test_alerts_fall_due_as_the_clock_advances(spark, tmp_path):
         so_far += batch
         folder = made_up.write_tables(tmp_path / str(version), order_feed=so_far)
         assert_same_rows(job.result(), stated("stream_churn_alerts", folder))
+
+
+def test_labels_stay_right_while_their_tables_are_folded(spark, odd_tables, tmp_path):
+    feed, job = made_up.odd_marketplace()["order_feed"], LifecycleStream(spark, str(tmp_path))
+    job.orders.table.max_parts = job.weeks.table.max_parts = 2
+    for version in range(5):
+        job.process(frame(spark, feed[version::5], ORDER_FEED), version)
+    assert len(job.weeks.table.folders()) <= 2
+    assert_same_rows(job.result(), stated("lifecycle_segments", odd_tables))

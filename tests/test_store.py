@@ -7,7 +7,6 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from liftlab.sources import store
 from liftlab.sources.store import StoredTable
 from tests.support import assert_same_rows, frame
 
@@ -65,8 +64,7 @@ def test_files_of_an_unfinished_write_are_never_read(spark, tmp_path):
     assert_same_rows(table.read(), [("redone", 3)])
 
 
-def test_screened_lookups_find_exactly_the_wanted_keys(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "SCREEN_FROM_BYTES", 0)
+def test_screened_lookups_find_exactly_the_wanted_keys(spark, tmp_path, screened_lookups):
     rows = spark.range(5000).selectExpr("nullif(string(id), '0') AS k", "id AS v")
     table = StoredTable(spark, str(tmp_path), key=["k"])
     table.replace(rows)
