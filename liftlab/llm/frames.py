@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,7 @@ from liftlab.session import materialize
 CHUNK_BYTES = 1 << 20
 
 _ROW_BYTES = 256
+_LOTS = 1 << 52
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -59,11 +60,18 @@ def unused_name(rows: DataFrame) -> str:
     return "_" * (1 + max(map(len, rows.columns), default=0))
 
 
-def attach(docs: DataFrame, results: DataFrame, on: Mapping[str, Column]) -> DataFrame:
-    """Add the columns of ``results`` to ``docs``; they are null where no result matches.
+def row_key() -> dict[str, Column]:
+    """What ties a result to its row without carrying the text, even if ids are null or repeat."""
+    return {"doc_id": F.col("doc_id"), "digest": F.xxhash64("text")}
 
-    ``on`` maps the key columns of ``results``, which must be unique there, to expressions over
-    ``docs``. Null matches null, and the join is shaped so that Spark can split a hot key.
+
+def attach(
+    docs: DataFrame, results: DataFrame, on: Mapping[str, Column], how: str = "left"
+) -> DataFrame:
+    """Join ``results`` to ``docs``, whatever columns ``docs`` has, and add all but their keys.
+
+    ``on`` maps the key columns of ``results`` to expressions over ``docs``. Null matches null,
+    and the join is shaped so that Spark can split a hot key.
     """
     slot = unused_name(docs)
     match = F.lit(True)
@@ -71,7 +79,7 @@ def attach(docs: DataFrame, results: DataFrame, on: Mapping[str, Column]) -> Dat
         match &= F.col(slot)[name].eqNullSafe(value)
     packed = results.select(F.struct("*").alias(slot)).hint("rebalance")
     added = {name: F.col(slot)[name] for name in results.columns if name not in on}
-    return docs.join(packed, match, "left").withColumns(added).drop(slot)
+    return docs.join(packed, match, how).withColumns(added).drop(slot)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -84,3 +92,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
         return materialize(rows.select("*"))
     finally:
         settings.set(_DROP_SHUFFLE_FILES, before)
+
+
+def bounded_sample(rows: DataFrame, limit: int) -> list[Row]:
+    """At most ``limit`` rows, drawn by a hash of their values, so that reruns agree."""
+    lot = F.pmod(F.xxhash64(*rows.columns), F.lit(_LOTS))
+    # Without this filter, every task would send in its own ``limit`` best rows.
+    likely = lot < _LOTS * min(1.0, (2 * limit + 100) / max(rows.count(), 1))
+    return rows.filter(likely).orderBy(lot).take(limit)

@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liftlab.llm.chat import format_conversations, read_back, text_parts
+from liftlab.llm.decontamination import flag_contaminated
+from liftlab.llm.language_id import LanguageModel
 from liftlab.llm.licenses import CORE_NOTICES, find_notices
 from liftlab.llm.mixing import plan_mix
+from liftlab.llm.quality_classifier import QualityModel
+from liftlab.llm.quality_rules import COUNTS, judge_documents
+from liftlab.llm.secret_scan import PATTERNS, TAGGED, SecretScanner
 from liftlab.llm.simhash import near_duplicate_groups
 from liftlab.llm.substring_dedup import remove_repeated_passages
 
+QUALITY_THRESHOLD = 0.5
+TOKENIZER_NAME = "piece_bpe_32k.model"
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a corpus folder."""
@@ -20,6 +31,10 @@ def _listed(values: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(values)), ",")
 
 
+def _held_out(fold: int, folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
+
+
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The words that each document repeats from earlier ones, and a digest of those it keeps."""
     cut = remove_repeated_passages(table(spark, folder, "documents"))
@@ -51,6 +66,34 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document copies a benchmark item, and which one it copies most closely."""
+    flagged = flag_contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return flagged.select("doc_id", "contaminated", "n_items", "similarity", "item_id")
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in each document: counts and a digest of the patterns' finds, and all spans."""
+
+    def spelled(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spans, ",")
+
+    def counted(kind: str) -> Column:
+        of_kind = F.filter("secrets", lambda span: span.kind == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
+
+    docs = table(spark, folder, "documents")
+    scanned = SecretScanner.fit(docs).scan(docs)
+    by_patterns = F.filter("secrets", lambda span: span.kind != TAGGED)
+    return scanned.select(
+        "doc_id",
+        *(counted(pattern.kind) for pattern in PATTERNS),
+        F.sha2(spelled(by_patterns), 256).alias("base_sha256"),
+        spelled(F.col("secrets")).alias("spans"),
+    )
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and the least id among its near duplicates."""
     groups = near_duplicate_groups(table(spark, folder, "documents"))
@@ -62,3 +105,41 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     plan = plan_mix(table(spark, folder, "documents"))
     first_position = F.array_min("positions").alias("first_position")
     return plan.select("doc_id", "size", "source_size", "target", "taken", first_position)
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language; a quarter of the documents is held out of training."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang", _held_out(2, 4))
+    model = LanguageModel.fit(docs.filter("NOT held_out"))
+    return model.predict(docs).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def quality_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text statistics, and whether they are usual for its language and source."""
+    judged = judge_documents(table(spark, folder, "documents"))
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "distance")
+
+
+def chat_digests(conversations: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """Format conversations of plain ``text`` turns, and give digests of what the output holds.
+
+    Tokens are counted with the model in ``tokenizer_folder``, or in the folder that the environment
+    variable ``TOKENIZER_DIR`` names. With neither, words are counted.
+    """
+    folder = tokenizer_folder or os.environ.get("TOKENIZER_DIR")
+    model = os.path.join(folder, TOKENIZER_NAME) if folder else None
+    turns = conversations.withColumn("parts", text_parts())
+    return read_back(format_conversations(turns, tokenizer_file=model))
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """The quality classifier, with a third of the labels held out so that it can be judged."""
+    return QualityModel.fit(docs, labels.filter(~_held_out(1, 3)))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being labelled as good, and the verdict at one half."""
+    docs = table(spark, folder, "documents")
+    scored = quality_model(docs, table(spark, folder, "labels")).score(docs)
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out(1, 3), "score", predicted)

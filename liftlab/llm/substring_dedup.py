@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from liftlab.llm.arrays import list_fields, offsets, ranges, runs, slices_by_cost, struct_lists
 from liftlab.llm.fm_index import FMIndex
-from liftlab.llm.frames import attach, checkpointed, with_computed
+from liftlab.llm.frames import attach, checkpointed, row_key, with_computed
 from liftlab.llm.words import Words, gram_hashes
 from liftlab.operators.joins import lookup
 
@@ -61,7 +61,7 @@ def remove_repeated_passages(
     by_document = intervals.groupBy("doc_id", "digest").agg(
         F.collect_set(F.struct("start", "end")).alias("removed")
     )
-    marked = attach(docs, by_document, {"doc_id": F.col("doc_id"), "digest": F.xxhash64("text")})
+    marked = attach(docs, by_document, row_key())
     schema = (
         "n_words long, n_removed long, removed array<struct<start long, end long>>, "
         "kept_text string"

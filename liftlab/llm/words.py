@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +53,10 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def lower(self) -> Words:
+        """The same words with A to Z in lower case."""
+        return replace(self, data=self.data.lower())
+
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the first word of every run of ``size`` words within one text."""
         counts = np.maximum(self.counts - size + 1, 0)
