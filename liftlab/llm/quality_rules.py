@@ -57,7 +57,8 @@ def judge_documents(
         whole_text().alias("text"),
     )
     point = ", ".join(f"{value} / {unit}D" for value, unit in _COORDINATES.items())
-    described = checkpointed(text_statistics(texts)).selectExpr(
+    # The statistics are a sliver of the texts and are read many times, so they are packed anew.
+    described = checkpointed(text_statistics(texts).hint("rebalance")).selectExpr(
         "*",
         f"array({point}) AS point",
         f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"

@@ -2,8 +2,8 @@
 
 The estimate is the mean and covariance of that share of a cohort's points whose covariance has the
 least determinant, so outliers cannot pull it towards themselves. It is found by concentration
-steps (Rousseeuw and Van Driessen, 1999) from the medians: keep the points nearest to the current
-estimate, and estimate again.
+steps (Rousseeuw and Van Driessen, 1999): keep the points nearest to the current estimate, and
+estimate again. Several starts take two steps each, and the best goes on until it settles.
 
 *Points* have a ``cohort`` and a ``point``, an array of doubles. The identity is added to every
 covariance, so scale each coordinate such that a difference of 1 does not matter. A cohort in which
@@ -13,11 +13,11 @@ most points agree in some coordinate then still has a proper estimate.
 from __future__ import annotations
 
 import warnings
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import combinations_with_replacement
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftlab.llm.frames import checkpointed
@@ -25,9 +25,11 @@ from liftlab.operators.joins import BROADCAST_BYTES
 
 SUPPORT = 0.75
 MIN_COHORT = 30
+STARTS = 8
 MAX_STEPS = 30
 
-_RINGS_PER_UNIT = 24
+# Rings per unit of the squared distance's logarithm: while starts compete, and afterwards.
+_TRIAL_RINGS, _FINAL_RINGS = 6, 24
 _SETTLED = 0.02
 
 
@@ -35,12 +37,13 @@ _SETTLED = 0.02
 class RobustEstimates:
     """A ``table`` of each cohort's ``centre``, ``precision`` and ``log_determinant``.
 
-    The precision is the upper triangle of the inverse covariance, row by row.
+    The precision is the upper triangle of the inverse covariance, row by row. There are at most
+    ``max_rows`` rows.
     """
 
     table: DataFrame
     dimensions: int
-    cohorts: int
+    max_rows: int
 
     @classmethod
     def fit(
@@ -49,6 +52,7 @@ class RobustEstimates:
         dimensions: int,
         support: float = SUPPORT,
         min_cohort: int = MIN_COHORT,
+        starts: int = STARTS,
         max_steps: int = MAX_STEPS,
     ) -> RobustEstimates:
         """Estimate every cohort of at least ``min_cohort`` points from all of them.
@@ -57,19 +61,24 @@ class RobustEstimates:
         """
         if not 0.5 <= support < 1:
             raise ValueError("The support is a share from one half to below 1.")
-        start = checkpointed(_quartile_estimates(points, dimensions, min_cohort))
-        estimates = cls(start, dimensions, start.count())
+        medians = checkpointed(_median_start(points, dimensions, min_cohort))
+        cohorts = medians.count()
+        drawn = _random_starts(points, dimensions, starts).join(medians, "cohort", "semi")
+        table = checkpointed(medians.unionByName(drawn))
+        for _ in range(2):
+            table = cls(table, dimensions, cohorts * starts)._step(points, support, _TRIAL_RINGS)
+        table = _first_rows(table, ["cohort"], [F.round("log_determinant", 6), F.col("start")], 1)
         for _ in range(max_steps):
-            table = checkpointed(estimates._concentrated(points, support))
-            estimates = replace(estimates, table=table.drop("earlier"))
+            table = cls(table, dimensions, cohorts)._step(points, support, _FINAL_RINGS)
             if table.filter(f"earlier - log_determinant > {_SETTLED}").count() == 0:
-                return estimates
-        warnings.warn(f"The covariances have not settled in {max_steps} steps.", stacklevel=2)
-        return estimates
+                break
+        else:
+            warnings.warn(f"The covariances have not settled in {max_steps} steps.", stacklevel=2)
+        return cls(table, dimensions, cohorts)
 
     def joinable(self) -> DataFrame:
         """The table, marked for broadcast if it is small, or else so that hot cohorts are split."""
-        size = self.cohorts * 8 * (16 + self.dimensions + len(_pairs(self.dimensions)))
+        size = self.max_rows * 8 * (16 + self.dimensions + len(_pairs(self.dimensions)))
         return self.table.hint("broadcast" if size <= BROADCAST_BYTES else "rebalance")
 
     def distances(self, points: DataFrame, how: str = "inner") -> DataFrame:
@@ -82,56 +91,81 @@ class RobustEstimates:
         squared = F.abs(F.expr(" + ".join(terms)))
         return points.join(self.joinable(), "cohort", how).withColumn("squared_distance", squared)
 
-    def _concentrated(self, points: DataFrame, support: float) -> DataFrame:
+    def _step(self, points: DataFrame, support: float, rings_per_unit: int) -> DataFrame:
         """One concentration step, in one pass and without sorting the points.
 
         Moments are summed within thin rings around the centre. The inner rings count in full, and
         the ring in which the support ends counts in part.
         """
-        pairs, axes = _pairs(self.dimensions), range(self.dimensions)
-        moments = {f"m{i}": f"point[{i}]" for i in axes}
-        moments |= {f"m{i}_{j}": f"point[{i}] * point[{j}]" for i, j in pairs}
-        ring = F.floor(F.log1p("squared_distance") * _RINGS_PER_UNIT).alias("ring")
-        inside = "sum(n) OVER (PARTITION BY cohort ORDER BY ring) - n"
-        wanted = f"{support}D * sum(n) OVER (PARTITION BY cohort)"
+        moments = _moments(self.dimensions)
+        ring = F.floor(F.log1p("squared_distance") * rings_per_unit).alias("ring")
+        inside = "sum(n) OVER (PARTITION BY cohort, start ORDER BY ring) - n"
+        wanted = f"{support}D * sum(n) OVER (PARTITION BY cohort, start)"
         means = (
             self.distances(points)
-            .groupBy("cohort", F.col("log_determinant").alias("earlier"), ring)
+            .groupBy("cohort", "start", F.col("log_determinant").alias("earlier"), ring)
             .agg(F.count("*").alias("n"), *(F.expr(f"sum({v}) AS {k}") for k, v in moments.items()))
             .withColumn("part", F.expr(f"least(({wanted} - ({inside})) / n, 1D)"))
             .filter("part > 0")
-            .groupBy("cohort", "earlier")
+            .groupBy("cohort", "start", "earlier")
             .agg(*(F.expr(f"sum(part * {name}) / sum(part * n) AS {name}") for name in moments))
         )
         factor = _consistency_factor(self.dimensions, support)
-        covariances = means.selectExpr(
-            "cohort",
-            "earlier",
-            f"array({', '.join(f'm{i}' for i in axes)}) AS centre",
-            *(f"{factor}D * (m{i}_{j} - m{i} * m{j}) + {int(i == j)} AS a{i}_{j}" for i, j in pairs),
-        )
-        inverted = _inverted(covariances, self.dimensions)
-        return inverted.select("cohort", "centre", "precision", "log_determinant", "earlier")
+        return checkpointed(_from_means(means, self.dimensions, factor))
 
 
 def _pairs(dimensions: int) -> list[tuple[int, int]]:
     return list(combinations_with_replacement(range(dimensions), 2))
 
 
-def _quartile_estimates(points: DataFrame, dimensions: int, min_cohort: int) -> DataFrame:
-    """Medians as the centre, and spreads from the quartiles, without correlations."""
+def _moments(dimensions: int) -> dict[str, str]:
+    first = {f"m{i}": f"point[{i}]" for i in range(dimensions)}
+    return first | {f"m{i}_{j}": f"point[{i}] * point[{j}]" for i, j in _pairs(dimensions)}
+
+
+def _from_means(means: DataFrame, dimensions: int, factor: float = 1.0) -> DataFrame:
+    """Replace the means of the ``_moments`` by an estimate, whose covariance ``factor`` scales."""
+    keys = [name for name in means.columns if name not in _moments(dimensions)]
+    covariances = means.selectExpr(
+        *keys,
+        f"array({', '.join(f'm{i}' for i in range(dimensions))}) AS centre",
+        *(
+            f"{factor}D * (m{i}_{j} - m{i} * m{j}) + {int(i == j)} AS a{i}_{j}"
+            for i, j in _pairs(dimensions)
+        ),
+    )
+    inverted = _inverted(covariances, dimensions)
+    return inverted.select(*keys, "centre", "precision", "log_determinant")
+
+
+def _first_rows(rows: DataFrame, keys: list[str], order: list[Column], count: int) -> DataFrame:
+    """The first rows of each key. Spark cuts each task's rows to so many before it shuffles."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).filter(f"place <= {count}").drop("place")
+
+
+def _random_starts(points: DataFrame, dimensions: int, starts: int) -> DataFrame:
+    """The starts from 1 on: estimates from so few points that some are free of outliers."""
+    entered = points.withColumn("start", F.expr(f"explode(sequence(0, {starts - 1}))"))
+    lot = F.xxhash64("start", "point")
+    few = _first_rows(entered.filter("start > 0"), ["cohort", "start"], [lot], dimensions + 1)
+    means = (F.expr(f"avg({value}) AS {name}") for name, value in _moments(dimensions).items())
+    return _from_means(few.groupBy("cohort", "start").agg(*means), dimensions)
+
+
+def _median_start(points: DataFrame, dimensions: int, min_cohort: int) -> DataFrame:
+    """Start 0: medians as the centre, and spreads from the nearer quartile, uncorrelated."""
     axes = range(dimensions)
     quartiles = [f"percentile_approx(point[{i}], array(.25, .5, .75), 500) AS q{i}" for i in axes]
-    precision = [
-        f"1 / (1 + pow(least(q{i}[2] - q{i}[1], q{i}[1] - q{i}[0]) / 0.6745, 2))" if i == j else "0D"
-        for i, j in _pairs(dimensions)
-    ]
+    spreads = [f"least(q{i}[2] - q{i}[1], q{i}[1] - q{i}[0]) / 0.6745" for i in axes]
+    precision = [f"1 / (1 + pow({spreads[i]}, 2))" if i == j else "0" for i, j in _pairs(dimensions)]
     return (
         points.groupBy("cohort")
         .agg(F.count("*").alias("n"), *map(F.expr, quartiles))
         .filter(F.col("n") >= min_cohort)
         .selectExpr(
             "cohort",
+            "0 AS start",
             f"array({', '.join(f'q{i}[1]' for i in axes)}) AS centre",
             f"array({', '.join(precision)}) AS precision",
             "double('inf') AS log_determinant",
