@@ -129,8 +129,8 @@ def _features(words: Words) -> np.ndarray:
     first = words.bounds[owners] + first_words
     n_words = np.diff(first, append=len(words.starts))
     passage = np.repeat(np.arange(count), n_words)
-    byte_starts = np.where(first_words, np.append(words.starts, 0)[first], words.text_starts[owners])
-    n_bytes = np.diff(byte_starts, append=words.text_starts[-1])
+    begins = np.where(first_words, np.append(words.starts, 0)[first], words.text_starts[owners])
+    n_bytes = np.diff(begins, append=words.text_starts[-1])
 
     def shares(kinds: np.ndarray, width: int, totals: np.ndarray) -> np.ndarray:
         slots = np.repeat(np.arange(count) * width, totals) + kinds
@@ -143,7 +143,7 @@ def _features(words: Words) -> np.ndarray:
         again = keys[1:][keys[1:] >> bits == keys[:-1] >> bits] & ((1 << bits) - 1)
         return np.bincount(again, minlength=count) / np.maximum(n_words, 1)
 
-    hashes = words.hashes()
+    hashes, lengths = words.hashes(), np.minimum(words.ends - words.starts, _WORD_LENGTHS)
     classes = np.frombuffer(words.data.translate(_CLASS_OF_BYTE), np.uint8)
     texts, triples = words.windows(3)
     _, pairs = words.windows(2)
@@ -152,7 +152,7 @@ def _features(words: Words) -> np.ndarray:
     return np.column_stack(
         [
             8 * shares(classes[1 : words.text_starts[-1]], len(_BYTE_CLASSES) + 1, n_bytes),
-            shares(np.minimum(words.ends - words.starts, _WORD_LENGTHS) - 1, _WORD_LENGTHS, n_words),
+            shares(lengths - 1, _WORD_LENGTHS, n_words),
             shares((hashes % _WORD_BUCKETS).view(np.int64), _WORD_BUCKETS, n_words),
             4 * share_of_repeats(hashes, passage, passage),
             4 * share_of_repeats(gram_hashes(hashes, 3)[triples], texts, passage[triples]),

@@ -68,7 +68,8 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document copies a benchmark item, and which one it copies most closely."""
-    flagged = flag_contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    docs, items = table(spark, folder, "documents"), table(spark, folder, "benchmark")
+    flagged = flag_contaminated(docs, items)
     return flagged.select("doc_id", "contaminated", "n_items", "similarity", "item_id")
 
 

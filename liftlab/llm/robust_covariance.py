@@ -157,8 +157,8 @@ def _median_start(points: DataFrame, dimensions: int, min_cohort: int) -> DataFr
     """Start 0: medians as the centre, and spreads from the nearer quartile, uncorrelated."""
     axes = range(dimensions)
     quartiles = [f"percentile_approx(point[{i}], array(.25, .5, .75), 500) AS q{i}" for i in axes]
-    spreads = [f"least(q{i}[2] - q{i}[1], q{i}[1] - q{i}[0]) / 0.6745" for i in axes]
-    precision = [f"1 / (1 + pow({spreads[i]}, 2))" if i == j else "0" for i, j in _pairs(dimensions)]
+    spread = [f"least(q{i}[2] - q{i}[1], q{i}[1] - q{i}[0]) / 0.6745" for i in axes]
+    precision = [f"1 / (1 + pow({spread[i]}, 2))" if i == j else "0" for i, j in _pairs(dimensions)]
     return (
         points.groupBy("cohort")
         .agg(F.count("*").alias("n"), *map(F.expr, quartiles))

@@ -103,7 +103,7 @@ class SecretScanner:
         The excerpts teach what ordinary text looks like here. An empty table gives a tagger that
         has seen only a little English.
         """
-        excerpts = docs.select("doc_id", F.left(whole_text(), F.lit(_PROSE_CHARACTERS)).alias("text"))
+        excerpts = docs.select("doc_id", whole_text().substr(1, _PROSE_CHARACTERS).alias("text"))
         prose = [
             _replaced(text, sorted(_by_patterns(text), key=lambda secret: secret.start), "")
             for _, text in bounded_sample(excerpts, prose_samples)

@@ -68,7 +68,8 @@ def test_odd_documents_and_odd_items(spark):
 
 def test_either_table_may_be_empty(spark):
     assert flag_contaminated(documents(spark, []), frame(spark, [(1, TEMPLATE)], ITEMS)).isEmpty()
-    assert drop_contaminated(documents(spark, [(1, TEMPLATE)]), frame(spark, [], ITEMS)).count() == 1
+    kept = drop_contaminated(documents(spark, [(1, TEMPLATE)]), frame(spark, [], ITEMS))
+    assert kept.count() == 1
 
 
 def test_the_report_flags_the_documents_that_hold_an_item(spark, sample_tables):

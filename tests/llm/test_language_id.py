@@ -68,5 +68,6 @@ def test_no_languages_and_too_many(spark):
 def test_the_report_is_right_on_held_out_documents(spark, sample_tables):
     truth = {doc["doc_id"]: doc["lang"] for doc in stored(sample_tables, "documents")}
     report = queries.language_id(spark, sample_tables).collect()
-    assert {r.doc_id: r.held_out for r in report} == {i: zlib.crc32(b"%d" % i) % 4 == 2 for i in truth}
+    folds = {doc_id: zlib.crc32(b"%d" % doc_id) % 4 == 2 for doc_id in truth}
+    assert {row.doc_id: row.held_out for row in report} == folds
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in report if row.held_out]) > 0.98

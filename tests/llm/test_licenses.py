@@ -59,7 +59,8 @@ def test_the_report_counts_the_verbatim_core_phrases(spark, sample_tables):
             if " ".join(words[at : at + notice.phrase.count(" ") + 1]) == notice.phrase
         }
         ends = min(places, default=None), max(places, default=None)
-        expected.append((doc_id, len(words), len(places), *ends, ",".join(sorted({*places.values()}))))
+        labels = ",".join(sorted(set(places.values())))
+        expected.append((doc_id, len(words), len(places), *ends, labels))
     report = queries.license_scan(spark, sample_tables)
     assert_same_rows(report.drop("labels", "score"), expected)
     for row in report.collect():

@@ -50,8 +50,8 @@ def test_attention_finds_the_one_bad_passage_from_document_labels_alone(spark):
 
 def test_odd_rows_and_odd_labels(spark):
     docs = documents(spark, odd_rows())
-    labels = frame(spark, [(-1, 0), (-2, None), (None, 1), (-6, 1), (-6, 0), (5, 1), (-7, 1)], LABELS)
-    model = QualityModel.fit(docs, labels)
+    labels = [(-1, 0), (-2, None), (None, 1), (-6, 1), (-6, 0), (5, 1), (-7, 1)]
+    model = QualityModel.fit(docs, frame(spark, labels, LABELS))
     scored, kept = model.score(docs).collect(), model.keep(docs, 0.5)
     assert len(scored) == len(odd_rows()) and all(0 <= row.score <= 1 for row in scored)
     assert np.ptp([row.score for row in scored if not row.text]) < 1e-9

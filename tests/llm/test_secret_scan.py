@@ -124,7 +124,7 @@ def test_the_report_keeps_every_find_of_the_patterns(spark, sample_tables):
         ]
         spelled = [":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1])]
         assert row.base_sha256 == hashlib.sha256(",".join(spelled).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind in kinds] == [[s[0] for s in spans].count(k) for k in kinds]
+        assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in kinds)
         tagged = {f"{TAGGED}:{start}:{end}" for kind, start, end in spans if kind == "assign"}
         assert set(row.spans.split(",")) - {""} == {*spelled, *tagged}
     assert len(report) == len(texts)
