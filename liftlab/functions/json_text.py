@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                  'columnNameOfCorruptRecord', 'fault')"""
 
+_OPEN, _CLOSE = secrets.token_hex(6), secrets.token_hex(6)
+
 # A JSON string; the group holds everything after its opening quote.
 _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 
@@ -19,11 +24,17 @@ def _let(name: str, value: str, body: str) -> str:
 
 def _document(text: str, data_type: str) -> str:
     # from_json ignores whatever follows the first value, and keeps what it can of a damaged one.
-    # Parsing the text inside {"pair":[text,null]} exposes both without a second pass.
-    wrapped = f"""from_json(concat('{{"pair":[', {text}, ',null]}}'),
-                            'pair array<{data_type}>, fault string', {_STRICT})"""
-    is_whole = "read.fault IS NULL AND size(read.pair) = 2 AND get(read.pair, 1) IS NULL"
-    return _let("read", wrapped, f"if({is_whole}, read.pair[0], NULL)")
+    # Parsing the text as the first of exactly two entries exposes both without a second pass. The
+    # keys are drawn at random, so a text that closes the wrapper itself cannot supply them.
+    wrapped = f"""concat('{{"pair":{{"{_OPEN}":', {text}, ',"{_CLOSE}":null}}}}')"""
+    parsed = f"from_json({wrapped}, 'pair map<string, {data_type}>, fault string', {_STRICT})"
+    is_whole = f"read.fault IS NULL AND map_keys(read.pair) = array('{_OPEN}', '{_CLOSE}')"
+    return _let("read", parsed, f"if({is_whole}, map_values(read.pair)[0], NULL)")
+
+
+def _marked(text: str) -> str:
+    """Start every string with an escaped quote, which survives parsing and tells "1" from 1."""
+    return rf"""regexp_replace({text}, r'{_STRING}', r'"\\"$1')"""
 
 
 def parse_document(text: str, data_type: str) -> Column:
@@ -38,14 +49,22 @@ def parse_object_array(text: str, fields: str) -> Column:
     element by element.
     """
     element_type = f"struct<{fields}>"
-    return F.expr(
-        f"""
-        coalesce(
-          {_document(text, f"array<{element_type}>")},
-          transform({_document(text, "array<variant>")},
-                    element -> try_variant_get(element, '$', '{element_type}')))
-        """
-    )
+    one_by_one = f"""
+        zip_with({_document(text, "array<string>")}, {_document(_marked(text), "array<string>")},
+                 (element, marked) -> if(startswith(marked, '{{'),
+                                         from_json(element, '{element_type}'), NULL))
+    """
+    return F.expr(f"coalesce({_document(text, f'array<{element_type}>')}, {one_by_one})")
+
+
+def quote_fractions(text: str, names: Sequence[str]) -> str:
+    """SQL for JSON text in which fractions and powers under the given ``names`` are strings.
+
+    Read as text, such numbers would pass through a double and come out with other digits.
+    """
+    key = rf'"(?:{"|".join(names)})"\s*:\s*'
+    fraction = r"-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?"
+    return rf"""regexp_replace({text}, r'({key})({fraction})(?=\s*[,}}])', '$1"$2"')"""
 
 
 def field_types(text: str) -> Column:
@@ -53,9 +72,7 @@ def field_types(text: str) -> Column:
 
     Null if the text is anything else. Of a repeated name the last value counts.
     """
-    # An escaped quote at the start of every string survives parsing, and so tells "1" from 1.
-    marked = rf"""regexp_replace({text}, r'{_STRING}', r'"\\"$1')"""
-    last_first = f"reverse(map_entries({_document(marked, 'map<string, string>')}))"
+    last_first = f"reverse(map_entries({_document(_marked(text), 'map<string, string>')}))"
     described = """
         transform(array_distinct(entries.key), name -> struct(
           substr(name, 2) AS field_name,

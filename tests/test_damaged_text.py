@@ -23,6 +23,14 @@ LINES = [
     '{"order_id":"o1","order_total_amount":12.5,"items":"[{\\"quantity\\":1}]","tags":[1,{}]}',
     '{"customer_id":null, "order_total_amount":"7","order_id":"\\u00e9","rush":true}',
 ]
+# Texts that try to close whatever a parser has wrapped them in, and repeated names.
+ESCAPES = [",null]}", ",null]} junk", ',"x":null}}', '},"pair":{"x":{}', '},"x":{"y":1', ',"x":1']
+TRICKY_ITEMS = [
+    *('[{"quantity":2}]' + ending for ending in ESCAPES),
+    '[7,{"quantity":2,"note":"a","note":"b"}]',
+    '[7,{"quantity":1,"quantity":2},"{\\"quantity\\":5}"]',
+]
+TRICKY_LINES = ['{"order_id":"x"}' + ending for ending in ESCAPES]
 TYPE_NAMES = {str: "string", bool: "boolean", dict: "object", list: "array", type(None): "null"}
 
 
@@ -52,7 +60,7 @@ def number(value):
 
 
 def test_item_lists(spark):
-    texts, rows, totals = corrupted(ITEMS), [], []
+    texts, rows, totals = corrupted(ITEMS) + TRICKY_ITEMS, [], []
     for text in texts:
         items = [item if isinstance(item, dict) else {} for item in parsed(text, list) or ()]
         quantities = [number(item.get("quantity")) for item in items]
@@ -67,7 +75,7 @@ def test_item_lists(spark):
 
 
 def test_order_lines(spark):
-    texts, expected = corrupted(LINES), []
+    texts, expected = corrupted(LINES) + TRICKY_LINES, []
     for text in texts:
         order = parsed(text, dict)
         if order is not None and type(order.get("order_total_amount")) in (int, float, type(None)):
@@ -78,8 +86,15 @@ def test_order_lines(spark):
     assert_same_rows(lines.select("file_name", "status", "order_total_amount"), expected)
 
 
+def test_numbers_in_text_fields_keep_their_digits(spark):
+    numbers = ["1e2", "12345678901234567890.5", "-0.10", "123456789012345678901234567890"]
+    lines = [(digits, 1, f'{{"order_id" : {digits} }}') for digits in [*numbers, "01.5", "1."]]
+    classified = classify_order_lines(frame(spark, lines, FILE_LINES)).filter("status = 'accepted'")
+    assert_same_rows(classified.select("file_name", "order_id"), list(zip(numbers, numbers)))
+
+
 def test_field_types(spark):
-    texts = corrupted(LINES)
+    texts = corrupted(LINES) + TRICKY_LINES
     expected = [
         (text, name, TYPE_NAMES.get(type(value), "number"))
         for text in texts
