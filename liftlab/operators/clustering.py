@@ -7,6 +7,7 @@ grid also makes the groups independent of how the rows are ordered and partition
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 import numpy as np
@@ -31,11 +32,16 @@ _MAX_STEPS = 50
 _SETTLED = 0.005
 
 
-def behaviour_clusters(watchlist: DataFrame, clusters: int = 5, seed: int = 1) -> DataFrame:
-    """Give each customer of a churn watchlist a ``cluster_no``; group 0 ordered most recently."""
+def behaviour_clusters(
+    watchlist: DataFrame, clusters: int = 5, seed: int = 1, max_steps: int = _MAX_STEPS
+) -> DataFrame:
+    """Give each customer of a churn watchlist a ``cluster_no``; group 0 ordered most recently.
+
+    If the centres still move after ``max_steps`` passes over the customers, a warning says so.
+    """
     customers = materialize(watchlist.select("customer_id", "weeks_since", "orders", "gmv"))
     points = _standardized(customers)
-    centres = _refined(points, _grid_centres(points, clusters, seed), clusters)
+    centres = _refined(points, _grid_centres(points, clusters, seed), clusters, max_steps)
     return _assigned(points, sorted(centres.tolist())).select(*customers.columns, "cluster_no")
 
 
@@ -96,10 +102,10 @@ def _weighted_k_means(
     return weights @ distances(centres).min(axis=1), centres
 
 
-def _refined(points: DataFrame, centres: np.ndarray, clusters: int) -> np.ndarray:
+def _refined(points: DataFrame, centres: np.ndarray, clusters: int, max_steps: int) -> np.ndarray:
     """Lloyd's algorithm on all points. A missing centre is put on the farthest point."""
     farthest = f"max(struct(distance, array({', '.join(_COORDINATES)}) AS point))"
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         groups = sorted(
             _assigned(points, centres.tolist())
             .groupBy("cluster_no")
@@ -114,6 +120,8 @@ def _refined(points: DataFrame, centres: np.ndarray, clusters: int) -> np.ndarra
             centres = np.vstack([centres, point])
         elif centres.shape == previous.shape and np.abs(centres - previous).max() < _SETTLED:
             break
+    else:
+        warnings.warn(f"The cluster centres have not settled in {max_steps} steps.", stacklevel=3)
     return centres
 
 

@@ -14,11 +14,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # With fewer copies per distinct value than this, drawing single copies beats drawing counts.
 _MANY_COPIES = 12
-# numpy's hypergeometric sampler refuses urns of this size; a normal one with the same mean and
-# variance stands in for it there.
+# numpy's hypergeometric sampler refuses urns of this size.
 _HYPERGEOMETRIC_LIMIT = 10**9
 
 
+def hypergeometric(rng: np.random.Generator, good: int, bad: int, draws: np.ndarray) -> np.ndarray:
+    """The good balls among ``draws`` without replacement, exactly, from an urn of any size.
+
+    The balls drawn are those with the least random keys. A binomial draw says how many keys of
+    each kind lie in the lower half; the draws either end within that half or take all of it.
+    """
+    urn, taken = np.tile([[good], [bad]], len(draws)), 0
+    while urn.sum(axis=0).max(initial=0) >= _HYPERGEOMETRIC_LIMIT:
+        lower = rng.binomial(urn, 0.5)
+        passed = lower.sum(axis=0) <= draws
+        taken, draws = taken + passed * lower[0], draws - passed * lower.sum(axis=0)
+        urn = np.where(passed, urn - lower, lower)
+    return taken + rng.hypergeometric(*urn, draws)
+
+
 def split_draws(
     rng: np.random.Generator, sizes: np.ndarray, draws: np.ndarray, replace: bool
 ) -> Iterator[np.ndarray]:
@@ -29,13 +43,8 @@ def split_draws(
             taken = rng.binomial(left, size / remaining)
         elif size == 1:
             taken = rng.random(len(left)) * remaining < left
-        elif remaining < _HYPERGEOMETRIC_LIMIT:
-            taken = rng.hypergeometric(size, remaining - size, left)
         else:
-            share = left / remaining
-            deviation = np.sqrt(size * share * (1 - share) * (1 - size / remaining))
-            drawn = np.rint(rng.normal(size * share, deviation)).astype(np.int64)
-            taken = drawn.clip(np.maximum(0, left - (remaining - size)), np.minimum(size, left))
+            taken = hypergeometric(rng, size, remaining - size, left)
         yield taken
         left -= taken
         remaining -= size

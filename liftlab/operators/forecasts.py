@@ -25,8 +25,6 @@ HORIZON_DAYS = 28
 _LOOKBACK_DAYS = 56
 # A customer's typical order value starts from the overall one, with the weight of so many orders.
 _PRIOR_ORDERS = 5
-# In training, orders count for at most this multiple of their customer's typical value.
-_OUTLIER_MULTIPLE = 3
 
 _RECENCY = "exp(-days_since_last / 14)"
 _TENURE = f"least(days_since_first, {_LOOKBACK_DAYS})"
@@ -109,11 +107,12 @@ def churn_risk(orders: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def spend_forecast(orders: DataFrame, cutoff: date) -> DataFrame:
+def spend_forecast(orders: DataFrame, cutoff: date, outlier_multiple: float = 3) -> DataFrame:
     """Each buyer's expected spend in the four weeks from ``cutoff``, beside what happened.
 
     The model predicts spend in multiples of the customer's typical order. Frequent buyers vary
-    more and weigh less in the fit, and a shared account weighs no more than a person.
+    more and weigh less in the fit, and a shared account weighs no more than a person. In training,
+    orders count for at most ``outlier_multiple`` times their customer's typical value.
     """
     snapshots = materialize(customer_snapshots(orders, cutoff))
     usual, active = (
@@ -126,7 +125,7 @@ def spend_forecast(orders: DataFrame, cutoff: date) -> DataFrame:
     snapshots = _with_features(snapshots, _SPEND_FEATURES).withColumn("unit", F.expr(typical_order))
     training = snapshots.filter("is_training").selectExpr(
         "features",
-        f"greatest(0, least(actual_gmv / unit, {_OUTLIER_MULTIPLE} * actual_orders)) AS label",
+        f"greatest(0, least(actual_gmv / unit, {outlier_multiple} * actual_orders)) AS label",
         "1 / (1 + orders_56d + pow(orders_56d / 10, 2)) AS weight",
     )
     scored = snapshots.filter("NOT is_training")

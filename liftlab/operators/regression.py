@@ -47,12 +47,15 @@ def linear_predictor(features: Sequence[str], coefficients: np.ndarray) -> str:
     return " + ".join(f"{c!r}D * {name}" for c, name in zip(coefficients.tolist(), features))
 
 
-def logistic_regression(rows: DataFrame, outcome: str, terms: Mapping[str, str]) -> DataFrame:
+def logistic_regression(
+    rows: DataFrame, outcome: str, terms: Mapping[str, str], max_steps: int = _MAX_STEPS
+) -> DataFrame:
     """Each term's unpenalized maximum-likelihood coefficient, standard error and odds ratio.
 
     ``outcome`` and the ``terms`` are SQL expressions. All three results are null if the terms
     are collinear or separate the outcomes, where a general optimizer would return arbitrary
-    numbers. Rows with equal terms are counted first, and Newton's method runs on the counts.
+    numbers. Rows with equal terms are counted first, and Newton's method runs on the counts. If the
+    likelihood still rises after ``max_steps``, that is an ``ArithmeticError``.
     """
     features = [f"x{position}" for position in range(len(terms))]
     patterns = materialize(
@@ -60,7 +63,7 @@ def logistic_regression(rows: DataFrame, outcome: str, terms: Mapping[str, str])
         .agg(F.expr(f"count_if({outcome}) AS yes"), F.expr(f"count_if(NOT ({outcome})) AS no"))
         .dropna()
     )
-    estimates = _maximize_likelihood(patterns, features) or [(None, None)] * len(terms)
+    estimates = _maximize_likelihood(patterns, features, max_steps) or [(None, None)] * len(terms)
     fitted = [
         F.struct(
             F.lit(term).alias("term"),
@@ -77,10 +80,11 @@ def logistic_regression(rows: DataFrame, outcome: str, terms: Mapping[str, str])
 
 
 def _maximize_likelihood(
-    patterns: DataFrame, features: Sequence[str]
+    patterns: DataFrame, features: Sequence[str], max_steps: int
 ) -> list[tuple[float, float]] | None:
     best, step, best_likelihood = np.zeros(len(features)), np.zeros(len(features)), -np.inf
-    for _ in range(_MAX_STEPS):
+    gain = np.inf
+    for _ in range(max_steps):
         likelihood, gradient, information = (
             patterns.withColumn("eta", F.expr(linear_predictor(features, best + step)))
             .selectExpr("*", "1 / (1 + exp(-eta)) AS p", "1 / (1 + exp(eta)) AS q")
@@ -96,7 +100,7 @@ def _maximize_likelihood(
         if not likelihood >= best_likelihood * (1 + 1e-12):
             step /= 2
             continue
-        best, best_likelihood = best + step, likelihood
+        best, best_likelihood, gain = best + step, likelihood, likelihood - best_likelihood
         information = symmetric_matrix(information, len(features))
         if np.linalg.cond(information) > _SINGULAR_CONDITION:
             return None
@@ -104,4 +108,7 @@ def _maximize_likelihood(
         step = covariance @ np.array(gradient)
         if np.abs(step).max() < _TOLERANCE:
             return list(zip((best + step).tolist(), np.sqrt(np.diag(covariance)).tolist()))
+    if gain > _TOLERANCE * (1 - best_likelihood):
+        raise ArithmeticError(f"The regression has not converged in {max_steps} steps.")
+    # Steps that stay long while the likelihood stands still lead to no finite maximum.
     return None

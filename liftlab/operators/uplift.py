@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from liftlab.operators.regression import (
     cross_products,
@@ -18,12 +19,12 @@ from liftlab.session import materialize
 
 # Days from sign-up to the campaign's start at which the effect may change its slope.
 _TENURE_KNOTS = (-56, -14, 14, 60, 180, 540)
-# Order counts enter the fit only up to this, so that a shared account cannot steer it.
-_ORDER_CEILING = 100
+# An account that is this many times as busy as the busiest hundredth begins to lose weight.
+_SHARED_MULTIPLE = 4
 # Pulls the effect's coefficients towards 0 with the weight of about this many customers.
 _SHRINKAGE = 20
 
-_HABIT = f"least(pre_orders, {_ORDER_CEILING}) / 10"
+_HABIT = "pre_orders / 10"
 _FEATURES = (
     "1",
     "tenure_days IS NULL",
@@ -43,20 +44,27 @@ def coupon_uplift(units: DataFrame, folds: int = 5, seed: int = 1) -> DataFrame:
 
     Orders are regressed on the features and on their products with the arm; the latter give the
     effect. One pass gathers the sums of products of every fold and arm, and each fold's model
-    follows from the other folds' sums.
+    follows from the other folds' sums. Accounts far busier than the rest of their fold count with
+    their real orders but less weight, so that a shared account cannot steer the fit.
     """
     names = [f"x{position}" for position in range(len(_FEATURES))]
     kept = ["customer_id", "is_target", "post_orders"]
     featured = materialize(units.select(*kept, "tenure_days", "pre_orders", "pre_gmv")).selectExpr(
         *kept,
         f"pmod(xxhash64({seed}, customer_id), {folds}) AS fold",
+        "1 + pre_orders + post_orders AS activity",
         *(f"double({feature}) AS {name}" for feature, name in zip(_FEATURES, names)),
     )
+    fences = featured.groupBy("fold").agg(
+        F.expr(f"{_SHARED_MULTIPLE} * percentile_disc(0.99) WITHIN GROUP (ORDER BY activity) fence")
+    )
     sums = (
-        featured.groupBy("fold", "is_target")
+        featured.join(F.broadcast(fences), "fold")
+        .withColumn("weight", F.expr("pow(least(1, fence / activity), 4)"))
+        .groupBy("fold", "is_target")
         .agg(
-            cross_products(names, "1").alias("xx"),
-            weighted_sums(names, f"least(post_orders, {_ORDER_CEILING})").alias("xy"),
+            cross_products(names, "weight").alias("xx"),
+            weighted_sums(names, "weight * post_orders").alias("xy"),
         )
         .collect()
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from liftlab.operators import evaluation, forecasts
 from liftlab.operators.clustering import behaviour_clusters
 from liftlab.operators.orders import orders_before
-from liftlab.operators.regression import logistic_regression
+from liftlab.operators.regression import ORDERING_TERMS, logistic_regression
 from liftlab.operators.subgroups import discover_subgroups
 from liftlab.operators.uplift import coupon_uplift
 from liftlab.plans import models
@@ -133,6 +133,27 @@ def test_uplift_scores_find_a_planted_effect_without_seeing_their_own_outcome(sp
     assert moved["5"] == 0 and (moved != 0).any()
 
 
+def test_uplift_is_found_on_a_high_base_and_a_shared_account_does_not_steer_it(spark):
+    shared = "if(customer_id = '5', 1000000, 110)"
+    units = made_up_units(spark, "20").withColumns(
+        {name: F.expr(f"{name} + {shared}") for name in ("pre_orders", "post_orders")}
+    )
+    scored = local(coupon_uplift(units).filter("customer_id != '5'"))
+    assert scored.predicted_uplift.mean() == pytest.approx(20, abs=0.5)
+    assert scored.predicted_uplift.std() < 1.5
+
+
+def test_running_out_of_steps_is_not_taken_for_a_result(spark):
+    units = made_up_units(spark, "1")
+    with pytest.raises(ArithmeticError, match="2 steps"):
+        logistic_regression(units, "post_orders > 6", ORDERING_TERMS, max_steps=2)
+    customers = units.selectExpr(
+        "customer_id", "1 + pre_orders AS weeks_since", "post_orders AS orders", "pre_gmv AS gmv"
+    )
+    with pytest.warns(UserWarning, match="not settled"):
+        behaviour_clusters(customers, max_steps=0)
+
+
 def test_uplift_ranking_rivals_the_best_simple_rule(spark, large_tables):
     units = stated("experiment_units", large_tables).to_pandas()
     scored = units.merge(local(models.coupon_uplift_model(spark, large_tables)))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from liftlab.operators.design import stratified_assignment
-from liftlab.operators.draws import block_sums, split_draws
+from liftlab.operators.draws import block_sums, hypergeometric, split_draws
 from liftlab.operators.resampling import bootstrap_interval, permutation_test
 from liftlab.plans import design, verdicts
 from liftlab.sources.store import StoredTable
@@ -124,6 +124,13 @@ def test_draws_from_an_urn_of_billions_have_the_right_mean_and_variance():
     assert first.var() == pytest.approx(5e9 * 0.4 * 0.6 * 0.5, rel=0.1)
 
 
+def test_halving_an_urn_keeps_the_exact_law(monkeypatch):
+    monkeypatch.setattr("liftlab.operators.draws._HYPERGEOMETRIC_LIMIT", 3)
+    drawn = hypergeometric(np.random.default_rng(1), 5, 7, np.full(100_000, 4))
+    law = [math.comb(5, good) * math.comb(7, 4 - good) / math.comb(12, 4) for good in range(5)]
+    assert np.bincount(drawn) / len(drawn) == pytest.approx(law, abs=0.005)
+
+
 def test_strata_are_split_evenly_and_at_random(spark, many_partitions):
     sizes = {"hot": 1001, "pair": 2, "alone": 1, None: 7}
     rows = [(f"{name}{number:04d}", name) for name, size in sizes.items() for number in range(size)]
