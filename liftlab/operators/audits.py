@@ -90,12 +90,14 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 def order_version_audit(feed: DataFrame) -> DataFrame:
     """The orders that came in two or more different versions, and how far those disagree.
 
-    Most ids occur once. They are ruled out by a count over the id column alone, before whole
-    versions are compared.
+    Most ids occur once. They are ruled out by a count over hashed ids, before whole versions are
+    compared. Joined on the id itself, a much-repeated order could not be split: Spark would keep
+    its rows together for the aggregates that follow.
     """
-    repeated_ids = feed.groupBy("order_id").count().filter("count > 1").select("order_id")
+    rows = feed.dropna(subset="order_id").select(*ORDER.names, F.xxhash64("order_id").alias("hash"))
+    repeated = rows.groupBy("hash").count().filter("count > 1").select("hash")
     versions = (
-        lookup(feed.select(*ORDER.names), repeated_ids, ["order_id"], "left_semi")
+        lookup(rows, repeated, ["hash"], "left_semi")
         .groupBy(*ORDER.names)
         .agg(F.count("*").alias("copies"))
         .withColumn("ordered_at", parse_time("order_created_at"))
