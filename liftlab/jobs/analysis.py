@@ -1,31 +1,29 @@
-"""The whole coupon-test analysis, from compressed source files to stored verdicts."""
+"""The whole coupon-test analysis, from compressed source files to stored results."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from liftlab.jobs.ingest import report_unreadable
+from liftlab.jobs.ingest import report_set_aside
+from liftlab.operators.density import SPEND_CURVES, Curve, compare_curves
+from liftlab.operators.enrichment import enrich_orders
+from liftlab.operators.lifecycle import lifecycle_segments, weekly_frequency
 from liftlab.operators.metrics import customer_metrics
-from liftlab.operators.orders import latest_orders
+from liftlab.operators.orders import latest_orders, order_versions
 from liftlab.operators.ttest import ALPHA, lift_verdict, segmented_ttest
-from liftlab.schemas import ASSIGNMENT, ORDER, text_schema
-from liftlab.session import materialize
-from liftlab.sources.archives import inspect_archives
-from liftlab.sources.files import (
-    CSV,
-    JSON,
-    Source,
-    SourceError,
-    find_sources,
-    load_tables,
-    read_archives,
-)
+from liftlab.schemas import ASSIGNMENT, ORDER, SEGMENT, text_schema
+from liftlab.session import scratch_path, side_by_side
+from liftlab.sources.archives import UnpackedArchives
+from liftlab.sources.files import ARCHIVE, JSON, Source, SourceError, find_sources, read_archives
+from liftlab.sources.json_lines import accepted_orders, classify_order_lines, rejected_lines
 from liftlab.sources.store import publish
-from liftlab.sources.text_files import Paths
+from liftlab.sources.text_files import Paths, read_lines
 from liftlab.sources.views import register_views
 
 # The sources that the analysis expects, and the columns that each must have.
@@ -39,14 +37,54 @@ REQUIRED_SOURCES = {
 _PROBE_LINES = 100
 
 
+class Study(NamedTuple):
+    """What ``run_study`` has stored, and the ``relations`` that it has exposed to SQL by name."""
+
+    relations: dict[str, DataFrame]
+    rejected_lines: DataFrame
+    weekly_frequency: DataFrame
+    lift_verdict: DataFrame
+    curves: DataFrame
+
+    def figures(self) -> DataFrame:
+        """The study's main numbers as one long table, to compare one run with another."""
+        test = [SEGMENT, "metric"]
+        point = [*test, "is_target", "grid_index"]
+        counted = {**self.relations, "rejected_lines": self.rejected_lines}
+        outputs = {
+            "weekly_frequency": (self.weekly_frequency, ["week"], ["freq"]),
+            "lift_verdict": (self.lift_verdict, test, ["t_stat", "p_value"]),
+            "curves": (self.curves, point, ["x", "density"]),
+            **{
+                name: (rows.selectExpr("double(count(*)) AS rows"), [], ["rows"])
+                for name, rows in counted.items()
+            },
+        }
+        parts = (
+            rows.unpivot(key, values, "figure", "value").withColumn("output", F.lit(name))
+            for name, (rows, key, values) in outputs.items()
+        )
+        united = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        return united.select("output", "week", *point, "figure", "value")
+
+
 def load_source_tables(
-    spark: SparkSession, paths: Paths, schemas: Mapping[str, StructType] | None = None
+    spark: SparkSession,
+    paths: Paths,
+    schemas: Mapping[str, StructType] | None = None,
+    output: str | None = None,
 ) -> dict[str, DataFrame]:
-    """Load files into tables and expose them to SQL by name; ``order`` is cleaned first."""
-    tables = load_tables(spark, paths, schemas)
-    if "order" in tables:
-        _require_columns("order", ORDER, set(tables["order"].columns))
-        tables["order"] = latest_orders(tables["order"]).select(*ORDER.names)
+    """Land files as tables under ``output``, and expose those to SQL; ``order`` is cleaned first.
+
+    Each file is parsed once, however many queries follow. Without ``output``, the tables go to a
+    new place in the shared folder.
+    """
+    sources, output = find_sources(spark, paths), output or scratch_path(spark, "tables")
+
+    def land(name: str) -> DataFrame:
+        return _landed(name, sources[name].read(spark, (schemas or {}).get(name)), output)
+
+    tables = side_by_side(spark, land, sources)
     register_views(tables)
     return tables
 
@@ -54,67 +92,111 @@ def load_source_tables(
 def run_analysis(spark: SparkSession, paths: Paths, output: str, alpha: float = ALPHA) -> DataFrame:
     """Test the coupon on the files at ``paths`` and return the verdicts as stored.
 
-    The tables ``lift_verdict`` and ``unreadable_archives`` under ``output`` each get a new
-    version, which replaces that of any earlier run, finished or not. Order lines that are no JSON
-    have no customer and so drop out; ``ingest.ingest_order_lines`` would quarantine them.
+    The tables ``lift_verdict``, ``rejected_lines`` and ``unreadable_archives`` under ``output``
+    each get a new version, which replaces that of any earlier run, finished or not.
     """
-    sources = find_sources(spark, paths)
-    absent = [name for name in REQUIRED_SOURCES if name not in sources]
-    if absent:
-        raise SourceError(f"There are no files for the sources {absent}.")
-    tables = {
-        name: _checked_table(spark, sources[name], schema, output)
-        for name, schema in REQUIRED_SOURCES.items()
-    }
+    tables = side_by_side(spark, _Delivery(spark, paths, output).checked, REQUIRED_SOURCES)
     orders = latest_orders(tables["order"], ["items"])
     metrics = customer_metrics(orders, tables["ab_test_ref"], tables["restaurant"])
     return publish(lift_verdict(segmented_ttest(metrics), alpha), f"{output}/lift_verdict")
 
 
-def _checked_table(
-    spark: SparkSession, source: Source, schema: StructType, output: str
-) -> DataFrame:
-    if source.format == CSV:
-        # All columns are kept: restaurant rows that differ in any of them are separate listings.
-        rows = source.read(spark)
-        _require_columns(source.table, schema, set(rows.columns))
-        return rows
-    if source.format == JSON:
-        _check_json_fields(spark, source, schema)
-    else:
-        _check_archives(spark, source, schema, f"{output}/unreadable_archives/{source.table}")
-    return source.read(spark, schema)
+def run_study(
+    spark: SparkSession,
+    paths: Paths,
+    output: str,
+    curves: Sequence[Curve] = SPEND_CURVES,
+    alpha: float = ALPHA,
+) -> Study:
+    """Like ``run_analysis``, but also store the sources, weekly frequency and density ``curves``.
+
+    The four sources are landed as tables, so that nothing afterwards needs the files. They and the
+    lifecycle segments, enriched orders and customer metrics are exposed to SQL by name.
+    """
+    delivery = _Delivery(spark, paths, output)
+    tables = side_by_side(
+        spark, lambda name: _landed(name, delivery.checked(name), output), REQUIRED_SOURCES
+    )
+    orders, sides = order_versions(tables["order"]), (tables["ab_test_ref"], tables["restaurant"])
+    segments = lifecycle_segments(orders)
+    metrics = publish(customer_metrics(orders, *sides), f"{output}/customer_metrics")
+    relations = tables | {
+        "lifecycle_segments": segments,
+        "enriched_orders": enrich_orders(orders, segments, *sides),
+        "customer_metrics": metrics,
+    }
+    register_views(relations)
+    results = {
+        "weekly_frequency": lambda: weekly_frequency(orders),
+        "lift_verdict": lambda: lift_verdict(segmented_ttest(metrics), alpha),
+        "curves": lambda: compare_curves(metrics, curves),
+    }
+    stored = side_by_side(spark, lambda name: publish(results[name](), f"{output}/{name}"), results)
+    return Study(relations, delivery.rejected_lines, **stored)
+
+
+def _landed(name: str, rows: DataFrame, output: str) -> DataFrame:
+    if name == "order":
+        _require_columns(name, ORDER, rows.columns)
+        rows = latest_orders(rows).select(*ORDER.names)
+    return publish(rows, f"{output}/{name}")
 
 
-def _require_columns(table: str, schema: StructType, present: set[str]) -> None:
+def _require_columns(table: str, schema: StructType, present: Sequence[str]) -> None:
     missing = [name for name in schema.names if name not in present]
     if missing:
         raise SourceError(f"The source {table} lacks the columns {missing}.")
 
 
-def _names_in(rows: DataFrame, names: Column, schema: StructType) -> set[str]:
-    """Those names of ``schema`` that are in the array ``names`` of any row."""
-    found = rows.select(F.explode(F.array_intersect(names, F.lit(schema.names)))).distinct()
-    return {name for (name,) in found.collect()}
-
-
-def _check_json_fields(spark: SparkSession, source: Source, schema: StructType) -> None:
-    """Fail if a field is in no line at all, which a declared schema would hide behind nulls.
+class _Delivery:
+    """The files of the four sources. What cannot be read is set aside under ``output``."""
+
+    def __init__(self, spark: SparkSession, paths: Paths, output: str) -> None:
+        self.spark, self.sources, self.output = spark, find_sources(spark, paths), output
+        absent = [name for name in REQUIRED_SOURCES if name not in self.sources]
+        if absent:
+            raise SourceError(f"There are no files for the sources {absent}.")
+        no_lines = spark.range(0).selectExpr("'' AS file_name", "'' AS raw_line")
+        self.rejected_lines = rejected_lines(classify_order_lines(no_lines))
+
+    def checked(self, name: str) -> DataFrame:
+        """A source's rows, or an error if it lacks a column that the analysis needs."""
+        source = self.sources[name]
+        if source.format == ARCHIVE:
+            return self._archived(source)
+        if source.format == JSON and name == "order":
+            return self._accepted_orders(source)
+        # All columns are kept: restaurant rows that differ in any of them are separate listings.
+        rows = source.read(self.spark)
+        _require_columns(name, REQUIRED_SOURCES[name], rows.columns)
+        return rows
 
-    The first lines usually show every field. All lines are searched only when they do not.
-    """
-    lines = spark.read.options(**source.options).text(source.paths)
-    names = F.json_object_keys("value")
-    first_lines = lines.select(names).take(_PROBE_LINES)
-    seen = {name for (found,) in first_lines for name in found or ()}
-    if first_lines and not seen.issuperset(schema.names):
-        _require_columns(source.table, schema, _names_in(lines, names, schema))
-
-
-def _check_archives(spark: SparkSession, source: Source, schema: StructType, report: str) -> None:
-    """Report the damaged archives, and fail if the others' lists all lack a needed column."""
-    checked = materialize(inspect_archives(read_archives(spark, source.paths, **source.options)))
-    report_unreadable(checked, report)
-    with_rows = checked.filter("size(header_names) > 0")
-    if not with_rows.isEmpty():
-        _require_columns(source.table, schema, _names_in(with_rows, F.col("header_names"), schema))
+    def _archived(self, source: Source) -> DataFrame:
+        schema = REQUIRED_SOURCES[source.table]
+        unpacked = UnpackedArchives.of(read_archives(self.spark, source.paths, **source.options))
+        report = f"{self.output}/unreadable_archives/{source.table}"
+        report_set_aside(unpacked.damaged, "Unreadable archives", report)
+        _require_columns(source.table, schema, unpacked.columns() or schema.names)
+        typed = (F.col(field.name).try_cast(field.dataType) for field in schema)
+        return unpacked.rows(schema.names).select(*typed)
+
+    def _accepted_orders(self, source: Source) -> DataFrame:
+        self._require_fields(source)
+        lines = classify_order_lines(read_lines(self.spark, source.paths, **source.options))
+        stored = publish(lines, f"{self.output}/order_lines")
+        report = f"{self.output}/rejected_lines"
+        self.rejected_lines = report_set_aside(rejected_lines(stored), "Order lines", report)
+        return accepted_orders(stored)
+
+    def _require_fields(self, source: Source) -> None:
+        """Fail if a field is in no line at all, which a declared schema would hide behind nulls.
+
+        The first lines usually show every field. All lines are searched only when they do not.
+        """
+        lines = self.spark.read.options(**source.options).text(source.paths)
+        names = F.array_intersect(F.json_object_keys("value"), F.lit(ORDER.names))
+        first_lines = lines.select(names).take(_PROBE_LINES)
+        seen = {name for (found,) in first_lines for name in found or ()}
+        if first_lines and len(seen) < len(ORDER):
+            everywhere = lines.select(F.explode(names)).distinct().collect()
+            _require_columns(source.table, ORDER, [name for (name,) in everywhere])

@@ -5,13 +5,13 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from liftlab.schemas import COUPON_ASSIGNMENT, RESTAURANT
-from liftlab.sources.archives import archive_rows, inspect_archives
+from liftlab.sources.archives import UnpackedArchives
 from liftlab.sources.csv_lines import parse_csv_lines
 from liftlab.sources.json_lines import accepted_orders, classify_order_lines, rejected_lines
-from liftlab.sources.store import publish
+from liftlab.sources.store import StoredTable, publish
 
 log = logging.getLogger(__name__)
 
@@ -26,28 +26,35 @@ class Landed(NamedTuple):
 def ingest_order_lines(lines: DataFrame, folder: str) -> Landed:
     """Store the accepted JSON lines as orders and quarantine the rejected ones.
 
-    The two are partitions of one table, so the lines are parsed once and land together.
+    The two are partitions of one table, so the lines are parsed once and land together. The next
+    delivery replaces that table, but the ``order_quarantine`` keeps the rejected lines of all.
     """
     stored = publish(classify_order_lines(lines), f"{folder}/order_lines", partitionBy="status")
+    order_quarantine(lines.sparkSession, folder).commit(rejected_lines(stored))
     return Landed(accepted_orders(stored), rejected_lines(stored))
 
 
+def order_quarantine(spark: SparkSession, folder: str) -> StoredTable:
+    """The rejected lines of every delivery into ``folder``. Landing a file again adds none."""
+    return StoredTable(spark, f"{folder}/quarantine", key=["file_name", "raw_line"])
+
+
 def ingest_restaurant_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Store the distinct rows of restaurant CSV exports."""
     rows = parse_csv_lines(lines, RESTAURANT).select(*RESTAURANT.names).distinct()
     return publish(rows, f"{folder}/restaurant")
 
 
-def report_unreadable(inspected: DataFrame, path: str) -> DataFrame:
-    """Store ``file_name`` and ``reason`` of the inspected archives that are damaged, and warn."""
-    damaged = publish(inspected.filter("reason IS NOT NULL").select("file_name", "reason"), path)
-    if count := damaged.count():
-        log.warning("Unreadable archives left out: %d, listed at %s", count, path)
-    return damaged
+def report_set_aside(rows: DataFrame, what: str, path: str) -> DataFrame:
+    """Store the rows that a job could not use, and warn with their number."""
+    stored = publish(rows, path)
+    if count := stored.count():
+        log.warning("%s left out: %d, listed at %s", what, count, path)
+    return stored
 
 
 def ingest_assignment_archives(archives: DataFrame, folder: str) -> Landed:
     """Store the distinct rows of archived assignment lists, and the list of damaged archives."""
-    damaged = report_unreadable(inspect_archives(archives), f"{folder}/unreadable_archives")
-    rows = publish(archive_rows(archives, COUPON_ASSIGNMENT.names), f"{folder}/assignments")
-    return Landed(rows, damaged)
+    unpacked, report = UnpackedArchives.of(archives), f"{folder}/unreadable_archives"
+    damaged = report_set_aside(unpacked.damaged, "Unreadable archives", report)
+    return Landed(publish(unpacked.rows(COUPON_ASSIGNMENT.names), f"{folder}/assignments"), damaged)

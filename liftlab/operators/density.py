@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlab.operators.joins import broadcast_if_small, join_null_safe
 from liftlab.operators.lifecycle import ACTIVE, NEW
-from liftlab.operators.metrics import SPEND
+from liftlab.operators.metrics import METRICS, SPEND
 from liftlab.operators.samples import arm_moments, segment_samples
 from liftlab.operators.ttest import student_test
 from liftlab.schemas import SEGMENT, TARGET
@@ -28,6 +30,23 @@ _KERNEL_REACH = 39
 _BINS_PER_BANDWIDTH = 64
 
 
+class Curve(NamedTuple):
+    """A segment and a metric to draw for both arms, and the greatest value that is drawn."""
+
+    segment: str
+    metric: str
+    cap: float
+
+    @classmethod
+    def parse(cls, text: str) -> Curve:
+        """Read ``segment:metric:cap``."""
+        segment, metric, cap = text.split(":")
+        return cls(segment, metric, float(cap))
+
+
+SPEND_CURVES = tuple(Curve(segment, SPEND, cap) for segment, cap in SPEND_CAPS.items())
+
+
 def density_curves(
     values: DataFrame, keys: Sequence[str], binned: bool = False, points: int = GRID_POINTS
 ) -> DataFrame:
@@ -123,6 +142,20 @@ def compare_distributions(
     )
 
 
+def compare_curves(metrics: DataFrame, curves: Sequence[Curve]) -> DataFrame:
+    """``compare_distributions`` for any choice of customer metrics, with a ``metric`` column."""
+    caps: dict[str, dict[str, float]] = {}
+    for segment, metric, cap in curves:
+        caps.setdefault(metric, {})[segment] = float(cap)
+    if not caps or not set(caps) <= set(METRICS) or sum(map(len, caps.values())) < len(curves):
+        raise ValueError(f"Give one cap for each curve, of the metrics {', '.join(METRICS)}.")
+    compared = (
+        compare_distributions(metrics, SEGMENT, name, caps[name]).withColumn("metric", F.lit(name))
+        for name in caps
+    )
+    return reduce(DataFrame.union, compared)
+
+
 def metric_densities(units: DataFrame, segment: str, metrics: Sequence[str]) -> DataFrame:
     """Uncapped curves of every segment, arm and metric, within 1% of each curve's peak."""
     units = materialize(units.select(segment, "is_target", *metrics))

@@ -16,9 +16,15 @@ def lift_verdict(spark: SparkSession, data_dir: str, alpha: float = ttest.ALPHA)
     return ttest.lift_verdict(ttest.segmented_ttest(Marketplace(spark, data_dir).metrics()), alpha)
 
 
-def gmv_distribution_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def gmv_distribution_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    metric: str = SPEND,
+    caps: dict[str, float] = density.SPEND_CAPS,
+) -> DataFrame:
     """Both arms' spend curves for new and active customers, with means and test results."""
-    return density.compare_distributions(Marketplace(spark, data_dir).metrics())
+    metrics = Marketplace(spark, data_dir).metrics()
+    return density.compare_distributions(metrics, SEGMENT, metric, caps)
 
 
 def arm_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:

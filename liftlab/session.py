@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 # No result depends on these settings; they only make sessions cheaper to run and to read.
@@ -22,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_JOBS_AT_ONCE = 4
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -58,12 +62,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks for a step that should use the whole cluster."""
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # A cluster may gain executors after planning. On one machine, more tasks only cost time.
+    return min(tasks, 4 * cores) if spark.sparkContext.master.startswith("local[") else tasks
+
+
 def spread(rows: DataFrame, *by: Column) -> DataFrame:
     """Deal rows out to all cores before a step that is far costlier than its input is large.
 
     Spark sizes tasks by bytes, and would otherwise give such a step too few of them.
     """
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(min(max(cores, shuffle_partitions), 4 * cores), *by)
+    return rows.repartition(task_count(rows.sparkSession), *by)
+
+
+def widen(stored: DataFrame) -> DataFrame:
+    """``spread`` rows that are read from files, but only if that leaves fewer cores idle."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return spread(stored) if 2 * stored.rdd.getNumPartitions() <= cores else stored
+
+
+def side_by_side(
+    spark: SparkSession, job: Callable[[str], DataFrame], names: Iterable[str]
+) -> dict[str, DataFrame]:
+    """Run ``job`` for several names at once, so that one's small stages leave no cores idle."""
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
+    return {name: outcome.result() for name, outcome in running.items()}

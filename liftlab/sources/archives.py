@@ -1,114 +1,122 @@
 """Tables that are delivered as CSV members of ``.tar.gz`` archives.
 
-All functions take *archives*, a DataFrame with ``file_name`` and binary ``content``. Gzip cannot
-be split, so each archive is decompressed by one task.
+*Archives* are a DataFrame of ``file_name`` and either binary ``content`` or a ``path`` from which
+the task streams the file, whatever its size. Gzip cannot be split, so each archive is decompressed
+by one task, and only once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
+from dataclasses import dataclass
 from itertools import islice
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import StructType
 
+from liftlab.operators.joins import broadcast_if_small
 from liftlab.schemas import text_schema
-from liftlab.session import spread
-from liftlab.sources.tar_csv import block_rows, data_blocks, inspection, member_reports
+from liftlab.session import materialize, widen
+from liftlab.sources.tar_csv import block_table, data_blocks, member_reports, open_archive
 
 ARCHIVE_ENCODING = "latin-1"
 
-_ROWS_PER_BATCH = 20_000
-_BLOCKS_PER_BATCH = 32
+_ROWS_PER_BATCH = 32
 _MAX_INFERRED_COLUMNS = 2_000
 
 
-def _expand(
-    inputs: DataFrame,
-    schema: StructType,
-    rows_of: Callable[..., Iterable[Sequence]],
-    batch_size: int = _ROWS_PER_BATCH,
+def _per_archive(
+    archives: DataFrame,
+    fields: str,
+    rows_of: Callable[[BinaryIO, str], Iterable[Sequence]],
+    encoding: str,
 ) -> DataFrame:
-    """The rows that ``rows_of`` yields for each input row, handed to Spark in bounded batches."""
+    """What ``rows_of`` reads from each archive, after its ``archive_no`` and ``file_name``."""
+    schema = StructType.fromDDL(f"archive_no long, file_name string, {fields}")
     arrow_schema = to_arrow_schema(schema)
 
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            row
-            for batch in batches
-            for values in zip(*batch.columns)
-            for row in rows_of(*(value.as_py() for value in values))
-        )
-        while some := list(islice(rows, batch_size)):
-            yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
-
-    return inputs.mapInArrow(expand, schema)
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for number, name, source in zip(*batch.columns):
+                with open_archive(source.as_py()) as packed:
+                    for row in rows_of(packed, encoding):
+                        yield number.as_py(), name.as_py(), *row
 
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remaining = rows(batches)
+        while some := list(islice(remaining, _ROWS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
 
-def _unpack(
-    archives: DataFrame, schema: StructType, rows_of: Callable[[str, bytes], Iterable[Sequence]]
-) -> DataFrame:
-    return _expand(archives.select("file_name", "content"), schema, rows_of)
+    source = "content" if "content" in archives.columns else "path"
+    numbered = archives.select(F.monotonically_increasing_id().alias("no"), "file_name", source)
+    return numbered.mapInArrow(in_batches, schema)
+
+
+@dataclass(frozen=True)
+class UnpackedArchives:
+    """The text of archives in blocks, stored once, with a ``reason`` row for each damaged one."""
+
+    stored: DataFrame
+    sound_blocks: DataFrame
+
+    @classmethod
+    def of(cls, archives: DataFrame, encoding: str = ARCHIVE_ENCODING) -> UnpackedArchives:
+        fields = "header array<string>, block string, reason string"
+        stored = materialize(_per_archive(archives, fields, data_blocks, encoding))
+        damaged = broadcast_if_small(stored.filter("reason IS NOT NULL").select("archive_no"))
+        # If there are fewer archives than cores, all tasks share the parsing of their blocks.
+        return cls(stored, widen(stored).join(damaged, "archive_no", "left_anti"))
+
+    @property
+    def damaged(self) -> DataFrame:
+        """``file_name`` and ``reason`` of the archives that cannot be unpacked to their end."""
+        return self.stored.filter("reason IS NOT NULL").select("file_name", "reason")
+
+    def columns(self) -> list[str]:
+        """The header names of all members with data rows, ordered by their earliest position."""
+        names = (
+            self.sound_blocks.select(F.posexplode("header").alias("position", "name"))
+            .groupBy("name")
+            .agg(F.min("position").alias("position"))
+            .orderBy("position", "name")
+            .take(_MAX_INFERRED_COLUMNS + 1)
+        )
+        if len(names) > _MAX_INFERRED_COLUMNS:
+            raise ValueError(f"The archives have over {_MAX_INFERRED_COLUMNS} header names.")
+        return [row.name for row in names]
 
+    def rows(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """The distinct rows of all members as text, matched to ``columns`` by header name.
 
-def inspect_archives(archives: DataFrame, encoding: str = ARCHIVE_ENCODING) -> DataFrame:
-    """For each archive the ``reason`` why it is unreadable, or its lists' ``header_names``."""
-    schema = text_schema("file_name", "reason").add("header_names", ArrayType(StringType()))
-    return _unpack(archives, schema, lambda name, data: [(name, *inspection(data, encoding))])
+        Empty fields and columns that a member lacks are null. A damaged archive adds no rows, not
+        even from its early members. Without ``columns``, all header names are taken.
+        """
+        names = list(columns or self.columns())
+        if not names:
+            raise ValueError("The archives have no header names; give a schema.")
 
+        def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                blocks = zip(*batch.columns)
+                tables = [block_table(head.as_py(), text.as_py(), names) for head, text in blocks]
+                yield from pa.concat_tables(tables).combine_chunks().to_batches()
 
-def archive_columns(archives: DataFrame, encoding: str = ARCHIVE_ENCODING) -> list[str]:
-    """The header names of all members with data rows, ordered by their earliest position."""
-    names = (
-        inspect_archives(archives, encoding)
-        .select(F.posexplode("header_names").alias("position", "name"))
-        .groupBy("name")
-        .agg(F.min("position").alias("position"))
-        .orderBy("position", "name")
-        .take(_MAX_INFERRED_COLUMNS + 1)
-    )
-    if not 0 < len(names) <= _MAX_INFERRED_COLUMNS:
-        raise ValueError("The archives have no header names or too many; give a schema.")
-    return [row.name for row in names]
+        blocks = self.sound_blocks.select("header", "block")
+        return blocks.mapInArrow(parse, text_schema(*names)).distinct()
 
 
 def archive_rows(
     archives: DataFrame, columns: Sequence[str] | None = None, encoding: str = ARCHIVE_ENCODING
 ) -> DataFrame:
-    """The distinct rows of all members as text, matched to ``columns`` by header name.
-
-    Empty fields and columns that a member lacks are null. A damaged archive adds no rows, not
-    even from its early members. Without ``columns``, a first pass collects the header names.
-
-    The text is dealt out in blocks, so all tasks share the parsing of a very large archive.
-    """
-    names = list(columns or archive_columns(archives, encoding))
-    blocks = _expand(
-        archives.select("content"),
-        StructType().add("header", ArrayType(StringType())).add("block", "string"),
-        partial(data_blocks, encoding=encoding),
-        _BLOCKS_PER_BATCH,
-    )
-    rows = _expand(spread(blocks), text_schema(*names), partial(block_rows, columns=names))
-    return rows.distinct()
+    """Unpack the archives and return their ``UnpackedArchives.rows``."""
+    return UnpackedArchives.of(archives, encoding).rows(columns)
 
 
 def member_audit(archives: DataFrame, encoding: str = ARCHIVE_ENCODING) -> DataFrame:
     """Each member and whether it is loaded or why not; member 0 marks a damaged archive."""
-    schema = (
-        text_schema("file_name")
-        .add("member_no", "integer")
-        .add("member_name", "string")
-        .add("size_bytes", "long")
-        .add("data_rows", "long")
-        .add("status", "string")
-    )
-    return _unpack(
-        archives,
-        schema,
-        lambda name, content: ((name, *report) for report in member_reports(content, encoding)),
-    )
+    fields = "member_no int, member_name string, size_bytes long, data_rows long, status string"
+    return _per_archive(archives, fields, member_reports, encoding).drop("archive_no")

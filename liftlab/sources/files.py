@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +14,9 @@ from pyspark.sql.types import StructType
 
 from liftlab.sources.archives import ARCHIVE_ENCODING, archive_rows
 from liftlab.sources.csv_lines import CSV_DIALECT
-from liftlab.sources.filesystem import file_names
-from liftlab.sources.text_files import Paths, as_list, has_dominant_gzip, read_lines
+from liftlab.sources.filesystem import file_uris, scheme_of
+from liftlab.sources.tar_csv import STREAMABLE_SCHEMES
+from liftlab.sources.text_files import Paths, as_list
 
 JSON, CSV, ARCHIVE = "json", "csv", "archive"
 
@@ -47,30 +50,63 @@ def read_json(
     spark: SparkSession, paths: Paths, schema: StructType | None = None, **options: str
 ) -> DataFrame:
     """All rows of JSON Lines files. Without a schema, a first pass over the files infers one."""
-    rows = spark.read.options(**options).json(as_list(paths), schema)
-    if not has_dominant_gzip(spark, paths, **options):
-        return rows
-    lines = read_lines(spark, paths, **options).filter(r"raw_line RLIKE r'\S'")
-    return lines.select(F.inline(F.array(F.from_json("raw_line", rows.schema))))
+    return spark.read.options(**options).json(as_list(paths), schema)
 
 
 def read_csv(
     spark: SparkSession, paths: Paths, schema: StructType | None = None, **options: str
 ) -> DataFrame:
-    """The distinct rows of CSV files that share a header, as untrimmed text unless typed by schema.
+    """The distinct rows of CSV files, as untrimmed text unless typed by schema.
 
-    Quoted fields may span lines, which keeps a file in one task, as gzip does anyway. Pass
-    ``multiLine="false"`` to have large uncompressed files split.
+    Columns are matched by header name; one that a file lacks is null. Quoted fields may span
+    lines, which keeps a file in one task, as gzip does anyway. Pass ``multiLine="false"`` to have
+    large uncompressed files split.
     """
     settings = {**CSV_DIALECT, "header": "true", "enforceSchema": "false", "multiLine": "true"}
-    rows = spark.read.options(**{**settings, **options}).csv(as_list(paths))
+    parts = (
+        spark.read.options(**settings | options).csv(alike)
+        for alike in _paths_by_header(spark, as_list(paths), options)
+    )
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     return _conform(rows.distinct(), schema, paths)
 
 
-def read_archives(spark: SparkSession, paths: Paths, **options: str) -> DataFrame:
-    """``file_name`` and ``content`` of archive files, each of which may hold up to 2 GiB."""
+def _paths_by_header(
+    spark: SparkSession, paths: list[str], options: Mapping[str, str]
+) -> list[list[str]]:
+    """The files grouped by their first line; just ``paths`` if that is the same in all."""
+    lines = spark.read.options(**options).text(paths)
+    if len(lines._jdf.inputFiles()) < 2:
+        return [paths]
+    headers = (
+        lines.selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS place")
+        .filter("_metadata.file_block_start = 0 AND value != ''")
+        .groupBy("file_path")
+        .agg(F.min_by("value", "place").alias("header"))
+    )
+    if headers.select("header").distinct().count() < 2:
+        return [paths]
+    groups = sorted(headers.groupBy("header").agg(F.collect_list("file_path")).collect())
+    return [[_literal(unquote(uri)) for uri in uris] for _, uris in groups]
+
+
+def _literal(name: str) -> str:
+    """The glob pattern that matches just ``name``."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", name)
+
+
+def read_archives(
+    spark: SparkSession, paths: Paths, by_path: bool = True, **options: str
+) -> DataFrame:
+    """``file_name`` and ``path`` of archive files, for tasks to stream whatever their size.
+
+    Without ``by_path``, or on a file system that only Spark can open, Spark reads each file's
+    ``content`` instead. It refuses files over 2 GiB.
+    """
     files = spark.read.format("binaryFile").options(**options).load(as_list(paths))
-    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+    schemes = {scheme_of(spark, path) for path in as_list(paths)}
+    source = "path" if by_path and schemes <= set(STREAMABLE_SCHEMES) else "content"
+    return files.select(F.substring_index("path", "/", -1).alias("file_name"), source)
 
 
 def read_tar_csv(
@@ -98,7 +134,7 @@ class Source:
     @property
     def options(self) -> dict[str, str]:
         """Reader options that pick this table's files out of ``paths``."""
-        table = re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", self.table)
+        table = _literal(self.table)
         names = [f"{table}{middle}{end}" for end in sorted(self.endings) for middle in ("", ".*")]
         return {"pathGlobFilter": "{" + ",".join(names) + "}", "recursiveFileLookup": "true"}
 
@@ -114,7 +150,7 @@ def find_sources(spark: SparkSession, paths: Paths) -> dict[str, Source]:
     """
     sources: dict[str, Source] = {}
     for path in sorted(set(as_list(paths))):
-        names = file_names(spark, path)
+        names = sorted(unquote(uri.rpartition("/")[2]) for uri in file_uris(spark, path))
         if not names:
             raise SourceError(f"There are no files at {path}.")
         for name in names:

@@ -1,39 +1,52 @@
-"""Read-only listings of any file system that Spark can reach."""
+"""Read-only listings of any file system that Spark can reach.
+
+Listings cross from the JVM as one text, since a call for each file would take minutes per million.
+"""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+_SEPARATOR = "\0"
+
 
 def _open(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def _as_texts(spark: SparkSession, java_array) -> list[str]:
+    joined = spark._jvm.scala.Predef.genericWrapArray(java_array).mkString(_SEPARATOR)
+    return joined.split(_SEPARATOR) if joined else []
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern."""
     filesystem, location = _open(spark, pattern)
-    return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
+    found = filesystem.globStatus(location)
+    if not found:
+        return []
+    return _as_texts(spark, spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found))
 
 
-def file_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The names of the files that a path, folder or glob pattern stands for.
+def file_uris(spark: SparkSession, pattern: str) -> list[str]:
+    """The files that a path, folder or glob pattern stands for, as Spark's readers list them.
 
-    Like Spark's readers, this passes over names that start with a dot or an underscore.
+    Large trees are listed in parallel. Names that start with a dot or an underscore are left out.
     """
-    filesystem, location = _open(spark, pattern)
-    names, pending = [], list(filesystem.globStatus(location) or ())
-    while pending:
-        status = pending.pop()
-        path = status.getPath()
-        name = path.getName()
-        if name.startswith((".", "_")):
-            continue
-        if status.isDirectory():
-            pending.extend(filesystem.listStatus(path))
-        else:
-            names.append(name)
-    return sorted(names)
+    try:
+        files = spark.read.format("binaryFile").load(pattern, recursiveFileLookup=True)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return _as_texts(spark, files._jdf.inputFiles())
+
+
+def scheme_of(spark: SparkSession, path: str) -> str:
+    """The kind of file system that holds a path, such as ``file`` or ``s3a``."""
+    return _open(spark, path)[0].getUri().getScheme()
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

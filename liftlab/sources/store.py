@@ -9,7 +9,9 @@ one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,7 +24,7 @@ from liftlab.sources.filesystem import matching_paths, size_in_bytes
 VERSION = "_version"
 _CLEARED = "_cleared"
 
-# From this size on, rows that a lookup does not want are screened out before any shuffle.
+# From this size on, a lookup skips the files and screens out the rows that it does not want.
 SCREEN_FROM_BYTES = 32 << 20
 
 
@@ -34,6 +36,19 @@ class _Part(NamedTuple):
     path: str
 
 
+_listings: ContextVar[dict[str, list[_Part]]] = ContextVar("listings")
+
+
+@contextmanager
+def listed_once() -> Iterator[None]:
+    """List each table's versions only once within the block, whose code is their only writer."""
+    earlier = _listings.set({})
+    try:
+        yield
+    finally:
+        _listings.reset(earlier)
+
+
 class StoredTable:
     """A table at ``path``. With a ``key`` a commit replaces rows by key; without, it appends.
 
@@ -46,6 +61,7 @@ class StoredTable:
     ) -> None:
         self.spark, self.path, self.key, self.max_parts = spark, path, list(key), max_parts
         self._schema: StructType | None = None
+        self._sizes: dict[_Part, int] = {}
 
     def versions(self) -> list[int]:
         """The completed versions, oldest first."""
@@ -98,7 +114,8 @@ class StoredTable:
 
         In a table without a key, all columns of ``keys`` are matched.
         """
-        return self._screened(self.read(as_of), self._chain(as_of), keys)
+        rows, on = self.read(as_of), self.key or keys.columns
+        return screen_by_keys(rows, keys, on) if self._is_large(self._chain(as_of)) else rows
 
     def history(self, as_of: int, keys: DataFrame) -> DataFrame:
         """The current rows of ``keys`` among replaced ones: cheaper, if those do no harm."""
@@ -119,12 +136,14 @@ class StoredTable:
         return [p.path for p in self._parts() if p.last < keep_from and p not in needed]
 
     def _parts(self) -> list[_Part]:
-        parts = []
-        for marker in matching_paths(self.spark, f"{self.path}/v*-*-*/_SUCCESS"):
-            folder = marker.rpartition("/")[0]
-            first, last, _ = folder.rpartition("/v")[2].split("-")
-            parts.append(_Part(int(first), int(last), folder))
-        return sorted(parts)
+        listings = _listings.get({})
+        if self.path not in listings:
+            listings[self.path] = []
+            for marker in matching_paths(self.spark, f"{self.path}/v*-*-*/_SUCCESS"):
+                folder = marker.rpartition("/")[0]
+                first, last, _ = folder.rpartition("/v")[2].split("-")
+                listings[self.path].append(_Part(int(first), int(last), folder))
+        return sorted(listings[self.path])
 
     def _chain(self, as_of: int | None) -> list[_Part]:
         """The fewest parts that together give version ``as_of``, oldest first."""
@@ -144,22 +163,35 @@ class StoredTable:
         if keys is None:
             return rows
         wanted = keys.select(*self.key).distinct()
-        return join_null_safe(self._screened(rows, parts, keys), wanted, self.key, "left_semi")
+        if self._is_large(parts):
+            rows = screen_by_keys(self._files_holding(rows, wanted), wanted, self.key)
+        return join_null_safe(rows, wanted, self.key, "left_semi")
 
-    def _screened(self, rows: DataFrame, parts: Sequence[_Part], keys: DataFrame) -> DataFrame:
-        if sum(size_in_bytes(self.spark, part.path) for part in parts) < SCREEN_FROM_BYTES:
-            return rows
-        return screen_by_keys(rows, keys, self.key or keys.columns)
+    def _files_holding(self, scan: DataFrame, keys: DataFrame) -> DataFrame:
+        """Search the key columns alone, and read whole rows only from the files with a match."""
+        located = screen_by_keys(scan.select(*self.key, "_metadata.file_path"), keys, self.key)
+        files = join_null_safe(located, keys, self.key, "left_semi").select("file_path").distinct()
+        return scan.filter(F.col("_metadata.file_path").isin([path for (path,) in files.collect()]))
+
+    def _is_large(self, parts: Sequence[_Part]) -> bool:
+        for part in set(parts) - set(self._sizes):
+            self._sizes[part] = size_in_bytes(self.spark, part.path)
+        return sum(self._sizes[part] for part in parts) >= SCREEN_FROM_BYTES
 
     def _net_rows(self, parts: Sequence[_Part], keys: DataFrame | None = None) -> DataFrame:
         if not self.key or len(parts) <= 1:
             return self._scan(parts, keys)
+        if keys is not None:
+            return self._newest(self._scan(parts, keys))
         # The oldest part is the bulk of the table. It is only filtered, never ranked.
-        oldest, later = self._scan(parts[:1], keys), self._scan(parts[1:], keys)
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc(VERSION))
-        newest = later.withColumn("_rank", F.rank().over(newest_first)).filter("_rank = 1")
+        oldest, later = self._scan(parts[:1]), self._scan(parts[1:])
         untouched = join_null_safe(oldest, later.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(newest.drop("_rank"))
+        return untouched.unionByName(self._newest(later))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc(VERSION))
+        ranked = rows.withColumn("_rank", F.rank().over(newest_first))
+        return ranked.filter("_rank = 1").drop("_rank")
 
     def _live(self, rows: DataFrame) -> DataFrame:
         return rows.filter(f"NOT {_CLEARED}") if self.key else rows
@@ -180,6 +212,7 @@ class StoredTable:
         folder = f"{self.path}/v{first:09d}-{last:09d}-{uuid.uuid4().hex}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.save(folder, "parquet", **layout)
+        _listings.get({}).get(self.path, []).append(_Part(first, last, folder))
         self._schema = rows.schema
 
     def _fold_recent_parts(self) -> None:

@@ -1,6 +1,6 @@
 """Reading one gzip-compressed tar of CSV files: the part of archive loading inside a task.
 
-Members are read as streams, so the unpacked size of an archive never has to fit in memory.
+An archive is read once, as a stream, so neither it nor any member has to fit in memory.
 """
 
 from __future__ import annotations
@@ -13,14 +13,31 @@ import sys
 import tarfile
 import zlib
 from collections.abc import Iterator, Sequence
-from typing import TextIO
+from typing import BinaryIO, TextIO
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import csv as arrow_csv
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 
 # Tasks receive this module's code with the job, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The file systems that a task can open by itself: their Hadoop schemes, and Arrow's for them.
+STREAMABLE_SCHEMES = {
+    "file": "file",
+    "hdfs": "hdfs",
+    "s3": "s3",
+    "s3a": "s3",
+    "gs": "gs",
+    "abfs": "abfs",
+    "abfss": "abfss",
+}
+
 _READ_SIZE = 1 << 20
+# What bad content raises. A failing store raises other errors, and Spark then retries the task.
+_DAMAGE = (tarfile.TarError, gzip.BadGzipFile, EOFError, zlib.error)
 
 # A quoted field, up to its closing quote or the end of the text. Only a field's first quote opens.
 _QUOTED_FIELD = re.compile(r'"(?<![^,\r\n]")[^"]*(?:""[^"]*)*"?')
@@ -37,18 +54,23 @@ class _StrictHeader(tarfile.TarInfo):
             raise tarfile.ReadError(str(error)) from error
 
 
-def damage(content: bytes) -> str | None:
-    """Why the archive cannot be unpacked to its end, or None if it can."""
-    try:
-        with gzip.open(io.BytesIO(content)) as unpacked:
-            with tarfile.open(fileobj=unpacked, mode="r|", tarinfo=_StrictHeader) as archive:
-                archive.getmembers()
-            # The gzip checksum lies behind the tar's own end.
-            while unpacked.read(_READ_SIZE):
-                pass
-    except (tarfile.TarError, OSError, EOFError, zlib.error) as error:
-        return f"{type(error).__name__}: {error}"
-    return None
+class _ForwardOnly(io.RawIOBase):
+    """A streamed member as a file that admits it cannot seek, which text decoding needs to know."""
+
+    def __init__(self, data: BinaryIO) -> None:
+        self.readinto = data.readinto
+
+    def readable(self) -> bool:
+        return True
+
+
+def open_archive(source: bytes | str) -> BinaryIO:
+    """An archive's bytes as a stream, from its content or from its qualified Hadoop path."""
+    if isinstance(source, bytes):
+        return io.BytesIO(source)
+    scheme, _, rest = source.partition(":")
+    filesystem, path = FileSystem.from_uri(f"{STREAMABLE_SCHEMES[scheme]}:{quote(rest, '/:@')}")
+    return filesystem.open_input_stream(path, compression=None, buffer_size=_READ_SIZE)
 
 
 def _records(text: TextIO) -> Iterator[list[str]]:
@@ -56,14 +78,22 @@ def _records(text: TextIO) -> Iterator[list[str]]:
     return filter(None, csv.reader(text))
 
 
-def _members(content: bytes, encoding: str) -> Iterator[tuple[tarfile.TarInfo, list[str], TextIO]]:
-    """Each member with its header and the text that follows it."""
-    packed = io.BytesIO(content)
-    with tarfile.open(fileobj=packed, mode="r:gz", encoding="utf-8", errors="replace") as archive:
-        for member in archive:
-            data = archive.extractfile(member) if member.isreg() else io.BytesIO()
-            text = io.TextIOWrapper(data, encoding, newline="")
-            yield member, next(_records(text), []), text
+def _members(
+    packed: BinaryIO, encoding: str
+) -> Iterator[tuple[tarfile.TarInfo, list[str], Iterator[str]]]:
+    """Each member with its header and its blocks of records. Damage may show only at the end."""
+    with gzip.open(packed) as unpacked:
+        with tarfile.open(
+            fileobj=unpacked, mode="r|", tarinfo=_StrictHeader, encoding="utf-8", errors="replace"
+        ) as archive:
+            for member in archive:
+                data = archive.extractfile(member) if member.isreg() else io.BytesIO()
+                text = io.TextIOWrapper(_ForwardOnly(data), encoding, newline="")
+                header = next(_records(text), [])
+                yield member, header, (b for b in whole_record_blocks(text) if b.strip("\r\n"))
+        # The gzip checksum lies behind the tar's own end.
+        while unpacked.read(_READ_SIZE):
+            pass
 
 
 def whole_record_blocks(text: TextIO, size: int = _READ_SIZE) -> Iterator[str]:
@@ -82,41 +112,62 @@ def whole_record_blocks(text: TextIO, size: int = _READ_SIZE) -> Iterator[str]:
         yield rest
 
 
-def data_blocks(content: bytes, encoding: str) -> Iterator[tuple[list[str], str]]:
-    """The members' records in blocks, each with its header; nothing if the archive is damaged."""
-    if not damage(content):
-        for _, header, text in _members(content, encoding):
-            for block in whole_record_blocks(text):
-                yield header, block
-
-
-def block_rows(header: list[str], block: str, columns: Sequence[str]) -> Iterator[list[str | None]]:
-    """The named columns of a block's records."""
-    places = [header.index(name) if name in header else sys.maxsize for name in columns]
-    for record in _records(io.StringIO(block, newline="")):
-        width = len(record)
-        yield [(record[place] or None) if place < width else None for place in places]
-
-
-def member_reports(content: bytes, encoding: str) -> Iterator[tuple]:
+def data_blocks(packed: BinaryIO, encoding: str) -> Iterator[tuple]:
+    """Each block of records after its header; a damaged archive ends with the reason instead."""
+    try:
+        for _, header, blocks in _members(packed, encoding):
+            for block in blocks:
+                yield header, block, None
+    except _DAMAGE as error:
+        yield None, None, f"{type(error).__name__}: {error}"
+
+
+def block_table(header: list[str], block: str, columns: Sequence[str]) -> pa.Table:
+    """The named columns of a block's records. Empty and missing fields are null.
+
+    Arrow parses the block. Only records with too few or too many fields go through Python.
+    """
+    places = [header.index(name) if name in header else None for name in columns]
+    ragged: list[list[str]] = []
+
+    def set_aside(row: arrow_csv.InvalidRow) -> str:
+        # A quote that is never closed runs to the block's end, last line break included.
+        is_closed = _QUOTED_FIELD.sub("x", row.text + "\n").endswith("\n")
+        text = row.text if is_closed else block[block.rfind(row.text) :]
+        ragged.extend(_records(io.StringIO(text, newline="")))
+        return "skip"
+
+    data, names = block.encode(), [str(place) for place in range(len(header))]
+    table = arrow_csv.read_csv(
+        pa.py_buffer(data),
+        arrow_csv.ReadOptions(column_names=names, block_size=len(data) + 1, use_threads=False),
+        arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+        arrow_csv.ConvertOptions(
+            column_types=dict.fromkeys(names, pa.string()),
+            null_values=[""],
+            strings_can_be_null=True,
+        ),
+    )
+    if ragged:
+        fitted = [{name: field for name, field in zip(names, record) if field} for record in ragged]
+        table = pa.concat_tables([table, pa.Table.from_pylist(fitted, table.schema)])
+    absent = pa.nulls(len(table), pa.string())
+    return pa.table([absent if place is None else table[place] for place in places], list(columns))
+
+
+def member_reports(packed: BinaryIO, encoding: str) -> list[tuple]:
     """Number, name, size, data rows and status of each member, or one row for a damaged archive."""
-    if damage(content):
-        yield 0, None, None, None, "unreadable"
-        return
-    for number, (member, _, text) in enumerate(_members(content, encoding), start=1):
-        rows = sum(1 for _ in _records(text))
-        if not member.isreg():
-            status = "not_a_file"
-        elif member.size == 0:
-            status = "empty"
-        else:
-            status = "loaded" if rows else "no_rows"
-        yield number, member.name.rstrip("/"), member.size, rows, status
-
-
-def inspection(content: bytes, encoding: str) -> tuple[str | None, list[str]]:
-    """The archive's damage, if any, and the header names of its members that have data rows."""
-    if reason := damage(content):
-        return reason, []
-    headers = (header for _, header, text in _members(content, encoding) if any(_records(text)))
-    return None, list(dict.fromkeys(name for header in headers for name in header))
+    reports = []
+    try:
+        for number, (member, header, blocks) in enumerate(_members(packed, encoding), start=1):
+            rows = sum(len(block_table(header, block, header[:1])) for block in blocks)
+            if not member.isreg():
+                status = "not_a_file"
+            elif member.size == 0:
+                status = "empty"
+            else:
+                status = "loaded" if rows else "no_rows"
+            reports.append((number, member.name.rstrip("/"), member.size, rows, status))
+    except _DAMAGE:
+        return [(0, None, None, None, "unreadable")]
+    return reports

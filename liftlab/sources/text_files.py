@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlab.session import spread
+from liftlab.session import task_count
 
 # A smaller gzip file is parsed in one task faster than its lines could be dealt out.
 LARGE_GZIP_BYTES = 16 << 20
@@ -40,7 +40,8 @@ def read_lines(spark: SparkSession, paths: Paths, **options: str) -> DataFrame:
     lines = _named_lines(spark.read.options(**options).text(as_list(paths)))
     if has_dominant_gzip(spark, paths, **options):
         # A file's lines are numbered alike on every attempt, so retried tasks deal them alike.
-        return spread(lines, F.monotonically_increasing_id())
+        tasks = max(lines.rdd.getNumPartitions(), task_count(spark))
+        return lines.repartition(tasks, F.monotonically_increasing_id())
     return lines
 
 

@@ -55,14 +55,20 @@ def screened_lookups(monkeypatch):
     monkeypatch.setattr("liftlab.sources.store.SCREEN_FROM_BYTES", 0)
 
 
+def _data_folder(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -7,15 +7,17 @@ import gzip
 import io
 import random
 import tarfile
+from collections import Counter
 
 import pytest
 
 from liftlab.plans import campaign, loads, quality
 from liftlab.plans.sql import statement
 from liftlab.schemas import ARCHIVES, COUPON_ASSIGNMENT
-from liftlab.sources.archives import archive_rows, inspect_archives, member_audit
+from liftlab.sources.archives import UnpackedArchives, archive_rows, member_audit
+from liftlab.sources.files import read_archives
 from liftlab.sources.store import StoredTable
-from liftlab.sources.tar_csv import whole_record_blocks
+from liftlab.sources.tar_csv import block_table, data_blocks, whole_record_blocks
 from tests.made_up import tar_gz
 from tests.support import (
     archived_assignments,
@@ -67,8 +69,9 @@ def test_any_damage_withholds_the_whole_archive(spark):
         "header garbled": gzip.compress(tar[:1024] + b"?" * 512 + tar[1536:]),
     }
     archives = frame(spark, list(damaged.items()), ARCHIVES)
-    assert archive_rows(archives, ["id"]).count() == 0
-    assert all(archive.reason for archive in inspect_archives(archives).collect())
+    unpacked = UnpackedArchives.of(archives)
+    assert unpacked.rows(["id"]).count() == 0
+    assert {name for name, reason in unpacked.damaged.collect() if reason} == set(damaged)
     reports = [(name, 0, None, None, None, "unreadable") for name in damaged]
     assert_same_rows(member_audit(archives), reports)
 
@@ -102,6 +105,32 @@ def test_blocks_never_cut_a_record():
         assert [record for block in blocks for record in records(block)] == records(text)
 
 
+def test_blocks_are_parsed_as_the_csv_module_parses_them():
+    rng = random.Random(5)
+    for _ in range(3000):
+        text = "".join(rng.choices(["a", "é", " ", ",", ",", '"', '""', "\n", "\r\n"], k=20))
+        records = filter(None, csv.reader(io.StringIO(text, newline="")))
+        expected = Counter(tuple(f or None for f in [*record, ""][:2]) for record in records)
+        table = block_table(["x", "y"], text, ["x", "y"])
+        assert Counter(zip(*table.to_pydict().values())) == expected, text
+
+
+def test_an_archive_is_read_once_and_never_rewound():
+    class OneWay(io.BytesIO):
+        def seek(self, *_):
+            raise AssertionError("rewound")
+
+    packed = OneWay(tar_gz({"a": b"id\n1\n", "b": b"id\n2\n"}))
+    assert [block for _, block, _ in data_blocks(packed, "latin-1")] == ["1\n", "2\n"]
+
+
+def test_archives_are_streamed_past_the_size_limit_of_a_binary_value(spark, settings, tmp_path):
+    (tmp_path / "100% sure #1.tar.gz").write_bytes(tar_gz({"a": b"id\n1\n"}))
+    assert_same_rows(archive_rows(read_archives(spark, str(tmp_path), by_path=False)), [("1",)])
+    settings({"spark.sql.sources.binaryFile.maxLength": "10"})
+    assert_same_rows(archive_rows(read_archives(spark, str(tmp_path))), [("1",)])
+
+
 def test_ingest_stores_the_rows_and_lists_the_damaged_archives(spark, tables, tmp_path):
     rows = loads.assignment_archive_ingest(spark, tables, str(tmp_path))
     assert_same_rows(rows, archived_assignments(tables))

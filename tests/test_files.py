@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import gzip
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql.types import StructType
 
-from liftlab.jobs.analysis import load_source_tables, run_analysis
+from liftlab.jobs.analysis import load_source_tables, run_analysis, run_study
 from liftlab.operators.audits import profile_columns
+from liftlab.operators.density import Curve, compare_distributions
+from liftlab.operators.lifecycle import lifecycle_segments, weekly_frequency
 from liftlab.operators.orders import latest_orders
 from liftlab.operators.ttest import lift_verdict, segmented_ttest
 from liftlab.schemas import ORDER
@@ -64,15 +67,32 @@ def test_paths_may_be_files_or_patterns_in_any_order(spark, sources):
         assert counts == {"order": len(FEED), "restaurant": 2}
 
 
-def test_one_large_gzip_file_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
-    file = tmp_path / "order.json.gz"
-    file.write_bytes(order_file() + gzip.compress(b'\n\n  \n{"order_id":"cut off'))
-    by_one_task = read_json(spark, str(file))
+@pytest.fixture
+def every_gzip_is_large(spark, monkeypatch):
     monkeypatch.setattr(text_files, "LARGE_GZIP_BYTES", 0)
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
-    by_many_tasks = read_json(spark, str(file))
-    assert [rows.rdd.getNumPartitions() for rows in (by_one_task, by_many_tasks)] == [1, 8]
-    assert_same_rows(by_many_tasks, by_one_task)
+
+
+def test_the_lines_of_one_large_gzip_file_go_to_many_tasks(spark, tmp_path, every_gzip_is_large):
+    (tmp_path / "order.json.gz").write_bytes(order_file())
+    lines = text_files.read_lines(spark, str(tmp_path)).select("raw_line")
+    assert lines.rdd.getNumPartitions() == 8
+    assert_same_rows(lines, spark.read.text(str(tmp_path)).toDF("raw_line"))
+
+
+def test_json_is_read_the_same_way_at_any_size(spark, tmp_path, every_gzip_is_large):
+    (tmp_path / "day=1").mkdir()
+    (tmp_path / "day=1/order.json.gz").write_bytes(gzip.compress(b'[{"n":1},{"n":2}]\n{"n":03}'))
+    rows = read_json(spark, str(tmp_path), allowNumericLeadingZeros="true")
+    assert_same_rows(rows, [(1, 1), (2, 1), (3, 1)])
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_json(spark, str(tmp_path), mode="FAILFAST").collect()
+
+
+def test_csv_columns_are_matched_by_name_across_files(spark, sources):
+    (sources / "restaurant.third part.csv").write_bytes(b"price_range,city,id\n5,Alta,m3\n3,,m1\n")
+    rows = read_csv(spark, f"{sources}/restaurant.*").select("id", "price_range", "city")
+    assert_same_rows(rows, [("m1", "3", None), ("m2", "4", None), ("m3", "5", "Alta")])
 
 
 def test_a_schema_picks_and_types_csv_columns_by_name(spark, sources):
@@ -96,6 +116,25 @@ def test_the_analysis_stores_the_same_verdicts_however_often_it_runs(spark, sour
     assert [row.file_name for row in damaged.collect()] == ["ab_test_ref.3.tar.gz"]
 
 
+def test_the_study_needs_no_source_file_once_it_has_run(spark, sources, tmp_path, caplog):
+    (sources / "order.2.json").write_text('{"order_id":"cut off\n\nno JSON\nno JSON\n')
+    study = run_study(spark, str(sources), f"{tmp_path}/out", [Curve("new", "aov", 50)])
+    for file in filter(Path.is_file, sources.rglob("*")):
+        file.write_bytes(b"")
+    orders = latest_orders(frame(spark, FEED, ORDER))
+    metrics = metrics_of(orders)
+    assert_same_rows(spark.table("order"), orders.select(*ORDER.names))
+    assert_same_rows(spark.table("lifecycle_segments"), lifecycle_segments(orders))
+    assert_same_rows(spark.table("customer_metrics"), metrics)
+    assert_same_rows(study.weekly_frequency, weekly_frequency(orders))
+    assert_same_rows(study.lift_verdict, lift_verdict(segmented_ttest(metrics)))
+    curves = compare_distributions(metrics, metric="aov", caps={"new": 50.0})
+    assert_same_rows(study.curves.drop("metric"), curves)
+    counts = dict(study.figures().filter("figure = 'rows'").select("output", "value").collect())
+    assert counts.items() >= {"enriched_orders": 12, "ab_test_ref": 4, "rejected_lines": 3}.items()
+    assert "Order lines left out: 3" in caplog.text
+
+
 def test_restaurant_rows_that_differ_only_in_an_unused_column_both_count(spark, sources, tmp_path):
     for number, name in ((1, b"Old"), (2, b"New")):
         content = gzip.compress(b"id,price_range,restaurant_name\nm2,4," + name)

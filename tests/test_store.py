@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from liftlab.sources import store
 from liftlab.sources.store import StoredTable
 from tests.support import assert_same_rows, frame
 
@@ -71,3 +74,27 @@ def test_screened_lookups_find_exactly_the_wanted_keys(spark, tmp_path, screened
     table.commit(rows.filter("v < 500").withColumn("v", F.expr("-v")))
     wanted = rows.filter("v % 7 = 0")
     assert_same_rows(table.read(keys=wanted), wanted.withColumn("v", F.expr("if(v < 500, -v, v)")))
+
+
+def test_a_lookup_reads_wide_rows_only_from_files_with_a_match(spark, tmp_path, screened_lookups):
+    table = StoredTable(spark, str(tmp_path), key=["id"])
+    table.replace(spark.range(400, numPartitions=4).withColumn("items", F.lit("wide")))
+
+    def files_read(*ids):
+        found = table.history(0, frame(spark, [(id_,) for id_ in ids], "id long"))
+        assert len(found.collect()) == sum(id_ < 400 for id_ in ids)
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        return len(set(re.findall(r"part-\d+", plan))), "parquet" in plan
+
+    assert files_read(500, 600) == (0, False)
+    assert files_read(7, 8, 399, 500) == (2, True)
+
+
+def test_a_batch_lists_each_table_once_and_still_sees_its_own_writes(spark, tmp_path, monkeypatch):
+    listing = Mock(wraps=store.matching_paths)
+    monkeypatch.setattr(store, "matching_paths", listing)
+    with store.listed_once():
+        for _ in range(2):
+            StoredTable(spark, str(tmp_path)).commit(frame(spark, [("a", 1)], SCHEMA))
+        assert StoredTable(spark, str(tmp_path)).read().count() == 2
+    assert listing.call_count == 1
