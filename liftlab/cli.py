@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from liftlab.jobs.analysis import run_analysis
+from liftlab.jobs.analysis import run_analysis, run_study
 from liftlab.jobs.ingest import ingest_order_lines
 from liftlab.jobs.lifecycle_table import LifecycleTable
 from liftlab.jobs.order_table import OrderTable
+from liftlab.operators.density import SPEND_CURVES, Curve
 from liftlab.plans.catalog import QUERIES
 from liftlab.plans.marketplace import Marketplace
 from liftlab.plans.orders import run_sql
@@ -25,7 +27,7 @@ from liftlab.streaming.churn_alerts import ChurnAlertStream
 from liftlab.streaming.daily_totals import DailyTotalsStream
 from liftlab.streaming.ingest import OrderIngestStream
 from liftlab.streaming.orders import LatestOrdersStream, LifecycleStream
-from liftlab.streaming.replay import EVERY_FILE, follow
+from liftlab.streaming.replay import BATCH_BYTES, EVERY_FILE, follow
 from liftlab.streaming.verdicts import LiftVerdictStream
 from liftlab.streaming.weekly_close import WeeklyCloseStream
 
@@ -45,7 +47,7 @@ def _query_parameters(name: str, assignments: Sequence[str]) -> dict[str, object
     """Turn ``name=value`` texts into arguments of the types of the query's defaults."""
     parameters = inspect.signature(QUERIES[name]).parameters.values()
     defaults = {p.name: p.default for p in parameters if p.default is not p.empty}
-    readers = {date: date.fromisoformat, int: int, float: float}
+    readers = {date: date.fromisoformat, int: int, float: float, dict: json.loads}
     values = {}
     for assignment in assignments:
         parameter, _, text = assignment.partition("=")
@@ -70,6 +72,11 @@ def _analyse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_analysis(spark, args.paths, args.output)
 
 
+def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    study = run_study(spark, args.paths, args.output, args.curve or SPEND_CURVES)
+    return spark.sql(args.sql) if args.sql else study.lift_verdict
+
+
 def _merge_orders(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     delivery = ingest_order_lines(read_lines(spark, args.path), args.output)
     orders = OrderTable(spark, f"{args.output}/orders")
@@ -84,7 +91,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         raise ValueError(f"The {args.job} stream needs --data for {', '.join(static_names)}.")
     job = job_type(spark, args.output, *map(Marketplace(spark, args.data).table, static_names))
     if job_type is OrderIngestStream:
-        stream = follow_lines(spark, args.source, **EVERY_FILE)
+        stream = follow_lines(spark, args.source, maxBytesPerTrigger=str(BATCH_BYTES), **EVERY_FILE)
     else:
         stream = follow(spark, args.source, ORDER_FEED)
     job.start(stream, args.interval).awaitTermination()
@@ -120,6 +127,12 @@ def _parser() -> argparse.ArgumentParser:
     analyse.add_argument("paths", nargs="+", help="files, folders or glob patterns")
     analyse.add_argument("--output", **output)
 
+    study = command("study", _study, "land source files and store frequency, verdicts and curves")
+    study.add_argument("paths", nargs="+", help="files, folders or glob patterns")
+    study.add_argument("--output", **output)
+    study.add_argument("--curve", action="append", type=Curve.parse, metavar="SEGMENT:METRIC:CAP")
+    study.add_argument("--sql", help="show this statement's result instead of the verdicts")
+
     merge = command("merge-orders", _merge_orders, "merge JSON orders and refresh the labels")
     merge.add_argument("path", help="a file, folder or glob pattern of JSON Lines")
     merge.add_argument("--output", **output)

@@ -7,39 +7,82 @@ from pyspark.sql import functions as F
 
 from liftlab.jobs.order_table import INSERTED, UPDATED, OrderTable
 from liftlab.schemas import ORDER
-from liftlab.sources.store import StoredTable
+from liftlab.sources.store import StoredTable, listed_once
 
 _LEDGER = """batch_month date, rows_read long, rows_without_customer long, inserted long,
              updated long"""
 
 
+class FeedChangedError(ValueError):
+    """A month that is already loaded no longer has the rows that it was loaded with."""
+
+
+def _month_no(time: str) -> str:
+    return f"12 * year({time}) + month({time}) - 1 AS month_no"
+
+
+@listed_once()
 def backfill_orders(feed: DataFrame, folder: str, max_batches: int | None = None) -> DataFrame:
     """Merge a feed into ``folder``'s order table month by month of arrival; return the ledger.
 
-    A month enters the ledger once its merge is stored. Running again skips the months in the
-    ledger and finishes the rest, so the feed must be complete for every month it has rows of.
-    ``max_batches`` ends a run after that many months.
+    A month is finished once its merge is stored, and the ledger counts just the rows that were
+    merged. Running again skips the finished months and reads the others from the feed as it is
+    then. If a finished month has gained or lost rows, ``FeedChangedError`` says so before anything
+    is merged. ``max_batches`` ends a run after that many months.
     """
     spark = feed.sparkSession
     orders = OrderTable(spark, f"{folder}/orders")
-    batches = StoredTable(spark, f"{folder}/batches")
+    staged = StoredTable(spark, f"{folder}/batches")
     ledger = StoredTable(spark, f"{folder}/ledger")
-    pending = feed.selectExpr(
-        *ORDER.names, "12 * year(received_at) + month(received_at) - 1 AS month_no"
-    ).filter(f"month_no >= {ledger.next_version()}")
-    months = sorted(pending.groupBy("month_no").agg(F.count("*"), F.count("customer_id")).collect())
+
+    def batch(month_no: int) -> DataFrame:
+        return staged.read().filter(f"month_no = {month_no}")
+
+    def record(month_no: int) -> None:
+        ledger.commit(_entry(month_no, batch(month_no), orders.table.changes(month_no)), month_no)
+
+    # A stop may have come between a merge and its entry. Its rows are staged until the next copy.
+    for month_no in orders.table.versions():
+        if month_no >= ledger.next_version():
+            record(month_no)
+    arrivals = feed.selectExpr(*ORDER.names, _month_no("received_at"))
+    months = _unfinished_months(arrivals, ledger)[:max_batches]
     if months:
         # One pass splits the feed; otherwise every month would have to scan all of it.
-        batches.replace(pending, months[-1].month_no, partitionBy="month_no")
-    for month_no, rows, rows_with_customer in months[:max_batches]:
-        orders.merge(batches.read().filter(f"month_no = {month_no}"), month_no)
-        entry = orders.table.changes(month_no).selectExpr(
-            f"make_date({month_no // 12}, {month_no % 12 + 1}, 1) AS batch_month",
-            f"{rows}L AS rows_read",
-            f"{rows - rows_with_customer}L AS rows_without_customer",
-            f"count_if(change = '{INSERTED}') AS inserted",
-            f"count_if(change = '{UPDATED}') AS updated",
-        )
-        ledger.commit(entry, month_no)
+        staged.replace(arrivals.filter(F.col("month_no").isin(months)), partitionBy="month_no")
+    for month_no in months:
+        orders.merge(batch(month_no), month_no)
+        record(month_no)
     entries = ledger.read() if ledger.exists() else spark.createDataFrame([], _LEDGER)
     return entries.selectExpr("*", "sum(inserted) OVER (ORDER BY batch_month) AS table_rows")
+
+
+def _unfinished_months(arrivals: DataFrame, ledger: StoredTable) -> list[int]:
+    present, loaded = dict(arrivals.groupBy("month_no").count().collect()), {}
+    if None in present:
+        raise ValueError(f"{present[None]} rows of the feed have no time of arrival.")
+    if ledger.exists():
+        loaded = dict(ledger.read().selectExpr(_month_no("batch_month"), "rows_read").collect())
+    last = max(loaded, default=-1)
+    changed = [
+        f"{month // 12}-{month % 12 + 1:02} from {loaded.get(month, 0)} to {present.get(month, 0)}"
+        for month in sorted(present | loaded)
+        if month <= last and present.get(month) != loaded.get(month)
+    ]
+    if changed:
+        raise FeedChangedError(
+            f"The rows of finished months have changed: {', '.join(changed)}. "
+            "Load the feed into a new folder."
+        )
+    return sorted(month for month in present if month > last)
+
+
+def _entry(month_no: int, batch: DataFrame, changes: DataFrame) -> DataFrame:
+    read, merged = batch.select("customer_id"), changes.select("change")
+    return read.unionByName(merged, allowMissingColumns=True).selectExpr(
+        f"make_date({month_no // 12}, {month_no % 12 + 1}, 1) AS batch_month",
+        "count_if(change IS NULL) AS rows_read",
+        "count_if(change IS NULL AND customer_id IS NULL) AS rows_without_customer",
+        f"count_if(change = '{INSERTED}') AS inserted",
+        f"count_if(change = '{UPDATED}') AS updated",
+    )

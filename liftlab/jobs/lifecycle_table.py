@@ -17,6 +17,9 @@ from liftlab.operators.metrics import ORDER_AMOUNTS, ORDER_COUNTS, with_order_me
 from liftlab.schemas import SEGMENT
 from liftlab.sources.store import StoredTable
 
+_DIFFERENCES = """customer_id string, week date, change string, old_orders long, new_orders long,
+                  old_label string, new_label string"""
+
 
 class LifecycleTable:
     """Labelled customer weeks, kept equal to ``lifecycle_segments`` over an order table.
@@ -54,6 +57,8 @@ class LifecycleTable:
 
     def differences(self, versions: Sequence[int]) -> DataFrame:
         """The customer weeks that successive merges ``added``, ``removed`` or ``changed``."""
+        if not versions:
+            return self.table.spark.createDataFrame([], _DIFFERENCES)
         touched = reduce(DataFrame.union, map(self.orders.movements, versions))
         values = f"struct({', '.join(LIFECYCLE_COLUMNS)})"
         before, after = versions[0] - 1, versions[-1]

@@ -38,8 +38,10 @@ def with_order_measures(orders: DataFrame, merchants: DataFrame) -> DataFrame:
     """Add ``ORDER_MEASURES``, given ``merchant_profiles``.
 
     Amounts and items count once for each listing of the merchant, the order itself only once.
+    Orders that already have their ``items_tt`` need no item lists.
     """
-    return lookup(with_item_totals(orders), merchants, ["merchant_id"]).selectExpr(
+    counted = orders if "items_tt" in orders.columns else with_item_totals(orders)
+    return lookup(counted, merchants, ["merchant_id"]).selectExpr(
         "*",
         "order_total_amount * coalesce(listings, 1) AS gmv",
         "items_tt * coalesce(listings, 1) AS item_count",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftlab.functions.times import time_in
+from liftlab.operators.joins import join_null_safe, screen_by_keys
 
 # Of two versions of an order, the one that is greater in these columns wins; null ranks lowest.
 PRECEDENCE = (
@@ -59,6 +60,18 @@ def latest_orders(feed: DataFrame, needed: Sequence[str] = PRECEDENCE) -> DataFr
     return latest_per_key(order_versions(feed, needed), ["order_id"], deciding_columns(needed))
 
 
+def split_by_delivery(
+    orders: DataFrame, feed: DataFrame, needed: Sequence[str] = PRECEDENCE
+) -> tuple[DataFrame, DataFrame]:
+    """The cleaned ``orders`` that a later ``feed`` leaves alone, and the winners among the rest."""
+    incoming = order_versions(feed, needed)
+    ids, on = incoming.select("order_id").distinct(), ["order_id"]
+    likely = screen_by_keys(orders.select(*incoming.columns), ids, on)
+    rivals = join_null_safe(likely, ids, on, "left_semi").union(incoming)
+    winners = latest_per_key(rivals, on, deciding_columns(needed))
+    return join_null_safe(orders, ids, on, "left_anti"), winners
+
+
 def orders_before(orders: DataFrame, day: date) -> DataFrame:
     """The orders with a time before 00:00 UTC of ``day``."""
     return orders.filter(f"ordered_at < TIMESTAMP_NTZ '{day}'")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from liftlab.plans import (
     campaign,
+    coupons,
     customers,
     design,
     estimates,
@@ -20,7 +21,19 @@ from liftlab.plans import (
     verdicts,
 )
 
-TOPICS = (orders, verdicts, campaign, design, customers, quality, loads, streams, estimates, models)
+TOPICS = (
+    orders,
+    verdicts,
+    campaign,
+    coupons,
+    design,
+    customers,
+    quality,
+    loads,
+    streams,
+    estimates,
+    models,
+)
 
 
 def _is_query(member: object) -> bool:

@@ -6,12 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftlab.operators import design
+from liftlab.operators import design, offers
 from liftlab.operators.churn import churn_watchlist
 from liftlab.operators.ttest import segment_moments
 from liftlab.operators.units import BASELINES, with_profiles
 from liftlab.plans.marketplace import CAMPAIGN_START, RUN_DATE, Marketplace, output_folder
-from liftlab.schemas import ASSIGNMENT, SEGMENT
+from liftlab.schemas import ASSIGNMENT, SEGMENT, TARGET
 from liftlab.sources.store import publish
 
 
@@ -54,3 +54,21 @@ def stratified_assignment(
     assigned = design.stratified_assignment(customers, "status", seed)
     publish(assigned.select(*ASSIGNMENT.names), f"{output_folder(spark, output)}/ab_test_ref")
     return assigned
+
+
+def next_campaign_export(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = RUN_DATE,
+    seed: int = 1,
+    output: str | None = None,
+) -> DataFrame:
+    """Each buyer's next offer and arm; stored as a send list per offer and as ``ab_test_ref``."""
+    orders = Marketplace(spark, data_dir).orders("merchant_id")
+    folder = output_folder(spark, output)
+    planned = publish(offers.next_campaign(orders, as_of, seed), f"{folder}/next_campaign")
+    for offer in offers.OFFERS:
+        recipients = planned.filter(f"offer = '{offer}' AND is_target = '{TARGET}'")
+        publish(recipients.drop("is_target"), f"{folder}/send_lists/{offer.replace(' ', '_')}")
+    publish(planned.select(*ASSIGNMENT.names), f"{folder}/ab_test_ref")
+    return planned

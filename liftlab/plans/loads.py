@@ -12,12 +12,13 @@ from liftlab.jobs.lifecycle_table import LifecycleTable
 from liftlab.jobs.order_table import OrderTable, with_changes_of
 from liftlab.jobs.restaurant_table import RestaurantTable, with_export_applied
 from liftlab.jobs.verdict_table import VerdictTable
+from liftlab.operators.items import with_item_totals
 from liftlab.operators.metrics import customer_metrics
-from liftlab.operators.orders import PRECEDENCE, SPEND_COLUMNS, latest_orders
+from liftlab.operators.orders import PRECEDENCE, SPEND_COLUMNS, split_by_delivery
 from liftlab.operators.ttest import segment_moments
 from liftlab.plans.marketplace import Marketplace, output_folder
 from liftlab.schemas import ORDER, RESTAURANT
-from liftlab.sources.json_lines import accepted_orders, classify_order_lines
+from liftlab.sources.store import StoredTable
 
 # The version of a table that holds its initial load. A rerun finds it stored and moves on.
 _INITIAL = 0
@@ -87,11 +88,19 @@ def lift_verdict_refresh(
     """The verdicts before and after the later orders and restaurants, and which ones flipped."""
     data, folder = Marketplace(spark, data_dir), output_folder(spark, output)
     verdicts = VerdictTable(spark, f"{folder}/lift_verdict")
-    old = verdicts.publish(segment_moments(data.metrics()), _INITIAL)
-    delivered = accepted_orders(classify_order_lines(data.table("order_drop_lines")))
-    orders = latest_orders(data.feed.unionByName(delivered, allowMissingColumns=True), ["items"])
+    # The raw feed is cleaned and its items are counted once. Later passes skip the item lists.
+    cleaned = StoredTable(spark, f"{folder}/counted_orders")
+    orders = cleaned.read(cleaned.replace(with_item_totals(data.orders("items")), _INITIAL))
+
+    def publish(counted: DataFrame, restaurants: DataFrame, version: int | None = None) -> int:
+        metrics = customer_metrics(counted, data.assignments, restaurants)
+        return verdicts.publish(segment_moments(metrics), version)
+
+    old = publish(orders, data.restaurants, _INITIAL)
+    delivery = ingest.ingest_order_lines(data.table("order_drop_lines"), folder)
+    untouched, winners = split_by_delivery(orders, delivery.rows, ["items"])
     restaurants = with_export_applied(data.restaurants, data.table("restaurant_drop_lines"))
-    new = verdicts.publish(segment_moments(customer_metrics(orders, data.assignments, restaurants)))
+    new = publish(untouched.unionByName(with_item_totals(winners)), restaurants)
     return verdicts.compare(old, new)
 
 

@@ -16,7 +16,7 @@ from liftlab.operators.metrics import customer_metrics
 from liftlab.operators.orders import PRECEDENCE, SPEND_COLUMNS, latest_orders
 from liftlab.operators.samples import segment_samples
 from liftlab.operators.units import clean_arms, experiment_units, with_profiles, with_tenure
-from liftlab.session import scratch_path, spread
+from liftlab.session import scratch_path
 from liftlab.streaming.job import StreamingJob
 from liftlab.streaming.replay import replay
 
@@ -33,6 +33,8 @@ TABLES = {
     "order_drop_lines": schemas.FILE_LINES,
     "restaurant_drop_lines": schemas.FILE_LINES,
     "assignment_archives": schemas.ARCHIVES,
+    "coupon_redemptions": schemas.REDEMPTIONS,
+    "order_margins": schemas.MARGINS,
 }
 
 
@@ -51,10 +53,14 @@ class Marketplace:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def stream(self, name: str, job: StreamingJob) -> DataFrame:
+        """All that a table holds, as a stream for ``job``."""
+        path = f"{self.folder}/{name}.parquet"
+        return replay(self.spark, path, TABLES[name], f"{job.folder}/replay/{name}")
+
     def replay(self, name: str, job: StreamingJob) -> DataFrame:
         """Run a streaming job over all that a table holds, and return the job's result."""
-        path = f"{self.folder}/{name}.parquet"
-        return job.catch_up(replay(self.spark, path, TABLES[name], f"{job.folder}/replay"))
+        return job.catch_up(self.stream(name, job))
 
     @cached_property
     def feed(self) -> DataFrame:
@@ -72,9 +78,13 @@ class Marketplace:
     def assignments(self) -> DataFrame:
         return self.table("ab_test_ref")
 
+    @cached_property
+    def redemptions(self) -> DataFrame:
+        return self.table("coupon_redemptions")
+
     @cached_property
     def archives(self) -> DataFrame:
-        return spread(self.table("assignment_archives"))
+        return self.table("assignment_archives")
 
     @cached_property
     def arms(self) -> DataFrame:

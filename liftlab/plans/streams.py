@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from liftlab.plans.marketplace import Marketplace, output_folder
+from liftlab.plans.marketplace import CAMPAIGN_START, Marketplace, output_folder
 from liftlab.streaming.churn_alerts import ChurnAlertStream
+from liftlab.streaming.coupon_spend import CouponSpendStream, both_sides
 from liftlab.streaming.daily_totals import DailyTotalsStream
 from liftlab.streaming.ingest import OrderIngestStream
 from liftlab.streaming.orders import LatestOrdersStream, LifecycleStream
@@ -61,3 +64,13 @@ def stream_churn_alerts(spark: SparkSession, data_dir: str, output: str | None =
     """The alerts for silent customers that fell due and were not disproved."""
     job = ChurnAlertStream(spark, output_folder(spark, output))
     return Marketplace(spark, data_dir).replay("order_feed", job)
+
+
+def stream_coupon_spend(
+    spark: SparkSession, data_dir: str, start: date = CAMPAIGN_START, output: str | None = None
+) -> DataFrame:
+    """The coupons' daily cost and what of it leaked, from redemptions and orders in any order."""
+    data = Marketplace(spark, data_dir)
+    job = CouponSpendStream(spark, output_folder(spark, output), data.assignments, start)
+    streams = (data.stream(name, job) for name in ("coupon_redemptions", "order_feed"))
+    return job.catch_up(both_sides(*streams))

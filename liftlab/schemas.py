@@ -34,3 +34,18 @@ ASSIGNMENT = text_schema("customer_id", "is_target")
 COUPON_ASSIGNMENT = text_schema("customer_id", "is_target", "coupon_value", "city")
 FILE_LINES = text_schema("file_name").add("line_no", "long").add("raw_line", "string")
 ARCHIVES = text_schema("file_name").add("content", "binary")
+REDEMPTIONS = (
+    StructType()
+    .add("redemption_id", "long")
+    .add("order_id", "string")
+    .add("customer_id", "string")
+    .add("coupon_cents", "long")
+    .add("redeemed_at", "timestamp_ntz")
+)
+MARGINS = (
+    StructType()
+    .add("entry_id", "long")
+    .add("order_id", "string")
+    .add("margin_cents", "long")
+    .add("booked_at", "timestamp_ntz")
+)

@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from liftlab.sources.store import StoredTable
+from liftlab.sources.store import StoredTable, listed_once
 
 
 class StreamingJob(ABC):
@@ -51,7 +51,7 @@ class BatchwiseJob(StreamingJob):
         """Bring the job's tables to ``version``."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.process)
+        return stream.writeStream.foreachBatch(listed_once()(self.process))
 
     def pinned(self, name: str, rows: DataFrame, key: str) -> StoredTable:
         """A static table as it was on the job's first run, which the stored sums depend on."""

@@ -7,34 +7,47 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from liftlab.sources.store import StoredTable
-
-_FILES_PER_BATCH = 4
+# The most that one batch reads, and so the most that a failure makes a job do again.
+BATCH_BYTES = 64 << 30
 
 # By default Spark passes over files that are a week older than the newest it has seen.
 EVERY_FILE = {"maxFileAge": "36500d"}
 
+_ROWS_PER_FILE = 1_000_000
+_MIN_FILES, _MAX_BATCH_SHARE = 12, 0.45
+
 
-def follow(spark: SparkSession, path: str, schema: StructType, **options: str | int) -> DataFrame:
-    """The rows of all Parquet files that are in the folder ``path`` or arrive there."""
-    return spark.readStream.schema(schema).options(**EVERY_FILE, **options).parquet(path)
+def follow(
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The rows of all Parquet files that are in the folder ``path`` or arrive there.
+
+    A batch takes whole files, oldest first, up to ``batch_bytes`` and one at least.
+    """
+    reader = spark.readStream.schema(schema).options(**EVERY_FILE, maxBytesPerTrigger=batch_bytes)
+    return reader.parquet(path)
 
 
 def replay(
-    spark: SparkSession, path: str, schema: StructType, staging: str, batches: int = 3
+    spark: SparkSession, path: str, schema: StructType, staging: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The Parquet table at ``path`` as a stream of about ``batches`` batches, oldest files first.
+    """The Parquet file or folder at ``path`` as a stream of several batches, however it is filed.
 
-    A batch takes whole files. A table with too few is copied once, row for row, into smaller
-    files under ``staging``; any other is read in place.
+    Each call first cuts the files that are new since the last one into small files under
+    ``staging``, exactly once. A batch then takes under half of those, and ``batch_bytes`` at most.
+    To read a folder of evenly sized files in place, use ``follow``.
     """
-    table = spark.read.schema(schema).parquet(path)
-    copy = StoredTable(spark, staging)
-    if len(table.inputFiles()) < batches and not copy.exists():
-        rows_per_file = math.ceil(table.count() / (batches * _FILES_PER_BATCH))
-        copy.replace(table, maxRecordsPerFile=rows_per_file)
-    if copy.exists():
-        table = copy.read()
-        path = copy.folders()[0]
-    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
-    return follow(spark, path, schema, maxFilesPerTrigger=files_per_batch)
+    rows = spark.read.schema(schema).parquet(path).count()
+    # A stream refuses the path of a single file, but takes a pattern that matches only that path.
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    (
+        follow(spark, f"{parent}{slash}{{{name}}}", schema, batch_bytes)
+        .writeStream.option("maxRecordsPerFile", min(math.ceil(rows / _MIN_FILES), _ROWS_PER_FILE))
+        .option("checkpointLocation", f"{staging}/checkpoint")
+        .trigger(availableNow=True)
+        .start(f"{staging}/files", "parquet")
+        .awaitTermination()
+    )
+    staged = spark.read.format("binaryFile").load(f"{staging}/files")
+    share = staged.selectExpr(f"ceil({_MAX_BATCH_SHARE}D * sum(length))").first()[0] or 1
+    return follow(spark, f"{staging}/files", schema, min(batch_bytes, share))

@@ -183,8 +183,26 @@ def odd_marketplace(seed: int = 7) -> dict[str, list[tuple]]:
         for _ in range(4)
     ]
     archives[2] = archives[2][:-20]
+
+    def logged(order_row):
+        return sometimes([None, "unknown", feed[0][0]], order_row[0])
+
+    def cents(most):
+        return sometimes([None, 0, -500], rng.randrange(1, most))
+
+    redemptions = [
+        (2**33 - n, logged(row), sometimes([None, "c9"], row[1]), cents(1500), order()[-1])
+        for n, row in enumerate(rng.choices(feed, k=700))
+    ]
+    runs = [None, datetime(2024, 3, 1), datetime(2024, 4, 1)]
+    margins = [
+        (n, logged(row), cents(2000), rng.choice(runs))
+        for n, row in enumerate(rng.choices(feed, k=1500))
+    ]
     return {
         "order_feed": feed,
+        "coupon_redemptions": redemptions,
+        "order_margins": margins,
         "ab_test_ref": arms,
         "consumer": consumers + consumers[:5],
         "restaurant": restaurants + restaurants[:2],

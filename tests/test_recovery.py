@@ -4,25 +4,28 @@ from __future__ import annotations
 
 import gzip
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from liftlab.jobs.ingest import ingest_order_lines
+from liftlab.jobs.backfill import FeedChangedError, backfill_orders
+from liftlab.jobs.ingest import ingest_order_lines, order_quarantine
 from liftlab.jobs.lifecycle_table import LifecycleTable
 from liftlab.jobs.order_table import OrderTable
 from liftlab.operators.lifecycle import lifecycle_segments
 from liftlab.plans import loads
 from liftlab.plans.catalog import QUERIES
 from liftlab.plans.marketplace import Marketplace
-from liftlab.schemas import ORDER, ORDER_FEED
+from liftlab.schemas import FILE_LINES, ORDER, ORDER_FEED
 from liftlab.sources.store import StoredTable
 from liftlab.sources.text_files import follow_lines, read_lines
 from liftlab.streaming.churn_alerts import ChurnAlertStream
 from liftlab.streaming.ingest import OrderIngestStream
 from liftlab.streaming.orders import LifecycleStream
+from liftlab.streaming.replay import replay
 from liftlab.streaming.verdicts import LiftVerdictStream
 from tests import made_up
-from tests.support import assert_same_rows, frame, stated
+from tests.support import arrow_table, assert_same_rows, frame, stated
 
 
 class Stopped(Exception):
@@ -58,6 +61,7 @@ def stop_before_each_write(monkeypatch):
         "stream_arm_daily_totals",
         "stream_lift_verdict",
         "stream_churn_alerts",
+        "stream_coupon_spend",
     ],
 )
 def test_a_job_that_keeps_stopping_still_gets_there(
@@ -85,6 +89,58 @@ def test_merging_a_delivery_again_file_by_file_changes_nothing(spark, odd_tables
     assert_same_rows(orders.read().select(*ORDER.names), merged)
     assert_same_rows(labels.read(), lifecycle_segments(orders.read()))
     assert labels.differences(versions).isEmpty()
+    nothing = labels.differences(labels.refresh())
+    assert nothing.isEmpty() and nothing.dtypes == labels.differences(versions).dtypes
+
+
+@pytest.mark.parametrize("files", [1, 2, 3])
+def test_a_replay_picks_up_the_files_that_came_while_it_was_stopped(spark, tmp_path, files):
+    rows, batches = [("lines", number, "x") for number in range(900)], []
+    (tmp_path / "table").mkdir()
+
+    def add_file(name, some):
+        pq.write_table(arrow_table(some, FILE_LINES), tmp_path / f"table/{name}.parquet")
+
+    def catch_up():
+        stream = replay(spark, f"{tmp_path}/table", FILE_LINES, f"{tmp_path}/staging")
+        sink = stream.writeStream.foreachBatch(lambda batch, _: batches.append(batch.collect()))
+        sink.option("checkpointLocation", f"{tmp_path}/checkpoint")
+        sink.trigger(availableNow=True).start().awaitTermination()
+
+    for number in range(files):
+        add_file(number, rows[number:600:files])
+    catch_up()
+    assert len(batches) >= 3
+    add_file("late", rows[600:])
+    catch_up()
+    assert sorted(tuple(row) for batch in batches for row in batch) == rows
+
+
+def test_a_stream_query_counts_a_file_that_came_between_two_runs(spark, odd_tables, tmp_path):
+    feed, folder = made_up.odd_marketplace()["order_feed"], tmp_path / "order_feed.parquet"
+    folder.mkdir()
+    for name, rows in (("first", feed[:900]), ("late", feed[900:])):
+        pq.write_table(arrow_table(rows, ORDER_FEED), folder / f"{name}.parquet")
+        result = QUERIES["stream_latest_orders"](spark, str(tmp_path), output=f"{tmp_path}/job")
+    assert_same_rows(result, stated("stream_latest_orders", odd_tables))
+
+
+def test_a_resumed_backfill_merges_the_rows_that_came_meanwhile(spark, odd_tables, tmp_path):
+    feed, folder = Marketplace(spark, odd_tables).feed, str(tmp_path)
+    backfill_orders(feed.filter("received_at < '2024-04-10'"), folder, max_batches=1)
+    assert_same_rows(backfill_orders(feed, folder), stated("resumable_order_load", odd_tables))
+    orders = OrderTable(spark, f"{folder}/orders").read().select(*ORDER.names)
+    assert_same_rows(orders, stated("latest_orders", odd_tables))
+    with pytest.raises(FeedChangedError, match="2024-02 from"):
+        backfill_orders(feed.union(feed.filter("month(received_at) = 2")), folder)
+
+
+def test_the_quarantine_keeps_the_rejected_lines_of_every_delivery_once(spark, tmp_path):
+    for texts in (["bad", "bad"], ["worse", "{}"], ["worse", "{}"]):
+        lines = frame(spark, [("order.json", 1, text) for text in texts], FILE_LINES)
+        ingest_order_lines(lines, str(tmp_path))
+    kept = order_quarantine(spark, str(tmp_path)).read().select("raw_line")
+    assert_same_rows(kept, [("bad",), ("bad",), ("worse",)])
 
 
 def test_every_line_of_a_delivery_is_accepted_quarantined_or_blank(spark, odd_tables, tmp_path):

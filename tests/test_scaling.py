@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 
+from liftlab.operators.audits import enrichment_join_audit, order_version_audit
+from liftlab.operators.coupons import audit_redemptions
 from liftlab.operators.enrichment import enrich_orders
 from liftlab.operators.joins import broadcast_if_small, screen_by_keys
 from liftlab.operators.lifecycle import lifecycle_segments
@@ -15,7 +18,7 @@ from liftlab.operators.running import OrderedGroups
 from liftlab.operators.sketches import rolling_active_customers
 from liftlab.operators.units import clean_arms
 from liftlab.plans.catalog import QUERIES
-from liftlab.session import shared_folder
+from liftlab.session import shared_folder, widen
 
 
 def final_plan(rows):
@@ -88,6 +91,33 @@ def test_a_hot_customer_and_a_hot_merchant_are_split_in_enrichment(skewed):
     assert final_plan(enriched).count("skew=true") == 2
 
 
+def test_a_hot_merchant_is_split_in_the_join_audit(skewed):
+    sides = skewed.assignments, skewed.restaurants, skewed.assignments
+    assert final_plan(enrichment_join_audit(skewed.orders, *sides)).count("skew=true") == 1
+
+
+def test_a_much_repeated_order_is_split_in_the_version_audit(skewed):
+    feed = skewed.orders.withColumn("order_id", skewed.orders.customer_id)
+    assert final_plan(order_version_audit(feed)).count("skew=true") == 1
+
+
+def test_a_much_retried_order_is_split_in_the_coupon_audit(skewed):
+    log = skewed.orders.selectExpr(
+        "xxhash64(order_id) AS redemption_id",
+        "if(merchant_id = '0', md5('1'), order_id) AS order_id",
+        "customer_id",
+        "500 AS coupon_cents",
+    )
+    audited = audit_redemptions(log, skewed.orders, skewed.assignments, date(2024, 1, 1))
+    assert final_plan(audited).count("skew=true") == 2
+
+
+def test_only_a_narrow_scan_is_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    wide, narrow = (spark.range(500, numPartitions=parts) for parts in (500, 1))
+    assert widen(wide) is wide and widen(narrow).rdd.getNumPartitions() == 8
+
+
 def test_a_hot_customer_is_reduced_to_days_before_orders_meet_arms(skewed):
     plan = final_plan(rolling_active_customers(skewed.orders, clean_arms(skewed.assignments)))
     assert re.search(r"Join .*HashAggregate\(keys=\[customer_id#\d+, \w+#\d+\]", plan, re.DOTALL)
