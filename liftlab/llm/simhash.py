@@ -89,8 +89,11 @@ def group_fingerprints(
         raise ValueError("The distance must be from 0 to 63 bits.")
     fingerprints = checkpointed(fingerprints)
     distinct = fingerprints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    links = _table_matches(distinct, max_distance, block_size).mapInArrow(
-        partial(_verified_links, max_distance=max_distance), "node long, parent long"
+    links = (
+        _table_matches(distinct, max_distance, block_size)
+        # Which links a task passes on depends on their order, and a retry must pass on the same.
+        .sortWithinPartitions("left", "right")
+        .mapInArrow(partial(_verified_links, max_distance=max_distance), "node long, parent long")
     )
     members = lookup(fingerprints, distinct, ["fingerprint"])
     roots = connected_components(links.union(_shared_id_links(members)))
