@@ -133,6 +133,11 @@ def chat_digests(conversations: DataFrame, tokenizer_folder: str | None = None)
     return read_back(format_conversations(turns, tokenizer_file=model))
 
 
+def chat_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each formatted conversation's turns and of the text under its loss mask."""
+    return chat_digests(table(spark, folder, "conversations"))
+
+
 def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """The quality classifier, with a third of the labels held out so that it can be judged."""
     return QualityModel.fit(docs, labels.filter(~_held_out(1, 3)))

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from liftlab.llm import queries
+from liftlab.llm import __main__ as command_line
 from liftlab.llm.chat import format_conversations, read_back, text_parts
 from liftlab.llm.chat_parts import PARTS, ChatTemplate, Flattener, parse_turns
 from tests.llm.texts import prose, stored
@@ -88,7 +88,9 @@ def test_odd_turns_and_conversations_that_span_rows(spark):
     assert read_back(format_conversations(turns.limit(0))).isEmpty()
 
 
-def test_stored_conversations_make_the_round_trip(spark, sample_tables):
+def test_stored_conversations_make_the_round_trip(spark, sample_tables, monkeypatch, tmp_path):
     rows = [tuple(row.values()) for row in stored(sample_tables, "conversations")]
-    report = queries.chat_digests(queries.table(spark, sample_tables, "conversations"))
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["chat_round_trip", "--data", sample_tables, "--export", f"{tmp_path}/out"])
+    report = spark.read.parquet(f"{tmp_path}/out")
     assert_same_rows(report.select(*DIGESTS), list(digests(rows)))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
 import random
 
+import duckdb
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -12,9 +12,10 @@ from hypothesis import strategies as st
 
 from liftlab.llm import queries
 from liftlab.llm.fm_index import FMIndex, WaveletTree
+from liftlab.llm.statements import REPEATED_PASSAGES
 from liftlab.llm.substring_dedup import remove_repeated_passages
 from tests.llm.brute_force import kept_words, words_of
-from tests.llm.texts import assert_extras_survive, documents, odd_rows, prose, stored_texts
+from tests.llm.texts import assert_extras_survive, documents, odd_rows, prose
 from tests.support import assert_same_rows
 
 PASSAGES = st.lists(
@@ -73,9 +74,8 @@ def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
 
 
-def test_the_report_digests_the_kept_words(spark, sample_tables):
-    rows, expected = list(stored_texts(sample_tables).items()), []
-    for (doc_id, text), kept in zip(rows, kept_words(rows)):
-        digest, count = hashlib.sha256(" ".join(kept).encode()).hexdigest(), len(words_of(text))
-        expected.append((doc_id, count, count - len(kept), digest))
-    assert_same_rows(queries.substring_dedup(spark, sample_tables).drop("n_intervals"), expected)
+def test_the_report_equals_its_plain_statement(spark, sample_tables):
+    connection = duckdb.connect()
+    connection.execute(f"CREATE VIEW documents AS FROM '{sample_tables}/documents.parquet'")
+    expected = connection.sql(REPEATED_PASSAGES).to_arrow_table()
+    assert_same_rows(queries.substring_dedup(spark, sample_tables), expected)
