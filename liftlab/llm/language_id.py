@@ -24,7 +24,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
 _CODE_BITS = 21
-_CHUNK_BYTES, _ROW_BYTES, _GRAMS_AT_ONCE = 1 << 19, 2048, 512
+_CHUNK_BYTES, _TEXTS_AT_ONCE, _GRAMS_AT_ONCE = 1 << 19, 128, 256
 
 
 @dataclass(frozen=True)
@@ -84,8 +84,7 @@ class ProfileEncoder:
         """One task's share of each language's prototype."""
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            sizes = pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES
-            for chunk in slices_by_cost(sizes, _CHUNK_BYTES):
+            for chunk in _chunks(batch["text"]):
                 languages = batch["lang"][chunk].dictionary_encode()
                 names = languages.dictionary.to_pylist()
                 members = np.arange(len(names))[:, None] == languages.indices.to_numpy()
@@ -144,8 +143,7 @@ class LanguageModel:
 
     def _nearest(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        sizes = pc.binary_length(texts).to_numpy() + _ROW_BYTES
-        for chunk in slices_by_cost(sizes, 2 * _CHUNK_BYTES) if self.languages else ():
+        for chunk in _chunks(texts) if self.languages else ():
             profiles = self.encoder.bundle(*self.encoder.gram_weights(texts[chunk]))
             cosines = _unit(profiles) @ self.prototypes.T
             nearest = np.array(self.languages, object)[cosines.argmax(axis=1)]
@@ -154,5 +152,11 @@ class LanguageModel:
         return names, scores
 
 
+def _chunks(texts: pa.Array) -> Iterator[slice]:
+    """So few texts at a time that their table of n-gram weights is small in any script."""
+    sizes = pc.binary_length(texts).to_numpy() + _CHUNK_BYTES // _TEXTS_AT_ONCE
+    return slices_by_cost(sizes, _CHUNK_BYTES)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
