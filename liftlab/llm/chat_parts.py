@@ -13,6 +13,7 @@ PARTS = (
     "array<struct<type string, text string, uri string, width int, height int, seconds double, "
     "pages int>>"
 )
+PART_TYPES = ("text", "image", "audio", "document")
 TURN_START, TURN_BODY, TURN_END = "<|turn|>", "<|body|>", "<|end|>"
 
 _ESCAPE = re.compile(r"&#(\d+);")
@@ -81,8 +82,9 @@ class Flattener:
             if kind == "text":
                 # Escaped one by one, neighbouring texts could spell a control string together.
                 run = [{"text": "".join(part.get("text") or "" for part in run)}]
+            visit = getattr(self, f"visit_{kind}") if kind in PART_TYPES else self.visit_unknown
             for part in run:
-                self._VISITS.get(kind, Flattener.visit_unknown)(self, part)
+                visit(part)
         self._write(TURN_END, 1)
 
     def visit_text(self, part: Mapping) -> None:
@@ -106,13 +108,6 @@ class Flattener:
     def visit_unknown(self, part: Mapping) -> None:
         self._attach("attachment", part, 0)
 
-    _VISITS = {
-        "text": visit_text,
-        "image": visit_image,
-        "audio": visit_audio,
-        "document": visit_document,
-    }
-
     def _attach(self, kind: str, part: Mapping, tokens: float) -> None:
         tokens = math.ceil(tokens) or self.template.default_tokens
         span = self._write(f"<|{kind}_{len(self.attachments) + 1}|>", tokens)
