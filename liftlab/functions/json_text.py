@@ -15,6 +15,8 @@ _OPEN, _CLOSE = secrets.token_hex(6), secrets.token_hex(6)
 
 # A JSON string; the group holds everything after its opening quote.
 _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_FRACTION = r"-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?"
+_PRINTED_DOUBLE = r'^"?-?(?:\d+\.\d|Infinity)'
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -42,6 +44,22 @@ def parse_document(text: str, data_type: str) -> Column:
     return F.expr(_document(text, data_type))
 
 
+def parse_object(text: str, fields: str, verbatim: Sequence[str]) -> Column:
+    """Parse text that is exactly one well-formed JSON object into ``fields``; otherwise null.
+
+    A fraction in a text field passes through a double and comes out with other digits. If one of
+    the ``verbatim`` fields looks like that, the object is read again with such numbers quoted.
+    """
+    key = rf'"(?:{"|".join(verbatim)})"\s*:\s*'
+    quoted = rf"""regexp_replace({text}, r'({key})({_FRACTION})(?=\s*[,}}])', '$1"$2"')"""
+    through_double = " OR ".join(
+        rf"octet_length(first.{name}) < 30 AND first.{name} RLIKE r'{_PRINTED_DOUBLE}'"
+        for name in verbatim
+    )
+    once, again = (_document(source, f"struct<{fields}>") for source in (text, quoted))
+    return F.expr(_let("first", once, f"if({through_double}, {again}, first)"))
+
+
 def parse_object_array(text: str, fields: str) -> Column:
     """Parse a JSON array into structs of ``fields``; elements that are no objects become null.
 
@@ -57,16 +75,6 @@ def parse_object_array(text: str, fields: str) -> Column:
     return F.expr(f"coalesce({_document(text, f'array<{element_type}>')}, {one_by_one})")
 
 
-def quote_fractions(text: str, names: Sequence[str]) -> str:
-    """SQL for JSON text in which fractions and powers under the given ``names`` are strings.
-
-    Read as text, such numbers would pass through a double and come out with other digits.
-    """
-    key = rf'"(?:{"|".join(names)})"\s*:\s*'
-    fraction = r"-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?"
-    return rf"""regexp_replace({text}, r'({key})({fraction})(?=\s*[,}}])', '$1"$2"')"""
-
-
 def field_types(text: str) -> Column:
     """The ``field_name`` and ``json_type`` of each top-level field of one JSON object.
 

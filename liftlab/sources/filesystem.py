@@ -44,6 +44,11 @@ def file_uris(spark: SparkSession, pattern: str) -> list[str]:
     return _as_texts(spark, files._jdf.inputFiles())
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _open(spark, path)
+    return filesystem.isFile(location)
+
+
 def scheme_of(spark: SparkSession, path: str) -> str:
     """The kind of file system that holds a path, such as ``file`` or ``s3a``."""
     return _open(spark, path)[0].getUri().getScheme()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from liftlab.functions.json_text import field_types, parse_document, quote_fractions
+from liftlab.functions.json_text import field_types, parse_object
 from liftlab.schemas import ORDER, text_schema
 from liftlab.session import materialize
 
@@ -28,9 +28,9 @@ def classify_order_lines(lines: DataFrame) -> DataFrame:
     """
     # The amount is read with its JSON type, since a quoted number must not pass for one.
     fields = ", ".join(f"{n}: {'variant' if n == _AMOUNT else 'string'}" for n in ORDER.names)
-    verbatim = quote_fractions("raw_line", [name for name in ORDER.names if name != _AMOUNT])
+    texts = [name for name in ORDER.names if name != _AMOUNT]
     judged = (
-        lines.withColumn("parsed", parse_document(verbatim, f"struct<{fields}>"))
+        lines.withColumn("parsed", parse_object("raw_line", fields, verbatim=texts))
         .selectExpr(
             "*",
             r"raw_line RLIKE r'^\s*\z' AS is_blank",

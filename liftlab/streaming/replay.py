@@ -7,6 +7,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from liftlab.sources.filesystem import is_file
+
 # The most that one batch reads, and so the most that a failure makes a job do again.
 BATCH_BYTES = 64 << 30
 
@@ -38,10 +40,12 @@ def replay(
     To read a folder of evenly sized files in place, use ``follow``.
     """
     rows = spark.read.schema(schema).parquet(path).count()
-    # A stream refuses the path of a single file, but takes a pattern that matches only that path.
-    parent, slash, name = path.rstrip("/").rpartition("/")
+    if is_file(spark, path):
+        # A stream refuses the path of a single file, but takes a pattern that matches only that.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
     (
-        follow(spark, f"{parent}{slash}{{{name}}}", schema, batch_bytes)
+        follow(spark, path, schema, batch_bytes)
         .writeStream.option("maxRecordsPerFile", min(math.ceil(rows / _MIN_FILES), _ROWS_PER_FILE))
         .option("checkpointLocation", f"{staging}/checkpoint")
         .trigger(availableNow=True)

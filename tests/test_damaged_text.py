@@ -87,7 +87,7 @@ def test_order_lines(spark):
 
 
 def test_numbers_in_text_fields_keep_their_digits(spark):
-    numbers = ["1e2", "12345678901234567890.5", "-0.10", "123456789012345678901234567890"]
+    numbers = ["1e2", "12345678901234567890.5", "-0.10", "1e999", "1234567890" * 3]
     lines = [(digits, 1, f'{{"order_id" : {digits} }}') for digits in [*numbers, "01.5", "1."]]
     classified = classify_order_lines(frame(spark, lines, FILE_LINES)).filter("status = 'accepted'")
     assert_same_rows(classified.select("file_name", "order_id"), list(zip(numbers, numbers)))

@@ -96,10 +96,11 @@ def test_merging_a_delivery_again_file_by_file_changes_nothing(spark, odd_tables
 @pytest.mark.parametrize("files", [1, 2, 3])
 def test_a_replay_picks_up_the_files_that_came_while_it_was_stopped(spark, tmp_path, files):
     rows, batches = [("lines", number, "x") for number in range(900)], []
-    (tmp_path / "table").mkdir()
+    (partition := tmp_path / "table/file_name=lines").mkdir(parents=True)
 
     def add_file(name, some):
-        pq.write_table(arrow_table(some, FILE_LINES), tmp_path / f"table/{name}.parquet")
+        table = arrow_table(some, FILE_LINES).drop_columns("file_name")
+        pq.write_table(table, partition / f"{name}.parquet")
 
     def catch_up():
         stream = replay(spark, f"{tmp_path}/table", FILE_LINES, f"{tmp_path}/staging")
