@@ -18,7 +18,8 @@ class WaveletTree:
     """
 
     def __init__(self, symbols: np.ndarray) -> None:
-        depth = max(int(symbols.max()).bit_length(), 1)
+        self.absent = int(symbols.max()) + 1
+        depth = self.absent.bit_length()
         smaller = offsets(np.bincount(symbols, minlength=1 << depth))
         places = np.arange(len(symbols))
         self.levels = []
@@ -40,6 +41,7 @@ class WaveletTree:
 
     def sorted_places(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The number of smaller symbols, plus the equal ones that stand before each position."""
+        symbols = np.minimum(symbols, self.absent)
         for shift, blocks, moves in self.levels:
             child = symbols >> shift
             block = blocks[positions >> 5]

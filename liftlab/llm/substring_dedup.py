@@ -175,27 +175,20 @@ def _search(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
     distinct = shard["text"].dictionary_encode()
     which = distinct.indices.to_numpy()
     split = pc.ascii_split_whitespace(distinct.dictionary)
-    vocabulary = split.flatten().dictionary_encode()
-    symbols = vocabulary.indices.to_numpy().astype(np.int64) + 1
-    lengths = split.value_lengths().to_numpy()
-    _, owners = np.unique(shard["doc_id"].to_numpy(), return_inverse=True)
-    earliest = np.full(len(lengths), len(owners))
-    np.minimum.at(earliest, which, owners)
-    index = FMIndex(symbols, lengths, earliest)
+    words, lengths = split.flatten(), split.value_lengths().to_numpy()
+    symbols = words.dictionary_encode().indices.to_numpy().astype(np.int64) + 1
+    repeated = _matching_statistics(shard, symbols, lengths, which, window) >= window
 
-    streamed = symbols[ranges(offsets(lengths)[which], lengths := lengths[which])]
-    statistics = index.matching_statistics(streamed, lengths, owners)
-    rows = np.repeat(np.arange(len(shard)), lengths - window + 1)
-    places = ranges(0, lengths - window + 1)
-    at = offsets(lengths)[rows] + places
+    windows = lengths[which] - window + 1
+    rows, places = np.repeat(np.arange(len(shard)), windows), ranges(0, windows)
     starts = shard["start"].to_numpy()[rows] + places
-    repeated = statistics[at] >= window
-
     first, last = runs(rows, repeated)
     first, last = first[repeated[first]], last[repeated[first]]
+
     undecided = np.flatnonzero(~repeated & (shard["salts"].to_numpy()[rows] > 1))
-    spelled = [vocabulary.dictionary.take(streamed[at[undecided] + i] - 1) for i in range(window)]
-    texts = pc.binary_join_element_wise(*spelled, pa.scalar(" ", vocabulary.dictionary.type))
+    at = offsets(lengths)[which[rows[undecided]]] + places[undecided]
+    spelled = (words.take(at + step) for step in range(window))
+    texts = pc.binary_join_element_wise(*spelled, pa.scalar(" ", words.type))
     texts = pa.concat_arrays([pa.nulls(len(first), texts.type), texts])
     first, last = np.concatenate([first, undecided]), np.concatenate([last, undecided])
     doc_id, digest, salts = shard.select(["doc_id", "digest", "salts"]).take(rows[first]).columns
@@ -205,6 +198,40 @@ def _search(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
     )
 
 
+def _matching_statistics(
+    shard: pa.RecordBatch, symbols: np.ndarray, lengths: np.ndarray, which: np.ndarray, window: int
+) -> np.ndarray:
+    """The statistic at each window of each row; ``which`` names each row's distinct passage.
+
+    A shard key's first document can repeat nothing, and its last is repeated by none. So the one
+    is not streamed and the other not indexed. A passage's later holders are streamed as one.
+    """
+    _, owners = np.unique(shard["doc_id"].to_numpy(), return_inverse=True)
+    first, last = runs(shard["shard"].to_numpy())
+    least, most = (
+        np.repeat(extreme.reduceat(owners, first), last - first + 1)
+        for extreme in (np.minimum, np.maximum)
+    )
+    earliest = np.full(len(lengths), len(owners))
+    np.minimum.at(earliest, which, owners)
+    is_later, is_streamed = owners > earliest[which], owners > least
+
+    def passages(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return symbols[ranges(offsets(lengths)[some], lengths[some])], lengths[some]
+
+    windows = lengths[which] - window + 1
+    statistics = np.zeros(windows.sum(), np.int64)
+    if is_streamed.any():
+        indexed = np.unique(which[is_later | (owners < most)])
+        index = FMIndex(*passages(indexed), earliest[indexed])
+        searches, search = np.unique((2 * which + is_later)[is_streamed], return_inverse=True)
+        sought, as_later = np.divmod(searches, 2)
+        found = index.matching_statistics(*passages(sought), earliest[sought] + as_later)
+        spans = ranges(offsets(lengths[sought])[search], windows[is_streamed])
+        statistics[np.repeat(is_streamed, windows)] = found[spans]
+    return statistics
+
+
 def _cut(texts: pa.Array, intervals: pa.Array) -> list:
     words = Words.of(texts)
     owners, starts, ends = list_fields(intervals)
