@@ -71,23 +71,25 @@ def remove_repeated_passages(
 
 def _shared_passages(docs: DataFrame, window: int, copies_per_shard: int) -> DataFrame:
     """The stretches of text whose anchors recur, each with its ``home`` and number of ``salts``."""
-    texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
+    # Rows whose hashes collide merely learn each other's routes.
+    row = F.xxhash64("doc_id", "text").alias("row")
+    texts = docs.select(F.col("doc_id").cast("long"), "text", row).dropna()
     anchors = with_computed(
         texts, "anchors array<struct<anchor long, block long>>", partial(_anchors, window=window)
-    ).select("doc_id", F.inline("anchors"))
+    ).select("row", F.inline("anchors"))
     routes = (
         anchors.groupBy("anchor")
-        .agg(F.min(F.xxhash64("doc_id", "block")).alias("home"), F.count("*").alias("copies"))
+        .agg(F.min(F.xxhash64("row", "block")).alias("home"), F.count("*").alias("copies"))
         .filter("copies > 1")
         .select("anchor", "home", F.ceil(F.col("copies") / copies_per_shard).alias("salts"))
     )
     by_document = checkpointed(
         lookup(anchors, routes.hint("merge"), ["anchor"], "inner")
-        .groupBy("doc_id")
+        .groupBy("row")
         .agg(F.collect_set(F.struct("anchor", "home", "salts")).alias("routes"))
     )
     return with_computed(
-        texts.join(by_document, "doc_id").withColumn("digest", F.xxhash64("text")),
+        texts.join(by_document, "row").withColumn("digest", F.xxhash64("text")),
         "passages array<struct<start long, home long, salts long, text string>>",
         partial(_passages, window=window),
         "routes",
@@ -96,7 +98,7 @@ def _shared_passages(docs: DataFrame, window: int, copies_per_shard: int) -> Dat
 
 def _repeated_intervals(passages: DataFrame, window: int, copies_per_shard: int) -> DataFrame:
     """Search the shards, and again those windows that salting kept from some of their copies."""
-    salt = F.pmod(F.hash("doc_id", F.expr(f"start div {_BLOCK_WORDS}")), "salts")
+    salt = F.pmod(F.hash("doc_id", "digest", F.expr(f"start div {_BLOCK_WORDS}")), "salts")
     found = []
     while not found or not passages.isEmpty():
         matches = checkpointed(
