@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from liftlab.llm.frames import checkpointed
 from liftlab.operators.joins import lookup
+from liftlab.session import scratch_path
 
 
 def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -32,7 +33,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = checkpointed(links.distinct())
     while not _are_stars(links):
-        links = checkpointed(_small_star(_large_star(links)).distinct())
+        # A checkpoint would keep Spark's size estimate, whose digits each pass multiplies by four.
+        path = scratch_path(links.sparkSession, "links")
+        _small_star(_large_star(links)).distinct().write.parquet(path)
+        links = links.sparkSession.read.schema(links.schema).parquet(path)
     return links
 
 

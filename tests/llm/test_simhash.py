@@ -35,9 +35,9 @@ def test_every_link_is_found_and_no_other(spark, distance, block_size):
 
 
 def test_long_chains_collapse_to_their_least_ids(spark):
-    shuffled = random.Random(2).sample(range(100, 200), 100)
-    links = [sorted(link)[::-1] for ids in (shuffled, range(20)) for link in zip(ids, ids[1:])]
-    roots = least_reachable([*shuffled, *range(20)], links)
+    shuffled = random.Random(2).sample(range(5000, 5100), 100)
+    links = [sorted(link)[::-1] for ids in (shuffled, range(4000)) for link in zip(ids, ids[1:])]
+    roots = least_reachable([*shuffled, *range(4000)], links)
     expected = sorted((node, root) for node, root in roots.items() if node != root)
     assert list(zip(*stars(*np.array(links).T))) == expected
     assert_same_rows(connected_components(frame(spark, links, "node long, parent long")), expected)
