@@ -25,6 +25,7 @@ from liftlab.llm.components import connected_components, stars
 from liftlab.llm.frames import attach, checkpointed, unused_name, with_computed
 from liftlab.llm.words import utf8
 from liftlab.operators.joins import lookup
+from liftlab.session import spread
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -136,7 +137,9 @@ def _table_keys(max_distance: int) -> Column:
 
 def _table_matches(distinct: DataFrame, max_distance: int, block_size: int) -> DataFrame:
     """Blocks ``left`` and ``right`` of fingerprints that share a key of a segment's table."""
-    entries = distinct.withColumn("key", F.explode(_table_keys(max_distance)))
+    keys = F.explode(_table_keys(max_distance))
+    # Spark sizes tasks by their input, and would leave too few to enumerate the balls.
+    entries = spread(distinct, F.col("first_id")).withColumn("key", keys)
     crowded = (
         entries.groupBy("key")
         .count()
