@@ -66,7 +66,7 @@ def drop_near_duplicates(
     Rows without an id belong to no group; one is kept for each of their texts.
     """
     groups = near_duplicate_groups(docs, shingle, max_distance)
-    later = groups.filter("doc_id != component_id").select("doc_id")
+    later = groups.filter("doc_id != component_id").select("doc_id").distinct()
     place = unused_name(docs)
     unnamed_text = F.when(F.col("doc_id").isNull(), F.col("text"))
     same_document = Window.partitionBy("doc_id", unnamed_text).orderBy("text")
