@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from liftlab.llm.arrays import offsets, ranges, runs, slices_by_cost
 from liftlab.llm.frames import CHUNK_BYTES, attach, checkpointed, row_key, whole_text, with_computed
 from liftlab.llm.words import ALPHANUMERIC, Words, gram_hashes
+from liftlab.operators.joins import broadcast_if_small
 
 _MATCH, _PENALTY = 2, 1
 _ALIGNMENTS = (
@@ -110,7 +111,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs`` in which ``find_copies`` finds nothing."""
     copies = find_copies(docs, items, criteria).select("doc_id", "digest")
-    return attach(docs, copies, row_key(), "anti")
+    return attach(docs, broadcast_if_small(copies), row_key(), "anti")
 
 
 def local_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
