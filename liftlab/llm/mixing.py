@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from liftlab.llm.frames import attach, checkpointed, unused_name, whole_text
 from liftlab.llm.words import WORD
+from liftlab.operators.joins import broadcast_if_small
 from liftlab.operators.running import OrderedGroups, Span, Total
 
 WEIGHT_CYCLE = (3, 1, 2)
@@ -50,13 +51,11 @@ def plan_mix(
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("The budget cannot be negative, and one epoch is the least.")
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
-    sized = checkpointed(
-        docs.select("doc_id", "source", F.xxhash64("text").alias("digest"), size.alias("size"))
-        .distinct()
-    )
+    sizes = docs.select("doc_id", "source", F.xxhash64("text").alias("digest"), size.alias("size"))
+    sized = checkpointed(sizes.distinct())
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = checkpointed(_targets(_weighted(sources, weights), budget_share, max_epochs))
-    queued = attach(sized, targets, {"source": F.col("source")})
+    queued = attach(sized, broadcast_if_small(targets), {"source": F.col("source")})
     draws = _serve(queued, max_epochs, seed).groupBy(*_ROW_KEY)
     drawn = draws.agg(F.sort_array(F.collect_list("position")).alias("positions"))
     positions = F.coalesce("positions", F.array().cast("array<long>"))
@@ -72,16 +71,11 @@ def plan_mix(
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mix itself: one row of ``docs`` for each ``position`` that ``plan_mix`` gave it."""
-    key = {"doc_id": F.col("doc_id"), "source": F.col("source"), "digest": F.xxhash64("text")}
-    planned = attach(docs, plan.select(*_ROW_KEY, F.col("positions").alias("position")), key)
-    first = unused_name(docs) + "first"
-    return (
-        planned.filter(F.size("position") > 0)
-        .withColumn(first, F.col("position")[0])
-        .dropDuplicates([first])
-        .drop(first)
-        .withColumn("position", F.explode("position"))
-    )
+    # Within a struct, null equals null. So one shuffle serves to drop repeated rows and to join.
+    row = unused_name(docs)
+    keyed = docs.withColumn(row, F.struct("doc_id", "source", F.xxhash64("text").alias("digest")))
+    draws = plan.select(F.struct(*_ROW_KEY).alias(row), F.explode("positions").alias("position"))
+    return keyed.drop("position").dropDuplicates([row]).join(draws, row).drop(row)
 
 
 def _weighted(sources: DataFrame, weights: DataFrame | Sequence[float]) -> DataFrame:
