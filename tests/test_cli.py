@@ -34,6 +34,13 @@ def test_a_query_takes_parameters_and_exports_its_result(spark, run, odd_tables,
     assert {row.favourite_no for row in spark.read.parquet(f"{tmp_path}/out").collect()} == {1}
 
 
+def test_curves_take_their_metric_and_caps(spark, run, odd_tables, tmp_path):
+    options = ["--set", "metric=aov", "--set", 'caps={"active": 60}', "--export", tmp_path / "out"]
+    run("query", "gmv_distribution_comparison", "--data", odd_tables, *options)
+    curves = spark.read.parquet(f"{tmp_path}/out").collect()
+    assert len(curves) == 400 and {row.customer_categorization for row in curves} == {"active"}
+
+
 @pytest.mark.parametrize("assignment", ["colour=red", "as_of=tomorrow", "as_of=2024-04-23"])
 def test_bad_parameters_end_with_a_usage_message(run, odd_tables, assignment):
     with pytest.raises(SystemExit):
