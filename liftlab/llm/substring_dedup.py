@@ -32,7 +32,7 @@ from liftlab.llm.words import Words, gram_hashes
 from liftlab.operators.joins import lookup
 
 WINDOW_WORDS = 13
-COPIES_PER_SHARD = 256
+COPIES_PER_SHARD = 128
 
 _ANCHOR_WORDS = 5
 _BLOCK_WORDS = 256
@@ -77,11 +77,13 @@ def _shared_passages(docs: DataFrame, window: int, copies_per_shard: int) -> Dat
     anchors = with_computed(
         texts, "anchors array<struct<anchor long, block long>>", partial(_anchors, window=window)
     ).select("row", F.inline("anchors"))
+    # Rounded up to a power of two, the salts of neighbouring anchors mostly agree as well.
+    salts = f"shiftleft(1L, int(ceil(log2(ceil(copies / {copies_per_shard}))))) AS salts"
     routes = (
         anchors.groupBy("anchor")
         .agg(F.min(F.xxhash64("row", "block")).alias("home"), F.count("*").alias("copies"))
         .filter("copies > 1")
-        .select("anchor", "home", F.ceil(F.col("copies") / copies_per_shard).alias("salts"))
+        .selectExpr("anchor", "home", salts)
     )
     by_document = checkpointed(
         lookup(anchors, routes.hint("merge"), ["anchor"], "inner")
