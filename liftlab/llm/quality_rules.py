@@ -64,7 +64,8 @@ def judge_documents(
         f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
         " AS base_failed",
     )
-    peers = described.filter("NOT base_failed").selectExpr("explode(cohorts) AS cohort", "point")
+    fitted = described.filter("NOT base_failed")
+    peers = fitted.selectExpr("explode(cohorts) AS cohort", "point", "doc_id")
     estimates = RobustEstimates.fit(peers, len(_COORDINATES), min_cohort=min_cohort)
     placed = _with_narrowest_cohort(described, estimates, len(by) + 1)
     return estimates.distances(placed, "left").selectExpr(

@@ -4,6 +4,7 @@ The estimate is the mean and covariance of that share of a cohort's points whose
 least determinant, so outliers cannot pull it towards themselves. It is found by concentration
 steps (Rousseeuw and Van Driessen, 1999): keep the points nearest to the current estimate, and
 estimate again. Several starts take two steps each, and the best goes on until it settles.
+Every step covers all points.
 
 *Points* have a ``cohort`` and a ``point``, an array of doubles. The identity is added to every
 covariance, so scale each coordinate such that a difference of 1 does not matter. A cohort in which
@@ -30,6 +31,7 @@ MAX_STEPS = 30
 
 # Rings per unit of the squared distance's logarithm: while starts compete, and afterwards.
 _TRIAL_RINGS, _FINAL_RINGS = 6, 24
+_STARTING_POINTS = 200
 _SETTLED = 0.02
 
 
@@ -61,10 +63,12 @@ class RobustEstimates:
         """
         if not 0.5 <= support < 1:
             raise ValueError("The support is a share from one half to below 1.")
-        medians = checkpointed(_median_start(points, dimensions, min_cohort))
-        cohorts = medians.count()
-        drawn = _random_starts(points, dimensions, starts).join(medians, "cohort", "semi")
-        table = checkpointed(medians.unionByName(drawn))
+        sizes = checkpointed(points.groupBy("cohort").count().filter(F.col("count") >= min_cohort))
+        cohorts = sizes.count()
+        pool = checkpointed(_starting_points(points, _joinable(sizes, cohorts, 2)))
+        table = checkpointed(
+            _median_start(pool, dimensions).unionByName(_random_starts(pool, dimensions, starts))
+        )
         for _ in range(2):
             table = cls(table, dimensions, cohorts * starts)._step(points, support, _TRIAL_RINGS)
         table = _first_rows(table, ["cohort"], [F.round("log_determinant", 6), F.col("start")], 1)
@@ -77,9 +81,8 @@ class RobustEstimates:
         return cls(table, dimensions, cohorts)
 
     def joinable(self) -> DataFrame:
-        """The table, marked for broadcast if it is small, or else so that hot cohorts are split."""
-        size = self.max_rows * 8 * (16 + self.dimensions + len(_pairs(self.dimensions)))
-        return self.table.hint("broadcast" if size <= BROADCAST_BYTES else "rebalance")
+        """The table, prepared for a join with points."""
+        return _joinable(self.table, self.max_rows, self.dimensions + len(_pairs(self.dimensions)))
 
     def distances(self, points: DataFrame, how: str = "inner") -> DataFrame:
         """Join points to their cohorts' estimates, and add their squared Mahalanobis distance."""
@@ -114,6 +117,12 @@ class RobustEstimates:
         return checkpointed(_from_means(means, self.dimensions, factor))
 
 
+def _joinable(table: DataFrame, rows: int, numbers_per_row: int) -> DataFrame:
+    """Mark a table for broadcast if it is small, or else so that Spark can split a hot cohort."""
+    size = rows * 8 * (16 + numbers_per_row)
+    return table.hint("broadcast" if size <= BROADCAST_BYTES else "rebalance")
+
+
 def _pairs(dimensions: int) -> list[tuple[int, int]]:
     return list(combinations_with_replacement(range(dimensions), 2))
 
@@ -144,6 +153,13 @@ def _first_rows(rows: DataFrame, keys: list[str], order: list[Column], count: in
     return rows.withColumn("place", place).filter(f"place <= {count}").drop("place")
 
 
+def _starting_points(points: DataFrame, sizes: DataFrame) -> DataFrame:
+    """A few hundred points of each cohort, drawn by a hash of their rows, to take starts from."""
+    lot = F.pmod(F.xxhash64(*points.columns), "count")
+    drawn = points.join(sizes, "cohort").filter(lot < _STARTING_POINTS)
+    return drawn.select("cohort", "point").distinct()
+
+
 def _random_starts(points: DataFrame, dimensions: int, starts: int) -> DataFrame:
     """The starts from 1 on: estimates from so few points that some are free of outliers."""
     entered = points.withColumn("start", F.expr(f"explode(sequence(0, {starts - 1}))"))
@@ -153,16 +169,15 @@ def _random_starts(points: DataFrame, dimensions: int, starts: int) -> DataFrame
     return _from_means(few.groupBy("cohort", "start").agg(*means), dimensions)
 
 
-def _median_start(points: DataFrame, dimensions: int, min_cohort: int) -> DataFrame:
+def _median_start(points: DataFrame, dimensions: int) -> DataFrame:
     """Start 0: medians as the centre, and spreads from the nearer quartile, uncorrelated."""
     axes = range(dimensions)
-    quartiles = [f"percentile_approx(point[{i}], array(.25, .5, .75), 500) AS q{i}" for i in axes]
+    quartiles = [f"percentile(point[{i}], array(.25, .5, .75)) AS q{i}" for i in axes]
     spread = [f"least(q{i}[2] - q{i}[1], q{i}[1] - q{i}[0]) / 0.6745" for i in axes]
     precision = [f"1 / (1 + pow({spread[i]}, 2))" if i == j else "0" for i, j in _pairs(dimensions)]
     return (
         points.groupBy("cohort")
-        .agg(F.count("*").alias("n"), *map(F.expr, quartiles))
-        .filter(F.col("n") >= min_cohort)
+        .agg(*map(F.expr, quartiles))
         .selectExpr(
             "cohort",
             "0 AS start",
