@@ -92,7 +92,7 @@ def _shared_passages(docs: DataFrame, window: int, copies_per_shard: int) -> Dat
     )
     return with_computed(
         texts.join(by_document, "row").withColumn("digest", F.xxhash64("text")),
-        "passages array<struct<start long, home long, salts long, text string>>",
+        "passages array<struct<start long, end long, home long, salts long, text string>>",
         partial(_passages, window=window),
         "routes",
     ).select("doc_id", "digest", F.inline("passages"))
@@ -151,6 +151,7 @@ def _passages(texts: pa.Array, routes: pa.Array, window: int) -> list[pa.Array]:
         owners[first],
         len(texts),
         start=at[first] - words.bounds[owners[first]],
+        end=at[last] - words.bounds[owners[first]] + window,
         home=homes[first],
         salts=salts[first],
         text=words.excerpts(at[first], at[last] + window - 1),
@@ -186,6 +187,7 @@ def _search(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
     windows = lengths[which] - window + 1
     rows, places = np.repeat(np.arange(len(shard)), windows), ranges(0, windows)
     starts = shard["start"].to_numpy()[rows] + places
+    ends = (shard["end"].to_numpy() - windows + 1)[rows] + places
     first, last = runs(rows, repeated)
     first, last = first[repeated[first]], last[repeated[first]]
 
@@ -193,11 +195,14 @@ def _search(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
     at = offsets(lengths)[which[rows[undecided]]] + places[undecided]
     spelled = (words.take(at + step) for step in range(window))
     texts = pc.binary_join_element_wise(*spelled, pa.scalar(" ", words.type))
-    texts = pa.concat_arrays([pa.nulls(len(first), texts.type), texts])
-    first, last = np.concatenate([first, undecided]), np.concatenate([last, undecided])
+    # Within a run of one word all windows are equal, so one row stands for the whole run.
+    spelling = texts.dictionary_encode().indices.to_numpy()
+    opens, closes = runs(rows[undecided], spelling, undecided - np.arange(len(undecided)))
+    texts = pa.concat_arrays([pa.nulls(len(first), texts.type), texts.take(opens)])
+    first, last = np.append(first, undecided[opens]), np.append(last, undecided[closes])
     doc_id, digest, salts = shard.select(["doc_id", "digest", "salts"]).take(rows[first]).columns
     return pa.record_batch(
-        [doc_id, digest, starts[first], starts[last] + window, salts, texts],
+        [doc_id, digest, starts[first], ends[last], salts, texts],
         ["doc_id", "digest", "start", "end", "salts", "text"],
     )
 

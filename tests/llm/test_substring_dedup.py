@@ -62,7 +62,7 @@ def test_salting_and_odd_rows_change_no_result(spark, window, copies_per_shard):
     for doc_id in rng.sample(range(1000), 40):
         start = rng.randrange(300)
         words = [*prose(9, doc_id).split(), *shared[start : start + rng.choice([12, 13, 14, 400])]]
-        words += rng.choices("ab", k=60)
+        words += [*rng.choices("ab", k=60), *["again"] * rng.choice([12, 13, 14, 150])]
         rows.append((doc_id, "".join(word + rng.choice([" ", " ", "\n", "\t "]) for word in words)))
     found = remove_repeated_passages(documents(spark, rows), window, copies_per_shard).collect()
     assert len(found) == len(rows) and any(row.n_removed > 300 for row in found)
