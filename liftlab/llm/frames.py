@@ -73,13 +73,13 @@ def attach(
     ``on`` maps the key columns of ``results`` to expressions over ``docs``. Null matches null,
     and the join is shaped so that Spark can split a hot key.
     """
-    slot = unused_name(docs)
-    match = F.lit(True)
-    for name, value in on.items():
-        match &= F.col(slot)[name].eqNullSafe(value)
-    packed = results.select(F.struct("*").alias(slot)).hint("rebalance")
-    added = {name: F.col(slot)[name] for name in results.columns if name not in on}
-    return docs.join(packed, match, how).withColumns(added).drop(slot)
+    key, result = (unused_name(docs) + side for side in ("key", "result"))
+    # Keys are computed before the join, so a text that only yields a key is not shuffled.
+    keyed = docs.withColumn(key, F.struct(*(value.alias(name) for name, value in on.items())))
+    packed = results.select(F.struct("*").alias(result)).hint("rebalance")
+    match = [F.col(key)[name].eqNullSafe(F.col(result)[name]) for name in on]
+    added = {name: F.col(result)[name] for name in results.columns if name not in on}
+    return keyed.join(packed, match, how).withColumns(added).drop(key, result)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
