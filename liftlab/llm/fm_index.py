@@ -5,64 +5,111 @@ Every method works on arrays of positions, so thousands of passages advance in e
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 from liftlab.llm.arrays import offsets, ranges
 
+_BLOCK_BITS = 3
+
+
+def _interleaved(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.column_stack([left, right]).ravel()
+
+
+class _Level(NamedTuple):
+    """The inner nodes at one depth of a wavelet tree; node ``n`` has children 2n and 2n + 1."""
+
+    # The nodes' bits side by side: 32 in a block's low half, and the ones before them in its high.
+    blocks: np.ndarray
+    # The least symbol that each node sends to the right.
+    splits: np.ndarray
+    # Added to a count of equal bits from the level's start, this gives a place in a child.
+    moves: np.ndarray
+    # Each child's number in the next level, or -1 for a leaf.
+    children: np.ndarray
+
 
 class WaveletTree:
-    """A sequence of symbols as one packed bit vector for each bit of a symbol.
+    """A sequence of symbols, compressed to bit vectors about as long as its entropy.
 
-    The nodes of a level lie side by side in the order of their symbols. Following a position down
-    to a leaf therefore gives its place in the sorted sequence.
+    Each node splits its range of symbols by weight (Mehlhorn, 1975), so frequent symbols have short
+    paths. The leaves stay in order, and a position followed down to one gives its sorted place.
     """
 
     def __init__(self, symbols: np.ndarray) -> None:
-        self.absent = int(symbols.max()) + 1
-        depth = self.absent.bit_length()
-        smaller = offsets(np.bincount(symbols, minlength=1 << depth))
-        places = np.arange(len(symbols))
-        self.levels = []
-        for shift in reversed(range(depth)):
-            child = symbols >> shift
-            bits = (child & 1).astype(bool)
-            ones = offsets(bits)
-            # Added to a count of equal bits from the level's start, this gives a place in a child.
-            child_starts = smaller[: -1 : 1 << shift]
-            moves = np.repeat(ones[child_starts[::2]], 2)
-            moves[1::2] = child_starts[1::2] - moves[1::2]
-            # Each block holds 32 bits in its low half, and the ones before them in its high half.
+        # One more leaf stands for all symbols above those that occur.
+        counts = np.append(np.bincount(symbols), 0)
+        smaller, weights = offsets(counts), offsets(counts + 1)
+        middles = weights[:-1] + weights[1:]
+        low, high = np.array([0]), np.array([len(counts)])
+        self.levels: list[_Level] = []
+        while len(low):
+            sizes = smaller[high] - smaller[low]
+            splits = np.searchsorted(middles, weights[low] + weights[high]).clip(low + 1, high - 1)
+            bits = symbols >= np.repeat(splits, sizes)
+            ones, starts = offsets(bits), offsets(sizes)[:-1]
             padded = np.pad(bits, (0, 32 - len(bits) % 32))
             blocks = np.packbits(padded, bitorder="little").view("<u4") | (ones[::32] << 32)
-            self.levels.append((shift, blocks, moves))
-            below = np.empty_like(symbols)
-            below[np.where(bits, ones[:-1], places - ones[:-1]) + moves[child]] = symbols
-            symbols = below
+
+            low, high = _interleaved(low, splits), _interleaved(splits, high)
+            inner = high - low > 1
+            inner_starts = offsets((smaller[high] - smaller[low]) * inner)
+            moves = np.where(inner, inner_starts[:-1], smaller[low])
+            moves -= _interleaved(starts - ones[starts], ones[starts])
+            tables = splits, moves, np.where(inner, offsets(inner)[:-1], -1)
+            self.levels.append(_Level(blocks, *(table.astype(np.int32) for table in tables)))
+
+            child = np.repeat(2 * np.arange(len(sizes)), sizes) + bits
+            places = np.where(bits, ones[:-1], np.arange(len(bits)) - ones[:-1]) + moves[child]
+            descending, below = inner[child], np.empty(inner_starts[-1], symbols.dtype)
+            below[places[descending]] = symbols[descending]
+            symbols, low, high = below, low[inner], high[inner]
 
     def sorted_places(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The number of smaller symbols, plus the equal ones that stand before each position."""
-        symbols = np.minimum(symbols, self.absent)
-        for shift, blocks, moves in self.levels:
-            child = symbols >> shift
-            block = blocks[positions >> 5]
+        places = np.empty_like(positions)
+        asked, nodes = np.arange(len(symbols)), np.zeros(len(symbols), np.intp)
+        for blocks, splits, moves, children in self.levels:
+            bits = symbols >= splits.take(nodes)
+            child = 2 * nodes + bits
+            block = blocks.take(positions >> 5)
             ones = (block >> 32) + np.bitwise_count(block & ((1 << (positions & 31)) - 1))
             zeros = positions - ones
-            positions = zeros + (child & 1) * (ones - zeros) + moves[child]
-        return positions
+            positions = zeros + bits * (ones - zeros) + moves.take(child)
+            nodes = children.take(child)
+            if len(leaves := np.flatnonzero(nodes < 0)):
+                places[..., asked[leaves]] = positions.take(leaves, axis=-1)
+                inner = np.flatnonzero(nodes >= 0)
+                asked, symbols, nodes, positions = (
+                    part.take(inner, axis=-1) for part in (asked, symbols, nodes, positions)
+                )
+        return places
 
 
 class _RangeMinimum:
-    """The least value of any range, from the minima of all ranges whose length is a power of 2."""
+    """The least value of any range, in linear space.
+
+    A range's two ends are covered by stored minima of 1, 2, 4 or 8 values. What lies between them
+    is a range of whole blocks of 8, whose minima are searched in the same way.
+    """
 
     def __init__(self, values: np.ndarray) -> None:
-        self.minima = np.tile(values, (len(values).bit_length(), 1))
-        for level in range(1, len(self.minima)):
-            halves, half = self.minima[level - 1], 1 << (level - 1)
-            np.minimum(halves[:-half], halves[half:], out=self.minima[level, :-half])
+        self.minima = np.tile(values, (_BLOCK_BITS + 1, 1))
+        for level in range(_BLOCK_BITS):
+            halves, half = self.minima[level], 1 << level
+            np.minimum(halves[:-half], halves[half:], out=self.minima[level + 1, :-half])
+        if len(values) > 2 << _BLOCK_BITS:
+            self.blocks = _RangeMinimum(self.minima[-1, :: 1 << _BLOCK_BITS])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        level = np.frexp(ends - starts)[1] - 1
-        return np.minimum(self.minima[level, starts], self.minima[level, ends - (1 << level)])
+        level = np.minimum(np.frexp(ends - starts)[1] - 1, _BLOCK_BITS)
+        least = np.minimum(self.minima[level, starts], self.minima[level, ends - (1 << level)])
+        if len(long := np.flatnonzero(ends - starts > 2 << _BLOCK_BITS)):
+            between = self.blocks.of((starts[long] >> _BLOCK_BITS) + 1, ends[long] >> _BLOCK_BITS)
+            least[long] = np.minimum(least[long], between)
+        return least
 
 
 def _sort_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +139,7 @@ def _sort_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _nearest_smaller(values: np.ndarray, direction: int) -> np.ndarray:
     """The closest index in ``direction`` with a smaller value; both ends must be the smallest."""
-    nearest = np.arange(len(values)) + direction
+    nearest = np.arange(len(values), dtype=np.int32) + direction
     searching = np.arange(1, len(values) - 1)
     while len(searching := searching[values[nearest[searching]] >= values[searching]]):
         nearest[searching] = nearest[nearest[searching]]
@@ -112,7 +159,9 @@ class FMIndex:
         text[ranges(offsets(lengths + 1)[:-1], lengths)] = symbols
         order, shared = _sort_suffixes(text)
         self.transform = WaveletTree(text[order - 1])
-        self.earliest = _RangeMinimum(np.repeat(owners.astype(np.int32), lengths + 1)[order])
+        owners = owners.astype(np.min_scalar_type(owners.max()))
+        self.earliest = _RangeMinimum(np.repeat(owners, lengths + 1)[order])
+        shared = shared.astype(np.min_scalar_type(-1 - lengths.max()))
         self.shared = np.pad(shared, 1, constant_values=-1)
         self.enclosing = np.stack([_nearest_smaller(self.shared, side) for side in (-1, 1)])
 

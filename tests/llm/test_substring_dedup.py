@@ -27,12 +27,19 @@ PASSAGES = st.lists(
 @settings(deadline=None, database=None)
 def test_the_wavelet_tree_ranks_every_symbol(symbols):
     tree, places = WaveletTree(np.array(symbols)), np.arange(len(symbols) + 1)
-    for symbol in set(symbols):
+    for symbol in range(43):
         smaller = sum(other < symbol for other in symbols)
         found = tree.sorted_places(np.full(len(places), symbol), places)
         assert found.tolist() == [smaller + symbols[:place].count(symbol) for place in places]
 
 
+def test_the_wavelet_tree_takes_about_as_many_bits_as_the_entropy():
+    symbols = np.random.default_rng(0).zipf(1.5, 100_000) % 4096
+    shares = np.unique(symbols, return_counts=True)[1] / len(symbols)
+    bits = sum(32 * len(level.blocks) for level in WaveletTree(symbols).levels)
+    assert bits / len(symbols) < -shares @ np.log2(shares) + 1 < 6
+
+
 @given(PASSAGES)
 @settings(deadline=None, database=None, max_examples=200)
 def test_matching_statistics_are_the_longest_runs_of_earlier_owners(passages):
@@ -46,6 +53,14 @@ def test_matching_statistics_are_the_longest_runs_of_earlier_owners(passages):
     assert FMIndex(*shard).matching_statistics(*shard).tolist() == expected
 
 
+@pytest.mark.parametrize("length", [2, 127, 128, 300])
+def test_the_earliest_owner_is_found_among_many_copies(length):
+    owners = np.random.default_rng(length).permutation(700)
+    shard = np.tile(np.arange(length) + 1, len(owners)), np.full(len(owners), length), owners
+    expected = np.outer(owners > 0, np.arange(length, 0, -1)).ravel()
+    assert np.array_equal(FMIndex(*shard).matching_statistics(*shard), expected)
+
+
 def assert_like_brute_force(found, window):
     expected = kept_words([(row.doc_id, row.text) for row in found], window)
     for row, kept in zip(found, expected):
