@@ -195,9 +195,7 @@ def _search(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
     at = offsets(lengths)[which[rows[undecided]]] + places[undecided]
     spelled = (words.take(at + step) for step in range(window))
     texts = pc.binary_join_element_wise(*spelled, pa.scalar(" ", words.type))
-    # Within a run of one word all windows are equal, so one row stands for the whole run.
-    spelling = texts.dictionary_encode().indices.to_numpy()
-    opens, closes = runs(rows[undecided], spelling, undecided - np.arange(len(undecided)))
+    opens, closes = _chains(texts, rows[undecided], places[undecided], window)
     texts = pa.concat_arrays([pa.nulls(len(first), texts.type), texts.take(opens)])
     first, last = np.append(first, undecided[opens]), np.append(last, undecided[closes])
     doc_id, digest, salts = shard.select(["doc_id", "digest", "salts"]).take(rows[first]).columns
@@ -207,6 +205,21 @@ def _search(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
     )
 
 
+def _chains(
+    texts: pa.Array, rows: np.ndarray, places: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last of each series of equal windows that touch or overlap in a row.
+
+    A phrase said over and over makes such series. Their windows share one verdict and cover one
+    interval, so a single row can stand for them all.
+    """
+    spellings = texts.dictionary_encode().indices.to_numpy()
+    order = np.argsort(spellings, kind="stable")
+    gaps = np.cumsum(np.diff(places[order], prepend=0) > window)
+    first, last = runs(spellings[order], rows[order], gaps)
+    return order[first], order[last]
+
+
 def _matching_statistics(
     shard: pa.RecordBatch, symbols: np.ndarray, lengths: np.ndarray, which: np.ndarray, window: int
 ) -> np.ndarray:

@@ -85,6 +85,17 @@ def test_salting_and_odd_rows_change_no_result(spark, window, copies_per_shard):
     assert_extras_survive(found)
 
 
+def test_a_phrase_said_over_and_over_loses_only_what_an_earlier_text_has(spark):
+    rows = []
+    for period in (2, 3, 12, 13, 14, 20):
+        phrase = [f"{period}-{at}" for at in range(period)]
+        for length in (13, 900, 700):
+            rows.append((len(rows), " ".join((phrase * length)[:length])))
+    found = remove_repeated_passages(documents(spark, rows), copies_per_shard=4).collect()
+    assert_like_brute_force(found, 13)
+    assert any(100 < row.n_removed < row.n_words - 100 for row in found)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
 
