@@ -36,17 +36,16 @@ class Criteria:
     """What is searched for, and what counts as a copy.
 
     Seeds have ``seed_words`` words. An item keeps the ``rare_share`` of its n-grams that are least
-    likely by chance, leaving out templates: those that over ``max_items`` items have, unless it
-    has nothing rarer. An alignment gains 2 for an equal word and loses 1 for a changed, added or
-    missing one. A copy scores ``min_similarity`` of the item's best, or as much as ``enough_words``
-    verbatim words; it never scores less than ``min_words`` of them, which chance can explain.
+    likely by chance, however many other items have them. An alignment gains 2 for an equal word and
+    loses 1 for a changed, added or missing one. A copy scores ``min_similarity`` of the item's
+    best, or as much as ``enough_words`` verbatim words; it never scores less than ``min_words`` of
+    them, which chance can explain.
 
     The items are broadcast in blocks of about ``block_bytes``; each block scans the corpus twice.
     """
 
     seed_words: int = 3
     rare_share: float = 0.85
-    max_items: int = 8
     min_similarity: float = 0.5
     min_words: int = 7
     enough_words: int = 13
@@ -187,12 +186,6 @@ class _Seeds:
         once_per_item = order[runs(grams[order], items[order])[0]]
         items, at, grams = (part[once_per_item] for part in (items, at, grams))
 
-        _, which, holders = np.unique(grams, return_inverse=True, return_counts=True)
-        fewest = np.full(len(block), len(block))
-        np.minimum.at(fewest, items, holders[which])
-        own = holders[which] <= np.maximum(fewest[items], criteria.max_items)
-        items, at, grams = (part[own] for part in (items, at, grams))
-
         commonness = np.log1p(_corpus_uses(hashes, docs))
         chance = sum(commonness[at + step] for step in range(criteria.seed_words))
         rarest_first = np.lexsort((chance, items))

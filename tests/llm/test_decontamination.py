@@ -53,6 +53,19 @@ def test_edited_copies_are_found_however_often_they_occur(spark, criteria):
     assert [(r.similarity, r.start, r.end) for r in found if r.doc_id == 0] == [(1.0, 30, 81)]
 
 
+@pytest.mark.parametrize("criteria", [Criteria(), Criteria(block_bytes=4000)])
+def test_text_that_many_items_share_counts_for_each_of_them(spark, criteria):
+    passage, head, tail = prose(100, "passage"), prose(15, "head"), prose(15, "tail")
+    questions = [(number, f"{passage} {prose(10, number)}") for number in range(12)]
+    variants = [(number, f"{head} {number} {tail}") for number in range(12, 60)]
+    docs = documents(spark, [(1, passage), (2, f"{head} other {tail}"), (3, prose(100, "clean"))])
+    items = frame(spark, questions + variants, ITEMS)
+    flagged = flag_contaminated(docs, items, criteria).collect()
+    verdicts = {row.doc_id: (row.n_items, row.similarity) for row in flagged}
+    assert verdicts == {1: (12, 200 / 220), 2: (48, 59 / 62), 3: (0, 0)}
+    assert [row.doc_id for row in drop_contaminated(docs, items, criteria).collect()] == [3]
+
+
 def test_odd_documents_and_odd_items(spark):
     rows = odd_rows()
     ending = rows[-1][1][-300:].partition(" ")[2]
