@@ -1,8 +1,13 @@
 """Finding test items in training documents, verbatim, edited or lightly paraphrased.
 
-The rare word n-grams of each item are its *seeds*. Documents are joined to them by a broadcast
-hash lookup, and a passage that holds two different seeds of an item is aligned with that item word
-by word (Smith and Waterman, 1981). The corpus is never shuffled.
+The rare word pairs of each item are its *seeds*: bigrams, which may skip one word. A passage that
+holds enough seeds of an item is aligned with that item word by word (Smith and Waterman, 1981).
+The corpus is never shuffled.
+
+The seeds lose no copy. From one equal word to the next, an alignment gains 2 if they are neighbours
+in both texts, 1 if at most one word lies between, and otherwise nothing or less. So the pairs that
+a copy shares with its item must be worth its whole score, but for the first word. An item's
+commonest pairs are not looked for: every passage is credited with them instead.
 
 An n-gram's rarity is estimated from how often the whole corpus uses its words. Counting the n-gram
 itself would backfire: the more often an item has leaked, the more common its n-grams would look.
@@ -20,12 +25,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftlab.llm.arrays import offsets, ranges, runs, slices_by_cost
+from liftlab.llm.arrays import offsets, ranges, runs, scramble, slices_by_cost
 from liftlab.llm.frames import CHUNK_BYTES, attach, checkpointed, row_key, whole_text, with_computed
-from liftlab.llm.words import ALPHANUMERIC, Words, gram_hashes
+from liftlab.llm.words import ALPHANUMERIC, Words
 from liftlab.operators.joins import broadcast_if_small
 
 _MATCH, _PENALTY = 2, 1
+_HITS_AT_ONCE = 1 << 19
 _ALIGNMENTS = (
     "alignments array<struct<similarity double, score long, item_id long, start long, end long>>"
 )
@@ -33,24 +39,24 @@ _ALIGNMENTS = (
 
 @dataclass(frozen=True)
 class Criteria:
-    """What is searched for, and what counts as a copy.
+    """What counts as a copy.
 
-    Seeds have ``seed_words`` words. An item keeps the ``rare_share`` of its n-grams that are least
-    likely by chance, however many other items have them. An alignment gains 2 for an equal word and
-    loses 1 for a changed, added or missing one. A copy scores ``min_similarity`` of the item's
-    best, or as much as ``enough_words`` verbatim words; it never scores less than ``min_words`` of
-    them, which chance can explain.
+    An alignment gains 2 for an equal word and loses 1 for a changed, added or missing one. A copy
+    scores ``min_similarity`` of the item's best, or as much as ``enough_words`` verbatim words; it
+    never scores less than ``min_words`` of them, which chance can explain.
 
     The items are broadcast in blocks of about ``block_bytes``; each block scans the corpus twice.
     """
 
-    seed_words: int = 3
-    rare_share: float = 0.85
     min_similarity: float = 0.5
     min_words: int = 7
     enough_words: int = 13
     block_bytes: int = 8 << 20
 
+    def __post_init__(self) -> None:
+        if self.min_words < 2:
+            raise ValueError("A copy is found by its word pairs, so min_words must be at least 2.")
+
     def score_needed(self, item_words: int) -> float:
         words = min(self.min_similarity * item_words, self.enough_words)
         return _MATCH * max(words, self.min_words)
@@ -138,6 +144,15 @@ def _plain_words(texts: pa.Array) -> Words:
     return Words.of(texts, ALPHANUMERIC)
 
 
+def _pairs(words: Words, hashes: np.ndarray) -> list[np.ndarray]:
+    """The text, first word, hash and gain of every two words close enough to raise a score."""
+    leading, parts = scramble(hashes), []
+    for distance, gain in enumerate(range(_MATCH, 0, -_PENALTY), 1):
+        texts, at = words.windows(distance + 1)
+        parts.append((texts, at, leading[at] + hashes[at + distance], np.full(len(at), gain)))
+    return [np.concatenate(column) for column in zip(*parts)]
+
+
 def _count_words(
     batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
@@ -167,39 +182,57 @@ def _corpus_uses(word_hashes: np.ndarray, docs: DataFrame) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Seeds:
-    """A block of items as hashed words, and their seeds sorted by hash."""
+    """A block of items as hashed words, and their seeds, item by item.
+
+    A copy of item ``i`` has at most ``reach[i]`` words, and holds seeds worth ``needed[i]``. The
+    item's seeds are ``seed_bounds[i]:seed_bounds[i + 1]``, each a place in the sorted ``grams``.
+    """
 
     criteria: Criteria
     item_ids: list[int | None]
     item_words: np.ndarray
     item_bounds: np.ndarray
+    reach: np.ndarray
+    needed: np.ndarray
     grams: np.ndarray
-    items: np.ndarray
+    seed_bounds: np.ndarray
+    seed_grams: np.ndarray
+    seed_gains: np.ndarray
 
     @classmethod
     def of(cls, block: pa.Table, docs: DataFrame, criteria: Criteria) -> _Seeds:
         words = _plain_words(block["text"].combine_chunks())
         hashes = words.hashes()
-        items, at = words.windows(criteria.seed_words)
-        grams = gram_hashes(hashes, criteria.seed_words)[at]
-        order = np.lexsort((items, grams))
-        once_per_item = order[runs(grams[order], items[order])[0]]
-        items, at, grams = (part[once_per_item] for part in (items, at, grams))
+        scores = np.ceil([criteria.score_needed(count) for count in words.counts]).astype(np.int64)
+        reach = words.counts + np.maximum(_MATCH * words.counts - scores, 0) // _PENALTY
 
+        items, at, grams, gains = _pairs(words, hashes)
         commonness = np.log1p(_corpus_uses(hashes, docs))
-        chance = sum(commonness[at + step] for step in range(criteria.seed_words))
-        rarest_first = np.lexsort((chance, items))
-        per_item = np.bincount(items)
-        rare = ranges(0, per_item) < criteria.rare_share * np.repeat(per_item, per_item)
-        kept = np.sort(rarest_first[rare])
+        chance = commonness[at] + commonness[at + 1 + (_MATCH - gains) // _PENALTY]
+        order = np.lexsort((-gains, grams, items))
+        first, last = runs(items[order], grams[order])
+        gained = offsets(gains[order])
+        worth = gained[last + 1] - gained[first]
+        items, grams, gains, chance = (part[order[first]] for part in (items, grams, gains, chance))
+
+        # Up to half of what a copy needs is credited, for templates and common words first.
+        _, which, holders = np.unique(grams, return_inverse=True, return_counts=True)
+        commonest_first = np.lexsort((-chance, -holders[which], items))
+        spent, needed = offsets(worth[commonest_first]), scores - _MATCH
+        credited = spent[1:] - spent[np.searchsorted(items, items)] <= needed[items] // 2
+        np.subtract.at(needed, items[credited], worth[commonest_first[credited]])
+
+        kept = commonest_first[~credited]
+        grams, places = np.unique(grams[kept], return_inverse=True)
+        seeds = offsets(np.bincount(items[kept], minlength=len(block))), places, gains[kept]
         ids = block["item_id"].to_pylist()
-        return cls(criteria, ids, hashes, words.bounds, grams[kept], items[kept])
+        return cls(criteria, ids, hashes, words.bounds, reach, needed, grams, *seeds)
 
     def alignments(self, texts: pa.Array) -> list[list[list[tuple]]]:
         words = _plain_words(texts)
         hashes = words.hashes()
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-        for text, item, low, high in zip(*self._candidates(words, hashes)):
+        for text, item, low, high in self._candidates(words, hashes):
             wanted = self.item_words[self.item_bounds[item] : self.item_bounds[item + 1]]
             score, start, end = local_alignment(wanted, hashes[low:high])
             similarity, skipped = score / (_MATCH * len(wanted)), low - words.bounds[text]
@@ -209,31 +242,38 @@ class _Seeds:
                 best[text][item] = (similarity, score, self.item_ids[item], *place)
         return [[list(found.values()) for found in best]]
 
-    def _hits(self, words: Words, hashes: np.ndarray) -> list[np.ndarray]:
-        """The text, the word position and the seed's number for every seed that occurs."""
-        texts, at = words.windows(self.criteria.seed_words)
-        grams = gram_hashes(hashes, self.criteria.seed_words)[at]
-        # A table of leading hash bits spares most n-grams the binary search.
+    def _hits(self, words: Words, hashes: np.ndarray) -> Iterator[list[np.ndarray]]:
+        """The item, text, word position and gain of every seed that occurs, by groups of items."""
+        texts, at, grams, gains = _pairs(words, hashes)
+        # A table of leading hash bits spares most pairs the sort and the binary search.
         shift = 60 - len(self.grams).bit_length()
         possible = np.zeros(1 << 64 - shift, bool)
         possible[(self.grams >> shift).view(np.int64)] = True
         likely = np.flatnonzero(possible[(grams >> shift).view(np.int64)])
-        first = np.searchsorted(self.grams, grams[likely])
-        counts = np.searchsorted(self.grams, grams[likely], "right") - first
-        hits = np.repeat(likely, counts)
-        return [texts[hits], at[hits], ranges(first, counts)]
-
-    def _candidates(self, words: Words, hashes: np.ndarray) -> list[np.ndarray]:
-        """Text, item and word range of each passage where different seeds of an item lie close."""
-        texts, at, seeds = self._hits(words, hashes)
-        order = np.argsort(self.items[seeds], kind="stable")
-        texts, at, seeds = texts[order], at[order], seeds[order]
-        items = self.items[seeds]
-        reach = 2 * np.diff(self.item_bounds)[items]
-        first, last = runs(items, texts, np.cumsum(np.diff(at, prepend=0) > reach))
-        changes = offsets(np.diff(seeds) != 0)
-        sure = (changes[last] > changes[first]) | (np.bincount(self.items)[items[first]] == 1)
-        first, last = first[sure], last[sure]
-        low = np.maximum(at[first] - reach[first], words.bounds[texts[first]])
-        high = np.minimum(at[last] + reach[first], words.bounds[texts[first] + 1])
-        return [texts[first], items[first], low, high]
+        likely = likely[np.argsort(grams[likely])]
+        first = np.searchsorted(grams[likely], self.grams)[self.seed_grams]
+        counts = np.searchsorted(grams[likely], self.grams, "right")[self.seed_grams] - first
+        per_item = np.diff(offsets(counts)[self.seed_bounds])
+        for some in slices_by_cost(per_item, _HITS_AT_ONCE):
+            seeds = slice(self.seed_bounds[some.start], self.seed_bounds[some.stop])
+            items = np.repeat(np.arange(some.start, some.stop), per_item[some])
+            hits = likely[ranges(first[seeds], counts[seeds])]
+            in_item = np.repeat(self.seed_gains[seeds], counts[seeds])
+            yield [items, texts[hits], at[hits], np.minimum(gains[hits], in_item)]
+
+    def _candidates(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Text, item and word range of each passage whose seeds are worth enough for a copy."""
+        for items, texts, at, gains in self._hits(words, hashes):
+            places = items * len(hashes) + at
+            order = np.argsort(places * _MATCH + gains)
+            # An alignment goes on from a word in one way only, so the word's best pair counts.
+            order = order[runs(places[order])[1]]
+            items, texts, at, places = (part[order] for part in (items, texts, at, places))
+            low = np.maximum(at - self.reach[items], words.bounds[texts])
+            high = np.minimum(at + self.reach[items], words.bounds[texts + 1])
+            gained = offsets(gains[order])
+            ahead = gained[np.searchsorted(places, places + high - at)] - gained[:-1]
+            enough = ahead >= self.needed[items]
+            items, texts, low, high = (part[enough] for part in (items, texts, low, high))
+            first, last = runs(items, texts, np.cumsum(low > np.roll(high, 1)))
+            yield from zip(texts[first], items[first], low[first], high[last])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -66,6 +68,43 @@ def test_text_that_many_items_share_counts_for_each_of_them(spark, criteria):
     assert [row.doc_id for row in drop_contaminated(docs, items, criteria).collect()] == [3]
 
 
+def test_a_copy_needs_no_intact_run_of_words(spark):
+    words = [f"word{at}" for at in range(1, 16)]
+    changed = ["other" if at in (4, 7, 10, 13) else word for at, word in enumerate(words, 1)]
+    docs = documents(spark, [(1, " ".join(changed)), (2, " and ".join(words))])
+    found = find_copies(docs, frame(spark, [(1, " ".join(words))], ITEMS)).collect()
+    assert {row.doc_id: row.score for row in found} == {1: 18, 2: 16}
+
+
+@pytest.mark.parametrize("criteria", [Criteria(), Criteria(block_bytes=1000)])
+def test_the_copies_are_those_that_aligning_every_pair_finds(spark, criteria):
+    rng = random.Random(1)
+    items = [prose(rng.randint(5, 90), number).split() for number in range(12)]
+    items += [rng.choices("abcdef", k=count) for count in (7, 14, 30)]
+    # Made up for the test: excerpts of the items with words changed, dropped and added at random.
+    texts = []
+    for item in items * 12:
+        rate, text = rng.uniform(0, 0.6), prose(rng.randint(0, 20), rng.random()).split()
+        for word in item[rng.randint(0, len(item) // 3) :][: rng.randint(13, 40)]:
+            text += rng.choice([["x"], [], [word, "x"]]) if rng.random() < rate else [word]
+        texts.append(text)
+    expected = [
+        (doc_id, item_id, score)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (score := local_alignment_score(item, text)) >= criteria.score_needed(len(item))
+    ]
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    found = find_copies(docs, frame(spark, list(enumerate(map(" ".join, items))), ITEMS), criteria)
+    assert sorted((row.doc_id, row.item_id, row.score) for row in found.collect()) == expected
+    assert len(expected) > len(texts) / 3
+
+
+def test_a_single_word_cannot_be_made_a_copy():
+    with pytest.raises(ValueError, match="min_words"):
+        Criteria(min_words=1)
+
+
 def test_odd_documents_and_odd_items(spark):
     rows = odd_rows()
     ending = rows[-1][1][-300:].partition(" ")[2]
