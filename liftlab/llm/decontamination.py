@@ -7,23 +7,22 @@ The corpus is never shuffled.
 The seeds lose no copy. From one equal word to the next, an alignment gains 2 if they are neighbours
 in both texts, 1 if at most one word lies between, and otherwise nothing or less. So the pairs that
 a copy shares with its item must be worth its whole score, but for the first word. An item's
-commonest pairs are not looked for: every passage is credited with them instead.
-
-An n-gram's rarity is estimated from how often the whole corpus uses its words. Counting the n-gram
-itself would backfire: the more often an item has leaked, the more common its n-grams would look.
+commonest pairs are not looked for: every passage is credited with them instead. Rarity therefore
+decides only the cost, and is estimated from the items themselves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
 from liftlab.llm.arrays import offsets, ranges, runs, scramble, slices_by_cost
 from liftlab.llm.frames import CHUNK_BYTES, attach, checkpointed, row_key, whole_text, with_computed
@@ -45,7 +44,8 @@ class Criteria:
     scores ``min_similarity`` of the item's best, or as much as ``enough_words`` verbatim words; it
     never scores less than ``min_words`` of them, which chance can explain.
 
-    The items are broadcast in blocks of about ``block_bytes``; each block scans the corpus twice.
+    The items are broadcast if they measure under ``block_bytes``. Otherwise they stay on the
+    executors in blocks of about that size, each of which scans the corpus once.
     """
 
     min_similarity: float = 0.5
@@ -75,13 +75,12 @@ def find_copies(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria
     size = items.selectExpr("coalesce(sum(octet_length(text) + 8), 0)").first()[0]
     blocks = 1 + size // criteria.block_bytes
     texts = docs.select("doc_id", F.xxhash64("text").alias("digest"), "text")
-    found = []
-    for block in range(blocks):
-        some = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        seeds = _Seeds.of(some.distinct().toArrow(), texts, criteria)
+    if blocks == 1:
+        seeds = _Seeds.of(items.distinct().toArrow(), criteria)
         aligned = with_computed(texts, _ALIGNMENTS, seeds.alignments)
-        found.append(checkpointed(aligned.select("doc_id", "digest", F.inline("alignments"))))
-    return reduce(DataFrame.union, found)
+    else:
+        aligned = _aligned_by_blocks(texts, items, blocks, criteria)
+    return checkpointed(aligned.select("doc_id", "digest", F.inline("alignments")))
 
 
 def flag_contaminated(
@@ -153,31 +152,43 @@ def _pairs(words: Words, hashes: np.ndarray) -> list[np.ndarray]:
     return [np.concatenate(column) for column in zip(*parts)]
 
 
-def _count_words(
-    batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros(len(vocabulary), np.int64)
-    for batch in batches:
-        for chunk in slices_by_cost(pc.binary_length(batch[0]).to_numpy(), CHUNK_BYTES):
-            seen, counts = np.unique(_plain_words(batch[0][chunk]).hashes(), return_counts=True)
-            places = np.searchsorted(vocabulary, seen) % len(vocabulary)
-            known = vocabulary[places] == seen
-            totals[places[known]] += counts[known]
-    used = np.flatnonzero(totals)
-    yield pa.record_batch({"word": used, "uses": totals[used]})
-
-
-def _corpus_uses(word_hashes: np.ndarray, docs: DataFrame) -> np.ndarray:
-    """How often the documents use each of these words."""
-    vocabulary, which = np.unique(word_hashes, return_inverse=True)
-    uses = np.zeros(len(vocabulary), np.int64)
-    if len(vocabulary):
-        counted = docs.select(whole_text().alias("text")).mapInArrow(
-            partial(_count_words, vocabulary=vocabulary), "word long, uses long"
-        )
-        words, totals = counted.groupBy("word").sum("uses").toArrow().columns
-        uses[words.to_numpy()] = totals.to_numpy()
-    return uses[which]
+def _chunks(rows: pa.RecordBatch, text_bytes: int) -> Iterator[pa.RecordBatch]:
+    sizes = pc.binary_length(rows["text"]).to_numpy()
+    return (rows[some] for some in slices_by_cost(sizes, text_bytes))
+
+
+def _aligned_by_blocks(
+    texts: DataFrame, items: DataFrame, count: int, criteria: Criteria
+) -> DataFrame:
+    """Join bundles of texts to ``count`` blocks of items; each task finds one block's seeds."""
+    texts = texts.withColumn("text", whole_text())
+    result = StructType([*texts.drop("text").schema, *StructType.fromDDL(_ALIGNMENTS)])
+    added = to_arrow_schema(result).field("alignments")
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in _chunks(batch, criteria.block_bytes):
+                packed = pa.ListArray.from_arrays([0, len(rows)], rows.to_struct_array())
+                yield pa.record_batch({"texts": packed})
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seeded = seeds = None
+        for batch in batches:
+            for packed, number, block in zip(*batch.columns):
+                if number.as_py() != seeded:
+                    seeded = number.as_py()
+                    seeds = _Seeds.of(pa.Table.from_struct_array(block.values), criteria)
+                for rows in _chunks(pa.RecordBatch.from_struct_array(packed.values), CHUNK_BYTES):
+                    found = pa.array(seeds.alignments(rows["text"])[0], added.type)
+                    yield rows.drop_columns("text").append_column(added, found)
+
+    blocks = checkpointed(
+        items.groupBy(F.pmod(F.hash("item_id", "text"), F.lit(count)).alias("number"))
+        .agg(F.collect_set(F.struct("item_id", "text")).alias("block"))
+        .repartitionById(count, "number")
+    )
+    bundles = texts.mapInArrow(bundle, StructType().add("texts", ArrayType(texts.schema)))
+    return bundles.crossJoin(blocks.hint("shuffle_replicate_nl")).mapInArrow(search, result)
 
 
 @dataclass(frozen=True)
@@ -200,14 +211,15 @@ class _Seeds:
     seed_gains: np.ndarray
 
     @classmethod
-    def of(cls, block: pa.Table, docs: DataFrame, criteria: Criteria) -> _Seeds:
+    def of(cls, block: pa.Table, criteria: Criteria) -> _Seeds:
         words = _plain_words(block["text"].combine_chunks())
         hashes = words.hashes()
         scores = np.ceil([criteria.score_needed(count) for count in words.counts]).astype(np.int64)
         reach = words.counts + np.maximum(_MATCH * words.counts - scores, 0) // _PENALTY
 
         items, at, grams, gains = _pairs(words, hashes)
-        commonness = np.log1p(_corpus_uses(hashes, docs))
+        _, word, uses = np.unique(hashes, return_inverse=True, return_counts=True)
+        commonness = np.log(uses)[word]
         chance = commonness[at] + commonness[at + 1 + (_MATCH - gains) // _PENALTY]
         order = np.lexsort((-gains, grams, items))
         first, last = runs(items[order], grams[order])

@@ -105,6 +105,18 @@ def test_a_single_word_cannot_be_made_a_copy():
         Criteria(min_words=1)
 
 
+def test_items_beyond_one_block_stay_on_the_executors(spark, monkeypatch):
+    rows = odd_rows(long_words=2000)
+    items = [(number, prose(40, number)) for number in range(20)]
+    items += [(20, None), (21, ""), *[(None, prose(60, "shared id"))] * 2, (22, prose(40, "long"))]
+    docs, items = documents(spark, rows), frame(spark, items, ITEMS)
+    criteria = Criteria(block_bytes=2000)
+    monkeypatch.setattr(type(items), "toArrow", lambda _: pytest.fail("The items were collected."))
+    found = [(row.doc_id, row.item_id) for row in find_copies(docs, items, criteria).collect()]
+    assert sorted(found, key=str) == [(-7, None), (2**62, 22), (None, None)]
+    assert find_copies(docs.limit(0), items, criteria).isEmpty()
+
+
 def test_odd_documents_and_odd_items(spark):
     rows = odd_rows()
     ending = rows[-1][1][-300:].partition(" ")[2]
