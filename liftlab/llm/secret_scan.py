@@ -119,14 +119,15 @@ class SecretScanner:
         shape = 3, _FEATURE_KINDS * _FEATURE_VALUES
         return cls(ChainModel.fit(chain.features, chain.breaks, tags, shape))
 
-    def scan(self, docs: DataFrame) -> DataFrame:
+    def scan(self, docs: DataFrame, whole_matches: bool = False) -> DataFrame:
         """Add the ``secrets``: their ``kind``, ``start`` and exclusive ``end`` in code points.
 
         They are ordered by start, then as in ``PATTERNS`` with the tagger's last; those of
         different kinds may overlap. Null and empty texts have none. An empty table stays empty.
+        An assignment's span is its value, or with ``whole_matches`` begins at the name before it.
         """
         schema = "secrets array<struct<kind string, start long, end long>>"
-        return with_computed(docs, schema, lambda texts: [self._secrets(texts)])
+        return with_computed(docs, schema, lambda texts: [self._secrets(texts, whole_matches)])
 
     def redact(self, docs: DataFrame, replacement: str = REDACTED) -> DataFrame:
         """Replace in ``text`` all that ``scan`` finds; overlapping secrets become one replacement.
@@ -141,11 +142,11 @@ class SecretScanner:
 
         return with_computed(docs, "text string", redacted, F.col("text").isNull())
 
-    def _secrets(self, texts: pa.Array) -> list[list[Secret]]:
+    def _secrets(self, texts: pa.Array, whole_matches: bool = False) -> list[list[Secret]]:
         found: list[list[Secret]] = [[] for _ in range(len(texts))]
         any_pattern = "|".join(pattern.expression for pattern in PATTERNS)
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, any_pattern)).to_pylist():
-            found[row].extend(_by_patterns(texts[row].as_py()))
+            found[row].extend(_by_patterns(texts[row].as_py(), whole_matches))
         chain = _Chain.of(texts)
         tags = self.tagger.decode(chain.features, chain.breaks)[chain.places]
         for row, secret in _tagged_spans(chain.tokens, tags):
@@ -153,11 +154,11 @@ class SecretScanner:
         return [sorted(secrets, key=lambda secret: secret.start) for secrets in found]
 
 
-def _by_patterns(text: str) -> Iterator[Secret]:
+def _by_patterns(text: str, whole_matches: bool = False) -> Iterator[Secret]:
     for kind, expression, min_length in PATTERNS:
         for match in re.finditer(expression, text, re.ASCII):
             if len(match[1]) >= min_length:
-                yield Secret(kind, *match.span(1))
+                yield Secret(kind, *match.span(0 if whole_matches else 1))
 
 
 def _replaced(text: str, secrets: list[Secret], replacement: str) -> str:

@@ -116,15 +116,32 @@ def test_the_report_keeps_every_find_of_the_patterns(spark, sample_tables):
     }
     texts, report = stored_texts(sample_tables), queries.secret_scan(spark, sample_tables).collect()
     for row in report:
-        spans = [
-            (kind, *match.span(1))
+        matches = [
+            (kind, match)
             for kind, (expression, least) in kinds.items()
             for match in re.finditer(expression, texts[row.doc_id])
             if len(match[1]) >= least
         ]
+        spans = [(kind, *match.span()) for kind, match in matches]
         spelled = [":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1])]
         assert row.base_sha256 == hashlib.sha256(",".join(spelled).encode()).hexdigest()
         assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in kinds)
-        tagged = {f"{TAGGED}:{start}:{end}" for kind, start, end in spans if kind == "assign"}
+        tagged = {f"{TAGGED}:{m.start(1)}:{m.end(1)}" for kind, m in matches if kind == "assign"}
         assert set(row.spans.split(",")) - {""} == {*spelled, *tagged}
     assert len(report) == len(texts)
+
+
+def test_the_report_spans_an_assignment_from_its_name_on(spark, tmp_path):
+    expected = {
+        "😀 Api_Key\" : '0123456789abcdef'": "assign:2:30,hex:14:30",
+        f"my_token=AKIA{'X7' * 7}": "assign:3:27,access:9:27",
+        "secret=token=abcdef passwd:abcdefghijk": "assign:0:19",
+        "secret=token: abcdefghijkl": "",
+        None: "",
+    }
+    documents(spark, list(enumerate(expected))).write.parquet(f"{tmp_path}/documents.parquet")
+    report = sorted(queries.secret_scan(spark, str(tmp_path)).collect())
+    for row, base in zip(report, expected.values(), strict=True):
+        assert ",".join(s for s in row.spans.split(",") if not s.startswith(TAGGED)) == base
+        assert row.base_sha256 == hashlib.sha256(base.encode()).hexdigest()
+        assert all(row[f"n_{kind}"] == base.count(kind) for kind in ("assign", "access", "hex"))
