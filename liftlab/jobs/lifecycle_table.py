@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from liftlab.functions.times import week_of
 from liftlab.jobs.order_table import OrderTable
 from liftlab.jobs.tallies import add_up, amount_tallies, amount_total
-from liftlab.operators.joins import join_null_safe
+from liftlab.operators.joins import broadcast_if_small, join_null_safe
 from liftlab.operators.lifecycle import LIFECYCLE_COLUMNS, label_weeks
 from liftlab.operators.metrics import ORDER_AMOUNTS, ORDER_COUNTS, with_order_measures
 from liftlab.schemas import SEGMENT
@@ -89,16 +89,19 @@ class LifecycleTable:
         return stored.select(*LIFECYCLE_COLUMNS, *totals, *self.counts)
 
     def _apply(self, version: int) -> None:
-        movements = self.orders.movements(version)
-        counts = self._weekly_effects(movements)
+        movements, grain = self.orders.movements(version), ["customer_id", "week"]
+        counts = add_up(self._weekly_effects(movements), grain)
         if self.table.exists(version - 1):
-            counts = counts.union(self.table.read(version - 1, movements).select(*counts.columns))
-        weeks = add_up(counts, ["customer_id", "week"]).filter("order_rows > 0")
+            stored = self.table.read(version - 1, movements).select(*counts.columns)
+            # Orders are weeks by now, so one shuffle by customer serves the sums and the labels.
+            counts = add_up(counts.union(stored).repartition("customer_id"), grain)
+        weeks = counts.filter("order_rows > 0")
         self.table.commit(label_weeks(weeks), version, cleared=movements.filter("sign < 0"))
 
     def _weekly_effects(self, movements: DataFrame) -> DataFrame:
         if self.merchants:
-            movements = with_order_measures(movements, self.merchants.covering(movements))
+            merchants = broadcast_if_small(self.merchants.covering(movements))
+            movements = with_order_measures(movements, merchants)
         return movements.select(
             "customer_id",
             week_of("ordered_at").alias("week"),

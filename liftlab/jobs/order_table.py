@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liftlab.operators.joins import KeyFilter
 from liftlab.operators.orders import PRECEDENCE, deciding_columns, order_versions
 from liftlab.sources.store import VERSION, StoredTable
 
@@ -36,22 +37,14 @@ class OrderTable:
     def merge(self, feed: DataFrame, version: int | None = None) -> int:
         """Merge raw order rows as one version, unless that version is stored already.
 
-        Only the orders that ``feed`` mentions are looked up, compared and written.
+        Only the orders that ``feed`` mentions are written, and only those that are stored or come
+        more than once are shuffled and compared. For that, ``feed`` is read several times.
         """
-        version = self.table.next_version() if version is None else version
-        values = f"struct({', '.join(self.columns)})"
-        incoming = order_versions(feed, self.columns)
-        rivals = incoming.selectExpr("order_id", f"{values} AS rival", "0L AS earlier_deliveries")
-        if self.table.exists(version - 1):
-            # Stored versions only ever rise, so the greatest is the current one.
-            stored = self.table.history(version - 1, keys=incoming)
-            rivals = rivals.union(stored.selectExpr("order_id", values, "deliveries"))
-        decided = rivals.groupBy("order_id").agg(
-            F.expr("max(rival) AS winner"),
-            F.expr("max(rival) FILTER (WHERE earlier_deliveries > 0) AS holder"),
-            F.expr("max(earlier_deliveries) + count_if(earlier_deliveries = 0) AS deliveries"),
-        )
-        rows = decided.selectExpr(
+        upcoming = self.table.next_version()
+        version = upcoming if version is None else version
+        if version < upcoming:
+            return version
+        rows = self._decided(order_versions(feed, self.columns), version - 1).selectExpr(
             "order_id",
             "winner.*",
             "deliveries",
@@ -69,3 +62,24 @@ class OrderTable:
         return added.selectExpr("order_id", *self.columns, "1L AS sign").union(
             withdrawn.selectExpr("order_id", "replaced.*", "-1L")
         )
+
+    def _decided(self, incoming: DataFrame, as_of: int) -> DataFrame:
+        """Each incoming order's ``winner``, its stored ``holder`` if any, and its deliveries."""
+        values, is_stored = f"struct({', '.join(self.columns)})", self.table.exists(as_of)
+        ids = incoming.select("order_id")
+        if is_stored:
+            ids = ids.union(self.table.keys_covering(ids, as_of))
+        repeated = KeyFilter.of(ids, ["order_id"], "count(*) > 1").materialized()
+        contested, alone = repeated.hits(incoming), repeated.misses(incoming)
+        rivals = contested.selectExpr("order_id", f"{values} AS rival", "0L AS earlier_deliveries")
+        if is_stored:
+            # Stored versions only ever rise, so the greatest is the current one.
+            stored = self.table.history(as_of, keys=contested)
+            rivals = rivals.union(stored.selectExpr("order_id", values, "deliveries"))
+        compared = rivals.groupBy("order_id").agg(
+            F.expr("max(rival) AS winner"),
+            F.expr("max(rival) FILTER (WHERE earlier_deliveries > 0) AS holder"),
+            F.expr("max(earlier_deliveries) + count_if(earlier_deliveries = 0) AS deliveries"),
+        )
+        unopposed = alone.selectExpr("order_id", f"{values} AS winner", "1L AS deliveries")
+        return compared.unionByName(unopposed, allowMissingColumns=True)

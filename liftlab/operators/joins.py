@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from liftlab.session import materialize
+
 BROADCAST_BYTES = 32 << 20
 
 # What a broadcast row costs apart from its text: so much per row and so much per column.
@@ -40,18 +43,65 @@ def broadcast_if_small(summary: DataFrame, limit: int = BROADCAST_BYTES) -> Data
     return F.broadcast(summary) if size <= limit else summary
 
 
+def key_digest(on: Sequence[str]) -> str:
+    """SQL for a 64-bit hash of the key columns, which is equal for equal keys, null ones too."""
+    return f"xxhash64({', '.join(f'`{name}`' for name in on)})"
+
+
+def _word_and_bits(digest: str) -> tuple[str, str]:
+    bits = f"(shiftleft(1L, int({digest} >> 40)) | shiftleft(1L, int({digest} >> 50)))"
+    return f"({digest} & {_FILTER_WORDS - 1})", bits
+
+
+@dataclass(frozen=True)
+class KeyFilter:
+    """A Bloom filter of keys, which cuts a table in two without shuffling it.
+
+    Each key sets two bits in one of the ``words``, whose number is bounded however many keys
+    there are. Rows that agree in the columns ``on`` always land on the same side.
+    """
+
+    words: DataFrame
+    on: Sequence[str]
+
+    @classmethod
+    def of(cls, keys: DataFrame, on: Sequence[str], having: str | None = None) -> KeyFilter:
+        """The filter of all ``keys``, or of those whose rows meet an aggregate condition.
+
+        Only hashes of the keys are shuffled. Keys may share one, so ``having`` must stay true when
+        rows are added, as ``count(*) > 1`` does.
+        """
+        digests = keys.withColumn("_digest", F.expr(key_digest(on)))
+        if having:
+            digests = digests.groupBy("_digest").agg(F.expr(having).alias("_met")).filter("_met")
+        word, bits = _word_and_bits("_digest")
+        words = digests.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+        return cls(words, on)
+
+    def materialized(self) -> KeyFilter:
+        """The same filter, computed once for use in several jobs."""
+        return KeyFilter(materialize(self.words), self.on)
+
+    def hits(self, rows: DataFrame) -> DataFrame:
+        """All rows that have one of the keys, and few others."""
+        return self._side(rows, "left_semi")
+
+    def misses(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that ``hits`` leaves out."""
+        return self._side(rows, "left_anti")
+
+    def _side(self, rows: DataFrame, how: str) -> DataFrame:
+        word, bits = _word_and_bits(key_digest(self.on))
+        passes = F.expr(f"_word = {word} AND _bits | {bits} = _bits")
+        return rows.join(F.broadcast(self.words), passes, how)
+
+
 def screen_by_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """Keep all rows whose key is in ``keys`` and few others, without shuffling ``rows``.
 
-    Each key sets two bits in one word of a Bloom filter, whose size is fixed however many keys
-    there are. An exact join afterwards has only the survivors to shuffle.
+    An exact join afterwards has only the survivors to shuffle.
     """
-    digest = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
-    word = f"pmod({digest}, {_FILTER_WORDS})"
-    bits = f"(shiftleft(1L, int({digest} >> 40)) | shiftleft(1L, int({digest} >> 50)))"
-    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    passes = F.expr(f"_word = {word} AND _bits | {bits} = _bits")
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    return KeyFilter.of(keys, on).hits(rows)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:

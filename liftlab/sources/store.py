@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from liftlab.operators.joins import join_null_safe, screen_by_keys
+from liftlab.operators.joins import KeyFilter, join_null_safe, key_digest, screen_by_keys
 from liftlab.sources.filesystem import matching_paths, size_in_bytes
 
 VERSION = "_version"
@@ -26,6 +26,8 @@ _CLEARED = "_cleared"
 
 # From this size on, a lookup skips the files and screens out the rows that it does not want.
 SCREEN_FROM_BYTES = 32 << 20
+# Spark's default, Snappy, cannot shorten random ids, which are most of what the tables hold.
+COMPRESSION = "zstd"
 
 
 class _Part(NamedTuple):
@@ -114,8 +116,11 @@ class StoredTable:
 
         In a table without a key, all columns of ``keys`` are matched.
         """
-        rows, on = self.read(as_of), self.key or keys.columns
-        return screen_by_keys(rows, keys, on) if self._is_large(self._chain(as_of)) else rows
+        return self._screened(self.read(as_of), keys, as_of)
+
+    def keys_covering(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
+        """The key columns of ``covering``, among those of replaced rows, which spares a shuffle."""
+        return self._screened(self._scan(self._chain(as_of)).select(*self.key), keys, as_of)
 
     def history(self, as_of: int, keys: DataFrame) -> DataFrame:
         """The current rows of ``keys`` among replaced ones: cheaper, if those do no harm."""
@@ -164,13 +169,20 @@ class StoredTable:
             return rows
         wanted = keys.select(*self.key).distinct()
         if self._is_large(parts):
-            rows = screen_by_keys(self._files_holding(rows, wanted), wanted, self.key)
+            rows = screen_by_keys(self._files_holding(rows, keys), wanted, self.key)
         return join_null_safe(rows, wanted, self.key, "left_semi")
 
+    def _screened(self, rows: DataFrame, keys: DataFrame, as_of: int | None) -> DataFrame:
+        on = self.key or keys.columns
+        return screen_by_keys(rows, keys, on) if self._is_large(self._chain(as_of)) else rows
+
     def _files_holding(self, scan: DataFrame, keys: DataFrame) -> DataFrame:
         """Search the key columns alone, and read whole rows only from the files with a match."""
         located = screen_by_keys(scan.select(*self.key, "_metadata.file_path"), keys, self.key)
-        files = join_null_safe(located, keys, self.key, "left_semi").select("file_path").distinct()
+        digest = f"{key_digest(self.key)} AS digest"
+        wanted = keys.selectExpr(digest).distinct()
+        matches = located.selectExpr(digest, "file_path").join(wanted, "digest", "left_semi")
+        files = matches.select("file_path").distinct()
         return scan.filter(F.col("_metadata.file_path").isin([path for (path,) in files.collect()]))
 
     def _is_large(self, parts: Sequence[_Part]) -> bool:
@@ -211,7 +223,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, first: int, last: int, **layout: object) -> None:
         folder = f"{self.path}/v{first:09d}-{last:09d}-{uuid.uuid4().hex}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(folder, "parquet", **layout)
+        writer.option("compression", COMPRESSION).save(folder, "parquet", **layout)
         _listings.get({}).get(self.path, []).append(_Part(first, last, folder))
         self._schema = rows.schema
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from liftlab.sources.filesystem import is_file
+from liftlab.sources.store import COMPRESSION
 
 # The most that one batch reads, and so the most that a failure makes a job do again.
 BATCH_BYTES = 64 << 30
@@ -47,6 +48,7 @@ def replay(
     (
         follow(spark, path, schema, batch_bytes)
         .writeStream.option("maxRecordsPerFile", min(math.ceil(rows / _MIN_FILES), _ROWS_PER_FILE))
+        .option("compression", COMPRESSION)
         .option("checkpointLocation", f"{staging}/checkpoint")
         .trigger(availableNow=True)
         .start(f"{staging}/files", "parquet")

@@ -44,7 +44,8 @@ class LiftVerdictStream(BatchwiseJob):
         return self.verdicts.read()
 
     def _remeasure(self, touched: DataFrame, version: int) -> None:
-        measured = metrics_from_weeks(self.weeks.rewritten(version))
+        # One shuffle by customer serves both the metrics and the join with the arms.
+        measured = metrics_from_weeks(self.weeks.rewritten(version).repartition("customer_id"))
         labelled = measured.join(self.labels.covering(touched), "customer_id", "left")
         self.metrics.commit(labelled, version, cleared=touched.filter("sign < 0"))
         signed = self.metrics.changes(version).withColumn("sign", F.lit(1))
