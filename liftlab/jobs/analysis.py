@@ -95,8 +95,9 @@ def run_analysis(spark: SparkSession, paths: Paths, output: str, alpha: float =
     The tables ``lift_verdict``, ``rejected_lines`` and ``unreadable_archives`` under ``output``
     each get a new version, which replaces that of any earlier run, finished or not.
     """
-    tables = side_by_side(spark, _Delivery(spark, paths, output).checked, REQUIRED_SOURCES)
-    orders = latest_orders(tables["order"], ["items"])
+    delivery = _Delivery(spark, paths, output)
+    tables = side_by_side(spark, delivery.checked, REQUIRED_SOURCES)
+    orders = latest_orders(tables["order"], ["items"], rescan=delivery.stores_order_lines)
     metrics = customer_metrics(orders, tables["ab_test_ref"], tables["restaurant"])
     return publish(lift_verdict(segmented_ttest(metrics), alpha), f"{output}/lift_verdict")
 
@@ -114,11 +115,13 @@ def run_study(
     lifecycle segments, enriched orders and customer metrics are exposed to SQL by name.
     """
     delivery = _Delivery(spark, paths, output)
-    tables = side_by_side(
-        spark, lambda name: _landed(name, delivery.checked(name), output), REQUIRED_SOURCES
-    )
+
+    def land(name: str) -> DataFrame:
+        return _landed(name, delivery.checked(name), output, rescan=delivery.stores_order_lines)
+
+    tables = side_by_side(spark, land, REQUIRED_SOURCES)
     orders, sides = order_versions(tables["order"]), (tables["ab_test_ref"], tables["restaurant"])
-    segments = lifecycle_segments(orders)
+    segments = publish(lifecycle_segments(orders), f"{output}/lifecycle_segments")
     metrics = publish(customer_metrics(orders, *sides), f"{output}/customer_metrics")
     relations = tables | {
         "lifecycle_segments": segments,
@@ -127,7 +130,7 @@ def run_study(
     }
     register_views(relations)
     results = {
-        "weekly_frequency": lambda: weekly_frequency(orders),
+        "weekly_frequency": lambda: weekly_frequency(segments, counted=True),
         "lift_verdict": lambda: lift_verdict(segmented_ttest(metrics), alpha),
         "curves": lambda: compare_curves(metrics, curves),
     }
@@ -135,10 +138,10 @@ def run_study(
     return Study(relations, delivery.rejected_lines, **stored)
 
 
-def _landed(name: str, rows: DataFrame, output: str) -> DataFrame:
+def _landed(name: str, rows: DataFrame, output: str, rescan: bool = False) -> DataFrame:
     if name == "order":
         _require_columns(name, ORDER, rows.columns)
-        rows = latest_orders(rows).select(*ORDER.names)
+        rows = latest_orders(rows, rescan=rescan).select(*ORDER.names)
     return publish(rows, f"{output}/{name}")
 
 
@@ -159,12 +162,17 @@ class _Delivery:
         no_lines = spark.range(0).selectExpr("'' AS file_name", "'' AS raw_line")
         self.rejected_lines = rejected_lines(classify_order_lines(no_lines))
 
+    @property
+    def stores_order_lines(self) -> bool:
+        """Whether the checked orders come from a table, so that reading them parses no file."""
+        return self.sources["order"].format == JSON
+
     def checked(self, name: str) -> DataFrame:
         """A source's rows, or an error if it lacks a column that the analysis needs."""
         source = self.sources[name]
         if source.format == ARCHIVE:
             return self._archived(source)
-        if source.format == JSON and name == "order":
+        if name == "order" and self.stores_order_lines:
             return self._accepted_orders(source)
         # All columns are kept: restaurant rows that differ in any of them are separate listings.
         rows = source.read(self.spark)

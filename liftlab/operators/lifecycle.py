@@ -68,11 +68,14 @@ def customer_weeks(orders: DataFrame, *measures: Column) -> DataFrame:
     )
 
 
-def weekly_frequency(orders: DataFrame) -> DataFrame:
-    """Orders, customers and orders per customer in each week."""
+def weekly_frequency(orders: DataFrame, counted: bool = False) -> DataFrame:
+    """Orders, customers and orders per customer in each week.
+
+    Orders that are already ``counted`` by ``customer_weeks`` are not shuffled by customer again.
+    """
+    weeks = orders if counted else customer_weeks(orders)
     return (
-        customer_weeks(orders)
-        .groupBy("week")
+        weeks.groupBy("week")
         .agg(F.sum("orders_by_week").alias("orders"), F.count("*").alias("customers"))
         .withColumn("freq", F.expr("round(orders / customers, 1)"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftlab.functions.times import time_in
-from liftlab.operators.joins import join_null_safe, screen_by_keys
+from liftlab.operators.joins import KeyFilter, join_null_safe, screen_by_keys
 
 # Of two versions of an order, the one that is greater in these columns wins; null ranks lowest.
 PRECEDENCE = (
@@ -51,13 +51,20 @@ def order_versions(feed: DataFrame, needed: Sequence[str] = PRECEDENCE) -> DataF
     )
 
 
-def latest_orders(feed: DataFrame, needed: Sequence[str] = PRECEDENCE) -> DataFrame:
+def latest_orders(
+    feed: DataFrame, needed: Sequence[str] = PRECEDENCE, rescan: bool = False
+) -> DataFrame:
     """The newest version of each order among those that have a customer.
 
     Naming the ``needed`` columns spares the scan and the shuffle all later ones, above all the
-    item lists, and does not change the values returned.
+    item lists, and does not change the values returned. Nor does ``rescan``, which suits a feed
+    that is cheap to read three times: then only the orders whose id repeats are shuffled.
     """
-    return latest_per_key(order_versions(feed, needed), ["order_id"], deciding_columns(needed))
+    versions, on, ranking = order_versions(feed, needed), ["order_id"], deciding_columns(needed)
+    if not rescan:
+        return latest_per_key(versions, on, ranking)
+    repeated = KeyFilter.of(versions, on, "count(*) > 1")
+    return repeated.misses(versions).union(latest_per_key(repeated.hits(versions), on, ranking))
 
 
 def split_by_delivery(

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from liftlab.jobs.analysis import run_study
 from liftlab.jobs.order_table import OrderTable
 from liftlab.operators.orders import latest_orders
 from liftlab.schemas import ORDER
@@ -84,3 +85,19 @@ def test_tables_and_replayed_files_are_compressed_with_zstd(spark, tmp_path):
     for folder in ("table", "staging"):
         files = map(pq.read_metadata, (tmp_path / folder).rglob("*.parquet"))
         assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_a_study_shuffles_only_repeated_orders_to_land_them(spark, tmp_path, last_written):
+    feed, exports = wide_feed(spark), tmp_path / "exports"
+    exports.mkdir()
+    lines = feed.select(F.to_json(F.struct("*"))).collect()
+    for name, text in {
+        "order.json": "\n".join(line for (line,) in lines),
+        "consumer.csv": "customer_id\n1",
+        "restaurant.csv": "id,price_range\nm,1",
+        "ab_test_ref.csv": "customer_id,is_target\n1,target\n2,control",
+    }.items():
+        (exports / name).write_text(text)
+    study = run_study(spark, str(exports), f"{tmp_path}/study")
+    assert 0 < shuffled_bytes(last_written["order"]) < FEED_BYTES / 5
+    assert_same_rows(study.relations["order"], latest_orders(feed).select(*ORDER.names))
