@@ -193,12 +193,13 @@ class StoredTable:
     def _net_rows(self, parts: Sequence[_Part], keys: DataFrame | None = None) -> DataFrame:
         if not self.key or len(parts) <= 1:
             return self._scan(parts, keys)
-        if keys is not None:
+        if keys is not None or not self._is_large(parts):
             return self._newest(self._scan(parts, keys))
-        # The oldest part is the bulk of the table. It is only filtered, never ranked.
-        oldest, later = self._scan(parts[:1]), self._scan(parts[1:])
-        untouched = join_null_safe(oldest, later.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(self._newest(later))
+        # Only keys that several commits wrote are ranked. All other rows pass without a shuffle.
+        rows, oldest, later = self._scan(parts), self._scan(parts[:1]), self._scan(parts[1:])
+        candidates = screen_by_keys(oldest, later, self.key).unionByName(later)
+        rewritten = KeyFilter.of(candidates, self.key, f"min({VERSION}) < max({VERSION})")
+        return rewritten.misses(rows).unionByName(self._newest(rewritten.hits(rows)))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc(VERSION))

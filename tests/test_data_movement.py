@@ -11,6 +11,7 @@ from liftlab.jobs.order_table import OrderTable
 from liftlab.operators.orders import latest_orders
 from liftlab.schemas import ORDER
 from liftlab.sources.store import StoredTable, publish
+from liftlab.streaming.orders import LatestOrdersStream
 from liftlab.streaming.replay import replay
 from tests.support import assert_same_rows
 
@@ -101,3 +102,12 @@ def test_a_study_shuffles_only_repeated_orders_to_land_them(spark, tmp_path, las
     study = run_study(spark, str(exports), f"{tmp_path}/study")
     assert 0 < shuffled_bytes(last_written["order"]) < FEED_BYTES / 5
     assert_same_rows(study.relations["order"], latest_orders(feed).select(*ORDER.names))
+
+
+def test_a_streamed_table_is_read_without_shuffling_its_batches(spark, tmp_path, screened_lookups):
+    job = LatestOrdersStream(spark, str(tmp_path))
+    for version in range(3):
+        job.process(wide_feed(spark, version, step=3), version)
+    assert 0 < shuffled_bytes(job.result()) < FEED_BYTES / 5
+    expected = latest_orders(wide_feed(spark)).select(*ORDER.names)
+    assert_same_rows(job.result().drop("deliveries"), expected)
