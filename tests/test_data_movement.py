@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftlab.jobs.analysis import run_study
-from liftlab.jobs.order_table import OrderTable
+from liftlab.jobs.order_table import OrderTable, with_changes_of
 from liftlab.operators.orders import latest_orders
 from liftlab.schemas import ORDER
 from liftlab.sources.store import StoredTable, publish
@@ -111,3 +111,16 @@ def test_a_streamed_table_is_read_without_shuffling_its_batches(spark, tmp_path,
     assert 0 < shuffled_bytes(job.result()) < FEED_BYTES / 5
     expected = latest_orders(wide_feed(spark)).select(*ORDER.names)
     assert_same_rows(job.result().drop("deliveries"), expected)
+
+
+def test_reading_after_a_merge_costs_only_the_delivery(spark, tmp_path, settings, screened_lookups):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    delivery = wide_feed(spark, 10, 20).withColumn("order_created_at", F.lit("2024-03-01"))
+    costs = []
+    for stored_rows in (ROWS // 4, ROWS):
+        orders = OrderTable(spark, f"{tmp_path}/{stored_rows}")
+        orders.merge(wide_feed(spark, end=stored_rows))
+        merged = with_changes_of(orders.table, orders.merge(delivery))
+        costs.append(shuffled_bytes(merged))
+    assert 0 < costs[1] < 1.1 * costs[0]
+    assert_same_rows(merged.filter("change != 'unchanged'").select(*ORDER.names), delivery)
