@@ -13,6 +13,19 @@ from liftlab.sources.store import VERSION, StoredTable
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
+# Customer and merchant ids are long and recur, but by default Parquet spells them out in every row
+# once their dictionary passes 1 MB. They get more room, and a new row group starts a new dictionary
+# about when that could run out. Columns that seldom recur get none, to spare the writer's memory.
+_ENCODING = {
+    "parquet.dictionary.page.size": 32 << 20,
+    "parquet.block.row.count.limit": 500_000,
+    **{
+        f"parquet.enable.dictionary#{parent}{name}": False
+        for parent in ("", "replaced.")
+        for name in ("ordered_at", "order_created_at", "items")
+    },
+}
+
 
 def with_changes_of(table: StoredTable, version: int) -> DataFrame:
     """The whole table after a merge, with the ``change`` that this merge made to each row."""
@@ -28,7 +41,7 @@ class OrderTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, needed: Sequence[str] = PRECEDENCE) -> None:
-        self.table = StoredTable(spark, path, key=["order_id"])
+        self.table = StoredTable(spark, path, key=["order_id"], encoding=_ENCODING)
         self.columns = deciding_columns(needed)
 
     def read(self, as_of: int | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import NamedTuple
@@ -55,13 +55,19 @@ class StoredTable:
     """A table at ``path``. With a ``key`` a commit replaces rows by key; without, it appends.
 
     A commit writes only the rows that it brings. Once a read would span more than ``max_parts``
-    folders, the recent ones are folded into one.
+    folders, the recent ones are folded into one. ``encoding`` holds options for the Parquet writer.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), max_parts: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        max_parts: int = 16,
+        encoding: Mapping[str, object] | None = None,
     ) -> None:
         self.spark, self.path, self.key, self.max_parts = spark, path, list(key), max_parts
+        self._encoding = {"compression": COMPRESSION, **(encoding or {})}
         self._schema: StructType | None = None
         self._sizes: dict[_Part, int] = {}
 
@@ -224,7 +230,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, first: int, last: int, **layout: object) -> None:
         folder = f"{self.path}/v{first:09d}-{last:09d}-{uuid.uuid4().hex}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.option("compression", COMPRESSION).save(folder, "parquet", **layout)
+        writer.options(**self._encoding).save(folder, "parquet", **layout)
         _listings.get({}).get(self.path, []).append(_Part(first, last, folder))
         self._schema = rows.schema
 

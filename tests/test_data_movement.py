@@ -10,6 +10,7 @@ from liftlab.jobs.analysis import run_study
 from liftlab.jobs.order_table import OrderTable, with_changes_of
 from liftlab.operators.orders import latest_orders
 from liftlab.schemas import ORDER
+from liftlab.sources.filesystem import size_in_bytes
 from liftlab.sources.store import StoredTable, publish
 from liftlab.streaming.orders import LatestOrdersStream
 from liftlab.streaming.replay import replay
@@ -88,6 +89,21 @@ def test_tables_and_replayed_files_are_compressed_with_zstd(spark, tmp_path):
         assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
 
 
+@pytest.mark.parametrize("column", ["customer_id", "merchant_id"])
+def test_the_order_table_grows_no_faster_than_its_orders(spark, tmp_path, column):
+    row_bytes = []
+    for count in (40_000, 200_000):
+        long_ids = F.expr(f"sha2(string(pmod(hash(order_id), {count // 5})), 256)")
+        feed = wide_feed(spark, end=count).withColumns({column: long_ids, "items": F.lit("[]")})
+        orders = OrderTable(spark, f"{tmp_path}/{count}")
+        orders.merge(feed.coalesce(1))
+        row_bytes.append(size_in_bytes(spark, orders.table.path) / count)
+    assert row_bytes[1] < 1.05 * row_bytes[0]
+    checksum = ("count(*) AS orders", "bit_xor(xxhash64(*)) AS digest")
+    stored = orders.read().drop("deliveries")
+    assert_same_rows(stored.selectExpr(*checksum), latest_orders(feed).selectExpr(*checksum))
+
+
 def test_a_study_shuffles_only_repeated_orders_to_land_them(spark, tmp_path, last_written):
     feed, exports = wide_feed(spark), tmp_path / "exports"
     exports.mkdir()
